@@ -4,23 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnLike
-from wattledger.functions.text import cast_if_matches, strip
+from wattledger.functions.text import parse_padded
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d{1,2}-\d{1,2}"
-TIMESTAMP_PATTERN = DATE_PATTERN + r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z| UTC|[+-]\d\d:\d\d)?)?"
+_TIME_OF_DAY = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+# A final " UTC" after a time of day stays outside the group, which spares the cast one zone lookup per value.
+_TIMESTAMP_PATTERN = rf"({DATE_PATTERN}(?:{_TIME_OF_DAY}(?:(?:Z|[+-]\d\d:\d\d)(?! UTC))?|(?! UTC)))(?: UTC)?"
 
 
 def parse_date(text: ColumnLike) -> Column:
     """Read ``yyyy-m-d``. Impossible dates, bare years and dates with a time of day are null."""
-    return cast_if_matches(strip(text), DATE_PATTERN, "date")
+    return parse_padded(text, f"({DATE_PATTERN})", "date")
 
 
 def parse_timestamp(text: ColumnLike) -> Column:
     """Read a date with optional time, fraction and zone (UTC if absent). Other layouts are null."""
-    stripped = strip(text)
-    # Dropping the usual suffix spares the cast one zone lookup per value.
-    without_utc = F.substring_index(stripped, " UTC", 1)
-    return F.when(stripped.rlike(rf"\A{TIMESTAMP_PATTERN}\z"), without_utc.try_cast("timestamp"))
+    return parse_padded(text, _TIMESTAMP_PATTERN, "timestamp")
 
 
 def month_start(moment: ColumnLike) -> Column:

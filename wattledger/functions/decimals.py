@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnLike, as_column
-from wattledger.functions.text import cast_if_matches, strip
+from wattledger.functions.text import parse_padded
 
 AMOUNT = "decimal(38,9)"
 CENT = Decimal("0.01")
@@ -46,7 +46,7 @@ def to_amount(number: ColumnLike) -> Column:
 
 def parse_amount(text: ColumnLike) -> Column:
     """Read a plain or scientific number. Decimal commas, currency signs and words are null."""
-    return cast_if_matches(strip(text), NUMBER_PATTERN, AMOUNT)
+    return parse_padded(text, f"({NUMBER_PATTERN})", AMOUNT)
 
 
 def from_cents(cents: ColumnLike) -> Column:

@@ -1,5 +1,7 @@
 """Cleaning of free text and parsing of identifiers."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,7 @@ def strip(text: ColumnLike) -> Column:
 
 def clean_text(text: ColumnLike, placeholders: tuple[str, ...] = ()) -> Column:
     """Strip text, and make it null if it is empty or a placeholder for "nothing"."""
-    stripped = strip(text)
-    return F.when(~stripped.isin("", *placeholders), stripped)
+    return reduce(F.nullif, map(F.lit, ("", *placeholders)), strip(text))
 
 
 def cast_if_matches(text: Column, pattern: str, data_type) -> Column:
@@ -28,6 +29,16 @@ def cast_if_matches(text: Column, pattern: str, data_type) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
 
 
+def parse_padded(text: ColumnLike, pattern: str, data_type) -> Column:
+    """Cast the first group of a pattern that matches all of the text but surrounding white space; else null.
+
+    One match both strips and validates. Misses become null before the cast, where each would cost an exception.
+    """
+    padding = f"[{WHITE_SPACE}]*+"
+    found = F.regexp_extract(text, rf"\A{padding}{pattern}{padding}\z", 1)
+    return F.nullif(found, F.lit("")).try_cast(data_type)
+
+
 def trailing_number(name: ColumnLike) -> Column:
     """The digits that end a name, as a number; null if there are none or they exceed 64 bits."""
     return F.regexp_substr(as_column(name), F.lit(r"(?<![0-9])[0-9]++\z")).try_cast("bigint")

@@ -87,7 +87,7 @@ class CloseRun:
 
         def load(entity):
             table = entity_table(self.spark, self.output_dir, entity)
-            return entity.name, self._refresh(table, lambda: entity_rows(entity, entity.clean(raw(entity))))
+            return entity.name, self._refresh(table, lambda: entity_rows(entity, entity.clean_compactly(raw(entity))))
 
         written = dict(concurrently(self.spark, load, ENTITIES))
         books = self._books(written)

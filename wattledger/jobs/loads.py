@@ -30,7 +30,8 @@ def entity_rows(entity: Entity, versions: DataFrame) -> DataFrame:
 
 def load_entity(entity: Entity, raw: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Replace an entity's trusted table with the cleaned, deduplicated raw rows, and read it back."""
-    return entity_table(raw.sparkSession, output_dir, entity).replace(entity_rows(entity, entity.clean(raw)), strict)
+    rows = entity_rows(entity, entity.clean_compactly(raw))
+    return entity_table(raw.sparkSession, output_dir, entity).replace(rows, strict)
 
 
 def merge_increment(entity: Entity, increment: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

@@ -26,6 +26,11 @@ class Kind:
     trusted_type: DataType
     clean: Callable[[str], Column]
 
+    @property
+    def widens(self) -> bool:
+        """Whether cleaning only turns a whole number into a decimal, which changes neither order nor equality."""
+        return (self.raw_type, self.trusted_type) == (schemas.LONG, schemas.DECIMAL)
+
 
 TEXT = Kind(schemas.TEXT, schemas.TEXT, text.clean_text)
 CODE = Kind(schemas.TEXT, schemas.TEXT, lambda name: F.upper(text.clean_text(name)))
@@ -83,13 +88,16 @@ class Entity:
         times = [name for name in (INGESTED_AT, SOURCE_VERSION_TIME) if name in self.kinds]
         return times + [name for name in self.kinds if name not in (*times, *self.key)]
 
-    @cached_property
-    def _cleaned_columns(self) -> list[Column]:
-        return [kind.clean(name).alias(name) for name, kind in self.kinds.items()]
-
     def clean(self, raw: DataFrame) -> DataFrame:
         """Type every raw row. An unreadable value becomes null and no row is dropped."""
-        return raw.select(*self._cleaned_columns)
+        return raw.select(*self._cleaned.values())
+
+    def clean_compactly(self, raw: DataFrame) -> DataFrame:
+        """Like ``clean``, but cents and whole measures stay integers until a winner is chosen.
+
+        They rank alike, and take a third of a decimal's space in the sorts and the shuffle of the deduplication.
+        """
+        return raw.select(*[name if kind.widens else self._cleaned[name] for name, kind in self.kinds.items()])
 
     def tie_breakers(self, wanted: Sequence[str]) -> list[str]:
         """The part of the precedence that decides the wanted columns.
@@ -100,26 +108,38 @@ class Entity:
         depth = max((rank for rank, name in enumerate(self.precedence, 1) if name in wanted), default=0)
         return self.precedence[:depth]
 
-    def winners(self, versions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """The winning cleaned row of each key, complete or not."""
-        wanted = list(columns or self.kinds)
-        order = [F.desc(name) for name in self.tie_breakers(wanted)]
-        if not order:
-            return versions.selectExpr(*self.key).distinct().selectExpr(*wanted)
-        return first_per_key(versions, self.key, order).selectExpr(*wanted)
+    def winners(self, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The given columns of each key's winning row, complete or not."""
+        return self._finish(self._winning_rows(versions, columns), columns)
+
+    def trusted(self, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The winners that have all required values. An older version never stands in for a rejected winner."""
+        winners = self._winning_rows(versions, [*columns, *self.required])
+        return self._finish(winners.where(self.table.is_complete()), columns)
 
     def identify_keyless(self, versions: DataFrame) -> DataFrame:
         """Give rows without a full key a fingerprint, so that they are not mistaken for versions of one record."""
-        fingerprint = F.sha2(F.to_json(F.struct(*self.kinds)), 256)
+        fingerprint = F.sha2(F.to_json(F.struct("*")), 256)
         return versions.withColumn(KEYLESS_ID, F.when(~all_present(self.key), fingerprint))
 
     def load_candidates(self, versions: DataFrame) -> DataFrame:
         """All that a load must either accept or quarantine: each key's winner and each distinct row without a key."""
-        order = [F.desc(name) for name in self.precedence]
-        return first_per_key(self.identify_keyless(versions), [*self.key, KEYLESS_ID], order).drop(KEYLESS_ID)
+        winners = first_per_key(self.identify_keyless(versions), [*self.key, KEYLESS_ID], self._descending)
+        return self._finish(winners, list(self.kinds))
 
-    def trusted(self, versions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """The winners that have all required values. An older version never stands in for a rejected winner."""
-        wanted = list(columns or self.kinds)
-        winners = self.winners(versions, list(dict.fromkeys([*wanted, *self.required])))
-        return winners.where(self.table.is_complete()).selectExpr(*wanted)
+    @cached_property
+    def _cleaned(self) -> dict[str, Column]:
+        return {name: kind.clean(name).alias(name) for name, kind in self.kinds.items()}
+
+    @cached_property
+    def _descending(self) -> list[Column]:
+        return [F.desc(name) for name in self.precedence]
+
+    def _winning_rows(self, versions: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        order = self._descending[: len(self.tie_breakers(wanted))]
+        return first_per_key(versions, self.key, order) if order else versions.selectExpr(*self.key).distinct()
+
+    def _finish(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Select columns in their trusted types, widening those that ``clean_compactly`` left as integers."""
+        integers = {field.name for field in rows.schema if field.dataType == schemas.LONG}
+        return rows.select(*[self._cleaned[name] if name in integers else name for name in columns])

@@ -41,7 +41,11 @@ class Books:
         spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, grace_days: int = GRACE_DAYS
     ) -> "Books":
         """Open the books over the raw tables of an input folder."""
-        return Books(lambda entity: entity.clean(read_input(spark, data_dir, entity.raw_name)), run_date, grace_days)
+
+        def versions(entity):
+            return entity.clean_compactly(read_input(spark, data_dir, entity.raw_name))
+
+        return Books(versions, run_date, grace_days)
 
     def as_of(self, day: dt.date) -> "Books":
         """The books as a run on an earlier day saw them: only the rows loaded by the end of that UTC day."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -18,6 +18,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# A close compiles several hundred code fragments, many of them repeatedly, and builds thousands of column expressions.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def new_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session for a job. Master and resources come from ``spark-submit`` or from ``settings``."""
+    return configure(SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
