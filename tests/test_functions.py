@@ -21,7 +21,8 @@ def check(spark, function, types, cases):
 
 def test_text_loses_all_unicode_padding_but_keeps_inner_space_and_case(spark):
     cases = {"\t A\xa0b\r\n": "A\xa0b", "\u3000x\u2003": "x", " \xa0": None, "": None, None: None, "-": "-"}
-    check(spark, text.clean_text, ["string"], cases)
+    cases |= {padded: "x" for space in text.WHITE_SPACE for padded in (f"x{space}", f"{space}x")}
+    check(spark, text.clean_text, ["string"], cases | {bare: bare for bare in ("à", "!~", "\x01x\x7f", "x\u200b")})
     check(spark, lambda name: text.clean_text(name, ("-",)), ["string"], {" - ": None, "--": "--"})
 
 

@@ -1,6 +1,7 @@
 """Snapshot ingestion, on files built here and against reading the sample files one by one."""
 
 import hashlib
+import shutil
 import sqlite3
 from collections import Counter
 from contextlib import closing
@@ -84,6 +85,22 @@ def test_valid_contents_land_once_and_unchanged(spark, folder, tmp_path):
     assert files == {path: path.stat().st_mtime_ns for path in tmp_path.glob("landing/sha256=*/*.parquet")}
 
 
+def test_what_a_killed_landing_left_is_not_stored_twice(spark, folder, tmp_path):
+    ingestion.land_snapshots(spark, folder, tmp_path / "first")
+    shutil.copytree(tmp_path / "first/landing", tmp_path / "second/landing/_temporary/0/task_1_0001_m_000000")
+    ingestion.land_snapshots(spark, folder, tmp_path / "second")
+    assert LandingArea(spark, str(tmp_path / "second")).read().count() == 5
+
+
+def test_a_table_that_cannot_be_read_rejects_only_its_own_file(spark, tmp_path):
+    needs_extension = """
+        PRAGMA writable_schema = ON;
+        INSERT INTO sqlite_master VALUES ('table', 'v', 'v', 0, 'CREATE VIRTUAL TABLE v USING absent(a)');
+    """
+    source = add_file(tmp_path, "snapshot_files", [DOWNLOADS[0], DOWNLOADS[1] | {"content": database(needs_extension)}])
+    assert bag(ingestion.load_snapshots_to_raw(spark, source), "status") == {("loaded",): 8, ("schema_rejected",): 8}
+
+
 def test_files_in_storage_are_screened_by_size(spark, tmp_path):
     limit = len(FILES["loose"])
     (tmp_path / "fits.db").write_bytes(FILES["loose"])

@@ -16,12 +16,24 @@ WHITE_SPACE = (
 
 def strip(text: ColumnLike) -> Column:
     """Remove surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    return F.when(_is_bare(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_text(text: ColumnLike, placeholders: tuple[str, ...] = ()) -> Column:
     """Strip text, and make it null if it is empty or a placeholder for "nothing"."""
-    return reduce(F.nullif, map(F.lit, ("", *placeholders)), strip(text))
+    text = as_column(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return reduce(F.nullif, map(F.lit, placeholders), F.when(_is_bare(text), text).when(trimmed != "", trimmed))
+
+
+def _is_bare(text: Column) -> Column:
+    """Whether text starts and ends with a visible ASCII character, as nearly all does.
+
+    Trimming a set of characters walks the whole text. Testing two bytes first spares most values that walk.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    return (F.least(text, last_byte) >= "!") & (F.greatest(text, last_byte) < "\x7f")
 
 
 def cast_if_matches(text: Column, pattern: str, data_type) -> Column:

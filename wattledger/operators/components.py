@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import lookup, reduce_per_node
 from wattledger.session import materialize
 
 
 def anchor_members(holdings: DataFrame) -> DataFrame:
-    """For rows of ``member`` and ``token``: each token with its ``anchor``, the smallest member that holds it."""
-    return holdings.groupBy("token").agg(F.min("member").alias("anchor"))
+    """For rows of ``member`` and ``token``: each token's smallest holder (``anchor``), and whether it is ``shared``."""
+    return reduce_per_node(holdings, "token", *named(anchor=F.min("member"), shared=F.min("member") != F.max("member")))
 
 
 def group_by_shared_tokens(holdings: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def group_by_shared_tokens(holdings: DataFrame, anchors: DataFrame) -> DataFrame
     can stand in for a missing group. Holders are linked to their token's anchor only, never to each other, which
     keeps a token held by millions linear.
     """
-    links = lookup(holdings, anchors, ["token"], "inner").select(*named(low="anchor", high="member"))
+    links = lookup(holdings, anchors.where(F.col("shared")), ["token"], "inner").select("anchor", "member")
     return connected_components(links).toDF("member", "group")
 
 
@@ -62,7 +62,7 @@ def _choose_groups(links: DataFrame, step: int) -> DataFrame:
         return F.struct(*named(rank=rank, node=end))
 
     offers = links.select(*named(node=F.explode(F.array("low", "high")), offer=F.least(ranked("low"), ranked("high"))))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("group"))
+    return reduce_per_node(offers, "node", F.min("offer")["node"].alias("group"))
 
 
 def _apply_moves(links: DataFrame, moves: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import all_present, named
 
+_KEY_HASH = "_key_hash"
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join facts, in which one key may be very frequent, to a table that was just reduced per key.
@@ -16,10 +18,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     as well prevents that. A side that Spark finds small enough is still broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    joined = facts.withColumn("_key_hash", key_hash).join(
-        dimension.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
-    )
-    return joined.drop("_key_hash")
+    facts, dimension = facts.withColumn(_KEY_HASH, key_hash), dimension.withColumn(_KEY_HASH, key_hash)
+    return facts.join(dimension, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def reduce_per_node(rows: DataFrame, node: str, *measures: Column) -> DataFrame:
+    """Aggregate per graph node, for measures such as the least text that Spark aggregates by sorting.
+
+    A sort compares the first eight bytes cheaply and whole rows on ties. Nodes all start with their type, so their
+    hash leads the grouping instead.
+    """
+    return rows.groupBy(F.xxhash64(node).alias(_KEY_HASH), node).agg(*measures).drop(_KEY_HASH)
 
 
 def match_counts(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.functions.decimals import add, or_zero, subtract, total
 from wattledger.functions.text import has_paid_status, is_node, node_id, node_type
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import lookup, reduce_per_node
 from wattledger.operators.sets import stack
 
 _LARGEST_LONG = 2**63 - 1
@@ -39,7 +39,7 @@ def unify_instruments(slips: DataFrame, transfers: DataFrame, edges: DataFrame)
 
     A transfer names its billing itself. A slip gets the greatest billing id that claims it, or null without a claim.
     """
-    parents = slip_claims(edges).groupBy("source").agg(F.max("billing_id").alias("billing_id"))
+    parents = reduce_per_node(slip_claims(edges), "source", F.max("billing_id").alias("billing_id"))
     slips = lookup(slips, parents, ["source"]).withColumn("instrument_id", F.col("bank_slip_id").cast("string"))
     return stack({"boleto": slips, "pix": transfers.withColumnRenamed("pix_id", "instrument_id")}, "instrument_type")
 
@@ -89,13 +89,11 @@ def select_instrument(instruments: DataFrame, edges: DataFrame) -> DataFrame:
         *("instrument_type", "instrument_node", "bank_slip_id", "pix_id", "status", "payment_date", "paid_total"),
         penalties.alias("penalties"),
     )
-    per_node = instruments.groupBy("instrument_node").agg(
-        *named(best=F.min(ranked), candidates=F.count("*"), paid_candidates=F.count_if(has_paid_status()))
-    )
+    counts = named(candidates=F.count("*"), paid_candidates=F.count_if(has_paid_status()))
+    per_node = reduce_per_node(instruments, "instrument_node", F.min(ranked).alias("best"), *counts)
     offers = lookup(billing_edges(edges, "instrument_node", "boleto", "pix"), per_node, ["instrument_node"], "inner")
-    chosen = offers.groupBy("billing_node").agg(
-        *named(best=F.min("best"), candidates=F.sum("candidates"), paid_candidates=F.sum("paid_candidates"))
-    )
+    totals = named(candidates=F.sum("candidates"), paid_candidates=F.sum("paid_candidates"))
+    chosen = reduce_per_node(offers, "billing_node", F.min("best").alias("best"), *totals)
     shown = ("instrument_type", "instrument_node", "status", "payment_date", "paid_total", "penalties")
     return chosen.select(
         "billing_node",

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger import schemas
-from wattledger.functions import all_present, named
+from wattledger.functions import ColumnLike, all_present, as_column, named
 from wattledger.functions.text import clean_text, strip
 from wattledger.operators import normalize
-from wattledger.operators.sets import summarize
+from wattledger.operators.sets import one_row_each, summarize
 
 # 2^14 registers give a standard error below 1% in a few kilobytes per column.
 SKETCH_BITS = 14
@@ -67,10 +67,8 @@ def describe_dates(entity: normalize.Entity, raw: DataFrame) -> DataFrame:
 
 def missing_required_values(entity: normalize.Entity, versions: DataFrame) -> DataFrame:
     """For each required column: the cleaned rows that lack it, and the keys whose winner would be rejected for it."""
-    rows = versions.select(*entity.required, F.lit(False).alias("wins"))
-    if entity.also_required:
-        winners = entity.winners(versions, entity.required).where(all_present(entity.key))
-        rows = rows.unionByName(winners.withColumn("wins", F.lit(True)))
+    # Where only the key is required no winner can be rejected, so the largest tables need no deduplication here.
+    rows = _with_winners(entity, versions) if entity.also_required else versions.withColumn("wins", F.lit(False))
     wins = F.col("wins")
     summaries = {
         name: {
@@ -82,6 +80,29 @@ def missing_required_values(entity: normalize.Entity, versions: DataFrame) -> Da
     return summarize(rows, "column_name", summaries)
 
 
+def count_population(entity: normalize.Entity, versions: DataFrame) -> DataFrame:
+    """One row that accounts for all raw rows: without a key, superseded, rejected or trusted."""
+    has_key, complete = all_present(entity.key), entity.table.is_complete()
+    rows = _with_winners(entity, versions)
+    raw, wins = ~F.col("wins"), F.col("wins")
+    return rows.agg(
+        *named(
+            raw_rows=F.count_if(raw),
+            keyless_rows=F.count_if(raw & ~has_key),
+            superseded_rows=F.count_if(raw & has_key) - F.count_if(wins),
+            rejected_rows=F.count_if(wins & ~complete),
+            trusted_rows=F.count_if(wins & complete),
+        )
+    )
+
+
+def by_segment(rows: DataFrame, dimensions: Mapping[str, ColumnLike], measures: Sequence[Column]) -> DataFrame:
+    """Aggregate by each of several dimensions in one pass, giving one row per ``dimension`` and ``segment``."""
+    as_text = {name: as_column(value).cast("string") for name, value in dimensions.items()}
+    segmented = rows.select("*", one_row_each(as_text, "dimension", "segment"))
+    return segmented.groupBy("dimension", "segment").agg(*measures)
+
+
 def tally_rules(rows: DataFrame, rules: Mapping[str, Column], names: Sequence[str]) -> DataFrame:
     """One row per three-valued rule, under the five ``names``: rule, all rows, true, false and undecided rows."""
     outcomes = rows.select(*named(**rules))
@@ -121,3 +142,10 @@ def heavy_keys(table: DataFrame, column: str, share: float = 0.01) -> DataFrame:
         .select(*named(column_name=F.lit(column), key_value="item", row_estimate="count"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * share * 0.75)
     )
+
+
+def _with_winners(entity: normalize.Entity, versions: DataFrame) -> DataFrame:
+    """The required columns of all rows, and once more of each key's winner, told apart by ``wins``."""
+    winners = entity.winners(versions, entity.required).where(all_present(entity.key))
+    rows = versions.select(*entity.required, F.lit(False).alias("wins"))
+    return rows.unionByName(winners.withColumn("wins", F.lit(True)))

@@ -11,7 +11,7 @@ from wattledger.functions.decimals import add, differs, subtract, zero
 from wattledger.operators.joins import lookup
 from wattledger.operators.sets import one_row_each, stack, union_all
 from wattledger.plans.terms import CUSTOMER_MONTH
-from wattledger.profiling.columns import rounded_quotient, tally_rules
+from wattledger.profiling.columns import by_segment, rounded_quotient, tally_rules
 from wattledger.profiling.energy import COARSE_TOLERANCE
 
 # Punctuality labels, as the finance team reads them.
@@ -27,27 +27,22 @@ _MONEY = "decimal(38,2)"
 
 
 def billing_segments(billings: DataFrame) -> DataFrame:
-    """Count and total the billings by status, receiver, reschedules and the month in their id, all in one pass."""
+    """Count and total the billings by status, receiver, reschedules and the month in their id."""
     dimensions = {
         "status": "status",
         "receiver_type": "billing_receiver_type",
         "receiver": "billing_receiver_id",
-        "reschedules": F.col("billing_rescheduled_times").cast("string"),
+        "reschedules": "billing_rescheduled_times",
         "id_month": F.regexp_substr("billing_id", F.lit(r"(?<=#)\d{4}-\d\d-\d\d\z")),
     }
-    return (
-        billings.select("*", one_row_each(dimensions, "dimension", "segment"))
-        .groupBy("dimension", "segment")
-        .agg(
-            *named(
-                billings=F.count("*"),
-                no_payment_date=F.count_if(F.col("billing_payment_date").isNull()),
-                no_paid_total=F.count_if(F.col("paid_total").isNull()),
-                due_changed=F.count_if(F.col("due_date") != F.col("original_due_date")),
-                amount=F.sum("amount"),
-            )
-        )
+    measures = named(
+        billings=F.count("*"),
+        no_payment_date=F.count_if(F.col("billing_payment_date").isNull()),
+        no_paid_total=F.count_if(F.col("paid_total").isNull()),
+        due_changed=F.count_if(F.col("due_date") != F.col("original_due_date")),
+        amount=F.sum("amount"),
     )
+    return by_segment(billings, dimensions, measures)
 
 
 def amount_ranges(records: DataFrame) -> DataFrame:

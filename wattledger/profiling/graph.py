@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.functions.text import is_node
 from wattledger.operators.components import anchor_members, group_by_shared_tokens
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import lookup, reduce_per_node
 from wattledger.operators.sets import names_that_hold, stack, union_all
 from wattledger.plans.instruments import split_nodes
 from wattledger.session import materialize
@@ -95,14 +95,12 @@ def graph_components(edges: DataFrame) -> DataFrame:
     Most nodes are leaves of one billing. Every node is first attached to its smallest source, so that the iteration
     sees only the sources that really share a node.
     """
-    ends = edges.select(*named(member="source", token=F.explode(F.array("source", "target"))))
-    holdings = materialize(ends.distinct(), "graph-holdings")
+    holdings = edges.select(*named(member="source", token=F.explode(F.array("source", "target"))))
     anchors = materialize(anchor_members(holdings), "graph-anchors")
-    nodes = _with_groups(anchors.toDF("node", "member"), group_by_shared_tokens(holdings, anchors))
-    components = nodes.groupBy("group").agg(
-        *named(component=F.min("node"), component_nodes=F.count("*")),
-        F.count_if(is_node("node", "billing")).alias("component_billings"),
-    )
+    anchored = anchors.select(*named(node="token", member="anchor"))
+    nodes = _with_groups(anchored, group_by_shared_tokens(holdings, anchors))
+    sizes = named(component_nodes=F.count("*"), component_billings=F.count_if(is_node("node", "billing")))
+    components = reduce_per_node(nodes, "group", F.min("node").alias("component"), *sizes)
     return lookup(nodes, components, ["group"]).select("node", "component", "component_nodes", "component_billings")
 
 
@@ -127,5 +125,4 @@ def identity_clusters(charges: DataFrame, identifiers: Sequence[str] = BACKEND_I
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = lookup(rows, groups, ["member"]).withColumn("group", F.coalesce("group", "member"))
-    return materialize(grouped, "groups")
+    return lookup(rows, materialize(groups, "groups"), ["member"]).withColumn("group", F.coalesce("group", "member"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions import named
 from wattledger.functions.text import is_node
 from wattledger.operators.joins import lookup
 from wattledger.operators.sets import stack, union_all
@@ -31,6 +32,13 @@ SKEW_PRONE_COLUMNS = {
     "finance_boletos": "place_id",
     "finance_relations": "source",
 }
+# For each entity, the amount to total and the columns to segment it by.
+SEGMENTS = {
+    entities.CUSTOMER_MONTHS: ("gross", ("accrual_month", "utility", "etapa", "status")),
+    entities.CHARGES: ("amount", ("accrual_month", "status", "product", "type", "subscriber_type")),
+    entities.BANK_SLIPS: ("amount", ("status", "receiver_type", "receiver_id")),
+    entities.INSTANT_PAYMENTS: ("amount", ("status", "receiver_type", "receiver_id")),
+}
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +80,24 @@ def required_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(counted, "table_name")
 
 
+def population_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw row of each table: without a key, superseded, rejected or trusted."""
+    books = Books.read(spark, data_dir)
+    counts = {entity.raw_name: columns.count_population(entity, books.versions(entity)) for entity in entities.ENTITIES}
+    return stack(counts, "table_name")
+
+
+def profile_source_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total the customer months, charges, slips and transfers by month, status, product and receiver."""
+    books = Books.read(spark, data_dir)
+    segmented = {}
+    for entity, (amount, dimensions) in SEGMENTS.items():
+        measures = named(row_count=F.count("*"), null_amounts=F.count("*") - F.count(amount), amount=F.sum(amount))
+        rows = books.trusted(entity, amount, *dimensions)
+        segmented[entity.raw_name] = columns.by_segment(rows, {name: name for name in dimensions}, measures)
+    return stack(segmented, "table_name")
+
+
 def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the candidate keys of the raw tables by exact counts of distinct and repeated values."""
     rated = {

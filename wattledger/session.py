@@ -47,7 +47,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
         root = context.getCheckpointDir()
@@ -58,7 +58,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into shared scratch space, so that reusing them is cheap and survives lost executors."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    # Rows may hold whole files, and by default the writer buffers a hundred before it first looks at their size.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

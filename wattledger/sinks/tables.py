@@ -27,6 +27,16 @@ MONTHLY, DAILY = "yyyy-MM", "yyyy-MM-dd"
 _STATE, _PERIOD = "row_state", "row_period"
 
 
+def new_folder(path: str, number: int) -> str:
+    """A folder for one attempt at a numbered write. Attempts never share a folder, so none has to be cleared."""
+    return f"{path}/{number:08d}-{uuid.uuid4().hex}"
+
+
+def folder_number(folder: str) -> int:
+    """The number of a folder named by ``new_folder``."""
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The columns and physical layout of a table.
@@ -108,7 +118,7 @@ class Table:
         published = self.versions()
         if published and not self.spec.evolves:
             self._check_definition(published[-1])
-        version = f"{self.path}/{len(published):08d}-{uuid.uuid4().hex}"
+        version = new_folder(self.path, folder_number(published[-1]) + 1 if published else 0)
         partitions = self.spec.partitions()
         rows = self.spec.conform(rows).withColumns(partitions)
         if self.spec.partition_by:

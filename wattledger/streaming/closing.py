@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.jobs.close import checked_payouts
 from wattledger.operators.normalize import Entity
 from wattledger.operators.sets import union_all
 from wattledger.plans.books import Books
@@ -36,7 +37,8 @@ def close_months(
 
     A close sees exactly the rows loaded by the end of its run date, and adds only plant months that no earlier close
     published. Closes run only after the streams have caught up, so batch boundaries cannot cut a load in two. They run
-    up to ``last_run``, or else up to the day of the newest load; finished ones are never run again.
+    up to ``last_run``, or else up to the day of the newest load; finished ones are never run again. Each lists
+    the plant months that it withholds below ``runs/<date>``.
     """
     books = Books(_take_in(spark, raw_stream, output_dir).__getitem__, grace_days=grace_days)
     table = UpsertTable(spark, f"{output_dir}/current/closes", _CLOSES, PLANT_MONTH)
@@ -49,7 +51,7 @@ def close_months(
 
     def report(month):
         run = books.as_of(dt.date(month // 12, month % 12 + 1, 1))
-        rows = run.payouts.withColumn("published_on", F.lit(run.run_date))
+        rows = checked_payouts(run, f"{output_dir}/runs/{run.run_date}").withColumn("published_on", F.lit(run.run_date))
         return materialize(rows.selectExpr(*_CLOSES.names), "close")
 
     # The reports do not depend on each other; only their publication must be in order.

@@ -16,7 +16,7 @@ from wattledger.schemas import DATE, DECIMAL, LONG, TEXT, schema
 from wattledger.session import materialize
 from wattledger.sinks.upserts import UpsertTable
 from wattledger.sources.entities import BILLINGS
-from wattledger.streaming.runner import current_versions, drain, record_key
+from wattledger.streaming.runner import current_versions, drain, first_sightings
 
 SLOW_DELAY = dt.timedelta(hours=1)
 BURST_GAP = dt.timedelta(hours=24)
@@ -35,24 +35,24 @@ _CASH_MEASURES = [name for name in _CASH.names if name not in _CASH_KEY]
 def track_daily_cash(raw_billings: DataFrame, output_dir: str, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Keep cash totals per day and receiver. A changed billing takes back what its previous version added."""
     spark = raw_billings.sparkSession
-    versions = current_versions(BILLINGS, raw_billings)
-    counted = UpsertTable(spark, f"{output_dir}/current/counted_billings", versions.schema, record_key(BILLINGS))
+    entries = _cash_entries(current_versions(BILLINGS, raw_billings), grace_days)
+    booked = UpsertTable(spark, f"{output_dir}/current/cash_entries", entries.schema, ["billing_id"])
     totals = UpsertTable(spark, f"{output_dir}/current/daily_cash", _CASH, _CASH_KEY)
 
     def book(batch, batch_id):
-        changed = materialize(batch, "changed-billings")
-        replaced = counted.read(before=batch_id).join(changed.select("billing_id"), "billing_id", "left_semi")
-        reversals = _cash_entries(replaced, grace_days).withColumns({name: -F.col(name) for name in _CASH_MEASURES})
-        entries = _cash_entries(changed, grace_days).unionByName(reversals).withColumn("touched", F.lit(True))
+        changed = materialize(batch, "cash-entries")
+        replaced = booked.read(before=batch_id, only=changed.select("billing_id"))
+        reversals = replaced.withColumns({name: -F.col(name) for name in _CASH_MEASURES})
+        postings = changed.unionByName(reversals).where(F.col("paid_on").isNotNull()).withColumn("touched", F.lit(True))
         updated = (
-            union_all([entries, totals.read(before=batch_id)])
+            union_all([postings, totals.read(before=batch_id)])
             .groupBy(*_CASH_KEY)
             .agg(*[F.sum(name).alias(name) for name in _CASH_MEASURES], F.bool_or("touched").alias("touched"))
         )
         totals.upsert(updated.where(F.col("touched")), batch_id)
-        counted.upsert(changed, batch_id)
+        booked.upsert(changed, batch_id)
 
-    drain(versions, output_dir, "daily_cash", book)
+    drain(entries, output_dir, "daily_cash", book)
     return totals.read().where(F.col("billings") > 0)
 
 
@@ -64,7 +64,7 @@ def track_edge_arrivals(edges: DataFrame, output_dir: str, slow: dt.timedelta =
         *named(source="source", target="target", delay=F.unix_micros("ingestion_time") - F.unix_micros("create_at")),
     )
     # Streams have no exact distinct count, so each edge's first sighting is added as a row of its own.
-    sightings = arrivals.drop("delay").dropDuplicates().withColumn("first_sighting", F.lit(True))
+    sightings = first_sightings(arrivals.drop("delay")).withColumn("first_sighting", F.lit(True))
     figures = (
         union_all([arrivals, sightings])
         .groupBy(*key)
@@ -93,9 +93,7 @@ def track_reissue_bursts(transfers: DataFrame, output_dir: str, gap: dt.timedelt
     gap_micros = gap // _MICROSECOND
     created = F.unix_micros("create_at")
     slots = (
-        transfers.select("billing_id", "pix_id", "create_at")
-        .dropna()
-        .dropDuplicates()
+        first_sightings(transfers.select("billing_id", "pix_id", "create_at").dropna())
         .groupBy("billing_id", (created - F.pmod(created, F.lit(gap_micros))).alias("slot"))
         .agg(*named(first_created=F.min("create_at"), last_created=F.max("create_at"), issues=F.count("*")))
     )
@@ -116,12 +114,14 @@ def track_reissue_bursts(transfers: DataFrame, output_dir: str, gap: dt.timedelt
 
 
 def _cash_entries(versions: DataFrame, grace_days: int) -> DataFrame:
-    """What each complete, dated billing adds to its day."""
-    billings = versions.where(BILLINGS.table.is_complete()).select(*named(**business_columns(BILLINGS)))
-    aged = age_payments(billings, grace_days, named(receiver="billing_receiver_id"))
-    return aged.where(F.col("paid_on").isNotNull()).select(
-        *_CASH_KEY,
+    """What each billing adds to its day. A rejected one gets no day, so that it still replaces its earlier entry."""
+    billings = versions.where(F.col("billing_id").isNotNull()).select(*named(**business_columns(BILLINGS)))
+    details = named(receiver="billing_receiver_id", is_complete=BILLINGS.table.is_complete())
+    return age_payments(billings, grace_days, details).select(
+        "billing_id",
         *named(
+            paid_on=F.when(F.col("is_complete"), F.col("paid_on")),
+            receiver="receiver",
             billings=F.lit(1).cast("bigint"),
             late_count=F.col("late").cast("bigint"),
             paid_total=or_zero("paid_total"),

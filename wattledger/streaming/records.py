@@ -15,7 +15,7 @@ from wattledger.session import materialize
 from wattledger.sinks.landing import LandingArea
 from wattledger.sinks.upserts import UpsertTable
 from wattledger.sources.entities import BANK_SLIPS
-from wattledger.streaming.runner import current_versions, drain, record_key
+from wattledger.streaming.runner import current_versions, drain, first_sightings, record_key
 
 _VERDICTS = schema((LONG, "download_id size_bytes"), (TEXT, "sha256 reason"), (TIME, "fetched_at"))
 
@@ -72,8 +72,7 @@ def link_slips(raw_slips: DataFrame, edges: DataFrame, output_dir: str) -> DataF
     key = record_key(BANK_SLIPS)
     slips = current_versions(BANK_SLIPS, raw_slips, ("bank_slip_id", "status", "due_date", "amount"))
     parents = (
-        slip_claims(edges)
-        .dropDuplicates()
+        first_sightings(slip_claims(edges))
         .groupBy("source")
         .agg(*named(billing_id=F.max("billing_id"), parents=F.count("*")))
     )
@@ -87,13 +86,14 @@ def link_slips(raw_slips: DataFrame, edges: DataFrame, output_dir: str) -> DataF
         new_claims = batch.where(F.col("feed") == "claim")
         claims.upsert(new_claims, batch_id)
         claimed_anew = (
-            links.read(before=batch_id)
-            .where(BANK_SLIPS.table.is_complete())
+            links.unmerged(before=batch_id)
             .join(new_claims.select("source"), "source", "left_semi")
             .join(new_slips.select("bank_slip_id"), "bank_slip_id", "left_anti")
         )
-        touched = new_slips.unionByName(claimed_anew.select(*slips.columns))
-        links.upsert(lookup(touched, claims.read(before=batch_id + 1), ["source"]), batch_id)
+        old_slips = links.read(before=batch_id, only=claimed_anew.select("bank_slip_id"))
+        touched = new_slips.unionByName(old_slips.select(*slips.columns))
+        their_claims = claims.read(before=batch_id + 1, only=touched.select("source"))
+        links.upsert(lookup(touched, their_claims, ["source"]), batch_id)
 
     drain(updates, output_dir, "linked_slips", relink)
     linked = links.read().where(BANK_SLIPS.table.is_complete()).fillna({"parents": 0})

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,21 @@ def progress_folder(output_dir: str, name: str) -> str:
     return f"{output_dir}/progress/{name}"
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, when it first arrives.
+
+    Streaming deduplication has no map-side step, so all copies of a row that is resent without end would meet in one
+    task. They are thinned out within each Arrow batch first.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def current_versions(entity: Entity, raw_stream: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """A stream of each record's winning version so far, complete or not, emitted whenever the record arrives.
 
