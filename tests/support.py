@@ -75,14 +75,17 @@ def add_file(folder, table, rows):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Scenario:
@@ -102,7 +105,8 @@ class Scenario:
         self.add("energy_farms", **row | energy | changes)
 
     def band(self, low, high, rate, **changes):
-        row = {"id_tr": "T1", "gerador": "Gen7", "disco": "GRID", "data_inicio": "2024-01-01", "data_final": "2025-12-31"}
+        row = {"id_tr": "T1", "gerador": "Gen7", "disco": "GRID"}
+        row |= {"data_inicio": "2024-01-01", "data_final": "2025-12-31"}
         bounds = {"desempenho_min": low, "desempenho_max": high, "tr_percentual": rate}
         self.add("energy_generator_take_rates", **row | bounds | changes)
 

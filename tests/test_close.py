@@ -78,6 +78,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_tables(spark, world, tmp
     assert len(entity_table(spark, output, BILLINGS).versions()) == 1
     assert pick(totals["publish_payouts_once"], "row_count control_total") == (3, 520)
     assert pick(totals["load_bank_slips"], "row_count control_total") == (0, 0)
+    assert bag(close.PublishedBooks.open(spark, output).payouts, "generator_payout") == {(60,): 3}
     (findings,) = (tmp_path / "out/findings/fee_deductions").iterdir()
     assert bag(spark.read.parquet(str(findings)), "usina", "difference") == {("frozen", 50): 1}
 

@@ -15,7 +15,8 @@ def test_distinct_estimates_are_within_five_percent(spark, large_sample):
     estimates = records(profiles.approx_column_cardinality(spark, large_sample))
     assert len(estimates) == sum(len(entity.kinds) for entity in ENTITIES)
     for row in estimates:
-        values = [repr(it[row["column_name"]]) for it in tables[row["table_name"]] if it[row["column_name"]] is not None]
+        cells = [raw[row["column_name"]] for raw in tables[row["table_name"]]]
+        values = [repr(cell) for cell in cells if cell is not None]
         assert row["non_null"] == len(values)
         assert abs(row["distinct_estimate"] - len(set(values))) <= max(2, 0.05 * len(set(values)))
 
@@ -77,9 +78,12 @@ def test_the_forecast_beats_the_contract_on_held_out_months(spark, large_sample)
     rows = records(energy.plant_injection_forecast(spark, large_sample))
     assert all(math.isfinite(row["forecast"]) and row["forecast"] >= 0 for row in rows)
     known = [row for row in rows if row["actual"] is not None and row["contracted"] is not None]
-    errors = {name: sum(abs(float(row[name]) - float(row["actual"])) for row in known) for name in ("forecast", "contracted")}
+
+    def error(name):
+        return sum(abs(float(row[name]) - float(row["actual"])) for row in known)
+
     assert len(known) >= 500
-    assert errors["forecast"] <= 0.8 * errors["contracted"]
+    assert error("forecast") <= 0.8 * error("contracted")
 
 
 def test_models_answer_without_any_history_and_ignore_the_outcomes(spark, tmp_path):
@@ -90,4 +94,5 @@ def test_models_answer_without_any_history_and_ignore_the_outcomes(spark, tmp_pa
     world.plant("blank", mes_referencia="2025-05-01", geracao_prevista_no_contrato_k_wh=None)
     folder = world.write(tmp_path)
     assert bag(finance.late_payment_risk(spark, folder), "overdue", "risk") == {(False, 0.5): 1, (True, 0.5): 1}
-    assert bag(energy.plant_injection_forecast(spark, folder), "plant", "forecast") == {("new", 2000): 1, ("blank", 0): 1}
+    forecasts = energy.plant_injection_forecast(spark, folder)
+    assert bag(forecasts, "plant", "forecast") == {("new", 2000): 1, ("blank", 0): 1}

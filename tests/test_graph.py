@@ -46,13 +46,17 @@ def test_clusters_follow_identifiers_within_their_own_column(spark, sample, tmp_
     world.charge("x1", "lone a", "b", place_id="shared text")
     world.charge("x2", "lone b", "b", place_id="other", subscriber_id="shared text")
     for number in range(40):
-        world.charge(f"y{number}", f"link{number}", "b", place_id=f"p{number // 2}", subscriber_id=f"s{(number + 1) // 2}")
+        chained = {"place_id": f"p{number // 2}", "subscriber_id": f"s{(number + 1) // 2}"}
+        world.charge(f"y{number}", f"link{number}", "b", **chained)
     folder = world.write(tmp_path)
 
     charges = records(stated("load_charges", folder))
     charge_counts = Counter(row["disco_consumer_unit_id"] for row in charges)
     links = [
-        (row["disco_consumer_unit_id"], (name, row[name])) for row in charges for name in BACKEND_IDENTIFIERS if row[name]
+        (row["disco_consumer_unit_id"], (name, row[name]))
+        for row in charges
+        for name in BACKEND_IDENTIFIERS
+        if row[name]
     ]
     expected = Counter()
     for nodes in search_components(links):

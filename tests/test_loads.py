@@ -1,18 +1,17 @@
 """Deduplication, quarantine, all-or-nothing publication and incremental merges."""
 
 import random
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Scenario, add_file, bag, by, input_rows, moment, pick, stated
+from tests.support import Scenario, add_file, bag, by, input_rows, moment, pick, records, settings, stated
 from wattledger.errors import DataQualityError
 from wattledger.jobs.loads import entity_table, load_entity, merge_increment, trusted_table
 from wattledger.plans import tables
 from wattledger.queries import loads, settlement
 from wattledger.schemas import DATE, LONG, schema
-from wattledger.sinks.tables import DAILY, Table, TableSpec
+from wattledger.sinks.tables import PERIOD_SETTING, Table, TableSpec
 from wattledger.sinks.upserts import BATCHES_PER_COMPACTION, UpsertTable
 from wattledger.sources.entities import BILLINGS
 from wattledger.sources.raw import read_input
@@ -83,12 +82,26 @@ def test_an_existing_definition_is_left_alone(spark, tmp_path):
         Table(spark, str(tmp_path), TableSpec("numbers", schema((LONG, "id")))).replace(spark.range(1))
 
 
-def test_tables_are_partitioned_by_month_or_day(spark, tmp_path):
-    for spec, period, rows in ((NUMBERS, "2025-02", 3), (replace(NUMBERS, period=DAILY), "2025-02-01", 1)):
-        table = Table(spark, str(tmp_path / period), spec)
+@pytest.mark.parametrize(("period", "folders"), [("month", 2), ("day", 5)])
+def test_tables_are_partitioned_by_month_or_day(spark, tmp_path, period, folders):
+    table = Table(spark, str(tmp_path), NUMBERS)
+    with settings(spark, {PERIOD_SETTING: period}):
         table.replace(numbers(spark, 5))
-        assert table.read(period=period).count() == rows
-        assert list((tmp_path / period).glob(f"numbers/*/row_state=accepted/row_period={period}/*.parquet"))
+    assert len(list(tmp_path.glob("numbers/*/row_state=accepted/row_period=2025-*"))) == folders
+    assert table.read(month="2025-02").count() == 3
+
+
+def test_a_load_must_bring_every_column(spark, tmp_path):
+    with pytest.raises(DataQualityError, match="day"):
+        Table(spark, str(tmp_path), NUMBERS).replace(spark.range(1))
+
+
+def test_files_are_clustered_and_describe_their_columns(spark, sample, tmp_path):
+    path = max(loads.load_plant_months(spark, sample, tmp_path).inputFiles(), key=lambda name: "accepted" in name)
+    stored = spark.read.parquet(path)
+    order = [pick(row, "mes_referencia gerador usina") for row in records(stored)]
+    assert len(order) > 1 and order == sorted(order)
+    assert stored.schema["tusd_brl"].metadata["comment"] == "Grid fee incurred in the month"
 
 
 def test_merging_increments_in_any_order_equals_a_full_load(spark, sample, tmp_path):

@@ -11,7 +11,14 @@ from wattledger.plans.books import Books
 from wattledger.plans.performance import measure_performance
 from wattledger.session import materialize
 
-DELAYS = {0: "em_dia", 1: "atraso_1_30", 30: "atraso_1_30", 31: "atraso_31_60", 60: "atraso_31_60", 61: "atraso_acima_60"}
+DELAYS = {
+    0: "em_dia",
+    1: "atraso_1_30",
+    30: "atraso_1_30",
+    31: "atraso_31_60",
+    60: "atraso_31_60",
+    61: "atraso_acima_60",
+}
 
 
 def add_payment_cases(world):
@@ -48,7 +55,8 @@ def add_plant_cases(world):
     for name, credits in {"boundary": 300, "gap": 550, "overlap": 950, "top": 10_000}.items():
         world.plant(name)
         world.billed_customer(name, name, credits)
-    world.plant("idle", creditos_injetados_k_wh=0, tusd_descontada_gerador=9.0, mes_de_desconto_tusd_gerador="2024-12-01")
+    lost_fee = {"tusd_descontada_gerador": 9.0, "mes_de_desconto_tusd_gerador": "2024-12-01"}
+    world.plant("idle", creditos_injetados_k_wh=0, **lost_fee)
     world.plant("no contract", geracao_prevista_no_contrato_k_wh=float("nan"))
     world.plant("open ended")
     for name in ("idle", "no contract", "open ended"):

@@ -20,9 +20,10 @@ from wattledger.sources.raw import read_input
 LOOSE_SLIPS = """
     CREATE TABLE finance_boletos (source TEXT, our_number INTEGER, conciliado boolean, tarifa_bancaria DECIMAL(10,2),
                                   comprovante BLOB, conferido_em DATETIME, lote BIGINT, peso DOUBLE PRECISION, anexo);
-    INSERT INTO finance_boletos VALUES (' a\t', 9223372036854775807, ' Yes ', 39.90, x'00ff', 20250506, -12.75, 9e999, 1),
-                                       ('', NULL, 0, 2, 'não', '2025-05-06', 7, NULL, x'41'),
-                                       (NULL, NULL, 2, NULL, NULL, NULL, NULL, NULL, NULL);
+    INSERT INTO finance_boletos VALUES
+        (' a\t', 9223372036854775807, ' Yes ', 39.90, x'00ff', 20250506, -12.75, 9e999, 1),
+        ('', NULL, 0, 2, 'não', '2025-05-06', 7, NULL, x'41'),
+        (NULL, NULL, 2, NULL, NULL, NULL, NULL, NULL, NULL);
     CREATE VIEW unpaid AS SELECT source FROM finance_boletos;
 """
 MANY_SLIPS = f"""
@@ -181,14 +182,19 @@ def sound_tables(content):
         for name, kind in connection.execute("SELECT name, type FROM sqlite_master").fetchall():
             if kind == "table" and not name.startswith("sqlite_"):
                 types = {row[1]: row[2] for row in connection.execute(f'PRAGMA table_info("{name}")')}
-                tables[name] = [dict(zip(types, row, strict=True)) for row in connection.execute(f'SELECT * FROM "{name}"')]
-                if not all(it.isascii() and it.isidentifier() and it.lower() != "_ingested_at" for it in (name, *types)):
+                rows = connection.execute(f'SELECT * FROM "{name}"')
+                tables[name] = [dict(zip(types, row, strict=True)) for row in rows]
+                if not all(map(is_usable_name, (name, *types))):
                     return None
                 if any(is_unfit_text(value, types[column]) for row in tables[name] for column, value in row.items()):
                     return None
         return tables if len(tables) == 8 else None
 
 
+def is_usable_name(name):
+    return name.isascii() and name.isidentifier() and name.lower() != "_ingested_at"
+
+
 def is_unfit_text(value, declared):
     if not isinstance(value, str):
         return False

@@ -73,8 +73,8 @@ def test_closes_follow_the_loads_and_stay_frozen(spark, tmp_path):
         world.billed_customer(name, name, credits)
 
     def close():
-        source = world.write(tmp_path / "in")
-        table = streams.stream_monthly_close(spark, source, tmp_path / "out", first_run=day("2025-04-01"), run_date=None)
+        source, output = world.write(tmp_path / "in"), tmp_path / "out"
+        table = streams.stream_monthly_close(spark, source, output, first_run=day("2025-04-01"), run_date=None)
         return {name: pick(row, "published_on revenue") for name, row in by("plant", table).items()}
 
     assert close() == {"prompt": (day("2025-05-01"), 80)}

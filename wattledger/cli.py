@@ -37,10 +37,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in available_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables as <table>.parquet")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        command.add_argument("--save", metavar="FOLDER", help="save the result as Parquet instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty and parameter.annotation in _OPTIONS:
                 flag = f"--{parameter.name.replace('_', '-')}"

@@ -12,6 +12,7 @@ from wattledger.jobs.loads import entity_rows, entity_table, trusted_table
 from wattledger.operators.normalize import Entity
 from wattledger.plans import closes, controls, payout, tables
 from wattledger.plans.books import Books
+from wattledger.plans.glossary import described
 from wattledger.plans.instruments import count_instruments
 from wattledger.plans.settlement import book_cash
 from wattledger.plans.terms import DEFAULT_RUN_DATE, GRACE_DAYS, run_time
@@ -25,13 +26,26 @@ PRESENTATION_VIEW = "payout_presentation"
 class PublishedBooks(Books):
     """Books over trusted tables that are already written, and so need no cleaning or deduplication."""
 
+    @staticmethod
+    def open(spark: SparkSession, output_dir: str, grace_days: int = GRACE_DAYS) -> "PublishedBooks":
+        """Open the trusted tables as the last close left them, for reports that should not recompute them."""
+        books = PublishedBooks(lambda entity: entity_table(spark, output_dir, entity).read(), grace_days=grace_days)
+        books.settlement = trusted_table(spark, output_dir, tables.SETTLEMENT).read()
+        books.cash_ledger = trusted_table(spark, output_dir, tables.CASH_LEDGER).read()
+        books.performance = trusted_table(spark, output_dir, tables.PERFORMANCE).read()
+        return books
+
+    def as_of(self, day: dt.date) -> Books:
+        """Not available: trusted tables hold only the current version of each record."""
+        raise ValueError("Looking back needs the raw rows; use Books.read")
+
     def _trusted_rows(self, entity: Entity, source_columns: list[str]) -> DataFrame:
         return self.versions(entity).selectExpr(*source_columns)
 
 
 def refined_table(spark: SparkSession, output_dir: str, spec: TableSpec) -> Table:
     """A table of the refined layer."""
-    return Table(spark, f"{output_dir}/refined", spec)
+    return Table(spark, f"{output_dir}/refined", described(spec))
 
 
 def checked_payouts(books: Books, output_dir: str, strict: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.normalize import Entity
 from wattledger.plans import tables
+from wattledger.plans.glossary import described
 from wattledger.plans.instruments import split_nodes
 from wattledger.sinks.tables import Table, TableSpec
 from wattledger.sources.entities import EDGES
@@ -14,7 +15,7 @@ from wattledger.sources.entities import EDGES
 
 def trusted_table(spark: SparkSession, output_dir: str, spec: TableSpec) -> Table:
     """A table of the trusted layer."""
-    return Table(spark, f"{output_dir}/trusted", spec)
+    return Table(spark, f"{output_dir}/trusted", described(spec))
 
 
 def entity_table(spark: SparkSession, output_dir: str, entity: Entity) -> Table:

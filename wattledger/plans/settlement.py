@@ -139,8 +139,10 @@ def _attach_winning_charge(customers: DataFrame, linked: DataFrame) -> DataFrame
     with the greatest id. Reducing to these two first makes the join one to one, however many charges a month has.
     """
     charge = F.struct(*[name for name in linked.columns if name not in CUSTOMER_MONTH])
-    finalists = linked.groupBy(*CUSTOMER_MONTH).agg(
-        *named(newest=F.max_by(charge, F.struct("linked_at", "charge_id")), greatest=F.max_by(charge, "charge_id"))
+    # Packed beforehand, a charge moves through the aggregation as plain bytes instead of field by field.
+    packed = linked.select(*CUSTOMER_MONTH, "linked_at", "charge_id", charge.alias("charge"))
+    finalists = packed.groupBy(*CUSTOMER_MONTH).agg(
+        *named(newest=F.max_by("charge", F.struct("linked_at", "charge_id")), greatest=F.max_by("charge", "charge_id"))
     )
     winner = F.when(F.col("newest.linked_at") > F.col("_ingested_at"), F.col("newest")).otherwise(F.col("greatest"))
     joined = customers.join(finalists, CUSTOMER_MONTH, "left")

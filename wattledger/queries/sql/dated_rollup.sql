@@ -9,5 +9,6 @@ SELECT s.as_of, generator, plant, utility, accrual_month, count(*) AS installati
        @total(if(on_time, coalesce(interest, 0) + coalesce(fine, 0), 0)) AS penalties,
        if(@count(issued AND deadline IS NULL) = 0, max(deadline), NULL) AS close_date
 FROM dated_settlement s
-JOIN dated_customer_months c ON c.as_of = s.as_of AND numero_instalacao = installation AND mes_referencia = accrual_month
+JOIN dated_customer_months c
+    ON c.as_of = s.as_of AND numero_instalacao = installation AND mes_referencia = accrual_month
 GROUP BY ALL

@@ -19,4 +19,5 @@ LEFT JOIN (
            @count(lower(status) = 'paid') AS paid_instruments, max(_ingested_at) AS newest
     FROM dated_instruments GROUP BY ALL
 ) i ON i.as_of = h.as_of AND i.billing_id = h.billing_id
-QUALIFY row_number() OVER (PARTITION BY c.as_of, installation, accrual_month ORDER BY ingested_at DESC, charge_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY c.as_of, installation, accrual_month
+    ORDER BY ingested_at DESC, charge_id DESC) = 1

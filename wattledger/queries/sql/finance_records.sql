@@ -9,5 +9,6 @@ SELECT 'boleto' AS entity, CAST(bank_slip_id AS VARCHAR) AS entity_id, source, s
        COLUMNS('bank_slip_((expected|paid)_.*)') AS "\1"
 FROM load_bank_slips
 UNION ALL BY NAME
-SELECT 'pix' AS entity, pix_id AS entity_id, source, status, billing_id, amount, COLUMNS('pix_((expected|paid)_.*)') AS "\1"
+SELECT 'pix' AS entity, pix_id AS entity_id, source, status, billing_id, amount,
+       COLUMNS('pix_((expected|paid)_.*)') AS "\1"
 FROM load_instant_payments

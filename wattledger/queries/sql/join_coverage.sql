@@ -8,8 +8,10 @@ SELECT *, count(*) AS left_rows
 FROM (
     SELECT 'customer_plant' AS join_name, count(found) AS matches
     FROM c NATURAL LEFT JOIN p GROUP BY numero_instalacao, mes_referencia
-    UNION ALL SELECT 'plant_customer', count(numero_instalacao) FROM p NATURAL LEFT JOIN c GROUP BY usina, mes_referencia
-    UNION ALL SELECT 'customer_charge', count(charge_id) FROM c NATURAL LEFT JOIN h GROUP BY numero_instalacao, mes_referencia
+    UNION ALL SELECT 'plant_customer', count(numero_instalacao)
+        FROM p NATURAL LEFT JOIN c GROUP BY usina, mes_referencia
+    UNION ALL SELECT 'customer_charge', count(charge_id)
+        FROM c NATURAL LEFT JOIN h GROUP BY numero_instalacao, mes_referencia
     UNION ALL SELECT 'charge_customer', count(c.numero_instalacao) FROM h NATURAL LEFT JOIN c GROUP BY charge_id
     UNION ALL SELECT 'charge_billing', count(found) FROM h NATURAL LEFT JOIN b GROUP BY charge_id
     UNION ALL SELECT 'billing_pix', count(pix_id) FROM b NATURAL LEFT JOIN x GROUP BY billing_id

@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT *, column_name IN ('create_at', 'cancelled_at', 'ingestion_time', 'update_time', 'billing_payment_date') AS timed,
+    SELECT *,
+           column_name IN ('create_at', 'cancelled_at', 'ingestion_time', 'update_time', 'billing_payment_date') AS timed,
            if(timed, @time(cell), CAST(@date(cell) AS TIMESTAMP)) AS moment
     FROM raw_cells
     WHERE regexp_matches(column_name, '^(mes_.*|data_.*|.*_date|.*_time|reference_month|create_at|cancelled_at)$')
@@ -12,7 +13,8 @@ WITH parsed AS (
     UNION ALL SELECT 'finance_relations', create_at, ingestion_time, NULL, NULL FROM cleaned_edges
 ), early AS (
     SELECT table_name, column_name, @count(moment < create_at) AS before_creation
-    FROM timelines UNPIVOT INCLUDE NULLS (moment FOR column_name IN (ingestion_time, cancelled_at, billing_payment_date))
+    FROM timelines
+        UNPIVOT INCLUDE NULLS (moment FOR column_name IN (ingestion_time, cancelled_at, billing_payment_date))
     GROUP BY ALL
 )
 SELECT table_name, column_name, @count(@text(cell) IS NULL) AS missing,

@@ -1 +1,2 @@
-SELECT *, row_number() OVER () AS standing FROM (FROM cleaned_bank_slips ORDER BY _ingested_at DESC, ingestion_time DESC, COLUMNS(*) DESC)
+SELECT *, row_number() OVER () AS standing
+FROM (FROM cleaned_bank_slips ORDER BY _ingested_at DESC, ingestion_time DESC, COLUMNS(*) DESC)

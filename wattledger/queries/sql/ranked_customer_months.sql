@@ -1 +1,2 @@
-SELECT *, row_number() OVER () AS standing FROM (FROM cleaned_customer_months ORDER BY _ingested_at DESC, COLUMNS(*) DESC)
+SELECT *, row_number() OVER () AS standing
+FROM (FROM cleaned_customer_months ORDER BY _ingested_at DESC, COLUMNS(*) DESC)

@@ -15,7 +15,8 @@ FROM (
     UNION ALL SELECT 'energy_generator_take_rates' AS table_name, * FROM (
         SELECT id_tr IS NOT NULL AND desempenho_min IS NOT NULL
                    AND standing = min(standing) OVER (PARTITION BY id_tr, desempenho_min) AS wins,
-               COLUMNS('^(id_tr|desempenho_min|desempenho_max|tr_percentual|gerador|disco|data_inicio|data_final)$') IS NULL AS "\0"
+               COLUMNS('^(id_tr|desempenho_min|desempenho_max|tr_percentual|gerador|disco|data_inicio|data_final)$')
+                   IS NULL AS "\0"
         FROM ranked_rate_bands
     ) UNPIVOT (missing FOR column_name IN (COLUMNS(* EXCLUDE (wins))))
     UNION ALL SELECT 'finance_billings' AS table_name, * FROM (
@@ -27,7 +28,8 @@ FROM (
     UNION ALL SELECT 'finance_charges' AS table_name, * FROM (
         SELECT charge_id IS NOT NULL
                    AND standing = min(standing) OVER (PARTITION BY charge_id) AS wins,
-               COLUMNS('^(charge_id|source|billing_id|place_id|disco_consumer_unit_id|reference_month)$') IS NULL AS "\0"
+               COLUMNS('^(charge_id|source|billing_id|place_id|disco_consumer_unit_id|reference_month)$')
+                   IS NULL AS "\0"
         FROM ranked_charges
     ) UNPIVOT (missing FOR column_name IN (COLUMNS(* EXCLUDE (wins))))
     UNION ALL SELECT 'finance_boletos' AS table_name, * FROM (

@@ -22,7 +22,8 @@ from wattledger.sinks.files import Files
 
 PUBLISHED_MARKER = "_PUBLISHED"
 SCHEMA_FILE = "_schema.json"
-MONTHLY, DAILY = "yyyy-MM", "yyyy-MM-dd"
+PERIOD_SETTING = "spark.wattledger.partitionPeriod"
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 _STATE, _PERIOD = "row_state", "row_period"
 
@@ -41,8 +42,9 @@ def folder_number(folder: str) -> int:
 class TableSpec:
     """The columns and physical layout of a table.
 
-    Rows with a null in a ``required`` column go to the quarantine. The others are partitioned by the ``period`` of
-    the date ``partition_by`` and sorted by ``cluster_by``. Only a table that ``evolves`` may change its columns.
+    Rows with a null in a ``required`` column go to the quarantine. The others are partitioned by the date
+    ``partition_by``, in folders of a month or a day, and within each day sorted by ``cluster_by``. Only a table that
+    ``evolves`` may change its columns.
     """
 
     name: str
@@ -50,7 +52,6 @@ class TableSpec:
     required: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
-    period: str = MONTHLY
     evolves: bool = False
 
     def is_complete(self) -> Column:
@@ -58,18 +59,19 @@ class TableSpec:
         return all_present(self.required)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Put columns into the declared order and types."""
-        return rows.selectExpr(
-            *[f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
-        )
+        """Give rows the declared columns, in their order and with their types and comments. None may be missing."""
+        missing = set(self.schema.names) - set(rows.columns)
+        if missing:
+            raise DataQualityError(f"{self.name} needs the columns {sorted(missing)}")
+        return rows.to(self.schema)
 
-    def partitions(self) -> dict[str, Column]:
+    def partitions(self, period_format: str) -> dict[str, Column]:
         """The values that name a row's folder."""
         columns = {}
         if self.required:
             columns[_STATE] = F.when(self.is_complete(), "accepted").otherwise("rejected")
         if self.partition_by:
-            period = F.when(self.is_complete(), F.date_format(self.partition_by, self.period))
+            period = F.when(self.is_complete(), F.date_format(self.partition_by, period_format))
             columns[_PERIOD] = F.coalesce(period, F.lit("none"))
         return columns
 
@@ -87,13 +89,13 @@ class Table:
         """The published folders, oldest first."""
         return [f"{self.path}/{name}" for name in self._files.folders_holding(self.path, PUBLISHED_MARKER)]
 
-    def read(self, version: str | None = None, period: str | None = None) -> DataFrame:
-        """The accepted rows of the current (or given) version, optionally of one period only, such as ``2025-01``."""
+    def read(self, version: str | None = None, month: str | None = None) -> DataFrame:
+        """The accepted rows of the current (or given) version, optionally of one month only, such as ``2025-01``."""
         rows = self._scan(version)
         if self.spec.required:
             rows = rows.where(F.col(_STATE) == "accepted")
-        if period:
-            rows = rows.where(F.col(_PERIOD) == period)
+        if month:
+            rows = rows.where(F.col(_PERIOD).startswith(month))
         return rows.selectExpr(*self._columns())
 
     def read_with_rejected(self) -> DataFrame:
@@ -119,13 +121,14 @@ class Table:
         if published and not self.spec.evolves:
             self._check_definition(published[-1])
         version = new_folder(self.path, folder_number(published[-1]) + 1 if published else 0)
-        partitions = self.spec.partitions()
-        rows = self.spec.conform(rows).withColumns(partitions)
+        partitions = self.spec.partitions(PERIOD_FORMATS[self.spark.conf.get(PERIOD_SETTING, "month")])
+        rows, order = self.spec.conform(rows).withColumns(partitions), self.spec.cluster_by
         if self.spec.partition_by:
             # Unlike a repartition, a rebalance splits a large period over as many tasks as it needs.
             rows = rows.hint("rebalance", *partitions)
-        if self.spec.cluster_by:
-            rows = rows.sortWithinPartitions(*partitions, *self.spec.cluster_by)
+            order = (F.to_date(self.spec.partition_by), *order)
+        if order:
+            rows = rows.sortWithinPartitions(*partitions, *order)
         rows.write.partitionBy(*partitions).parquet(version)
         self._files.create(f"{version}/{SCHEMA_FILE}", self.spec.schema.json())
         return version
