@@ -1,6 +1,7 @@
 WITH parsed AS (
     SELECT *,
-           column_name IN ('create_at', 'cancelled_at', 'ingestion_time', 'update_time', 'billing_payment_date') AS timed,
+           column_name IN ('create_at', 'cancelled_at', 'ingestion_time', 'update_time', 'billing_payment_date')
+               AS timed,
            if(timed, @time(cell), CAST(@date(cell) AS TIMESTAMP)) AS moment
     FROM raw_cells
     WHERE regexp_matches(column_name, '^(mes_.*|data_.*|.*_date|.*_time|reference_month|create_at|cancelled_at)$')

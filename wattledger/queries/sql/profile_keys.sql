@@ -4,7 +4,8 @@ WITH candidates(table_name, key_columns, parts) AS (
     UNION ALL SELECT 'energy_farms', unnest(['usina', 'usina+mes_referencia']),
            unnest([[usina], [usina, mes_referencia]]) FROM energy_farms
     UNION ALL SELECT 'energy_generator_take_rates', unnest(['id_tr', 'id_tr+desempenho_min']),
-           unnest([[id_tr], [id_tr, CAST(desempenho_min AS VARCHAR)]]) FROM energy_generator_take_rates
+           unnest([[id_tr], [id_tr, CAST(if(desempenho_min = 0, 0, desempenho_min) AS VARCHAR)]])
+    FROM energy_generator_take_rates
     UNION ALL SELECT 'finance_billings', unnest(['source', 'billing_id', 'place_id']),
            unnest([[source], [billing_id], [place_id]]) FROM finance_billings
     UNION ALL SELECT 'finance_charges', unnest(['charge_id', 'billing_id', 'disco_consumer_unit_id+reference_month']),
