@@ -39,4 +39,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     shifts = sizes.select(
         "_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last_serial")).alias("_shift")
     )
-    return ranged.join(shifts, "_range").select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    # One row per shuffle partition at most.
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))

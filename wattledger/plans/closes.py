@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.decimals import add, multiply
+from wattledger.operators.joins import lookup
 
 CLOSE_KEY = ["gerador", "usina", "cod_distribuidora", "dt_mes_referencia"]
 
@@ -73,7 +74,7 @@ def merge_closes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 def mark_origin(closes: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell for each row of a merged close table whether it was already ``stored`` or is ``new``."""
     known = frozen_closes(stored).select(*CLOSE_KEY).distinct().withColumn("origin", F.lit("stored"))
-    return closes.join(known, CLOSE_KEY, "left").fillna({"origin": "new"})
+    return lookup(closes, known, CLOSE_KEY).fillna({"origin": "new"})
 
 
 def present_closes(closes: DataFrame) -> DataFrame:

@@ -35,10 +35,11 @@ def close_months(
 ) -> DataFrame:
     """Take in the new rows of all eight raw streams, run the closes that are due, and return the close table.
 
-    A close sees exactly the rows loaded by the end of its run date, and adds only plant months that no earlier close
-    published. Closes run only after the streams have caught up, so batch boundaries cannot cut a load in two. They run
-    up to ``last_run``, or else up to the day of the newest load; finished ones are never run again. Each lists
-    the plant months that it withholds below ``runs/<date>``.
+    A close sees exactly the rows loaded by the end of its run date, adds only plant months that no earlier close
+    published, and lists those it withholds below ``runs/<date>``. A finished close is never run again.
+
+    Closes run up to ``last_run``, or else up to the day of the newest load, and only after the streams have caught up,
+    so batch boundaries cannot cut a load in two. Call this once a load has delivered all its files.
     """
     books = Books(_take_in(spark, raw_stream, output_dir).__getitem__, grace_days=grace_days)
     table = UpsertTable(spark, f"{output_dir}/current/closes", _CLOSES, PLANT_MONTH)
