@@ -1,4 +1,4 @@
-"""Comparing results, and building small input folders. All names and figures in the tests are made up."""
+"""Comparing results, and building small input folders. The names and figures of a scenario are made up."""
 
 import datetime as dt
 from collections import Counter

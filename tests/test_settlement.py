@@ -6,9 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tests.support import Scenario, bag, by, day, moment, pick
+from wattledger.functions.decimals import ratio
 from wattledger.plans import audits, controls, payout
 from wattledger.plans.books import Books
 from wattledger.plans.performance import measure_performance
+from wattledger.schemas import DECIMAL, schema
 from wattledger.session import materialize
 
 DELAYS = {
@@ -153,3 +155,21 @@ def test_a_fee_moved_to_a_month_without_a_close_is_never_deducted(books, report)
     assert pick(report["idle"], "fee_month grid_fee") == (None, 0)
     lost = audits.undeducted_fees(books.plants, books.banded)
     assert bag(lost, "plant", "grid_fee", "reason") == {("idle", 9, "no_plant_record"): 1}
+
+
+def test_past_statements_are_reproduced_to_the_last_place(spark):
+    # Paid credits, eligible energy, revenue, rate and grid fee; then performance, generator payout and platform share.
+    statements = {
+        "75197 376600 60961.819359 0.03 29218.16528": "0.199673394 29914.79949823 1828.85458077",
+        "5301 0 4184.55278216 0.07 2013.71557": "null 1877.918517409 292.918694751",
+        "14623 190400 11995.76354369 0 4698.15158": "0.076801471 7297.61196369 0",
+        "12293 390600 9706.5744716 0.052 0": "0.031472094 9201.832599077 504.741872523",
+    }
+
+    def figures(text):
+        return tuple(None if figure == "null" else Decimal(figure) for figure in text.split())
+
+    columns = schema((DECIMAL, "credits eligible revenue rate grid_fee penalties"))
+    rows = spark.createDataFrame([(*figures(inputs), None) for inputs in statements], columns)
+    results = payout.split_payout(rows).select(ratio("credits", "eligible"), "generator_payout", "platform_share")
+    assert set(bag(results)) == set(map(figures, statements.values()))

@@ -76,8 +76,9 @@ def publish_closes(
 
 def register_presentation(close_table: DataFrame) -> DataFrame:
     """Point the readers' view at a close table. Every publication does so anew."""
-    closes.present_closes(close_table).createOrReplaceTempView(PRESENTATION_VIEW)
-    return close_table.sparkSession.table(PRESENTATION_VIEW)
+    view = closes.present_closes(close_table)
+    view.createOrReplaceTempView(PRESENTATION_VIEW)
+    return view
 
 
 @dataclass(frozen=True)

@@ -95,8 +95,11 @@ def graph_components(edges: DataFrame) -> DataFrame:
     Most nodes are leaves of one billing. Every node is first attached to its smallest source, so that the iteration
     sees only the sources that really share a node.
     """
-    holdings = edges.select(*named(member="source", token=F.explode(F.array("source", "target"))))
-    anchors = materialize(anchor_members(holdings), "graph-anchors")
+    both_ends = edges.select(*named(member="source", token=F.explode(F.array("source", "target"))))
+    anchors = materialize(anchor_members(both_ends), "graph-anchors")
+    # The same holdings again for the join, but with a source holding itself only once instead of once per edge.
+    own_nodes = edges.select("source").distinct().select("source", "source")
+    holdings = edges.select("source", "target").union(own_nodes).toDF("member", "token")
     anchored = anchors.select(*named(node="token", member="anchor"))
     nodes = _with_groups(anchored, group_by_shared_tokens(holdings, anchors))
     sizes = named(component_nodes=F.count("*"), component_billings=F.count_if(is_node("node", "billing")))

@@ -1,3 +1,4 @@
+-- How far the credit movements of each customer month are from adding up.
 SELECT numero_instalacao AS installation, mes_referencia AS accrual_month,
        saldo_eop_k_wh - saldo_bop_k_wh - received + offsets AS balance_gap,
        creditos_faturados_k_wh - offsets AS billing_gap,

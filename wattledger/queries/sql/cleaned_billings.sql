@@ -1,3 +1,4 @@
+-- Every raw row of the billings, cleaned and typed.
 SELECT @text(COLUMNS('^(source|billing_id|place_id)$')) AS "\0", @cents(COLUMNS('.*amount.*')) AS "\0",
        @text(status) AS status, @time(create_at) AS create_at, @date(COLUMNS('.*due_date')) AS "\0",
        @time(billing_payment_date) AS billing_payment_date, @text(billing_energy_farm_id) AS billing_energy_farm_id,

@@ -1,3 +1,4 @@
+-- Every raw row of the charges, cleaned and typed.
 SELECT @text(source) AS source, @text(charge_id) AS charge_id, @time(create_at) AS create_at,
        @date(payment_date) AS payment_date, @cents(COLUMNS('.*amount.*')) AS "\0",
        @text(COLUMNS('billing_plan_id|place_id|disco_consumer_unit_id')) AS "\0",

@@ -1,3 +1,4 @@
+-- Every raw row of the customer months, cleaned and typed.
 SELECT @text(numero_instalacao) AS numero_instalacao, @date(mes_referencia) AS mes_referencia,
        @text(usina) AS usina, @text(gerador) AS gerador, upper(@text(disco)) AS disco,
        @number(COLUMNS('.*_(k_wh|brl|percentage)$')) AS "\0",

@@ -1,3 +1,4 @@
+-- Every raw row of the plant months, cleaned and typed.
 SELECT @text(gerador) AS gerador, @text(usina) AS usina, upper(@text(disco)) AS disco,
        @date(mes_referencia) AS mes_referencia,
        @number(COLUMNS('^(.*_k_wh|tusd_brl)$')) AS "\0",

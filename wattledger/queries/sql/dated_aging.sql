@@ -1,3 +1,4 @@
+-- Payment aging, as of each run date.
 SELECT as_of, billing_id, coalesce(due_date, original_due_date) AS due_on, due_on + 60 AS deadline,
        CAST(billing_payment_date AS DATE) AS paid_on, @month(paid_on) AS cash_month, paid_on - due_on AS days_to_pay,
        CASE WHEN days_to_pay > 60 THEN 'atraso_acima_60' WHEN days_to_pay > 30 THEN 'atraso_31_60'

@@ -1,3 +1,4 @@
+-- Each plant month with the number of bands that apply, as of each run date.
 SELECT p.*, count(id_tr) AS bands, max(id_tr) AS schedule_id, max(desempenho_min) AS band_min,
        max(desempenho_max) AS band_max, max(tr_percentual) AS rate
 FROM dated_performance p

@@ -1,3 +1,4 @@
+-- The trusted charges, as of each run date.
 SELECT * FROM (
     SELECT DISTINCT ON (as_of, charge_id) * EXCLUDE (run_date, standing)
     FROM run_dates JOIN ranked_charges ON CAST(_ingested_at AS DATE) <= as_of ORDER BY standing

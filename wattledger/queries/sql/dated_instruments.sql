@@ -1,3 +1,4 @@
+-- Slips and transfers with their billing, as of each run date.
 SELECT s.as_of, 'boleto' AS instrument_type, CAST(bank_slip_id AS VARCHAR) AS instrument_id, s.source,
        e.source_id AS billing_id, place_id, status, s.create_at, due_date, payment_date, amount,
        COLUMNS('bank_slip_((expected|paid)_.*)') AS "\1", receiver_id, receiver_type, s.ingestion_time, s._ingested_at

@@ -1,3 +1,4 @@
+-- The cash ledger, as of each run date.
 SELECT as_of, generator, plant, utility, accrual_month, cash_month,
        if(on_time, 'dentro_d60', if(late, 'recuperacao_apos_d60', 'vencimento_ausente')) AS settlement_class,
        count(DISTINCT billing_id) AS billings, count(DISTINCT installation) AS installations,

@@ -1,3 +1,4 @@
+-- The payout report, as of each run date.
 SELECT as_of, generator, try_cast(regexp_extract(generator, '[0-9]+$') AS BIGINT) AS generator_id,
        plant, try_cast(regexp_extract(plant, '[0-9]+$') AS BIGINT) AS plant_id, utility, accrual_month, close_date,
        CAST(60 AS BIGINT) AS grace_days, 'fechado' AS close_status, installations, injected, credits, credits_on_time,

@@ -1,3 +1,4 @@
+-- Plant performance, as of each run date.
 SELECT * EXCLUDE (close_date, run_date),
        @ratio(injected, contracted) AS injected_vs_contracted, @ratio(injected, "generated") AS injected_vs_generated,
        @ratio(credits_received, injected) AS received_vs_injected,

@@ -1,3 +1,4 @@
+-- The plant records in business names, as of each run date.
 SELECT as_of, gerador AS generator, usina AS plant, disco AS utility, mes_referencia AS accrual_month,
        creditos_injetados_k_wh AS injected, geracao_prevista_no_contrato_k_wh AS contracted,
        geracao_realizada_gerador_k_wh AS "generated",

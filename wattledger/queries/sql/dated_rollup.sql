@@ -1,3 +1,4 @@
+-- The plant totals, as of each run date.
 SELECT s.as_of, generator, plant, utility, accrual_month, count(*) AS installations,
        @count(issued) AS issued_count, @count(paid) AS paid_count, @count(on_time) AS on_time_count,
        @count(late) AS late_count, @count(paid_instruments > 1) AS multi_paid_count,

@@ -1,3 +1,4 @@
+-- The customer settlement, as of each run date.
 SELECT c.as_of, numero_instalacao AS installation, mes_referencia AS accrual_month,
        gerador AS generator, usina AS plant, disco AS utility, charge_id, h.billing_id,
        due_on, deadline, paid_on, cash_month, days_to_pay, coalesce(a.bucket, 'pendente') AS bucket,

@@ -1,2 +1,3 @@
+-- All versions of the customer months in order of precedence; the lowest standing of a key wins.
 SELECT *, row_number() OVER () AS standing
 FROM (FROM cleaned_customer_months ORDER BY _ingested_at DESC, COLUMNS(*) DESC)

@@ -1,3 +1,4 @@
+-- The values that the tariff implies for each customer month, and whether the stated ones are off.
 SELECT numero_instalacao AS installation, mes_referencia AS accrual_month,
        tariff * desconto_gerador_percentage AS expected_discount,
        credits * (tariff * (1 - desconto_cliente_percentage) - taxes) AS expected_official,

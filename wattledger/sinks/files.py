@@ -1,8 +1,11 @@
-"""Marker and metadata files on whatever file system the cluster is configured for."""
+"""Folders, markers and metadata files on whatever file system the cluster is configured for."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def escape_glob(path: str) -> str:
@@ -10,6 +13,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    """Read Parquet folders. No folders give a table that the optimizer knows to be empty, and drops from joins."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 class Files:
     """The few Hadoop file operations that Spark's readers and writers do not offer."""
 

@@ -18,7 +18,7 @@ from wattledger.errors import DataQualityError
 from wattledger.functions import all_present
 from wattledger.operators.sets import names_that_hold
 from wattledger.session import configure
-from wattledger.sinks.files import Files
+from wattledger.sinks.files import Files, read_folders
 
 PUBLISHED_MARKER = "_PUBLISHED"
 SCHEMA_FILE = "_schema.json"
@@ -152,7 +152,7 @@ class Table:
             schema.add(_STATE, "string")
         if self.spec.partition_by:
             schema.add(_PERIOD, "string")
-        return self.spark.read.schema(schema).parquet(*([version] if version else self.versions()[-1:]))
+        return read_folders(self.spark, schema, [version] if version else self.versions()[-1:])
 
     def _check_definition(self, version: str) -> None:
         stored = StructType.fromJson(json.loads(self._files.read(f"{version}/{SCHEMA_FILE}")))

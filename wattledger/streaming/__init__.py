@@ -2,5 +2,5 @@
 
 None of them sets a watermark: a payment or correction counts however late it comes, and a watermark would drop it.
 Each call processes what has arrived and returns; called again with the same output folder, it resumes from its saved
-progress. State is kept per record, so a cluster should use the RocksDB state store.
+progress. State lives in RocksDB unless the session names another store.
 """

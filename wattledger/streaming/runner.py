@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.normalize import KEYLESS_ID, Entity
 
+# State is kept for every record and never expires, so it belongs on disk rather than in the executors' heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def drain(stream: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass all rows that are new or changed since the saved progress to ``handle``, batch by batch."""
+    settings = stream.sparkSession.conf
+    for setting, default in STATE_DEFAULTS.items():
+        settings.set(setting, settings.get(setting, default))
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress_folder(output_dir, name))
