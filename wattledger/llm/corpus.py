@@ -14,6 +14,8 @@ SPACE = r"[\x20\x09-\x0D]"
 LAST_RANK = 2**63 - 1
 BATCH_BYTES = 4 << 20
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def configure_corpus(spark: SparkSession) -> SparkSession:
     """Apply the library's settings, and bound the text that a Python worker is handed at once."""
@@ -32,10 +34,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into shared scratch space, compressed as suits text."""
+    """Compute rows once into shared scratch space, compressed as suits text.
+
+    Nothing needs the shuffles behind a written table again, so Spark is told to free their disk space at once.
+    """
     spark = configure_corpus(rows.sparkSession)
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, compression="zstd")
+    folder, previous = scratch_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, previous)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
