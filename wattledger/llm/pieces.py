@@ -54,9 +54,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = PieceDecoder(model)
         for batch in batches:
-            rows = batch.to_numpy(zero_copy_only=False)
-            rows = (np.frombuffer(ids, "<i4") if isinstance(ids, bytes) else ids for ids in rows)
-            yield pa.array([None if ids is None else decoder.decode(ids) for ids in rows], pa.string())
+            yield pa.array([decoder.decode(_unpacked(ids)) if ids.is_valid else None for ids in batch], pa.string())
 
     configure_corpus(encoded.sparkSession)
     return encoded.withColumn("decoded_text", decode.asNondeterministic()("token_ids"))
@@ -169,6 +167,12 @@ def _packed(number: int) -> bytes:
     return number.to_bytes(4, "little")
 
 
+def _unpacked(ids: pa.Scalar) -> np.ndarray:
+    if isinstance(ids, pa.BinaryScalar):
+        return np.frombuffer(ids.as_buffer(), "<i4")
+    return (ids.values.fill_null(-1) if ids.values.null_count else ids.values).to_numpy()
+
+
 def _byte_of(piece: str) -> int:
     return int(piece.strip("<>"), 16)
 

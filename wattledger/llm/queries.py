@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnLike, is_true
+from wattledger.functions import ColumnLike, is_true, named
 from wattledger.llm.corpus import read_table, squeeze_spaces, text_or_empty, tokenizer_file
 from wattledger.llm.exact_dedup import mark_exact_duplicates
 from wattledger.llm.jaccard import JaccardJoin
@@ -20,6 +20,20 @@ from wattledger.queries import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Two of the results stated again in DuckDB's dialect, for the tests to compare against.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = min(doc_id) OVER copies AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW copies AS (PARTITION BY content)
+"""
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       CASE WHEN payload_bytes >= 100 AND original < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN record_type = 'revisit' THEN original END AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS original FROM pages)
+"""
+
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training stream with as many words as the corpus, in which no source dominates: one row per draw."""
@@ -50,9 +64,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     records = read_warc(write_warc(read_table(spark, data_dir, "pages"), output_folder(spark, output_dir)))
     digest = F.coalesce(F.sha2("payload", 256), F.substring_index("declared_digest", ":", -1))
     size = F.coalesce(F.length("payload"), "declared_bytes")
-    return records.select(
-        "page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to", "url"
-    )
+    return records.select("page_id", *named(payload_bytes=size, payload_digest=digest), "record_type", "refers_to")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
