@@ -4,7 +4,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
-from pyspark.errors import ArithmeticException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import day, moment, records
@@ -14,7 +14,7 @@ from wattledger.functions import dates, decimals, text
 def check(spark, function, types, cases):
     """Apply an expression to the keys of ``cases``, and expect its values."""
     rows = [key if isinstance(key, tuple) else (key,) for key in cases]
-    frame = spark.createDataFrame(rows, ", ".join(f"c{at} {kind}" for at, kind in enumerate(types)))
+    frame = spark.createDataFrame(rows, ", ".join(f"c{at} {kind}" for at, kind in enumerate(types))).coalesce(1)
     results = [row["result"] for row in records(frame.select(function(*frame.columns).alias("result")))]
     assert dict(zip(cases, results, strict=True)) == cases
 
@@ -83,9 +83,12 @@ def test_arithmetic_rounds_once_at_the_ninth_place(spark, function, exact):
         return Decimal(generator.choice((-1, 1)) * generator.randint(1, 10 ** generator.randint(1, digits))).scaleb(-9)
 
     halves = [(Decimal(f"{sign}1e-9"), Decimal(other)) for sign in "+-" for other in ("0.5", "2", "2.000000001")]
-    pairs = halves + [(amount(24), amount(20)) for _ in range(2000)]
     with localcontext(prec=100):
-        cases = {pair: exact(*pair).quantize(Decimal("1e-9"), ROUND_HALF_UP) for pair in pairs}
+        largest = Decimal(10**38 - 1).scaleb(-9)
+        pairs = halves + [(largest, Decimal(other)) for other in ("1", "-1", "0.5", "2", "-1e-9")]
+        pairs += [(amount(left), amount(right)) for left, right in ((24, 20), (38, 38)) for _ in range(2000)]
+        results = {pair: exact(*pair).quantize(Decimal("1e-9"), ROUND_HALF_UP) for pair in pairs}
+        cases = {pair: result for pair, result in results.items() if abs(result) <= largest}
     check(spark, function, [decimals.AMOUNT] * 2, cases)
 
 
@@ -97,6 +100,9 @@ def test_zero_divisors_and_nulls_give_null(spark):
     check(spark, decimals.float_ratio, pair, {(Decimal("0.3"), Decimal("0.1")): 3.0, (Decimal(1), Decimal(0)): None})
 
 
-def test_an_amount_beyond_the_exact_range_raises(spark):
-    with pytest.raises(ArithmeticException):
-        spark.range(1).select(decimals.multiply(F.lit(Decimal(10**17)), F.lit(1))).collect()
+def test_only_a_result_that_fits_no_amount_raises(spark):
+    large = F.lit(Decimal(10**17))
+    assert spark.range(1).select(decimals.try_multiply(large, large)).first()[0] is None
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        spark.range(1).select(decimals.multiply(large, large)).collect()
+    check(spark, decimals.float_ratio, [decimals.AMOUNT] * 2, {(Decimal(2**90), Decimal(2**63)): 2.0**27})

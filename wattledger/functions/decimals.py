@@ -1,12 +1,18 @@
-"""Exact nine-place arithmetic, rounding half away from zero.
+"""Exact nine-place arithmetic over the whole range of ``decimal(38,9)``, rounding half away from zero.
 
 Spark gives up decimal places when a result type would exceed 38 digits: two ``decimal(38,9)`` values add to eight
-places and multiply to six. These helpers narrow their operands just enough that the result type is exactly
-``decimal(38,9)``, so that Spark rounds once, at the ninth place. An operand beyond the stated range raises.
+places and multiply to six. So ordinary operands are narrowed just enough that the result type is ``decimal(38,9)``.
+Those too large for that are taken in thousandths, of which six places are the nine of the amount. Either way Spark
+rounds once, at the ninth place, and both ways give the same result.
+
+A result of 10^29 or more fits no amount, and raises. The ``try_`` functions give null instead, for callers that go on
+to mark the row with ``overflowed``.
 """
 
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +26,7 @@ NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 INTEGER_PATTERN = r"[+-]?\d++"
 
 _TERM = "decimal(37,9)"
+_WHOLE = "decimal(38,0)"
 
 
 def zero() -> Column:
@@ -55,28 +62,59 @@ def from_cents(cents: ColumnLike) -> Column:
 
 
 def add(*terms: ColumnLike) -> Column:
-    """The exact sum of amounts below 10^28."""
-    return reduce(lambda left, right: left.cast(_TERM) + right.cast(_TERM), map(as_column, terms))
+    """The exact sum of amounts."""
+    return _fold(F.try_add, terms)
 
 
 def subtract(*terms: ColumnLike) -> Column:
-    """The first amount minus all others, exactly, for amounts below 10^28."""
-    return reduce(lambda left, right: left.cast(_TERM) - right.cast(_TERM), map(as_column, terms))
+    """The first amount minus all others, exactly."""
+    return _fold(F.try_subtract, terms)
 
 
 def multiply(amount: ColumnLike, factor: ColumnLike) -> Column:
-    """An amount below 10^16 times a rate, ratio or count below 10^12, rounded to nine places."""
-    return as_column(amount).cast("decimal(25,9)") * as_column(factor).cast("decimal(21,9)")
+    """An amount times a rate, ratio or count, rounded to nine places."""
+    return F.coalesce(try_multiply(amount, factor), _raise_unless_null(amount, factor))
+
+
+def try_multiply(amount: ColumnLike, factor: ColumnLike) -> Column:
+    """Like ``multiply``, but null if the product does not fit."""
+    amount, factor = as_column(amount), as_column(factor)
+    narrow = amount.try_cast("decimal(25,9)") * factor.try_cast("decimal(21,9)")
+    return F.coalesce(narrow, _from_thousandths(F.try_multiply(_thousandths(amount), factor.cast(AMOUNT))))
 
 
 def ratio(numerator: ColumnLike, divisor: ColumnLike) -> Column:
-    """An amount below 10^20 over another, rounded to nine places; null for a zero divisor."""
-    return F.try_divide(as_column(numerator).cast("decimal(29,9)"), as_column(divisor).cast(AMOUNT))
+    """One amount over another, rounded to nine places; null for a zero divisor."""
+    return F.coalesce(try_ratio(numerator, divisor), _raise_unless_null(numerator, nonzero(divisor)))
+
+
+def try_ratio(numerator: ColumnLike, divisor: ColumnLike) -> Column:
+    """Like ``ratio``, but also null if the quotient does not fit."""
+    numerator, divisor = as_column(numerator), as_column(divisor).cast(AMOUNT)
+    narrow = F.try_divide(numerator.try_cast("decimal(29,9)"), divisor)
+    return F.coalesce(narrow, _from_thousandths(F.try_divide(_thousandths(numerator), divisor)))
+
+
+def try_total(value: ColumnLike) -> Column:
+    """Aggregate: the sum of the amounts with null as 0, which is null only if it does not fit."""
+    return F.try_sum(or_zero(value))
+
+
+def nonzero(value: ColumnLike) -> Column:
+    """A number, or null if it is 0."""
+    return F.when(as_column(value) != 0, as_column(value))
+
+
+def overflowed(result: ColumnLike, *operands: ColumnLike) -> Column:
+    """Whether the result of a ``try_`` function is null although none of its operands is."""
+    return reduce(and_, [as_column(operand).isNotNull() for operand in operands], F.isnull(result))
 
 
 def billionths(amount: ColumnLike) -> Column:
-    """An amount below 10^18 as a whole number of billionths. Products of whole numbers are never rounded."""
-    return (as_column(amount).cast("decimal(27,9)") * F.lit(Decimal(10**9))).cast("decimal(27,0)")
+    """An amount as a whole number of billionths. Products of whole numbers are never rounded."""
+    amount = as_column(amount)
+    narrow = (amount.try_cast("decimal(27,9)") * F.lit(Decimal(10**9))).cast(_WHOLE)
+    return F.coalesce(narrow, F.concat(amount.cast("string"), F.lit("E9")).cast(_WHOLE))
 
 
 def float_ratio(numerator: ColumnLike, divisor: ColumnLike) -> Column:
@@ -102,3 +140,22 @@ def strict_least(left: ColumnLike, right: ColumnLike) -> Column:
 def differs(left: ColumnLike, right: ColumnLike, tolerance: Decimal = CENT) -> Column:
     """Whether two amounts are more than a tolerance apart; null if either is null."""
     return F.abs(subtract(left, right)) > F.lit(tolerance)
+
+
+def _fold(step: Callable[[Column, Column], Column], terms: Sequence[ColumnLike]) -> Column:
+    terms = [as_column(term) for term in terms]
+    narrow = reduce(lambda left, right: step(left.try_cast(_TERM), right.try_cast(_TERM)), terms)
+    return F.coalesce(narrow, _from_thousandths(reduce(step, map(_thousandths, terms))), _raise_unless_null(*terms))
+
+
+def _thousandths(amount: Column) -> Column:
+    return amount.cast(AMOUNT) * 1000
+
+
+def _from_thousandths(value: Column) -> Column:
+    """No arithmetic moves the point of a 38-digit number without dropping places, but parsing an exponent does."""
+    return F.concat(value.cast("string"), F.lit("E-3")).cast(AMOUNT)
+
+
+def _raise_unless_null(*operands: ColumnLike) -> Column:
+    return F.when(overflowed(F.lit(None), *operands), F.raise_error(f"A result does not fit {AMOUNT}"))

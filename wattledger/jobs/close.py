@@ -49,12 +49,12 @@ def refined_table(spark: SparkSession, output_dir: str, spec: TableSpec) -> Tabl
 
 
 def checked_payouts(books: Books, output_dir: str, strict: bool = False) -> DataFrame:
-    """The payout report, after listing the closed plant months without exactly one band. Strict mode aborts on any."""
+    """The payout report, after listing the closed plant months that it withholds. Strict mode aborts on any."""
     banded = materialize(books.banded.selectExpr(*payout.REPORT_INPUTS), "banded")
     table = refined_table(banded.sparkSession, output_dir, tables.WITHHELD)
-    withheld = table.replace(payout.band_problems(banded).where(F.col("closed")))
+    withheld = table.replace(banded.where(F.col("closed") & ~payout.is_publishable()))
     if strict and not withheld.isEmpty():
-        raise DataQualityError(f"Closed plant months match no fee band or several, see {table.path}")
+        raise DataQualityError(f"Closed plant months match no fee band or several, or are out of range, see {table.path}")
     return payout.report_payouts(banded, books.plants, books.grace_days)
 
 
@@ -108,15 +108,21 @@ class CloseRun:
         books = self._books(written)
 
         def derive(spec, rows):
-            written[spec.name] = self._refresh(trusted_table(self.spark, self.output_dir, spec), rows)
-            return written[spec.name]
+            table = trusted_table(self.spark, self.output_dir, spec)
+            written[spec.name] = self._refresh(table, rows)
+            return table
 
         # Each written table takes the place of its plan, so that the next load reads it instead of recomputing it.
-        instruments = derive(tables.INSTRUMENTS, lambda: books.unified_instruments(*tables.INSTRUMENT_DETAILS))
-        books.instrument_counts = count_instruments(instruments)
-        books.settlement = derive(tables.SETTLEMENT, lambda: books.settlement)
-        derive(tables.CASH_LEDGER, lambda: book_cash(books.settlement))
-        books.performance = derive(tables.PERFORMANCE, lambda: books.performance)
+        derive(tables.INSTRUMENTS, lambda: books.unified_instruments(*tables.INSTRUMENT_DETAILS))
+        books.instrument_counts = count_instruments(written[tables.INSTRUMENTS.name])
+        settlement = derive(tables.SETTLEMENT, lambda: books.settlement_with_rejected)
+        books.settlement_with_rejected = settlement.read_with_rejected()
+        summaries = [
+            (tables.PERFORMANCE, lambda: books.performance),
+            (tables.CASH_LEDGER, lambda: book_cash(books.settlement)),
+        ]
+        performance, *_ = concurrently(self.spark, lambda summary: derive(*summary), summaries)
+        books.performance = performance.read_with_rejected()
         written[tables.CLOSES.name] = publish_closes(books, self.output_dir, earlier_closes, self.strict)
         return written
 

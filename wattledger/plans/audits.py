@@ -21,10 +21,12 @@ def value_outside_report(rollup: DataFrame, banded: DataFrame) -> DataFrame:
         .when(F.col("close_date").isNull(), "no_close_date")
         .when(~F.col("closed"), "still_open")
         .when(F.col("bands") != 1, "band_problem")
+        .when(F.col("out_of_range"), "out_of_range")
         .otherwise("reported")
     )
     return (
-        rollup.join(banded.select(*PLANT_MONTH, "closed", "bands"), PLANT_MONTH, "left")
+        rollup.drop("out_of_range")
+        .join(banded.select(*PLANT_MONTH, "closed", "bands", "out_of_range"), PLANT_MONTH, "left")
         .groupBy("accrual_month", outcome.alias("outcome"))
         .agg(*[F.sum(name).alias(name) for name in ("installations", "gross", "settled_on_time")])
     )
@@ -32,12 +34,13 @@ def value_outside_report(rollup: DataFrame, banded: DataFrame) -> DataFrame:
 
 def undeducted_fees(plants: DataFrame, banded: DataFrame) -> DataFrame:
     """The grid fees whose deduction month is missing or is not in the payout report, with the reason."""
-    deduction_months = banded.select(*PLANT, F.col("accrual_month").alias("fee_month"), "closed", "bands")
+    deduction_months = banded.select(*PLANT, *named(fee_month="accrual_month"), "closed", "bands", "out_of_range")
     reason = (
         F.when(F.col("fee_month").isNull(), "no_fee_month")
         .when(F.col("bands").isNull(), "no_plant_record")
         .when(~F.col("closed"), "not_closed")
         .when(F.col("bands") != 1, "band_problem")
+        .when(F.col("out_of_range"), "out_of_range")
     )
     return (
         plants.where(F.col("grid_fee") != 0)

@@ -99,7 +99,12 @@ class Books:
 
     @cached_property
     def settlement(self) -> DataFrame:
-        """The settlement of every customer month."""
+        """The settlement of every customer month that is not set aside."""
+        return self.settlement_with_rejected.where(tables.SETTLEMENT.is_complete())
+
+    @cached_property
+    def settlement_with_rejected(self) -> DataFrame:
+        """The settlement together with the rows that are out of range, which hold back their plant months."""
         measures = ("credits_received", "credits", "official_gross", "gross")
         customers = self.trusted(entities.CUSTOMER_MONTHS, *CUSTOMER_MONTH, *PLANT, *measures, INGESTED_AT)
         details = ("charge_id", "billing_id", "place_id", "amount", "status", "create_at")
@@ -116,7 +121,7 @@ class Books:
     @cached_property
     def rollup(self) -> DataFrame:
         """The settlement totals per plant month, whether or not the plant has a record."""
-        return performance.roll_up_plants(self.settlement)
+        return performance.roll_up_plants(self.settlement_with_rejected)
 
     @cached_property
     def performance(self) -> DataFrame:

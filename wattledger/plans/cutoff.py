@@ -173,7 +173,7 @@ def _performance(integer_division: bool = False) -> Column:
     if not integer_division:
         return exact
     # The source system stores injected energy as an integer, and divides integers without a remainder.
-    return F.when(F.col("injected") < F.col("contracted"), exact.cast("bigint").cast("double")).otherwise(exact)
+    return F.when(F.col("injected") < F.col("contracted"), exact - exact % 1).otherwise(exact)
 
 
 def _current_and_prior(name: str, measure: str, event_month: str) -> list[Column]:

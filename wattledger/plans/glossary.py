@@ -166,6 +166,7 @@ DESCRIPTIONS = {
     "billed_vs_received": "Billed over allocated credits",
     "fill_ratio": "Billed credits over eligible energy",
     "performance": "Credits paid on time over eligible energy; chooses the fee band",
+    "out_of_range": "A figure of the row is too large for an amount, so the row is set aside",
     "bands": "Number of fee bands that apply",
     "close_date": "Last deadline of the month; null while an issued billing has none",
     "closed": "The run date has reached the close date",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.decimals import add, multiply, or_zero, subtract, total, zero
+from wattledger.functions.decimals import add, multiply, or_zero, overflowed, subtract, total, try_multiply, zero
 from wattledger.functions.text import trailing_number
 from wattledger.operators.ranking import first_per_key
 from wattledger.plans.terms import CLOSED_STATUS, GRACE_DAYS, PLANT, PLANT_MONTH
@@ -12,6 +12,7 @@ from wattledger.plans.terms import CLOSED_STATUS, GRACE_DAYS, PLANT, PLANT_MONTH
 REPORT_INPUTS = """
     generator plant utility accrual_month close_date closed installations injected credits credits_on_time eligible
     performance bands schedule_id band_min band_max rate gross gross_issued settled_on_time settled_late penalties
+    out_of_range
 """.split()
 REPORT_COLUMNS = """
     generator generator_id plant plant_id utility accrual_month close_date grace_days close_status
@@ -43,11 +44,17 @@ def join_bands(facts: DataFrame, bands: DataFrame, month: str, how: str = "left"
 
 
 def assign_bands(performance: DataFrame, bands: DataFrame) -> DataFrame:
-    """One row per plant month, with the number of ``bands`` that apply and the first of them."""
+    """One row per plant month, with the number of ``bands`` that apply and the first of them.
+
+    A row also becomes ``out_of_range`` if that band's rate would give either party more than an amount can hold.
+    """
     counted = join_bands(performance, bands, "accrual_month").withColumn(
         "bands", F.count("schedule_id").over(Window.partitionBy(*PLANT_MONTH))
     )
-    return first_per_key(counted, PLANT_MONTH, [F.asc("schedule_id"), F.asc("band_min")])
+    banded = first_per_key(counted, PLANT_MONTH, [F.asc("schedule_id"), F.asc("band_min")])
+    shared_out = F.greatest(F.abs("settled_on_time"), F.abs("penalties"))
+    largest_part = try_multiply(shared_out, F.greatest("rate", subtract(F.lit(1), "rate")))
+    return banded.withColumn("out_of_range", F.col("out_of_range") | overflowed(largest_part, "rate"))
 
 
 def band_problems(banded: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ def band_problems(banded: DataFrame) -> DataFrame:
 
 def is_publishable() -> Column:
     """Whether a row of ``assign_bands`` may enter the payout report."""
-    return F.col("closed") & (F.col("bands") == 1)
+    return F.col("closed") & (F.col("bands") == 1) & ~F.col("out_of_range")
 
 
 def fee_deductions(plants: DataFrame) -> DataFrame:
@@ -73,15 +80,14 @@ def generator_part(amount: str, rate: str = "rate") -> Column:
 
 def split_payout(rows: DataFrame) -> DataFrame:
     """Divide ``revenue`` and ``penalties`` by ``rate`` and deduct the ``grid_fee``, even below zero."""
-    return rows.withColumns(
-        {
-            "payout_before_fee": generator_part("revenue"),
-            "generator_payout": subtract(generator_part("revenue"), "grid_fee"),
-            "platform_share": multiply("revenue", "rate"),
-            "generator_penalties": generator_part("penalties"),
-            "platform_penalties": multiply("penalties", "rate"),
-        }
-    )
+    parts = {
+        "payout_before_fee": multiply("revenue", "generator_rate"),
+        "platform_share": multiply("revenue", "rate"),
+        "generator_penalties": multiply("penalties", "generator_rate"),
+        "platform_penalties": multiply("penalties", "rate"),
+    }
+    split = rows.withColumn("generator_rate", subtract(F.lit(1), "rate")).withColumns(parts).drop("generator_rate")
+    return split.withColumn("generator_payout", subtract("payout_before_fee", "grid_fee"))
 
 
 def report_payouts(banded: DataFrame, plants: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:

@@ -5,14 +5,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import is_true, named
-from wattledger.functions.decimals import add, or_zero, ratio, strict_least, total
+from wattledger.functions import all_present, is_true, named
+from wattledger.functions.decimals import add, nonzero, or_zero, overflowed, strict_least, total, try_ratio, try_total
 from wattledger.plans.terms import PLANT_MONTH
 
 ROLLUP_COUNTS = ("installations", "issued_count", "paid_count", "on_time_count", "late_count", "multi_paid_count")
 _ENERGY_SUMS = ("credits_received", "credits", "credits_paid", "credits_on_time", "official_gross", "gross")
 _BILLING_SUMS = ("charge_amount", "billing_amount", "paid_total", "principal")
 _SETTLEMENT_SUMS = ("settled", "settled_on_time", "settled_late", "interest", "fine")
+# The other sums come from 64-bit source columns, of which ten billion rows fit one amount.
+_UNBOUNDED_SUMS = ("credits_received", "official_gross", "gross", "gross_issued", *_SETTLEMENT_SUMS)
 ROLLUP_AMOUNTS = (*_ENERGY_SUMS, "gross_issued", *_BILLING_SUMS, *_SETTLEMENT_SUMS, "penalties")
 PENALTY_PARTS = ("interest_on_time", "fine_on_time")
 
@@ -36,22 +38,25 @@ def roll_up_plants(settlement: DataFrame) -> DataFrame:
     """Total the settlement per plant month, energy and money in one aggregation.
 
     A month can close once its last grace window has run out. An issued billing without a due date keeps it open.
+    It is ``out_of_range`` if one of its rows is, or if one of its sums fits no amount.
     """
     on_time_interest, on_time_fine = total("interest", where="on_time"), total("fine", where="on_time")
     open_ended = F.bool_or(F.col("issued") & F.col("deadline").isNull())
-    return settlement.groupBy(*PLANT_MONTH).agg(
+    rollup = settlement.groupBy(*PLANT_MONTH).agg(
         F.count("*").alias("installations"),
         *[F.count_if(flag).alias(f"{flag}_count") for flag in ("issued", "paid", "on_time", "late", "multi_paid")],
-        *[total(name).alias(name) for name in (*_ENERGY_SUMS, *_BILLING_SUMS, *_SETTLEMENT_SUMS)],
+        *[try_total(name).alias(name) for name in (*_ENERGY_SUMS, *_BILLING_SUMS, *_SETTLEMENT_SUMS)],
         *named(
-            gross_issued=total("gross", where="issued"),
+            gross_issued=try_total(F.when(F.col("issued"), F.col("gross"))),
             interest_on_time=on_time_interest,
             fine_on_time=on_time_fine,
             penalties=add(on_time_interest, on_time_fine),
             close_date=F.when(~open_ended, F.max("deadline")),
             ingested_at=F.max("ingested_at"),
+            out_of_range=F.bool_or("out_of_range"),
         ),
     )
+    return rollup.withColumn("out_of_range", F.col("out_of_range") | ~all_present(_UNBOUNDED_SUMS))
 
 
 def measure_performance(plants: DataFrame, rollup: DataFrame, run_date: dt.date) -> DataFrame:
@@ -67,4 +72,6 @@ def measure_performance(plants: DataFrame, rollup: DataFrame, run_date: dt.date)
             "ingested_at": F.greatest("_ingested_at", "ingested_at"),
         }
     )
-    return filled.withColumns({name: ratio(*operands) for name, operands in RATIOS.items()})
+    measured = filled.withColumns({name: try_ratio(*operands) for name, operands in RATIOS.items()})
+    too_large = [overflowed(name, numerator, nonzero(divisor)) for name, (numerator, divisor) in RATIOS.items()]
+    return measured.withColumn("out_of_range", F.greatest("out_of_range", *too_large))

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnLike, is_true, named
 from wattledger.functions.dates import month_start
-from wattledger.functions.decimals import multiply, or_zero, ratio, subtract, total, zero
+from wattledger.functions.decimals import (
+    nonzero,
+    or_zero,
+    overflowed,
+    subtract,
+    try_multiply,
+    try_ratio,
+    try_total,
+    zero,
+)
 from wattledger.functions.text import has_paid_status
 from wattledger.operators.joins import lookup
 from wattledger.plans.terms import CUSTOMER_MONTH, GRACE_DAYS, PLANT_MONTH
@@ -68,14 +77,15 @@ def settle_customers(
     """One row per customer month, billed or not, with the generator's share of what was paid.
 
     The generator is credited its gross value in the proportion of principal paid to amount billed. Money is prorated,
-    while energy credits count in full as soon as the billing is paid.
+    while energy credits count in full as soon as the billing is paid. A row whose credit fits no amount is marked
+    ``out_of_range``, to be set aside.
     """
     linked = _link_charges(charges, billings, instrument_counts, grace_days)
     rows = _attach_winning_charge(customers, linked).withColumns(
         {
             "ingested_at": F.greatest("_ingested_at", "linked_at"),
             "bucket": F.coalesce("bucket", F.lit(PENDING)),
-            "settled": multiply("gross", ratio("principal", "billing_amount")),
+            "settled": try_multiply("gross", try_ratio("principal", "billing_amount")),
             **{flag: is_true(flag) for flag in ("issued", "paid", "on_time", "late")},
             **{count: F.coalesce(count, F.lit(0)) for count in ("instruments", "slips", "pixs", "paid_instruments")},
         }
@@ -88,6 +98,7 @@ def settle_customers(
             "credits_on_time": _if_flagged("on_time", "credits"),
             "not_paid_on_time": ~F.col("on_time"),
             "multi_paid": F.col("paid_instruments") > 1,
+            "out_of_range": overflowed("settled", "gross", "principal", nonzero("billing_amount")),
         }
     )
 
@@ -106,7 +117,7 @@ def book_cash(settlement: DataFrame) -> DataFrame:
             # An installation has one row per accrual month, so its rows need no second distinct count.
             F.count("*").alias("installations"),
             F.sum("credits_paid").alias("credits_paid"),
-            *[total(name).alias(name) for name in ("billing_amount", "principal", "settled", "interest", "fine")],
+            *[try_total(name).alias(name) for name in ("billing_amount", "principal", "settled", "interest", "fine")],
             F.max("ingested_at").alias("ingested_at"),
         )
     )

@@ -47,7 +47,7 @@ SETTLEMENT_TRACE = schema(
     (DATE, "due_date original_due_date"),
     (DECIMAL, "official_gross credits_received"),
     (LONG, "instruments"),
-    (FLAG, "not_paid_on_time multi_paid"),
+    (FLAG, "not_paid_on_time multi_paid out_of_range"),
 )
 
 SETTLEMENT = TableSpec(
@@ -69,6 +69,7 @@ SETTLEMENT = TableSpec(
     required=tuple(CUSTOMER_MONTH),
     partition_by="accrual_month",
     cluster_by=(*PLANT, "billing_status"),
+    rejected_if="out_of_range",
 )
 
 CASH_LEDGER = TableSpec(
@@ -81,7 +82,7 @@ CASH_LEDGER = TableSpec(
         (DECIMAL, "credits_paid billing_amount principal settled interest fine"),
         (TIME, "ingested_at"),
     ),
-    required=tuple(LEDGER_KEY),
+    required=(*LEDGER_KEY, "settled"),
     partition_by="cash_month",
     cluster_by=tuple(PLANT_MONTH),
 )
@@ -95,17 +96,18 @@ PERFORMANCE = TableSpec(
         (DECIMAL, " ".join([*ROLLUP_AMOUNTS, *PENALTY_PARTS, *RATIOS])),
         (DECIMAL, "fee_incurred grid_fee property_rent equipment_rent maintenance_cost"),
         (DATE, "fee_month close_date"),
-        (FLAG, "closed has_customers has_billings"),
+        (FLAG, "closed has_customers has_billings out_of_range"),
         (TIME, "ingested_at"),
     ),
     required=tuple(PLANT_MONTH),
     partition_by="accrual_month",
     cluster_by=tuple(PLANT),
+    rejected_if="out_of_range",
 )
 
 WITHHELD = TableSpec(
     name="withheld_plant_months",
-    schema=schema(*_PLANT_MONTH, (DECIMAL, "performance"), (FLAG, "closed"), (LONG, "bands")),
+    schema=schema(*_PLANT_MONTH, (DECIMAL, "performance"), (FLAG, "closed"), (LONG, "bands"), (FLAG, "out_of_range")),
 )
 
 CLOSES = TableSpec(

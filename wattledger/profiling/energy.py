@@ -107,26 +107,40 @@ def reconcile_tariffs(customers: DataFrame, tolerance: Decimal = COARSE_TOLERANC
     """Rebuild each month's unit discount and gross values, and tell which stated values are off; null if undecided.
 
     Nothing may be rounded before the comparison. The product of two nine-place numbers has eighteen places, so prices
-    are worked out as whole multiples of 10^-18. Billed credits are whole kWh in the source.
+    are worked out as whole multiples of 10^-18. Billed credits are whole kWh in the source. A price of 10^20 or more
+    has no such form in 38 digits, and is worked out and compared as a double.
     """
     credits = F.col("credits").cast("decimal(19,0)")
-    taxes = add("federal_tax", "state_tax")
-    discount = billionths("tariff") * billionths("generator_discount")
-    official = credits * (billionths("tariff") * billionths(subtract(F.lit(1), "customer_discount")) - _fine(taxes))
-    gross = credits * _fine(subtract("tariff", "unit_discount", taxes)) + _fine("adjustment")
-
-    def off(stated, expected, limit):
-        return F.abs(_fine(stated) - F.col(expected)) > _fine(F.lit(limit))
+    taxes = F.try_add(_fine("federal_tax"), _fine("state_tax"))
+    discounted = F.try_multiply(billionths("tariff"), F.try_subtract(F.lit(10**9), billionths("customer_discount")))
+    margin = F.try_subtract(F.try_subtract(_fine("tariff"), _fine("unit_discount")), taxes)
+    exact = {
+        "discount": F.try_multiply(billionths("tariff"), billionths("generator_discount")),
+        "official": F.try_multiply(credits, F.try_subtract(discounted, taxes)),
+        "gross": F.try_add(F.try_multiply(credits, margin), _fine("adjustment")),
+    }
+    as_doubles = {
+        "discount": "double(tariff) * generator_discount",
+        "official": "credits * (tariff * (1D - customer_discount) - federal_tax - state_tax)",
+        "gross": "credits * (double(tariff) - unit_discount - federal_tax - state_tax) + adjustment",
+    }
+
+    def expected(price):
+        spelled = F.concat(F.col(f"exact_{price}").cast("string"), F.lit("E-18"))
+        return F.coalesce(spelled.cast("double"), F.expr(as_doubles[price]))
+
+    def off(stated, price, limit):
+        gap = F.abs(F.try_subtract(_fine(stated), F.col(f"exact_{price}")))
+        return F.coalesce(gap > _fine(F.lit(limit)), F.abs(F.col(stated) - expected(price)) > float(limit))
 
     billed = F.col("credits") > 0
-    expected = {"expected_discount": discount, "expected_official": official, "expected_gross": gross}
-    return customers.withColumns(expected).select(
+    return customers.withColumns({f"exact_{price}": value for price, value in exact.items()}).select(
         *CUSTOMER_MONTH,
-        *[F.concat(F.col(name).cast("string"), F.lit("E-18")).cast("double").alias(name) for name in expected],
+        *[expected(price).alias(f"expected_{price}") for price in exact],
         *named(
-            discount_off=off("unit_discount", "expected_discount", FINE_TOLERANCE),
-            official_off=F.when(billed, off("official_gross", "expected_official", tolerance)),
-            gross_off=F.when(billed, off("gross", "expected_gross", tolerance)),
+            discount_off=off("unit_discount", "discount", FINE_TOLERANCE),
+            official_off=F.when(billed, off("official_gross", "official", tolerance)),
+            gross_off=F.when(billed, off("gross", "gross", tolerance)),
             fee_off=F.when(billed, differs("platform_fee", subtract("official_gross", "gross"), tolerance)),
         ),
     )
@@ -198,5 +212,5 @@ def grid_fee_profile(plants: DataFrame) -> DataFrame:
 
 
 def _fine(amount: ColumnLike) -> Column:
-    """An amount as a whole multiple of 10^-18."""
-    return billionths(amount) * F.lit(Decimal(10**9))
+    """An amount as a whole multiple of 10^-18, or null if that takes more than 38 digits."""
+    return F.try_multiply(billionths(amount), F.lit(10**9))

@@ -37,10 +37,13 @@ def payment_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.age_payments(Books.read(spark, data_dir).receivables)
 
 
-def customer_settlement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def customer_settlement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the settlement of every customer month, and return its figures without the tracing columns."""
     table = trusted_table(spark, output_folder(spark, output_dir), tables.SETTLEMENT)
-    return table.replace(Books.read(spark, data_dir).settlement).drop(*tables.SETTLEMENT_TRACE.names)
+    rows = table.replace(Books.read(spark, data_dir).settlement_with_rejected, strict)
+    return rows.drop(*tables.SETTLEMENT_TRACE.names)
 
 
 def cash_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:

@@ -42,9 +42,9 @@ def folder_number(folder: str) -> int:
 class TableSpec:
     """The columns and physical layout of a table.
 
-    Rows with a null in a ``required`` column go to the quarantine. The others are partitioned by the date
-    ``partition_by``, in folders of a month or a day, and within each day sorted by ``cluster_by``. Only a table that
-    ``evolves`` may change its columns.
+    Rows with a null in a ``required`` column, or with the flag ``rejected_if``, go to the quarantine. The others are
+    partitioned by the date ``partition_by``, in folders of a month or a day, and within each day sorted by
+    ``cluster_by``. Only a table that ``evolves`` may change its columns.
     """
 
     name: str
@@ -53,10 +53,12 @@ class TableSpec:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     evolves: bool = False
+    rejected_if: str | None = None
 
     def is_complete(self) -> Column:
-        """Whether a row has all its required values."""
-        return all_present(self.required)
+        """Whether a row has all its required values, and is not flagged for rejection."""
+        present = all_present(self.required)
+        return present & ~F.col(self.rejected_if) if self.rejected_if else present
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give rows the declared columns, in their order and with their types and comments. None may be missing."""
@@ -111,7 +113,7 @@ class Table:
         """Make these rows the table, and read them back. In strict mode a rejected row fails the load."""
         version = self.stage(rows)
         if strict and self._files.exists(f"{version}/{_STATE}=rejected"):
-            raise DataQualityError(f"{self.spec.name}: rows lack required values, see {version}/{_STATE}=rejected")
+            raise DataQualityError(f"{self.spec.name}: rows were rejected, see {version}/{_STATE}=rejected")
         self.publish(version, run_id)
         return self.read(version)
 
