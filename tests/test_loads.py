@@ -87,7 +87,7 @@ def test_tables_are_partitioned_by_month_or_day(spark, tmp_path, period, folders
     table = Table(spark, str(tmp_path), NUMBERS)
     with settings(spark, {PERIOD_SETTING: period}):
         table.replace(numbers(spark, 5))
-    assert len(list(tmp_path.glob("numbers/*/row_state=accepted/row_period=2025-*"))) == folders
+    assert len(list(tmp_path.glob("numbers/*/row-state=accepted/row-period=2025-*"))) == folders
     assert table.read(month="2025-02").count() == 3
 
 
@@ -131,3 +131,26 @@ def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     assert bag(table.read()) == dict.fromkeys([(0, last), (1, last - 1), (2, 1), (3, 0)], 1)
     assert bag(table.read(before=1), "batch") == {(0,): 4}
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_a_merge_rewrites_only_the_periods_that_gain_or_lose_a_row(spark, tmp_path):
+    def merged(name, **months):
+        world = Scenario()
+        world.billing(None)
+        for billing_id, month in months.items():
+            world.billing(billing_id, create_at=f"2025-{month}-09", _ingested_at=moment(f"2025-{month}-10"))
+        raw = read_input(spark, world.write(tmp_path / name), BILLINGS.raw_name)
+        return merge_increment(BILLINGS, raw, str(tmp_path))
+
+    before = merged("first", untouched="01", moved="02", neighbour="03")
+    after = merged("second", moved="03", new="04")
+    (shared,) = set(before.inputFiles()) & {row[0] for row in after.select(F.input_file_name()).collect()}
+    assert "2025-01" in shared
+    months = {("untouched", 1): 1, ("moved", 3): 1, ("neighbour", 3): 1, ("new", 4): 1}
+    assert bag(after.select("billing_id", F.month("create_at"))) == months
+    table = entity_table(spark, str(tmp_path), BILLINGS)
+    assert (table.quarantine().count(), len(table.in_use())) == (1, 2)
+
+    with settings(spark, {PERIOD_SETTING: "day"}):
+        assert bag(merged("daily", new="04").select("billing_id", F.month("create_at"))) == months
+    assert len(table.in_use()) == 1

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions import all_present
 from wattledger.operators.normalize import Entity
+from wattledger.operators.sets import union_all
 from wattledger.plans import tables
 from wattledger.plans.glossary import described
 from wattledger.plans.instruments import split_nodes
+from wattledger.session import materialize
 from wattledger.sinks.tables import Table, TableSpec
 from wattledger.sources.entities import EDGES
 
@@ -38,12 +41,24 @@ def load_entity(entity: Entity, raw: DataFrame, output_dir: str, strict: bool =
 def merge_increment(entity: Entity, increment: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Bring an entity's trusted table up to date from new raw rows alone, and read it back.
 
+    Only the keys of the increment are ranked again, and only the periods that gain or lose a row are rewritten.
     Quarantined winners compete too, so a late older version cannot bring a rejected key back. The result equals a
     full load, and merging the same rows again changes nothing.
     """
     table = entity_table(increment.sparkSession, output_dir, entity)
-    versions = table.read_with_rejected().selectExpr(*entity.kinds).unionByName(entity.clean(increment))
-    return table.replace(entity_rows(entity, versions), strict)
+    key, has_key = list(entity.key), all_present(entity.key)
+    arrived = materialize(entity_rows(entity, entity.clean_compactly(increment)), "increment")
+    periods = table.periods_of(arrived, key) if entity.partition_by else None
+    stored = table.read_with_rejected() if periods is None else table.read_periods(periods)
+    contested = stored.join(arrived.select(*key), key, "left_semi").unionByName(arrived.where(has_key))
+    rows = union_all(
+        [
+            stored.join(arrived.select(*key), key, "left_anti"),
+            entity_rows(entity, contested.selectExpr(*entity.kinds)),
+            arrived.where(~has_key).select(*stored.columns).exceptAll(stored.where(~has_key)),
+        ]
+    )
+    return table.replace(rows, strict) if periods is None else table.replace_periods(rows, periods, strict)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

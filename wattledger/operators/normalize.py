@@ -123,9 +123,9 @@ class Entity:
         return versions.withColumn(KEYLESS_ID, F.when(~all_present(self.key), fingerprint))
 
     def load_candidates(self, versions: DataFrame) -> DataFrame:
-        """All that a load must either accept or quarantine: each key's winner and each distinct row without a key."""
-        winners = first_per_key(self.identify_keyless(versions), [*self.key, KEYLESS_ID], self._descending)
-        return self._finish(winners, list(self.kinds))
+        """All that a load must either accept or quarantine: each key's winner and every row without a key."""
+        numbered = versions.withColumn(KEYLESS_ID, F.when(~all_present(self.key), F.monotonically_increasing_id()))
+        return self._finish(first_per_key(numbered, [*self.key, KEYLESS_ID], self._descending), list(self.kinds))
 
     @cached_property
     def _cleaned(self) -> dict[str, Column]:

@@ -13,6 +13,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def parquet_sql(path: str) -> str:
+    """A Parquet file or folder as a table name in SQL. Its files are listed anew by every query."""
+    return "parquet.`{}`".format(escape_glob(path).replace("`", "``"))
+
+
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     """Read Parquet folders. No folders give a table that the optimizer knows to be empty, and drops from joins."""
     if folders:
@@ -32,6 +37,10 @@ class Files:
         """Whether a file or folder exists."""
         return self._system.exists(self._path(path))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a pattern."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
+
     def folders_holding(self, root: str, marker: str) -> list[str]:
         """The sorted names of the subfolders of ``root`` that contain a marker file."""
         found = self._system.globStatus(self._path(f"{escape_glob(root)}/*/{marker}")) or []

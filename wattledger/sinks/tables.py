@@ -2,12 +2,14 @@
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe. Each refresh therefore goes to a new
 numbered folder, is checked there, and counts only once an empty marker file is put into it. Readers take the highest
-marked folder, so a failed or stopped load leaves the previous table readable. Nothing is ever deleted; expiring old
-folders is left to the storage's retention rules. A table has one writer at a time.
+marked folder, so a failed or stopped load leaves the previous table readable. A version may hold only some periods
+and name the earlier versions that hold the others. Nothing is ever deleted; expiring the folders that are not
+``in_use`` is left to the storage's retention rules. A table has one writer at a time.
 """
 
 import json
 import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,16 +18,19 @@ from pyspark.sql.types import StructType
 
 from wattledger.errors import DataQualityError
 from wattledger.functions import all_present
-from wattledger.operators.sets import names_that_hold
+from wattledger.operators.sets import names_that_hold, union_all
 from wattledger.session import configure
-from wattledger.sinks.files import Files, read_folders
+from wattledger.sinks.files import Files, escape_glob, parquet_sql, read_folders
 
 PUBLISHED_MARKER = "_PUBLISHED"
 SCHEMA_FILE = "_schema.json"
+INHERITED_FILE = "_inherited.json"
 PERIOD_SETTING = "spark.wattledger.partitionPeriod"
 PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
-_STATE, _PERIOD = "row_state", "row_period"
+# No source column may have a hyphen in its name, so none can clash with these.
+_STATE, _PERIOD = "row-state", "row-period"
+_NO_PERIOD = "none"
 
 
 def new_folder(path: str, number: int) -> str:
@@ -74,7 +79,7 @@ class TableSpec:
             columns[_STATE] = F.when(self.is_complete(), "accepted").otherwise("rejected")
         if self.partition_by:
             period = F.when(self.is_complete(), F.date_format(self.partition_by, period_format))
-            columns[_PERIOD] = F.coalesce(period, F.lit("none"))
+            columns[_PERIOD] = F.coalesce(period, F.lit(_NO_PERIOD))
         return columns
 
 
@@ -100,10 +105,53 @@ class Table:
             rows = rows.where(F.col(_PERIOD).startswith(month))
         return rows.selectExpr(*self._columns())
 
+    def written_schema(self, version: str) -> StructType:
+        """The columns that a version was written with."""
+        return StructType.fromJson(json.loads(self._files.read(f"{version}/{SCHEMA_FILE}")))
+
     def read_with_rejected(self) -> DataFrame:
         """The accepted and the quarantined rows together."""
         return self._scan(None).selectExpr(*self._columns())
 
+    def periods_of(self, rows: DataFrame, key: Sequence[str] = ()) -> set[str]:
+        """The periods that rows belong in and, given a ``key``, those in which the table now holds the same keys.
+
+        Periods are months or days, so the calendar bounds their number. Those written before the setting changed from
+        one to the other are included, which has the next change lay the table out anew.
+        """
+        periods = rows.select(self._partitions()[_PERIOD].alias(_PERIOD))
+        if key:
+            holding = self._scan(None).select(*key, _PERIOD).join(rows.select(*key), list(key), "left_semi")
+            periods = periods.union(holding.select(_PERIOD))
+        outdated = {name for name in self._holders().keys() - {_NO_PERIOD} if len(name) != len(self._period_format())}
+        return outdated | {period for (period,) in periods.distinct().collect()}
+
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The accepted and the quarantined rows of some periods. The files of the others are not opened."""
+        return self._scan(None).where(F.col(_PERIOD).isin(*periods)).selectExpr(*self._columns())
+
+    def replace_periods(self, rows: DataFrame, periods: Collection[str], strict: bool = False) -> DataFrame:
+        """Make these rows the content of the given periods, leave all others where they are, and read the table."""
+        kept = {period: name for period, name in self._holders().items() if period not in periods}
+        version = self._stage_checked(rows, strict)
+        self._files.create(f"{version}/{INHERITED_FILE}", json.dumps(kept))
+        self.publish(version)
+        return self.read(version)
+
+    def as_sql(self) -> str:
+        """A subquery that any session can run for the rows that a partitioned table now holds."""
+        columns = ", ".join(self._columns())
+        typed_nulls = ", ".join(f"CAST(NULL AS {own.dataType.simpleString()}) `{own.name}`" for own in self.spec.schema)
+        parts = [f"SELECT {typed_nulls} WHERE false"]
+        for name, periods in _periods_by_holder(self._holders()).items():
+            accepted = f"`{_STATE}` = 'accepted' AND CAST(`{_PERIOD}` AS string) IN ({', '.join(map(repr, periods))})"
+            parts.append(f"SELECT {columns} FROM {parquet_sql(f'{self.path}/{name}')} WHERE {accepted}")
+        return f"({' UNION ALL '.join(parts)})"
+
+    def in_use(self) -> set[str]:
+        """The version folders that the current table reads from."""
+        return {*self.versions()[-1:], *(f"{self.path}/{name}" for name in self._holders().values())}
+
     def quarantine(self) -> DataFrame:
         """The rows that the last load rejected, with the ``missing`` columns of each."""
         missing = names_that_hold({name: F.col(name).isNull() for name in self.spec.required})
@@ -111,9 +159,7 @@ class Table:
 
     def replace(self, rows: DataFrame, strict: bool = False, run_id: str | None = None) -> DataFrame:
         """Make these rows the table, and read them back. In strict mode a rejected row fails the load."""
-        version = self.stage(rows)
-        if strict and self._files.exists(f"{version}/{_STATE}=rejected"):
-            raise DataQualityError(f"{self.spec.name}: rows were rejected, see {version}/{_STATE}=rejected")
+        version = self._stage_checked(rows, strict)
         self.publish(version, run_id)
         return self.read(version)
 
@@ -123,11 +169,11 @@ class Table:
         if published and not self.spec.evolves:
             self._check_definition(published[-1])
         version = new_folder(self.path, folder_number(published[-1]) + 1 if published else 0)
-        partitions = self.spec.partitions(PERIOD_FORMATS[self.spark.conf.get(PERIOD_SETTING, "month")])
+        partitions = self._partitions()
         rows, order = self.spec.conform(rows).withColumns(partitions), self.spec.cluster_by
         if self.spec.partition_by:
             # Unlike a repartition, a rebalance splits a large period over as many tasks as it needs.
-            rows = rows.hint("rebalance", *partitions)
+            rows = rows.hint("rebalance", *map(F.col, partitions))
             order = (F.to_date(self.spec.partition_by), *order)
         if order:
             rows = rows.sortWithinPartitions(*partitions, *order)
@@ -145,6 +191,30 @@ class Table:
         """Whether the current version comes from this run, so that a resumed run can skip the load."""
         return bool(run_id) and any(self._files.exists(f"{version}/_RUN_{run_id}") for version in self.versions()[-1:])
 
+    def _partitions(self) -> dict[str, Column]:
+        return self.spec.partitions(self._period_format())
+
+    def _period_format(self) -> str:
+        return PERIOD_FORMATS[self.spark.conf.get(PERIOD_SETTING, "month")]
+
+    def _stage_checked(self, rows: DataFrame, strict: bool) -> str:
+        version = self.stage(rows)
+        if strict and self._files.exists(f"{version}/{_STATE}=rejected"):
+            raise DataQualityError(f"{self.spec.name}: rows were rejected, see {version}/{_STATE}=rejected")
+        return version
+
+    def _holders(self) -> dict[str, str]:
+        """For each period of the current table, the name of the version that holds it."""
+        for current in self.versions()[-1:]:
+            folders = self._files.names(f"{escape_glob(current)}/{_STATE}=*/{_PERIOD}=*")
+            return self._inherited(current) | {name.partition("=")[2]: current.rpartition("/")[2] for name in folders}
+        return {}
+
+    def _inherited(self, version: str) -> dict[str, str]:
+        """For each period that a version did not write, the name of the version that holds it."""
+        path = f"{version}/{INHERITED_FILE}"
+        return json.loads(self._files.read(path)) if self._files.exists(path) else {}
+
     def _columns(self) -> list[str]:
         return [f"`{name}`" for name in self.spec.schema.names]
 
@@ -154,9 +224,17 @@ class Table:
             schema.add(_STATE, "string")
         if self.spec.partition_by:
             schema.add(_PERIOD, "string")
-        return read_folders(self.spark, schema, [version] if version else self.versions()[-1:])
+        own = [version] if version else self.versions()[-1:]
+        parts = [read_folders(self.spark, schema, own)]
+        for name, periods in _periods_by_holder(self._inherited(*own) if own else {}).items():
+            parts.append(read_folders(self.spark, schema, [f"{self.path}/{name}"]).where(F.col(_PERIOD).isin(periods)))
+        return union_all(parts)
 
     def _check_definition(self, version: str) -> None:
-        stored = StructType.fromJson(json.loads(self._files.read(f"{version}/{SCHEMA_FILE}")))
+        stored = self.written_schema(version)
         if stored.simpleString() != self.spec.schema.simpleString():
             raise DataQualityError(f"{self.spec.name} already exists with other columns: {stored.simpleString()}")
+
+
+def _periods_by_holder(holders: dict[str, str]) -> dict[str, list[str]]:
+    return {name: [period for period in holders if holders[period] == name] for name in sorted(set(holders.values()))}
