@@ -5,7 +5,7 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-from pyarrow import fs
+from wattledger.sources.task_files import locate
 
 PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -16,16 +16,6 @@ _BUFFER_BYTES = 1 << 18
 _INFLATE_BYTES = 1 << 13
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the plain path for a location as Hadoop writes it, which does not escape characters."""
-    scheme, colon, rest = path.partition(":/")
-    if not colon or scheme == "file":
-        return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if colon else path
-    authority, _, inner = rest[1:].partition("/") if rest.startswith("/") else ("", "", rest)
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, f"{root.rstrip('/')}/{inner}"
-
-
 def open_archive(path: str) -> BinaryIO:
     """Open an archive for reading at any offset."""
     system, inner = locate(path)

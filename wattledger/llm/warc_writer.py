@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.llm.corpus import id_rank, store, text_or_empty
-from wattledger.llm.warc_format import format_record, locate
+from wattledger.llm.warc_format import format_record
 from wattledger.sinks.files import escape_glob
+from wattledger.sources.task_files import locate
 
 # The name that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
