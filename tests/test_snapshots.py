@@ -9,11 +9,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import add_file, bag, by, input_rows, moment, pick, records, stated
+from tests.support import Scenario, add_file, bag, by, input_rows, moment, pick, records, stated
+from wattledger.jobs.folders import ingest_folder
 from wattledger.jobs.ingest import ingest_downloads
 from wattledger.queries import closes, ingestion, streams
 from wattledger.sinks.landing import LandingArea
-from wattledger.sources import snapshots, sqlite_tasks
+from wattledger.sinks.upserts import UpsertTable
+from wattledger.sources import sqlite_tasks
 from wattledger.sources.entities import ENTITIES
 from wattledger.sources.raw import read_input
 
@@ -102,13 +104,61 @@ def test_a_table_that_cannot_be_read_rejects_only_its_own_file(spark, tmp_path):
     assert bag(ingestion.load_snapshots_to_raw(spark, source), "status") == {("loaded",): 8, ("schema_rejected",): 8}
 
 
-def test_files_in_storage_are_screened_by_size(spark, tmp_path):
-    limit = len(FILES["loose"])
-    (tmp_path / "fits.db").write_bytes(FILES["loose"])
-    (tmp_path / "large.db").write_bytes(FILES["loose"] + b"\x00")
-    downloads = snapshots.read_downloads(spark, f"{tmp_path}/*.db", limit)
-    verdicts = LandingArea(spark, str(tmp_path / "out")).land(downloads, limit)
-    assert bag(verdicts, "size_bytes", "reason") == {(limit, None): 1, (limit + 1, "too_large"): 1}
+def test_the_index_spares_listing_and_catches_up_after_a_stop(spark, folder, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(UpsertTable, "upsert", None)
+        ingestion.land_snapshots(spark, folder, tmp_path)
+    expected = {("already_exists",): 6, ("rejected",): 4}
+    assert bag(ingestion.land_snapshots(spark, folder, tmp_path), "status") == expected
+    assert len(list(tmp_path.glob("landing/sha256=*/*.parquet"))) == 5
+    monkeypatch.setattr(LandingArea, "read", None)
+    assert bag(ingestion.land_snapshots(spark, folder, tmp_path), "status") == expected
+
+
+def test_a_folder_of_files_is_accounted_for_file_by_file(spark, tmp_path):
+    limit, source = max(map(len, FILES.values())), tmp_path / "a+b c"
+    files = FILES | {"large": bytes(limit + 1), "no tables": database("CREATE VIEW v AS SELECT 1", tables=0)}
+    source.mkdir()
+    for name, content in files.items():
+        (source / name).write_bytes(content)
+
+    def ingest():
+        return by("file_name", ingest_folder(spark, source, str(tmp_path / "out"), moment("2025-09-01 12:00Z"), limit))
+
+    accounts = ingest()
+    assert {name: pick(row, "size_bytes sha256") for name, row in accounts.items()} == {
+        name: (len(content), digest(content)) for name, content in files.items()
+    }
+    statuses = """already_exists loaded loaded value_rejected schema_rejected schema_rejected
+                  empty not_sqlite corrupt corrupt too_large schema_rejected"""
+    assert [accounts[name]["status"] for name in files] == statuses.split()
+    totals = "exported_rows loaded_rows null_values integer_total real_total byte_total"
+    many = sqlite_tasks.ROWS_PER_CHUNK + 1
+    assert pick(accounts["again"], totals) == (3, 3, 10, 2**63 - 1 - 12 + 7, 41.9, 3 + 6 + 18 + 2)
+    assert pick(accounts["write-ahead"], totals) == (many, many, 0, 0, 0, 5 * many)
+    assert pick(accounts["loose"], totals) == pick(accounts["misfits"], totals) == (0,) * 6
+    assert ingest() == accounts
+
+
+def test_a_payout_does_not_depend_on_how_other_snapshots_declare_a_column(spark, tmp_path):
+    declared_types = ("INTEGER", "REAL", "NUMERIC", "TEXT")
+    for declared in declared_types:
+        world = Scenario()
+        world.band(0.0, 10.0, 0.25)
+        world.plant(declared, row_state="valid", _snapshot_sha256="valid")
+        world.billed_customer(declared, declared, amount=10**7, billing_paid_total=10**7)
+        world.billing("unbilled", amount="n/d" if declared == "TEXT" else None)
+        with closing(sqlite3.connect(tmp_path / f"{declared}.db")) as connection, connection:
+            for table, rows in ((entity.raw_name, world.tables[entity.raw_name]) for entity in ENTITIES):
+                names = [name for name in rows[0] if name != "_ingested_at"] if rows else ["source"]
+                columns = ", ".join(f"{name} {declared}" if name == "amount" else name for name in names)
+                connection.execute(f"CREATE TABLE {table} ({columns})")
+                connection.executemany(f"INSERT INTO {table} VALUES (:{', :'.join(names)})", rows)
+
+    payouts = closes.snapshots_to_payouts(spark, f"{tmp_path}/*.db", tmp_path / "out", from_files=True)
+    assert bag(payouts, "plant", "revenue", "generator_payout") == {(name, 80, 60): 1 for name in declared_types}
+    (findings,) = (tmp_path / "out/findings/unconverted_values").iterdir()
+    assert bag(spark.read.parquet(str(findings))) == {("finance_billings", "amount", 1): 1}
 
 
 def test_the_catalog_maps_types_and_names_problems(spark, folder):
