@@ -11,6 +11,7 @@ from wattledger.queries import streams
 from wattledger.sinks.upserts import UpsertTable
 from wattledger.sources.entities import CHARGES
 from wattledger.sources.raw import stream_input
+from wattledger.streaming import closing
 from wattledger.streaming.records import maintain_entity
 
 FEEDS = {
@@ -82,3 +83,26 @@ def test_closes_follow_the_loads_and_stay_frozen(spark, tmp_path):
     for name in ("prompt", "withheld"):
         world.billing(name, billing_paid_total=5000, _ingested_at=moment("2025-06-01"))
     assert close() == {"prompt": (day("2025-05-01"), 80), "withheld": (day("2025-06-01"), 40)}
+
+
+def test_closes_that_ran_ahead_of_their_loads_are_run_again(spark, tmp_path, monkeypatch):
+    world, source, ran = Scenario(), tmp_path / "in", []
+    world.band(0.0, 10.0, 0.25)
+    for name in ("early", "corrected"):
+        world.plant(name)
+        world.billed_customer(name, name, due_date="2025-02-10" if name == "early" else "2025-06-10")
+    report = closing.checked_payouts
+    monkeypatch.setattr(closing, "checked_payouts", lambda books, to: ran.append(books.run_date) or report(books, to))
+
+    def close():
+        table = streams.stream_monthly_close(spark, world.write(source), tmp_path / "out", first_run=day("2025-08-01"))
+        return {name: (row["published_on"].month, row["revenue"]) for name, row in by("plant", table).items()}
+
+    assert close() == {"early": (8, 80), "corrected": (9, 80)}
+    world.LOADED = moment("2025-09-01 23:59:59")
+    world.plant("late")
+    world.billed_customer("late", "late")
+    for name in ("early", "corrected"):
+        world.billing(name, billing_paid_total=5000)
+    assert close() == close() == {"early": (8, 80), "corrected": (9, 40), "late": (9, 80)}
+    assert [run_date.month for run_date in ran] == [8, 9, 9]

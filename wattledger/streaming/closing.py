@@ -1,20 +1,24 @@
 """Closing plant months on the first of each month, as the loads arrive."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.jobs.close import checked_payouts
+from wattledger.operators.joins import lookup
 from wattledger.operators.normalize import Entity
+from wattledger.operators.ranking import first_per_key
 from wattledger.operators.sets import union_all
 from wattledger.plans.books import Books
-from wattledger.plans.terms import GRACE_DAYS, PLANT_MONTH
+from wattledger.plans.terms import CUSTOMER_MONTH, GRACE_DAYS, PLANT_MONTH
 from wattledger.schemas import DATE, DECIMAL, INGESTED_AT, LONG, TEXT, schema
 from wattledger.session import concurrently, materialize
-from wattledger.sinks.upserts import UpsertTable
-from wattledger.sources.entities import ENTITIES
+from wattledger.sinks.files import Files, read_folders
+from wattledger.sinks.tables import new_folder
+from wattledger.sources.entities import CHARGES, CUSTOMER_MONTHS, ENTITIES
 from wattledger.streaming.runner import progress_folder
 
 _CLOSES = schema(
@@ -23,6 +27,8 @@ _CLOSES = schema(
     (LONG, "installations"),
     (DECIMAL, "performance rate revenue settled_late grid_fee generator_payout platform_share"),
 )
+# Closes are numbered by their month. A row's ``first_close`` is the first that runs on or after the day of its load.
+_FIRST_CLOSE = "first_close"
 
 
 def close_months(
@@ -36,55 +42,124 @@ def close_months(
     """Take in the new rows of all eight raw streams, run the closes that are due, and return the close table.
 
     A close sees exactly the rows loaded by the end of its run date, adds only plant months that no earlier close
-    published, and lists those it withholds below ``runs/<date>``. A finished close is never run again.
+    published, and lists those it withholds below ``runs/<date>``. Closes run up to ``last_run``, or else up to the day
+    of the newest load.
 
-    Closes run up to ``last_run``, or else up to the day of the newest load, and only after the streams have caught up,
-    so batch boundaries cannot cut a load in two. Call this once a load has delivered all its files.
+    A close is saved with the number of rows that it saw, and stands as long as that number does. Later loads therefore
+    never touch it. One that ran before its own loads had fully arrived is run again, so the table does not depend on
+    how the files were spread over batches and calls.
     """
-    books = Books(_take_in(spark, raw_stream, output_dir).__getitem__, grace_days=grace_days)
-    table = UpsertTable(spark, f"{output_dir}/current/closes", _CLOSES, PLANT_MONTH)
-    last_run = last_run or _newest_load(books)
-    if last_run is None:
-        return table.read()
+    history = _take_in(spark, raw_stream, output_dir)
+    loads = union_all(rows.select(_FIRST_CLOSE, INGESTED_AT) for rows in history.values())
+    arrivals = loads.groupBy(_FIRST_CLOSE).agg(F.count("*"), F.max(INGESTED_AT).cast("date")).collect()
+    last_run = last_run or max((newest for _, _, newest in arrivals), default=dt.date.min)
+    closes = range(_month_number(first_run), _month_number(last_run) + 1)
+
+    path = f"{output_dir}/current/closes"
+    files = Files(spark, path)
+
+    def marker(close):
+        return f"_CLOSE_{close}_SINCE_{closes[0]}_SAW_{sum(rows for first, rows, _ in arrivals if first <= close)}"
+
+    saved = {close: f"{path}/{name}" for close in closes for name in files.folders_holding(path, marker(close))}
+    if due := [close for close in closes if close not in saved]:
+        published = read_folders(spark, _CLOSES, [*saved.values()]) if saved else None
+        new = _run_closes(history, due, published, output_dir, grace_days)
+        for close in due:
+            saved[close] = new_folder(path, close)
+            new.where(F.col("published_on") == F.lit(_run_date(close))).write.parquet(saved[close])
+            files.create(f"{saved[close]}/{marker(close)}")
+    return read_folders(spark, _CLOSES, [*saved.values()])
+
+
+class _BooksOfClose(Books):
+    """The books as one close sees them, without the customers and charges of the plant months ``published`` before."""
+
+    def __init__(
+        self,
+        history: dict[Entity, DataFrame],
+        reigns: Callable[[Entity, tuple[str, ...]], DataFrame],
+        close: int,
+        published: DataFrame | None,
+        grace_days: int,
+    ):
+        is_loaded = F.col(_FIRST_CLOSE) <= close
+        super().__init__(lambda entity: history[entity].where(is_loaded), _run_date(close), grace_days)
+        self._reigns, self._published = reigns, published
+        self._is_current = is_loaded & (F.col("superseded").isNull() | (F.col("superseded") > close))
+
+    def trusted(self, entity: Entity, *columns: str) -> DataFrame:
+        """The records that were current on the run date."""
+        rows = super().trusted(entity, *columns)
+        if self._published is not None and entity is CUSTOMER_MONTHS:
+            return lookup(rows, self._published.select(*PLANT_MONTH), PLANT_MONTH, "left_anti")
+        if self._published is not None and entity is CHARGES:
+            return rows.join(self.trusted(CUSTOMER_MONTHS, "installation", *PLANT_MONTH), CUSTOMER_MONTH, "left_semi")
+        return rows
+
+    def _trusted_rows(self, entity: Entity, source_columns: list[str]) -> DataFrame:
+        return self._reigns(entity, tuple(source_columns)).where(self._is_current).select(*source_columns)
+
+
+def _run_closes(
+    history: dict[Entity, DataFrame], due: Sequence[int], published: DataFrame | None, output_dir: str, grace_days: int
+) -> DataFrame:
+    """The plant months that the due closes add, each as the first of them reported it."""
+
+    @cache
+    def reigns(entity, columns):
+        return materialize(_reigns(entity, history[entity], columns, due), f"{entity.name}-reigns")
+
+    def report(books):
+        rows = checked_payouts(books, f"{output_dir}/runs/{books.run_date}")
+        return materialize(rows.withColumn("published_on", F.lit(books.run_date)).select(*_CLOSES.names), "close")
 
-    next_month = max(_month_number(first_run), max(table.batches(), default=-1) + 1)
-    due = range(next_month, _month_number(last_run) + 1)
+    all_books = [_BooksOfClose(history, reigns, close, published, grace_days) for close in due]
+    # The first report writes the deduplicated history. The others share it, and do not depend on each other.
+    first = report(all_books[0])
+    reports = [first, *concurrently(first.sparkSession, report, all_books[1:])]
+    return materialize(first_per_key(union_all(reports), PLANT_MONTH, [F.col("published_on")]), "closes")
 
-    def report(month):
-        run = books.as_of(dt.date(month // 12, month % 12 + 1, 1))
-        rows = checked_payouts(run, f"{output_dir}/runs/{run.run_date}").withColumn("published_on", F.lit(run.run_date))
-        return materialize(rows.selectExpr(*_CLOSES.names), "close")
 
-    # The reports do not depend on each other; only their publication must be in order.
-    for month, rows in zip(due, concurrently(spark, report, due), strict=True):
-        table.upsert(rows.join(table.read(before=month), PLANT_MONTH, "left_anti"), month)
-    return table.read()
+def _reigns(entity: Entity, history: DataFrame, columns: Sequence[str], due: Sequence[int]) -> DataFrame:
+    """The complete versions that win in a due close: from ``first_close`` on, until they are ``superseded``.
+
+    The newest load always wins, so one deduplication per key and close serves all closes together.
+    """
+    loaded = history.where(F.col(_FIRST_CLOSE) <= due[-1])
+    loaded = loaded.withColumn(_FIRST_CLOSE, F.greatest(_FIRST_CLOSE, F.lit(due[0])))
+    precedence = [F.desc(name) for name in entity.tie_breakers([*columns, *entity.required, INGESTED_AT])]
+    winners = first_per_key(loaded, [*entity.key, _FIRST_CLOSE], precedence)
+    superseded = F.lead(_FIRST_CLOSE).over(Window.partitionBy(*entity.key).orderBy(_FIRST_CLOSE))
+    complete = winners.withColumn("superseded", superseded).where(entity.table.is_complete())
+    return complete.select(*columns, _FIRST_CLOSE, "superseded")
 
 
 def _take_in(
     spark: SparkSession, raw_stream: Callable[[Entity], DataFrame], output_dir: str
 ) -> dict[Entity, DataFrame]:
-    """Clean each new raw row once and append it, exactly once, to its entity's history."""
+    """Clean each new raw row once and append it, exactly once, to its entity's history, in folders per close."""
+    day_before = F.date_sub(F.col(INGESTED_AT).cast("date"), 1)
 
     def append(entity):
         folder = f"{output_dir}/history/{entity.name}"
+        rows = entity.clean(raw_stream(entity)).withColumn(_FIRST_CLOSE, F.year(day_before) * 12 + F.month(day_before))
         query = (
-            entity.clean(raw_stream(entity))
-            .writeStream.format("parquet")
+            rows.writeStream.format("parquet")
+            .partitionBy(_FIRST_CLOSE)
             .option("checkpointLocation", progress_folder(output_dir, f"history_{entity.name}"))
             .trigger(availableNow=True)
             .start(folder)
         )
         query.awaitTermination()
-        return entity, spark.read.schema(entity.table.schema).parquet(folder)
+        return entity, spark.read.schema(rows.schema).parquet(folder)
 
     return dict(concurrently(spark, append, ENTITIES))
 
 
-def _newest_load(books: Books) -> dt.date | None:
-    times = union_all(books.versions(entity).select(INGESTED_AT) for entity in ENTITIES)
-    return times.agg(F.max(INGESTED_AT).cast("date")).first()[0]
-
-
 def _month_number(day: dt.date) -> int:
     return day.year * 12 + day.month - 1
+
+
+def _run_date(close: int) -> dt.date:
+    return dt.date(close // 12, close % 12 + 1, 1)
