@@ -11,6 +11,7 @@ from wattledger.operators.joins import lookup
 from wattledger.operators.ranking import number_rows
 from wattledger.plans.books import Books
 from wattledger.profiling.keys import predict_join_size
+from wattledger.queries import cutoff, finance
 from wattledger.session import CHECKPOINT_SETTING, materialize, scratch_folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -45,6 +46,18 @@ def test_the_payout_plan_prunes_scans_and_needs_no_broadcast_or_single_task(spar
     assert not re.search("pix_code|excecoes|tarifa_de_saida|subscription_id", scanned)
 
 
+def test_the_candidate_report_drops_later_months_before_any_join(spark, sample):
+    cutoff.cutoff_report_candidate(spark, sample)
+    plan = spark.table("cutoff_candidate_events")._jdf.queryExecution().optimizedPlan().toString()
+    below_filters = re.findall(r"Filter .* <= 2025-01-31.*\n\W*(\w+)", plan)
+    assert sorted(below_filters) == ["Relation", "Window"]
+
+
+@pytest.mark.parametrize("job", [finance.edge_integrity, cutoff.legacy_payment_events])
+def test_reports_that_use_the_edges_repeatedly_do_not_go_back_to_the_raw_table(spark, sample, job):
+    assert not [path for path in job(spark, sample).inputFiles() if "finance_relations" in path]
+
+
 def test_rows_are_numbered_across_many_ranges(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(spark.range(5000).repartition(7), [F.desc("id")], "position")

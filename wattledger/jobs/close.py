@@ -1,7 +1,8 @@
 """The monthly close: refresh the twelve trusted tables, publish new closes, and run the controls."""
 
 import datetime as dt
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from wattledger.plans import closes, controls, payout, tables
 from wattledger.plans.books import Books
 from wattledger.plans.glossary import described
 from wattledger.plans.instruments import count_instruments
-from wattledger.plans.settlement import book_cash
+from wattledger.plans.settlement import book_cash, unbooked_receipts
 from wattledger.plans.terms import DEFAULT_RUN_DATE, GRACE_DAYS, run_time
 from wattledger.session import concurrently, materialize
 from wattledger.sinks.tables import Table, TableSpec
@@ -22,17 +23,22 @@ from wattledger.sources.entities import ENTITIES
 
 PRESENTATION_VIEW = "payout_presentation"
 
+# Spark replaces a view by dropping and creating it, which two jobs of one session must not do at once.
+_DEFINING_VIEW = threading.Lock()
+
 
 class PublishedBooks(Books):
     """Books over trusted tables that are already written, and so need no cleaning or deduplication."""
 
     @staticmethod
-    def open(spark: SparkSession, output_dir: str, grace_days: int = GRACE_DAYS) -> "PublishedBooks":
+    def open(
+        spark: SparkSession, output_dir: str, grace_days: int = GRACE_DAYS, run_date: dt.date = DEFAULT_RUN_DATE
+    ) -> "PublishedBooks":
         """Open the trusted tables as the last close left them, for reports that should not recompute them."""
-        books = PublishedBooks(lambda entity: entity_table(spark, output_dir, entity).read(), grace_days=grace_days)
-        books.settlement = trusted_table(spark, output_dir, tables.SETTLEMENT).read()
+        books = PublishedBooks(lambda entity: entity_table(spark, output_dir, entity).read(), run_date, grace_days)
+        books.settlement_with_rejected = trusted_table(spark, output_dir, tables.SETTLEMENT).read_with_rejected()
         books.cash_ledger = trusted_table(spark, output_dir, tables.CASH_LEDGER).read()
-        books.performance = trusted_table(spark, output_dir, tables.PERFORMANCE).read()
+        books.performance = trusted_table(spark, output_dir, tables.PERFORMANCE).read_with_rejected()
         return books
 
     def as_of(self, day: dt.date) -> Books:
@@ -54,7 +60,7 @@ def checked_payouts(books: Books, output_dir: str, strict: bool = False) -> Data
     table = refined_table(banded.sparkSession, output_dir, tables.WITHHELD)
     withheld = table.replace(banded.where(F.col("closed") & ~payout.is_publishable()))
     if strict and not withheld.isEmpty():
-        raise DataQualityError(f"Closed plant months match no fee band or several, or are out of range, see {table.path}")
+        raise DataQualityError(f"Closed plant months lack a single fee band or are out of range, see {table.path}")
     return payout.report_payouts(banded, books.plants, books.grace_days)
 
 
@@ -63,22 +69,57 @@ def publish_closes(
 ) -> DataFrame:
     """Add the newly closed plant months to the close table, as one change, and read the whole table back.
 
-    ``earlier_closes`` is copied into the table if that does not exist yet, and is itself never changed.
+    ``earlier_closes`` is copied into the table if that does not exist yet, and is itself never changed. After that,
+    only the months that gain a close are rewritten.
     """
     report = checked_payouts(books, output_dir, strict)
     table = refined_table(report.sparkSession, output_dir, tables.CLOSES)
-    stored = table.read() if earlier_closes is None or table.versions() else earlier_closes
-    merged = closes.merge_closes(stored, closes.as_close_rows(report, run_time(books.run_date)))
-    published = table.replace(merged, strict=True)
-    register_presentation(published)
+    candidates = closes.as_close_rows(report, run_time(books.run_date))
+    if table.versions():
+        new = materialize(closes.unpublished(table.read(), candidates), "new-closes")
+        months = table.periods_of(new.unionByName(table.read().where(~closes.is_frozen())))
+        published = table.replace_periods(closes.merge_closes(table.read_periods(months), new), months, strict=True)
+    else:
+        stored = table.read() if earlier_closes is None else earlier_closes
+        published = table.replace(closes.merge_closes(stored, candidates), strict=True)
+    attach_presentation(report.sparkSession, output_dir)
     return published
 
 
-def register_presentation(close_table: DataFrame) -> DataFrame:
-    """Point the readers' view at a close table. Every publication does so anew."""
-    view = closes.present_closes(close_table)
-    view.createOrReplaceTempView(PRESENTATION_VIEW)
-    return view
+def attach_presentation(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Point the readers' view at the close table of an output folder, as every publication does.
+
+    The view is in the catalog, so sessions that share a metastore see each new close. Others call this themselves.
+    """
+    return present(spark, refined_table(spark, output_dir, tables.CLOSES).as_sql(), PRESENTATION_VIEW)
+
+
+def present(spark: SparkSession, close_table: str, view: str) -> DataFrame:
+    """Define a catalog view that presents a close table, given in SQL, and return its rows."""
+    with _DEFINING_VIEW:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {closes.presentation_sql(close_table)}")
+        return spark.table(view)
+
+
+def close_findings(books: Books, close_table: DataFrame) -> dict[str, DataFrame]:
+    """The offending rows of the controls that follow every close, by name."""
+    return {
+        "settlement_split": controls.settlement_split_breaks(books.settlement),
+        "ledger_rollup": controls.ledger_differences(books.settlement, books.cash_ledger),
+        "close_rules": controls.close_rule_breaks(close_table, books.run_date, books.grace_days),
+        "fee_deductions": controls.fee_differences(close_table, books.plants),
+        "zero_platform_share": controls.explain_zero_share(close_table),
+    }
+
+
+def keep_findings(spark: SparkSession, output_dir: str, findings: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each named result as a table below ``findings``, and read it back."""
+
+    def keep(name):
+        table = Table(spark, f"{output_dir}/findings", TableSpec(name, findings[name].schema, evolves=True))
+        return name, table.replace(findings[name])
+
+    return dict(concurrently(spark, keep, findings))
 
 
 @dataclass(frozen=True)
@@ -120,6 +161,7 @@ class CloseRun:
         summaries = [
             (tables.PERFORMANCE, lambda: books.performance),
             (tables.CASH_LEDGER, lambda: book_cash(books.settlement)),
+            (tables.UNBOOKED_RECEIPTS, lambda: unbooked_receipts(books.settlement)),
         ]
         performance, *_ = concurrently(self.spark, lambda summary: derive(*summary), summaries)
         books.performance = performance.read_with_rejected()
@@ -128,21 +170,9 @@ class CloseRun:
 
     def run_controls(self, written: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Check the written tables, keep each control's findings as a table, and return them by name."""
-        settlement, close_table = written[tables.SETTLEMENT.name], written[tables.CLOSES.name]
-        detail = book_cash(settlement).where(tables.CASH_LEDGER.is_complete())
-        findings = {
-            "settlement_split": controls.settlement_split_breaks(settlement),
-            "ledger_rollup": controls.ledger_differences(detail, written[tables.CASH_LEDGER.name]),
-            "close_rules": controls.close_rule_breaks(close_table, self.run_date, self.grace_days),
-            "fee_deductions": controls.fee_differences(close_table, self._books(written).plants),
-            "zero_platform_share": controls.explain_zero_share(close_table),
-        }
-
-        def keep(name):
-            table = Table(self.spark, f"{self.output_dir}/findings", TableSpec(name, findings[name].schema))
-            return name, table.replace(findings[name])
-
-        return dict(concurrently(self.spark, keep, findings))
+        books = self._books(written)
+        books.settlement, books.cash_ledger = written[tables.SETTLEMENT.name], written[tables.CASH_LEDGER.name]
+        return keep_findings(self.spark, self.output_dir, close_findings(books, written[tables.CLOSES.name]))
 
     def _books(self, written: dict[str, DataFrame]) -> Books:
         return PublishedBooks(lambda entity: written[entity.name], self.run_date, self.grace_days)

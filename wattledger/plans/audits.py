@@ -2,12 +2,13 @@
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import all_present, named
-from wattledger.functions.decimals import subtract, total
+from wattledger.functions.decimals import add, subtract, total
 from wattledger.operators.ranking import top_per_key
 from wattledger.operators.sets import stack
 from wattledger.plans.terms import PLANT, PLANT_MONTH
@@ -97,6 +98,19 @@ def compare_reports(
     return stack(reports, "side").groupBy(*key).agg(*columns)
 
 
+def payout_bridge(stages: Mapping[str, DataFrame], key: Sequence[str], effects: Sequence[str]) -> DataFrame:
+    """The generator's total in each of several successive reports, and the named ``effects`` from each to the next.
+
+    There is a row for every key of the last report. Where a report repeats a key, its greatest total counts.
+    """
+    owed = stack(stages, "stage").select(*key, "stage", add("generator_payout", "generator_penalties").alias("owed"))
+    totals = {f"{stage}_total": F.max(F.when(F.col("stage") == stage, F.col("owed"))) for stage in stages}
+    bridged = owed.groupBy(*key).agg(*named(**totals, is_final=F.bool_or(F.col("stage") == [*stages][-1])))
+    first, *_, last = totals
+    steps = {effect: subtract(new, old) for effect, (old, new) in zip(effects, pairwise(totals), strict=True)}
+    return bridged.where("is_final").select(*key, *totals, *named(**steps, gap=subtract(last, first)))
+
+
 def cutoff_against_close(payouts: DataFrame, cutoff_report: DataFrame) -> DataFrame:
     """Per month, the plants that each method reports, and both methods' money over the plants that they share."""
     close = payouts.select(

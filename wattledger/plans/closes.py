@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.functions.decimals import add, multiply
+from wattledger.functions.decimals import AMOUNT, add, zero
 from wattledger.operators.joins import lookup
+from wattledger.plans.payout import split_payout
+from wattledger.plans.settlement import RECOVERY_CLASS
+from wattledger.plans.terms import PLANT_MONTH
 
 CLOSE_KEY = ["gerador", "usina", "cod_distribuidora", "dt_mes_referencia"]
 
@@ -60,39 +63,60 @@ def with_report_names(closes: DataFrame) -> DataFrame:
     return closes.toDF(*[REPORT_NAMES.get(name, name) for name in closes.columns])
 
 
-def frozen_closes(stored: DataFrame) -> DataFrame:
-    """The stored rows that are final. Rows without a status come from a former report version and may be replaced."""
-    return stored.where(F.col("status_fechamento").isNotNull())
+def is_frozen() -> Column:
+    """Whether a stored row is final. Rows without a status come from a former report version and may be replaced."""
+    return F.col("status_fechamento").isNotNull()
+
+
+def unpublished(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates whose key no frozen row has."""
+    return candidates.join(stored.where(is_frozen()).select(*CLOSE_KEY).distinct(), CLOSE_KEY, "left_anti")
 
 
 def merge_closes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The next state of the close table: all frozen rows as they are, plus the candidates with a new key."""
-    frozen = frozen_closes(stored)
-    return frozen.unionByName(candidates.join(frozen.select(*CLOSE_KEY).distinct(), CLOSE_KEY, "left_anti"))
+    return stored.where(is_frozen()).unionByName(unpublished(stored, candidates))
 
 
 def mark_origin(closes: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell for each row of a merged close table whether it was already ``stored`` or is ``new``."""
-    known = frozen_closes(stored).select(*CLOSE_KEY).distinct().withColumn("origin", F.lit("stored"))
+    known = stored.where(is_frozen()).select(*CLOSE_KEY).distinct().withColumn("origin", F.lit("stored"))
     return lookup(closes, known, CLOSE_KEY).fillna({"origin": "new"})
 
 
-def present_closes(closes: DataFrame) -> DataFrame:
-    """Show fractions as percentages, and each party's principal and penalties as one total."""
-    return closes.select(
-        *("id_gerador", "gerador", "id_usina", "usina"),
-        *("dt_mes_referencia", "dt_fechamento_competencia", "status_fechamento"),
-        _percent("perc_desempenho_plataforma", places=4),
-        _percent("perc_take_rate_aplicado", places=2),
-        *("vlr_cobranca_gerador_brl", "vlr_receita_bruta_gerador_brl", "vlr_liquidado_gerador_apos_d60_brl"),
-        *("vlr_saldo_nao_liquidado_d60_brl", "vlr_receita_multas_brl"),
-        *("dt_mes_desconto_tusd_gerador", "vlr_tusd_descontada_gerador_brl"),
-        *named(
-            vlr_repasse_total_gerador_brl=add("vlr_repasse_gerador_brl", "vlr_repasse_multas_gerador_brl"),
-            vlr_repasse_total_plataforma_brl=add("vlr_repasse_plataforma_brl", "vlr_repasse_multas_plataforma_brl"),
-        ),
-    )
+def presentation_sql(closes: str) -> str:
+    """A query over a close table that shows fractions as percentages, and each party's money as one total."""
+
+    def percent(fraction, places):
+        return f"CAST(round({fraction}, {places + 2}) * 100 AS decimal(38,{places})) AS {fraction}"
 
+    def party_total(party):
+        # Added in thousandths, of which Spark keeps all six places at any size.
+        thousandths = f"vlr_repasse_{party}_brl * 1000 + vlr_repasse_multas_{party}_brl * 1000"
+        return f"CAST(concat({thousandths}, 'E-3') AS {AMOUNT}) AS vlr_repasse_total_{party}_brl"
 
-def _percent(fraction: str, places: int) -> Column:
-    return multiply(fraction, F.lit(100)).cast(f"decimal(38,{places})").alias(fraction)
+    return f"""
+        SELECT id_gerador, gerador, id_usina, usina, dt_mes_referencia, dt_fechamento_competencia, status_fechamento,
+               {percent("perc_desempenho_plataforma", places=4)}, {percent("perc_take_rate_aplicado", places=2)},
+               vlr_cobranca_gerador_brl, vlr_receita_bruta_gerador_brl, vlr_liquidado_gerador_apos_d60_brl,
+               vlr_saldo_nao_liquidado_d60_brl, vlr_receita_multas_brl,
+               dt_mes_desconto_tusd_gerador, vlr_tusd_descontada_gerador_brl,
+               {party_total("gerador")}, {party_total("plataforma")}
+        FROM {closes}
+    """
+
+
+def share_late_recoveries(ledger: DataFrame, closes: DataFrame) -> DataFrame:
+    """Split the cash that came after the grace window at the rate that its month's close froze, if there is one."""
+    first_rate = F.min(F.struct("processed_at", "rate"))["rate"].alias("rate")
+    rates = with_report_names(closes).groupBy(*PLANT_MONTH).agg(first_rate)
+    recoveries = ledger.where(F.col("settlement_class") == RECOVERY_CLASS).withColumns(
+        {"revenue": F.col("settled"), "penalties": add("interest", "fine"), "grid_fee": zero()}
+    )
+    return split_payout(lookup(recoveries, rates, PLANT_MONTH)).select(
+        *(*PLANT_MONTH, "cash_month"),
+        F.when(F.col("rate").isNull(), "no_close").otherwise("payable").alias("status"),
+        *("billings", *named(recovered="revenue"), "penalties", "rate", *named(generator_share="payout_before_fee")),
+        *("platform_share", "generator_penalties", "platform_penalties"),
+        add("payout_before_fee", "generator_penalties").alias("generator_owed"),
+    )

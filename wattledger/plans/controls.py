@@ -7,13 +7,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import named
-from wattledger.functions.decimals import AMOUNT, CENT, differs, multiply, or_zero, subtract, total
+from wattledger.functions import is_true, named
+from wattledger.functions.decimals import AMOUNT, CENT, add, differs, multiply, or_zero, subtract, total, try_total
 from wattledger.operators.joins import lookup
 from wattledger.operators.sets import one_row_each, stack
 from wattledger.plans.closes import CLOSE_KEY, with_report_names
 from wattledger.plans.payout import fee_deductions, generator_part
-from wattledger.plans.settlement import LEDGER_KEY
+from wattledger.plans.settlement import LEDGER_KEY, NO_DUE_DATE, ON_TIME_CLASS, RECOVERY_CLASS
 from wattledger.plans.terms import CLOSED_STATUS, CUSTOMER_MONTH, GRACE_DAYS, PLANT_MONTH
 
 # Why a close leaves the platform nothing, as the finance team reads it.
@@ -21,6 +21,9 @@ NO_REVENUE = "sem_receita_liquidada_d60"
 ZERO_RATE = "faixa_take_rate_zero"
 NEEDS_A_LOOK = "revisar_arredondamento_ou_regra"
 
+CLOSE_RULES = "repeated_key status grace_days future_close payout_before_fee generator_payout platform_share".split()
+TRACE_RULES = ("shares", "untraced", "closed_early")
+
 
 def summarize_aging(settlement: DataFrame) -> DataFrame:
     """Count customer months and sum their principal and settled value per aging bucket."""
@@ -51,13 +54,25 @@ def settlement_split_breaks(settlement: DataFrame, tolerance: Decimal = CENT) ->
     ).where("bad_flags OR bad_split")
 
 
-def ledger_differences(detail: DataFrame, ledger: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
-    """Ledger keys, on either side, for which a stored ledger and a ledger rebuilt from the detail disagree."""
-    both = detail.select(*LEDGER_KEY, *named(detail_settled="settled")).join(
-        ledger.select(*LEDGER_KEY, *named(ledger_settled="settled")), LEDGER_KEY, "full"
+def ledger_differences(settlement: DataFrame, ledger: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
+    """The keys, of either side, for which a stored ledger disagrees with the settlement's detail."""
+    return compare_ledger(settlement, ledger).where(F.abs("difference") > F.lit(tolerance))
+
+
+def compare_ledger(settlement: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Set a ledger's settled value beside that of the detail, for every key of either.
+
+    The detail is summed here and not by the code that books the ledger, whose faults would otherwise cancel out.
+    """
+    settlement_class = f"CASE WHEN on_time THEN '{ON_TIME_CLASS}' WHEN late THEN '{RECOVERY_CLASS}' END"
+    detail = (
+        settlement.dropna(subset=[*PLANT_MONTH, "cash_month"])
+        .withColumn("settlement_class", F.coalesce(F.expr(settlement_class), F.lit(NO_DUE_DATE)))
+        .groupBy(*LEDGER_KEY)
+        .agg(try_total("settled").alias("detail_settled"))
     )
-    compared = both.withColumn("difference", subtract(or_zero("detail_settled"), or_zero("ledger_settled")))
-    return compared.where(F.abs("difference") > F.lit(tolerance))
+    both = detail.join(ledger.groupBy(*LEDGER_KEY).agg(F.sum("settled").alias("ledger_settled")), LEDGER_KEY, "full")
+    return both.withColumn("difference", subtract(or_zero("detail_settled"), or_zero("ledger_settled")))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,6 +101,20 @@ def close_rule_breaks(
     return counted.select(*CLOSE_KEY, per_rule).where(F.col("offending_rows") > 0)
 
 
+def close_trace_breaks(closes: DataFrame, performance: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
+    """Closes whose shares miss their whole, that have no performance row, or that closed before that row could."""
+    due = performance.groupBy(*PLANT_MONTH).agg(*named(earliest_close=F.max("close_date"), traced=F.lit(True)))
+    revenue_missed = differs(add("payout_before_fee", "platform_share"), "revenue", tolerance)
+    penalties_missed = differs(add("generator_penalties", "platform_penalties"), "penalties", tolerance)
+    broken = named(
+        shares=is_true(revenue_missed | penalties_missed),
+        untraced=F.col("traced").isNull(),
+        closed_early=is_true(F.col("close_date") < F.col("earliest_close")),
+    )
+    judged = lookup(with_report_names(closes), due, PLANT_MONTH).select(*PLANT_MONTH, *broken)
+    return judged.where(F.greatest(*TRACE_RULES))
+
+
 def fee_differences(closes: DataFrame, plants: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
     """Closes whose grid fee is not the one that the plant records assign to their month."""
     expected = fee_deductions(plants).toDF(*CLOSE_KEY, "expected_fee")

@@ -25,7 +25,7 @@ from wattledger.operators.joins import lookup
 from wattledger.operators.ranking import first_per_key
 from wattledger.plans.instruments import billing_edges
 from wattledger.plans.payout import join_bands, split_payout
-from wattledger.plans.performance import eligible_energy
+from wattledger.plans.performance import RATIOS, eligible_energy
 from wattledger.plans.terms import CUSTOMER_MONTH, PLANT
 from wattledger.session import materialize
 
@@ -168,6 +168,27 @@ def report_all_months(
     return CutoffReport(events, revenue, fees, ratings, split_payout(rows).selectExpr(*REPORT_COLUMNS))
 
 
+def energy_ratios(plants: DataFrame, customers: DataFrame, revenue: DataFrame) -> DataFrame:
+    """The six ratios from contracted energy down to paid credits, per plant record and revenue row of its month.
+
+    As in the reports, customers and revenue are matched by plant and month alone. Missing figures stay null.
+    """
+    plant_month = ["plant", "accrual_month"]
+    used = customers.groupBy(*plant_month).agg(*[F.sum(name).alias(name) for name in ("credits_received", "credits")])
+    paid = revenue.select(
+        "plant",
+        *named(accrual_month="report_month", revenue_generator="generator", revenue_utility="utility"),
+        *named(credits_on_time="credits_paid"),
+    )
+    rows = plants.withColumn("eligible", eligible_energy()).join(used, plant_month, "left")
+    return rows.join(paid, plant_month, "left").select(
+        *(*PLANT, *named(report_month="accrual_month"), "revenue_generator", "revenue_utility"),
+        *("injected", "contracted", "generated", "eligible"),
+        *named(received="credits_received", billed="credits", credits_paid="credits_on_time"),
+        *[float_ratio(*operands).alias(name) for name, operands in RATIOS.items()],
+    )
+
+
 def _performance(integer_division: bool = False) -> Column:
     exact = float_ratio(or_zero("credits_paid"), eligible_energy())
     if not integer_division:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnLike, is_true, named
+from wattledger.functions import ColumnLike, all_present, is_true, named
 from wattledger.functions.dates import month_start
 from wattledger.functions.decimals import (
     nonzero,
@@ -19,7 +19,7 @@ from wattledger.functions.decimals import (
 )
 from wattledger.functions.text import has_paid_status
 from wattledger.operators.joins import lookup
-from wattledger.plans.terms import CUSTOMER_MONTH, GRACE_DAYS, PLANT_MONTH
+from wattledger.plans.terms import CUSTOMER_MONTH, GRACE_DAYS, PLANT, PLANT_MONTH
 
 # Labels of the aging buckets and ledger classes, as the finance team reads them.
 PENDING = "pendente"
@@ -123,6 +123,11 @@ def book_cash(settlement: DataFrame) -> DataFrame:
     )
 
 
+def unbooked_receipts(settlement: DataFrame) -> DataFrame:
+    """The dated receipts that the ledger cannot book, because their plant is not fully named."""
+    return settlement.where(F.col("cash_month").isNotNull() & ~all_present(PLANT))
+
+
 def _link_charges(charges: DataFrame, billings: DataFrame, instrument_counts: DataFrame, grace_days: int) -> DataFrame:
     """Give each charge its billing, its instrument counts and the newest load time among them (``linked_at``)."""
     billing_details = named(

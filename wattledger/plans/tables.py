@@ -72,6 +72,9 @@ SETTLEMENT = TableSpec(
     rejected_if="out_of_range",
 )
 
+# The settlement rows behind the cash ledger's rejects. All of them lack a required value, so all are in its quarantine.
+UNBOOKED_RECEIPTS = TableSpec("unbooked_receipts", SETTLEMENT.schema, required=tuple(PLANT))
+
 CASH_LEDGER = TableSpec(
     name="cash_ledger",
     schema=schema(

@@ -45,6 +45,29 @@ def billing_segments(billings: DataFrame) -> DataFrame:
     return by_segment(billings, dimensions, measures)
 
 
+def payment_completeness(records: DataFrame) -> DataFrame:
+    """Per status, how many records lack each payment detail or have a cancellation date, of those that they hold."""
+    gaps = {"no_payment_date": "payment_date", "no_expected_total": "expected_total", "no_paid_total": "paid_total"}
+    counts = {name: F.count_if(F.isnull(column)) for name, column in gaps.items() if column in records.columns}
+    if "cancelled_at" in records.columns:
+        counts["with_cancel_date"] = F.count("cancelled_at")
+    return records.groupBy("status").agg(*named(row_count=F.count("*"), **counts))
+
+
+def monthly_portfolio(customers: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per accrual month of either table, the installations, plants and generators served, and what was charged."""
+    # An installation has one row per month, so its rows need no distinct count.
+    served = customers.groupBy("accrual_month").agg(
+        *named(installations=F.count("*"), plants=F.count_distinct("plant"), generators=F.count_distinct("generator"))
+    )
+    status = F.col("status")
+    charged = charges.groupBy("accrual_month").agg(
+        *named(charges=F.count("*"), charged_installations=F.count_distinct("installation")),
+        *named(paid_charges=F.count_if(status == "paid"), waiting_charges=F.count_if(status == "waitingPayment")),
+    )
+    return served.join(charged, "accrual_month", "full").fillna(0)
+
+
 def amount_ranges(records: DataFrame) -> DataFrame:
     """The range, mean and total of ``amount`` per status, and in one more row over all records."""
     parts = records.groupBy("status").agg(

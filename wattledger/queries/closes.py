@@ -1,34 +1,36 @@
-"""Publishing closes, the end-to-end runs, and the controls of the close table."""
+"""Publishing closes, the end-to-end runs, and the reports and controls over what was published.
+
+``published_dir`` is the output folder of an earlier close, of which nothing is loaded or published again. Without it, a
+job over the close table takes the input's stored closes, and a job over all tables first runs a close in scratch space.
+"""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.jobs.close import CloseRun, publish_closes, register_presentation
+from wattledger.errors import DataQualityError
+from wattledger.jobs.close import (
+    CloseRun,
+    PublishedBooks,
+    attach_presentation,
+    keep_findings,
+    present,
+    publish_closes,
+    refined_table,
+)
 from wattledger.jobs.ingest import ingest_downloads
+from wattledger.jobs.published import CLOSE_LOAD, TRUSTED_LOADS, PublishedClose
 from wattledger.plans import closes, controls, tables
 from wattledger.plans.books import Books
-from wattledger.plans.terms import DEFAULT_RUN_DATE, PLANT_MONTH
+from wattledger.plans.terms import DEFAULT_RUN_DATE, PLANT_MONTH, run_time
 from wattledger.queries import output_folder
-from wattledger.sources import entities
-from wattledger.sources.raw import read_input
-
-# Each load of the monthly run, with the table that it writes and the column that is summed as its control total.
-CONTROL_COLUMNS = {
-    "load_customer_months": (entities.CUSTOMER_MONTHS.name, "gmv_gerador_brl"),
-    "load_plant_months": (entities.PLANT_MONTHS.name, "tusd_descontada_gerador"),
-    "load_rate_bands": (entities.RATE_BANDS.name, "tr_percentual"),
-    "load_billings": (entities.BILLINGS.name, "amount"),
-    "load_charges": (entities.CHARGES.name, "amount"),
-    "load_bank_slips": (entities.BANK_SLIPS.name, "amount"),
-    "load_instant_payments": (entities.INSTANT_PAYMENTS.name, "amount"),
-    "load_edges": (entities.EDGES.name, None),
-    "payment_instruments": (tables.INSTRUMENTS.name, "amount"),
-    "customer_settlement": (tables.SETTLEMENT.name, "settled"),
-    "cash_ledger": (tables.CASH_LEDGER.name, "settled"),
-    "plant_performance": (tables.PERFORMANCE.name, "settled_on_time"),
-    "publish_payouts_once": (tables.CLOSES.name, "vlr_repasse_gerador_brl"),
-}
+from wattledger.session import configure
+from wattledger.sinks.files import parquet_sql
+from wattledger.sources.entities import ENTITIES
+from wattledger.sources.raw import discover_raw_tables, read_input
+from wattledger.sources.snapshots import read_downloads
+
+STORED_CLOSES_VIEW = "stored_closes_presentation"
 
 
 def publish_payouts_once(
@@ -59,7 +61,8 @@ def monthly_close_run(
     run = CloseRun(spark, output_folder(spark, output_dir), run_date, strict=strict, run_id=run_id)
     written = run.run(lambda entity: read_input(spark, data_dir, entity.raw_name), _stored_closes(spark, data_dir))
     run.run_controls(written)
-    return controls.control_totals({load: (written[name], column) for load, (name, column) in CONTROL_COLUMNS.items()})
+    totalled = {name: (written[load.table.name], load.control_column) for name, load in TRUSTED_LOADS.items()}
+    return controls.control_totals(totalled | {CLOSE_LOAD: (written[tables.CLOSES.name], "vlr_repasse_gerador_brl")})
 
 
 def snapshots_to_payouts(
@@ -69,10 +72,19 @@ def snapshots_to_payouts(
     run_date: dt.date = DEFAULT_RUN_DATE,
     strict: bool = False,
     run_id: str | None = None,
+    from_files: bool = False,
 ) -> DataFrame:
-    """Run the whole product, from downloaded snapshots through raw and trusted tables to the published payouts."""
+    """Run the whole product, from downloaded snapshots through raw and trusted tables to the published payouts.
+
+    With ``from_files``, ``data_dir`` holds the SQLite files themselves, each fetched when it was last modified. Values
+    that do not fit the type their entity expects are counted in ``findings/unconverted_values``, and fail a strict run.
+    """
     folder = output_folder(spark, output_dir)
-    raw = ingest_downloads(read_input(spark, data_dir, "snapshot_files"), folder)
+    downloads = read_downloads(spark, str(data_dir)) if from_files else read_input(spark, data_dir, "snapshot_files")
+    raw = ingest_downloads(downloads, folder)
+    (unconverted,) = keep_findings(spark, folder, {"unconverted_values": raw.unconverted(ENTITIES)}).values()
+    if strict and not unconverted.isEmpty():
+        raise DataQualityError(f"Values do not fit their columns, see {folder}/findings/unconverted_values")
     written = CloseRun(spark, folder, run_date, strict=strict, run_id=run_id).run(raw.rows_of)
     return closes.with_report_names(written[tables.CLOSES.name]).selectExpr(
         *(*PLANT_MONTH, "close_date", "installations", "performance", "rate", "revenue", "penalties"),
@@ -80,30 +92,81 @@ def snapshots_to_payouts(
     )
 
 
-def payout_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the stored closes to readers as a named view, with percentages and each party's total."""
-    return register_presentation(_stored_closes(spark, data_dir))
+def verify_published_close(
+    spark: SparkSession, data_dir: str, published_dir: str | None = None, run_date: dt.date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Run every control over the tables of a close, keep the offending rows, and report which months pass."""
+    return _published(spark, data_dir, published_dir, run_date).verify(run_date)
+
 
+def layer_inventory(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    """List the raw, trusted and refined tables of a close with their columns, rows, rejects and freshness."""
+    return _published(spark, data_dir, published_dir).inventory(discover_raw_tables(spark, data_dir))
 
-def check_stored_closes(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+
+def quarantined_rows(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    """List the rows that the loads of a close set aside, with the required columns that each lacks."""
+    return _published(spark, data_dir, published_dir).quarantined()
+
+
+def late_recovery_payouts(
+    spark: SparkSession, data_dir: str, published_dir: str | None = None, run_date: dt.date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Share out the cash recovered after the grace window, which no close pays, at the rate that each close froze.
+
+    Without a published close, the rates are those that publishing on the run date would leave in the close table.
+    """
+    if published_dir:
+        close_table = PublishedClose(spark, published_dir).closes.read()
+        return closes.share_late_recoveries(PublishedBooks.open(spark, published_dir).cash_ledger, close_table)
+    books = Books.read(spark, data_dir, run_date)
+    due = closes.as_close_rows(books.payouts, run_time(run_date))
+    return closes.share_late_recoveries(books.cash_ledger, closes.merge_closes(_stored_closes(spark, data_dir), due))
+
+
+def payout_presentation(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    """Offer the closes to readers as a named view, with percentages and each party's total."""
+    if published_dir:
+        return attach_presentation(spark, published_dir)
+    return present(configure(spark), parquet_sql(f"{data_dir}/stored_closes.parquet"), STORED_CLOSES_VIEW)
+
+
+def check_stored_closes(
+    spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Control: stored closes are unique, mature and true to the payout formulas."""
-    return controls.close_rule_breaks(_stored_closes(spark, data_dir), run_date)
+    return controls.close_rule_breaks(_stored_closes(spark, data_dir, published_dir), run_date)
 
 
-def check_fee_deductions(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fee_deductions(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Control: each stored close deducts the grid fee that the plant records assign to its month."""
-    return controls.fee_differences(_stored_closes(spark, data_dir), Books.read(spark, data_dir).plants)
+    return controls.fee_differences(_stored_closes(spark, data_dir, published_dir), Books.read(spark, data_dir).plants)
 
 
-def explain_zero_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_zero_platform_share(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Give the reason for every stored close in which the platform keeps nothing."""
-    return controls.explain_zero_share(_stored_closes(spark, data_dir))
+    return controls.explain_zero_share(_stored_closes(spark, data_dir, published_dir))
 
 
-def close_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def close_population(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Count each month's stored closes, their distinct keys, and those with and without a fee month."""
-    return controls.close_population(_stored_closes(spark, data_dir))
-
-
-def _stored_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "stored_closes")
+    return controls.close_population(_stored_closes(spark, data_dir, published_dir))
+
+
+def _stored_closes(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
+    if not published_dir:
+        return read_input(spark, data_dir, "stored_closes")
+    table = refined_table(spark, published_dir, tables.CLOSES)
+    if not table.versions():
+        raise DataQualityError(f"No close has been published in {published_dir}")
+    return table.read()
+
+
+def _published(
+    spark: SparkSession, data_dir: str, published_dir: str | None, run_date: dt.date = DEFAULT_RUN_DATE
+) -> PublishedClose:
+    folder = output_folder(spark, published_dir)
+    if not published_dir:
+        run = CloseRun(spark, folder, run_date)
+        run.run(lambda entity: read_input(spark, data_dir, entity.raw_name), _stored_closes(spark, data_dir))
+    return PublishedClose(spark, folder)

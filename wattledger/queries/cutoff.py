@@ -8,12 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.decimals import whole_units
 from wattledger.operators.sets import symmetric_difference
 from wattledger.plans import audits, cutoff, legacy
 from wattledger.plans.books import Books
 from wattledger.plans.instruments import billing_edges
 from wattledger.plans.terms import DEFAULT_REPORT_MONTH, DEFAULT_RUN_DATE
 from wattledger.session import concurrently, materialize
+from wattledger.sources.entities import CUSTOMER_MONTHS
 
 COMPARED_MEASURES = {
     "billed": "billed_current",
@@ -36,7 +38,9 @@ def cutoff_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the legacy report's payment rows, double counting and lost cents included."""
     books = Books.read(spark, data_dir)
-    return legacy.legacy_events(books.linked_charges, books.legacy_payments)
+    books.edges = materialize(books.edges, "edges")
+    sides = (books.linked_charges, books.legacy_payments)
+    return legacy.legacy_events(*concurrently(spark, lambda side: materialize(side, "legacy-side"), sides))
 
 
 def cutoff_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +48,21 @@ def cutoff_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cutoff.sum_revenue(Books.read(spark, data_dir).cutoff_cells).selectExpr(*cutoff.REVENUE_COLUMNS)
 
 
+def cutoff_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all six energy ratios behind the corrected cut-off report, for every plant record."""
+    books = Books.read(spark, data_dir)
+    customers = books.trusted(CUSTOMER_MONTHS, "plant", "accrual_month", "credits_received", "credits")
+    return cutoff.energy_ratios(books.plants, customers, cutoff.sum_revenue(books.cutoff_cells))
+
+
 def cutoff_report_candidate(
     spark: SparkSession, data_dir: str, report_month: dt.date = DEFAULT_REPORT_MONTH
 ) -> DataFrame:
     """The cut-off report of one month, with one instrument per billing, exact cents and one band."""
-    return _candidate(Books.read(spark, data_dir), report_month)
+    books = Books.read(spark, data_dir)
+    # Later months cannot count. Spark moves this below the joins, onto the charges and the customers.
+    books.cutoff_events = books.cutoff_events.where(F.col("accrual_month") <= F.last_day(F.lit(report_month)))
+    return _candidate(books, report_month)
 
 
 def cutoff_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +101,29 @@ def compare_cutoff_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.compare_reports(reports, cutoff.REPORT_KEY, COMPARED_MEASURES, shown=["performance"])
 
 
+def legacy_payout_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the gap between the original and the corrected payout, by mending one fault of the report at a time."""
+    books = Books.read(spark, data_dir)
+    books.linked_charges = materialize(books.linked_charges, "linked-charges")
+    exact = materialize(books.cutoff_events, "cutoff-events")
+    prorated = exact.withColumn("penalties", whole_units("penalties"))
+    events = {
+        "legacy": legacy.weighted_events(books.linked_charges, books.legacy_payments),
+        "single": prorated.withColumn("settled", F.col("gross")),
+        "prorated": prorated,
+        "corrected": exact,
+    }
+    cells = dict(zip(events, concurrently(spark, cutoff.monthly_cells, events.values()), strict=True))
+
+    def report(stage, integer_division=False):
+        revenue = cutoff.sum_revenue(cells[stage])
+        return cutoff.report_all_months(events[stage], revenue, books.plants, books.bands, integer_division).report
+
+    stages = {"original": report("legacy", integer_division=True)} | {stage: report(stage) for stage in events}
+    effects = ("division_effect", "fanout_effect", "proration_effect", "cents_effect")
+    return audits.payout_bridge(stages, cutoff.REPORT_KEY, effects)
+
+
 def report_parity_diff(spark: SparkSession, data_dir: str, report_month: dt.date = DEFAULT_REPORT_MONTH) -> DataFrame:
     """List the rows of one month that only the corrected or only the candidate report has."""
     books = Books.read(spark, data_dir)

@@ -13,6 +13,7 @@ from wattledger.plans.settlement import age_payments
 from wattledger.plans.terms import CUSTOMER_MONTH, DEFAULT_RUN_DATE
 from wattledger.plans.vocabulary import business_columns
 from wattledger.profiling import finance, graph
+from wattledger.session import materialize
 from wattledger.sources import entities
 
 DEFAULT_SCORING_START = dt.date(2025, 4, 1)
@@ -25,6 +26,20 @@ def profile_billing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.billing_segments(Books.read(spark, data_dir).trusted(entities.BILLINGS))
 
 
+def monthly_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's installations, plants and generators, and the installations that were charged."""
+    books = Books.read(spark, data_dir)
+    customers = books.trusted(entities.CUSTOMER_MONTHS, "accrual_month", "plant", "generator")
+    return finance.monthly_portfolio(customers, books.trusted(entities.CHARGES, *CUSTOMER_MONTH, "status"))
+
+
+def payment_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per status the charges, slips and transfers that lack their payment date or totals."""
+    details = ("status", "payment_date", "expected_total", "paid_total", "cancelled_at")
+    records = _records(Books.read(spark, data_dir), (*entities.INSTRUMENT_TYPES, "charge"), *details)
+    return stack({kind: finance.payment_completeness(rows) for kind, rows in records.items()}, "entity")
+
+
 def profile_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the range, mean and total of the amounts of each finance table, by status and overall."""
     records = _records(Books.read(spark, data_dir), entities.NODE_ENTITIES, "status", "amount")
@@ -84,7 +99,7 @@ def edge_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List bad prefixes, dangling edges, unlinked records and edges that contradict a record's own billing id."""
     books = Books.read(spark, data_dir)
     targets = _records(books, graph.TARGET_KINDS, "source", "billing_id")
-    return graph.broken_links(books.edges, books.trusted(entities.BILLINGS, "source"), targets)
+    return graph.broken_links(materialize(books.edges, "edges"), books.trusted(entities.BILLINGS, "source"), targets)
 
 
 def billing_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +118,7 @@ def finance_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the nodes that hang together, so that entangled billings are reconciled as one case."""
     # Repeated edges change no component, so they are not deduplicated beforehand.
     edges = Books.read(spark, data_dir).versions(entities.EDGES).select("source", "target").dropna()
-    return graph.graph_components(edges)
+    return graph.graph_components(materialize(edges, "edges"))
 
 
 def installation_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.loads import trusted_table
-from wattledger.plans import audits, controls, instruments, settlement, tables
+from wattledger.plans import audits, controls, instruments, receivables, settlement, tables
 from wattledger.plans.books import Books
 from wattledger.plans.terms import DEFAULT_RUN_DATE
 from wattledger.queries import output_folder
+from wattledger.sources.entities import BILLINGS
 
 DEFAULT_LEDGER_DATE = dt.date(2025, 8, 1)
+DEFAULT_FIRST_MONTH = dt.date(2024, 7, 1)
 
 
 def payment_instruments(
@@ -70,9 +72,19 @@ def check_settlement_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_ledger_rollup(spark: SparkSession, data_dir: str, ledger_date: dt.date = DEFAULT_LEDGER_DATE) -> DataFrame:
     """Control: the cash ledger as it stood on an earlier day still agrees with today's settlement."""
     books = Books.read(spark, data_dir)
-    return controls.ledger_differences(books.cash_ledger, books.as_of(ledger_date).cash_ledger)
+    return controls.ledger_differences(books.settlement, books.as_of(ledger_date).cash_ledger)
 
 
 def top_overdue_installations(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Rank each generator's ten installations with the most value unpaid after the grace window."""
     return audits.top_overdue(Books.read(spark, data_dir).settlement, run_date)
+
+
+def open_receivables(
+    spark: SparkSession, data_dir: str, first_month: dt.date = DEFAULT_FIRST_MONTH, run_date: dt.date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Roll each generator's billed but unpaid value forward to every month end before the run date, and age it."""
+    books = Books.read(spark, data_dir)
+    billings = books.trusted(BILLINGS, "billing_id", "cancelled_at")
+    last_month = run_date.replace(day=1) - dt.timedelta(days=1)
+    return receivables.roll_forward(books.settlement, billings, first_month, last_month)
