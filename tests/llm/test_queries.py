@@ -37,18 +37,18 @@ def test_against_sql(spark, sample, query, statement):
         assert bag(query(spark, sample)) == Counter(database.sql(statement).fetchall())
 
 
-def test_line_dedup(spark, sample, rows):
+def test_dropped_lines(spark, sample, rows):
     expected = [(doc_id, *counts, sha256(text)) for doc_id, text, *counts in test_line_dedup.brute_force(rows)]
     assert bag(queries.line_dedup(spark, sample)) == Counter(expected)
 
 
-def test_substring_dedup(spark, sample, rows):
+def test_removed_passages(spark, sample, rows):
     cleaned = test_substring_dedup.brute_force(rows, 50)
     expected = [(doc_id, n_words, len(gone), sha256(text)) for doc_id, n_words, gone, text in cleaned]
     assert bag(queries.substring_dedup(spark, sample)) == Counter(expected)
 
 
-def test_jaccard_join(spark, sample, rows):
+def test_components_of_near_copies(spark, sample, rows):
     groups = test_jaccard.brute_force(rows, 4, 85)
     expected = [(doc_id, len(test_jaccard.shingles(text, 4)), min(own)[0]) for own in groups for doc_id, text in own]
     assert bag(queries.jaccard_join(spark, sample)) == Counter(expected)
