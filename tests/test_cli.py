@@ -23,3 +23,8 @@ def test_a_failed_strict_load_ends_with_a_message(spark, tmp_path):
     world.plant("P1", gerador=" ")
     with pytest.raises(SystemExit, match="lack required values"):
         cli.main(["load_plant_months", world.write(tmp_path), "--strict"])
+
+
+def test_a_result_can_be_kept_under_a_name_that_other_sessions_see(spark, sample):
+    cli.main(["close_population", sample, "--save-table", "kept_population"])
+    assert spark.newSession().table("kept_population").count() > 0

@@ -49,7 +49,7 @@ def test_the_payout_plan_prunes_scans_and_needs_no_broadcast_or_single_task(spar
 def test_the_candidate_report_drops_later_months_before_any_join(spark, sample):
     cutoff.cutoff_report_candidate(spark, sample)
     plan = spark.table("cutoff_candidate_events")._jdf.queryExecution().optimizedPlan().toString()
-    below_filters = re.findall(r"Filter .* <= 2025-01-31.*\n\W*(\w+)", plan)
+    below_filters = re.findall(r"<= 2025-01-31.*?\+- (\w+)", plan, re.DOTALL)
     assert sorted(below_filters) == ["Relation", "Window"]
 
 

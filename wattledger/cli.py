@@ -42,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables as <table>.parquet")
         command.add_argument("--save", metavar="FOLDER", help="save the result as Parquet instead of showing it")
+        command.add_argument("--save-table", metavar="NAME", help="keep the result as a new table of the catalog")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty and parameter.annotation in _OPTIONS:
                 flag = f"--{parameter.name.replace('_', '-')}"
@@ -53,12 +54,14 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     arguments = vars(build_parser().parse_args(argv))
-    job, target = arguments.pop("job"), arguments.pop("save")
+    job, target, table = (arguments.pop(name) for name in ("job", "save", "save_table"))
     try:
         result = job(new_session(f"wattledger {job.__name__}"), **arguments)
     except DataQualityError as error:
         raise SystemExit(f"{job.__name__} stopped: {error}") from error
-    if target:
+    if table:
+        result.write.saveAsTable(table, "parquet", **({"path": target} if target else {}))
+    elif target:
         result.write.parquet(target)
     else:
         result.show(truncate=False)

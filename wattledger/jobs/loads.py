@@ -61,12 +61,14 @@ def merge_increment(entity: Entity, increment: DataFrame, output_dir: str, stric
     return table.replace(rows, strict) if periods is None else table.replace_periods(rows, periods, strict)
 
 
-def describe_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key of two states of a table: its ``action``, and the ``old`` and ``new`` rows as structs."""
-    old, new = F.col("old"), F.col("new")
+def describe_last_change(table: Table, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per key before or after a table's last load: its ``action``, and the ``old`` and ``new`` columns.
+
+    Only the periods that the load rewrote are joined.
+    """
+    replaced, written, untouched = table.last_change()
+    values, old, new = F.struct(*columns), F.col("old"), F.col("new")
+    before, after = replaced.select(*key, values.alias("old")), written.select(*key, values.alias("new"))
     action = F.when(old.isNull(), "inserted").when(new.isNull(), "removed").when(old == new, "unchanged")
-    return (
-        before.select(*key, F.struct("*").alias("old"))
-        .join(after.select(*key, F.struct("*").alias("new")), list(key), "full")
-        .withColumn("action", action.otherwise("updated"))
-    )
+    both = before.join(after, list(key), "full").union(untouched.select(*key, values.alias("old"), values.alias("new")))
+    return both.withColumn("action", action.otherwise("updated"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattledger import schemas
@@ -14,6 +14,7 @@ from wattledger.operators.sets import one_row_each, summarize
 # 2^14 registers give a standard error below 1% in a few kilobytes per column.
 SKETCH_BITS = 14
 TRACKED_KEYS = 10_000
+MERGE_GROUPS = 1024
 
 
 def rounded_quotient(numerator: Column, count: Column, data_type: str) -> Column:
@@ -118,12 +119,16 @@ def estimate_cardinality(table: DataFrame) -> DataFrame:
 
     Values are hashed first, because the sketch takes neither doubles nor timestamps and would skip empty text.
     """
-    summaries = {}
-    for name in table.columns:
-        column = F.col(f"`{name}`")
+    parts, summaries = [], {}
+    for position, name in enumerate(table.columns):
+        column, part = F.col(f"`{name}`"), F.col(f"part_{position}")
         sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), SKETCH_BITS)
-        summaries[name] = {"non_null": F.count(column), "distinct_estimate": F.hll_sketch_estimate(sketch)}
-    return summarize(table, "column_name", summaries)
+        parts.append(F.struct(*named(values=F.count(column), sketch=sketch)).alias(f"part_{position}"))
+        summaries[name] = {
+            "non_null": F.coalesce(F.sum(part["values"]), F.lit(0)),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])),
+        }
+    return summarize(_by_merge_group(table).agg(*parts), "column_name", summaries)
 
 
 def heavy_keys(table: DataFrame, column: str, share: float = 0.01) -> DataFrame:
@@ -134,16 +139,25 @@ def heavy_keys(table: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """
     if share / 4 < 3.5 / TRACKED_KEYS:
         raise ValueError(f"A share of {share} is below what the sketch can tell apart")
-    candidates = F.call_function("approx_top_k", F.col(column), F.lit(int(2 / share)), F.lit(TRACKED_KEYS))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(TRACKED_KEYS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_KEYS))
+    candidates = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
     return (
-        table.where(F.col(column).isNotNull())
-        .agg(*named(candidates=candidates, total_rows=F.count("*")))
+        _by_merge_group(table.where(F.col(column).isNotNull()))
+        .agg(*named(sketch=sketch, rows=F.count("*"), whole_column=F.lit(True)))
+        .groupBy("whole_column")
+        .agg(*named(candidates=candidates, total_rows=F.sum("rows")))
         .select(F.inline("candidates"), "total_rows")
         .select(*named(column_name=F.lit(column), key_value="item", row_estimate="count"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * share * 0.75)
     )
 
 
+def _by_merge_group(table: DataFrame) -> GroupedData:
+    """Group whole input splits, so that their sketches merge in two levels and no task receives them all."""
+    return table.withColumn("merge-group", F.spark_partition_id() % MERGE_GROUPS).groupBy("merge-group")
+
+
 def _with_winners(entity: normalize.Entity, versions: DataFrame) -> DataFrame:
     """The required columns of all rows, and once more of each key's winner, told apart by ``wins``."""
     winners = entity.winners(versions, entity.required).where(all_present(entity.key))

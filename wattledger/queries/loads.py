@@ -81,12 +81,12 @@ def upsert_billings(
     raw = read_input(spark, data_dir, entity.raw_name)
     earlier = F.col(INGESTED_AT) < F.lit(end_of_day(loaded_through))
     table = loads.entity_table(spark, folder, entity)
-    before = table.read() if table.versions() else loads.load_entity(entity, raw.where(earlier), folder)
-    after = loads.merge_increment(entity, raw.where(~earlier), folder)
+    if not table.versions():
+        loads.load_entity(entity, raw.where(earlier), folder)
+    loads.merge_increment(entity, raw.where(~earlier), folder)
     # A winner from the increment has a later load time, so these columns are enough to tell that a billing changed.
     shown = ("status", "amount", "billing_paid_total", INGESTED_AT)
-    changes = loads.describe_changes(before.select(*entity.key, *shown), after.select(*entity.key, *shown), entity.key)
-    return changes.select(
+    return loads.describe_last_change(table, entity.key, shown).select(
         "billing_id", "action", F.col("old.status").alias("old_status"), *[f"new.{name}" for name in shown]
     )
 

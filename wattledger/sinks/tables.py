@@ -138,6 +138,14 @@ class Table:
         self.publish(version)
         return self.read(version)
 
+    def last_change(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The accepted rows that the last of several versions replaced, those it wrote, and those it left alone."""
+        versions = self.versions()[-2:]
+        before, after = (self._scan(version).where(F.col(_STATE) == "accepted") for version in versions)
+        untouched = F.col(_PERIOD).isin(*self._inherited(versions[-1]))
+        parts = before.where(~untouched), after.where(~untouched), after.where(untouched)
+        return tuple(part.selectExpr(*self._columns()) for part in parts)
+
     def as_sql(self) -> str:
         """A subquery that any session can run for the rows that a partitioned table now holds."""
         columns = ", ".join(self._columns())
@@ -199,8 +207,9 @@ class Table:
 
     def _stage_checked(self, rows: DataFrame, strict: bool) -> str:
         version = self.stage(rows)
-        if strict and self._files.exists(f"{version}/{_STATE}=rejected"):
-            raise DataQualityError(f"{self.spec.name}: rows were rejected, see {version}/{_STATE}=rejected")
+        quarantine = f"{version}/{_STATE}=rejected"
+        if strict and self._files.exists(quarantine):
+            raise DataQualityError(f"{self.spec.name}: rows lack required values or are out of range, see {quarantine}")
         return version
 
     def _holders(self) -> dict[str, str]:
