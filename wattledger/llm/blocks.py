@@ -19,17 +19,22 @@ from pyspark.sql.types import StructType
 from wattledger.llm.corpus import carry, id_rank
 from wattledger.session import scratch_folder
 
-BLOCK_BYTES = 8 << 20
+BLOCK_SETTING = "spark.wattledger.blockBytes"
+DEFAULT_BLOCK_BYTES = 8 << 20
 # What a row counts for besides its text, so that empty texts fill a block too.
 _ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """``count`` blocks of ``rows``: ``block``, a unique ``serial``, the id's ``rank``, ``text`` and ``carried``."""
+    """``count`` blocks of about ``size`` bytes each.
+
+    Their ``rows`` have ``block``, a unique ``serial``, the id's ``rank``, ``text`` and the ``carried`` other columns.
+    """
 
     rows: DataFrame
     count: int
+    size: int
 
     def visit(
         self, work: Callable[..., dict], columns: str, news: DataFrame | None = None, carried: bool = False
@@ -55,12 +60,14 @@ class Blocks:
         return grouped.cogroup(news.groupBy("block")).applyInArrow(lambda block, told: run(block, told), schema)
 
 
-def cut_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
+def cut_blocks(docs: DataFrame, block_bytes: int | None = None) -> Blocks:
     """Write the documents to shared scratch space, in blocks of ``block_bytes`` of text plus one document at most.
 
-    A Python worker needs about 30 times the block size in memory. Larger blocks exchange fewer, longer rows, so raise
-    the size with the square root of the corpus.
+    The size defaults to the session's ``BLOCK_SETTING``, and a Python worker needs about 30 times as much memory.
+    Larger blocks exchange fewer, longer rows, so raise the size with the square root of the corpus.
     """
+    spark = docs.sparkSession
+    block_bytes = block_bytes or int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_serial, filled = None, 0
@@ -73,7 +80,6 @@ def cut_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
             filled = ends[-1]
             yield batch.append_column("block", pa.array(first_serial + (ends - sizes) // block_bytes))
 
-    spark = docs.sparkSession
     rows = carry(docs, rank=id_rank(), serial=F.monotonically_increasing_id())
     rows = rows.mapInArrow(label, StructType(list(rows.schema)).add("block", "long"))
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
@@ -83,4 +89,4 @@ def cut_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "blocks"), compression="zstd")
     stored = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
-    return Blocks(stored, stored.select("block").distinct().count())
+    return Blocks(stored, stored.select("block").distinct().count(), block_bytes)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.llm.blocks import BLOCK_BYTES, cut_blocks
+from wattledger.llm.blocks import cut_blocks
 from wattledger.llm.corpus import restore, store
 from wattledger.llm.shingles import FRAGMENT_SHIFT, shingle_sets
 from wattledger.operators.components import connected_components
@@ -35,7 +35,7 @@ class JaccardJoin:
     repeated rows link like any copies, and rows that only share an id do not.
     """
 
-    def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int | None = None):
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
         self._docs = docs

@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import bounds_of, hash_strings, owners_of, plain_texts, scramble
-from wattledger.llm.blocks import BLOCK_BYTES, Blocks, cut_blocks
+from wattledger.llm.blocks import Blocks, cut_blocks
 from wattledger.llm.corpus import LAST_RANK, restore, text_or_empty
 from wattledger.llm.tallies import PARCEL_COLUMNS, Entries, Tally
 
 _BITS_SET_PER_LINE = 4
-_WORDS_PER_SLICE = 1 << 17
+# Merging a slice of the filters then takes no more memory than working on a block does.
+_BLOCK_BYTES_PER_SLICE_WORD = 32
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = 10, bits_per_line: float = 16, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_chars: int = 10, bits_per_line: float = 16, block_bytes: int | None = None
 ) -> DataFrame:
     """Drop each line whose key also occurs in a document with a smaller id.
 
@@ -64,7 +65,7 @@ def suspected_lines(blocks: Blocks, min_chars: int, bits_per_line: float) -> Dat
     """Each ``key`` of a ``block`` that is in the twice-seen filter, with its ``slot`` and least ``rank`` there."""
     n_lines = blocks.rows.agg(F.sum(F.size(F.split(text_or_empty(), "\n")))).first()[0] or 1
     n_words = math.ceil(n_lines * bits_per_line / 32)
-    slices = math.ceil(n_words / _WORDS_PER_SLICE)
+    slices = math.ceil(n_words * _BLOCK_BYTES_PER_SLICE_WORD / blocks.size)
     slice_words = math.ceil(n_words / slices)
     filters = Tally(slices, np.uint32, np.uint64, _merge_filters)
 

@@ -25,7 +25,7 @@ from wattledger.llm.arrays import (
     to_bytes,
     windows_inside,
 )
-from wattledger.llm.blocks import BLOCK_BYTES, cut_blocks
+from wattledger.llm.blocks import cut_blocks
 from wattledger.llm.corpus import restore, store
 from wattledger.llm.tallies import PARCEL_COLUMNS, Entries, Tally, add_counts, returned_memo
 
@@ -33,7 +33,7 @@ _RESULT_COLUMNS = "text string, n_words long, n_removed long, spans array<struct
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, first_length: int = 13, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, window: int = 50, first_length: int = 13, block_bytes: int | None = None
 ) -> DataFrame:
     """Remove every word covered by a run of ``window`` words that also occurs in a document with a smaller id.
 
