@@ -154,3 +154,12 @@ def test_a_merge_rewrites_only_the_periods_that_gain_or_lose_a_row(spark, tmp_pa
     with settings(spark, {PERIOD_SETTING: "day"}):
         assert bag(merged("daily", new="04").select("billing_id", F.month("create_at"))) == months
     assert len(table.in_use()) == 1
+
+
+def test_a_lookup_pushes_its_shards_down_to_the_files(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), schema((LONG, "id")), ["id"], looked_up_by="id")
+    table.upsert(spark.range(1000), 0)
+    found = table.read(only=spark.range(998, 1002))
+    assert bag(found) == {(998,): 1, (999,): 1}
+    assert "In(_shard" in found._jdf.queryExecution().executedPlan().toString()
+    assert table.read(only=spark.range(0)).isEmpty()

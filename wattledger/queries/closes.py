@@ -24,7 +24,7 @@ from wattledger.plans import closes, controls, tables
 from wattledger.plans.books import Books
 from wattledger.plans.terms import DEFAULT_RUN_DATE, PLANT_MONTH, run_time
 from wattledger.queries import output_folder
-from wattledger.session import configure
+from wattledger.session import configure, materialize
 from wattledger.sinks.files import parquet_sql
 from wattledger.sources.entities import ENTITIES
 from wattledger.sources.raw import discover_raw_tables, read_input
@@ -120,6 +120,7 @@ def late_recovery_payouts(
         close_table = PublishedClose(spark, published_dir).closes.read()
         return closes.share_late_recoveries(PublishedBooks.open(spark, published_dir).cash_ledger, close_table)
     books = Books.read(spark, data_dir, run_date)
+    books.settlement_with_rejected = materialize(books.settlement_with_rejected, "settlement")
     due = closes.as_close_rows(books.payouts, run_time(run_date))
     return closes.share_late_recoveries(books.cash_ledger, closes.merge_closes(_stored_closes(spark, data_dir), due))
 

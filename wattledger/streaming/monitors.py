@@ -36,12 +36,12 @@ def track_daily_cash(raw_billings: DataFrame, output_dir: str, grace_days: int =
     """Keep cash totals per day and receiver. A changed billing takes back what its previous version added."""
     spark = raw_billings.sparkSession
     entries = _cash_entries(current_versions(BILLINGS, raw_billings), grace_days)
-    booked = UpsertTable(spark, f"{output_dir}/current/cash_entries", entries.schema, ["billing_id"])
+    booked = UpsertTable(spark, f"{output_dir}/current/cash_entries", entries.schema, ["billing_id"], "billing_id")
     totals = UpsertTable(spark, f"{output_dir}/current/daily_cash", _CASH, _CASH_KEY)
 
     def book(batch, batch_id):
         changed = materialize(batch, "cash-entries")
-        replaced = booked.read(before=batch_id, only=changed.select("billing_id"))
+        replaced = booked.read(before=batch_id, only=changed)
         reversals = replaced.withColumns({name: -F.col(name) for name in _CASH_MEASURES})
         postings = changed.unionByName(reversals).where(F.col("paid_on").isNotNull()).withColumn("touched", F.lit(True))
         updated = (

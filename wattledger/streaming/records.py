@@ -18,6 +18,7 @@ from wattledger.sources.entities import BANK_SLIPS
 from wattledger.streaming.runner import current_versions, drain, first_sightings, record_key
 
 _VERDICTS = schema((LONG, "download_id size_bytes"), (TEXT, "sha256 reason"), (TIME, "fetched_at"))
+_SLIP_NODES = schema((TEXT, "source"), (LONG, "bank_slip_id"))
 
 
 @dataclass(frozen=True)
@@ -77,23 +78,22 @@ def link_slips(raw_slips: DataFrame, edges: DataFrame, output_dir: str) -> DataF
         .agg(*named(billing_id=F.max("billing_id"), parents=F.count("*")))
     )
     updates = stack({"slip": slips, "claim": parents}, "feed")
-    claims = UpsertTable(spark, f"{output_dir}/current/slip_claims", parents.schema, ["source"])
-    links = UpsertTable(spark, f"{output_dir}/current/linked_slips", updates.drop("feed").schema, key)
+    folder = f"{output_dir}/current"
+    claims = UpsertTable(spark, f"{folder}/slip_claims", parents.schema, ["source"], "source")
+    links = UpsertTable(spark, f"{folder}/linked_slips", updates.drop("feed").schema, key, "bank_slip_id")
+    # Every node that a slip ever had. An outdated one only has its slip linked anew, to the same billing.
+    nodes = UpsertTable(spark, f"{folder}/slip_nodes", _SLIP_NODES, _SLIP_NODES.names, "source")
 
     def relink(batch, batch_id):
         batch = materialize(batch, "slip-updates")
         new_slips = batch.where(F.col("feed") == "slip").select(*slips.columns)
         new_claims = batch.where(F.col("feed") == "claim")
         claims.upsert(new_claims, batch_id)
-        claimed_anew = (
-            links.unmerged(before=batch_id)
-            .join(new_claims.select("source"), "source", "left_semi")
-            .join(new_slips.select("bank_slip_id"), "bank_slip_id", "left_anti")
-        )
-        old_slips = links.read(before=batch_id, only=claimed_anew.select("bank_slip_id"))
-        touched = new_slips.unionByName(old_slips.select(*slips.columns))
-        their_claims = claims.read(before=batch_id + 1, only=touched.select("source"))
-        links.upsert(lookup(touched, their_claims, ["source"]), batch_id)
+        nodes.upsert(new_slips.dropna(subset=_SLIP_NODES.names), batch_id)
+        claimed_anew = nodes.read(before=batch_id, only=new_claims).join(new_slips, "bank_slip_id", "left_anti")
+        old_slips = links.read(before=batch_id, only=claimed_anew)
+        touched = materialize(new_slips.unionByName(old_slips.select(*slips.columns)), "touched-slips")
+        links.upsert(lookup(touched, claims.read(before=batch_id + 1, only=touched), ["source"]), batch_id)
 
     drain(updates, output_dir, "linked_slips", relink)
     linked = links.read().where(BANK_SLIPS.table.is_complete()).fillna({"parents": 0})
