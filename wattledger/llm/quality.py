@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.llm.corpus import SPACE, carry, restore, store, text_or_empty, words
+from wattledger.operators.sets import one_row_each
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
-_SKETCH_ACCURACY = 10_000
+_SKETCH_SIZE = 1000
+_MERGE_GROUPS = 1024
 
 
 class Signal(NamedTuple):
@@ -125,22 +127,32 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def adaptive_cutoffs(measured: DataFrame, signals: Mapping[str, Signal], spreads: float, min_peers: int) -> DataFrame:
-    """Per ``lang`` and ``source``, the ``low`` and ``high`` cutoff of each signal in the struct ``cutoffs``.
+    """Per ``lang`` and ``source``, the map ``cutoffs`` from each signal to its ``low`` and ``high`` cutoff.
 
-    Every task sketches its own rows with Greenwald-Khanna summaries, and only those are shuffled and merged.
+    Tasks summarize their rows in KLL sketches, which merge in groups of tasks, then per source, then per language, so
+    a hot source does not send all its sketches to one task. A sketch of over ``_SKETCH_SIZE`` values is randomized, and
+    its quartiles can be off by some tenths of a percent of the ranks.
     """
-    is_peer = ~F.col("base_failed")
+    group = ["lang", "source", "signal"]
+    values = one_row_each({name: signal.value for name, signal in signals.items()}, "signal", "value")
+    peers = measured.where(~F.col("base_failed")).select("lang", "source", values).dropna(subset="value")
+    peers = peers.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    parts = peers.groupBy(*group, "merge_group").agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
+    sources = store(parts.groupBy(*group).agg(merged.alias("sketch")), "sketches")
+    languages = sources.groupBy(*named(language="lang", of_signal="signal")).agg(merged.alias("wider"))
+    both = sources.join(languages, F.expr("lang <=> language AND signal = of_signal"))
+
+    choices = F.col("sketch"), F.col("wider")
+    trusted = F.coalesce(*[F.when(F.kll_sketch_get_n_double(sketch) >= min_peers, sketch) for sketch in choices])
+    quartiles = both.select(*group, F.kll_sketch_get_quantile_double(trusted, F.lit([0.25, 0.75])).alias("quartiles"))
+    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
 
     def cutoff(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(F.when(is_peer, signal.value), [0.25, 0.75], _SKETCH_ACCURACY)
-        margin = spreads * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-        low = F.when(F.lit(signal.low_is_bad), quartiles[0] - margin)
-        high = F.when(F.lit(signal.high_is_bad), quartiles[1] + margin)
+        margin = spreads * F.greatest(upper - lower, F.lit(signal.least_spread))
+        low, high = F.when(F.lit(signal.low_is_bad), lower - margin), F.when(F.lit(signal.high_is_bad), upper + margin)
         return F.struct(*named(low=low, high=high))
 
-    cutoffs = F.struct(*named(**{name: cutoff(signal) for name, signal in signals.items()}))
-    trusted = F.when(F.count_if(is_peer) >= min_peers, cutoffs)
-    sources = measured.groupBy("lang", "source").agg(trusted.alias("of_source"))
-    languages = measured.groupBy(F.col("lang").alias("language")).agg(trusted.alias("of_language"))
-    both = sources.join(languages, F.col("lang").eqNullSafe(F.col("language")))
-    return both.select("lang", "source", F.coalesce("of_source", "of_language").alias("cutoffs"))
+    own_cutoff = F.coalesce(*[F.when(F.col("signal") == name, cutoff(signal)) for name, signal in signals.items()])
+    entries = F.collect_list(F.struct("signal", own_cutoff))
+    return quartiles.groupBy("lang", "source").agg(F.map_from_entries(entries).alias("cutoffs"))
