@@ -7,6 +7,7 @@ fits. Each prefix has only one encoding, so a position that failed once is never
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from functools import lru_cache
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import cut_segments, from_bytes, plain_texts, to_bytes
-from wattledger.llm.corpus import configure_corpus
+from wattledger.llm.corpus import carry, configure_corpus, restore
 from wattledger.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
 _CACHE_ENTRIES = 1 << 18
@@ -26,25 +27,31 @@ _CACHE_ENTRIES = 1 << 18
 _REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, packed: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, model: PieceModel, packed: bool = False, decode: bool = False) -> DataFrame:
     """Add ``token_ids``, from the begin id to the end id, and their number ``n_tokens``.
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary value. A null or empty
     text has just the two ids. Bytes that are not UTF-8 count as the replacement character. Nothing is shuffled.
+    ``decode`` adds what ``decode_documents`` would, without a second Python worker per task.
     """
+    fields = {"token_ids": "binary" if packed else "array<int>"} | ({"decoded_text": "string"} if decode else {})
 
-    @F.arrow_udf("binary" if packed else "array<int>")
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model)
-        for texts in batches:
-            ids, bounds = encoder.encode(plain_texts(texts))
-            yield from_bytes(ids, bounds, pa.binary()) if packed else pa.ListArray.from_arrays(bounds, ids)
+        with closing(PieceEncoder(model)) as encoder:
+            decoder = PieceDecoder(model)
+            for texts in batches:
+                ids, bounds = encoder.encode(plain_texts(texts))
+                columns = [from_bytes(ids, bounds, pa.binary()) if packed else pa.ListArray.from_arrays(bounds, ids)]
+                if decode:
+                    columns.append(pa.array(map(decoder.decode, np.split(ids, bounds[1:-1])), pa.string()))
+                yield pa.StructArray.from_arrays(columns, list(fields))
 
-    configure_corpus(docs.sparkSession)
     # Not being deterministic in Spark's eyes keeps it from encoding again for each use of the ids.
-    encoded = docs.withColumn("token_ids", encode.asNondeterministic()(F.make_valid_utf8("text")))
-    n_tokens = F.length("token_ids") / 4 if packed else F.size("token_ids")
-    return encoded.withColumn("n_tokens", n_tokens.cast("long"))
+    rows = carry(docs, encoded=encode.asNondeterministic()(F.make_valid_utf8("text")))
+    results = {name: F.col("encoded")[name] for name in fields}
+    n_tokens = F.length(results["token_ids"]) / 4 if packed else F.size(results["token_ids"])
+    return restore(rows, docs, **results, n_tokens=n_tokens.cast("long"))
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -99,6 +106,11 @@ class PieceEncoder:
         ids = np.insert(packed.view("<i4"), np.repeat(bounds, 2)[1:-1], frame)
         return ids, bounds + 2 * np.arange(len(bounds))
 
+    def close(self) -> None:
+        """Empty the caches, which refer back to the encoder and would otherwise outlive its task."""
+        self._compatible.cache_clear()
+        self._segment_ids.cache_clear()
+
     def _encode_segment(self, text: str) -> bytes:
         return b"".join([self._ids.get(piece) or self._spell(piece) for piece in self._backtrack(text)])
 

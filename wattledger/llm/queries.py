@@ -11,7 +11,7 @@ from wattledger.llm.language import identify_languages, train_language_model
 from wattledger.llm.line_dedup import remove_repeated_lines
 from wattledger.llm.mixing import mix_sources
 from wattledger.llm.piece_model import read_piece_model
-from wattledger.llm.pieces import decode_documents, encode_documents
+from wattledger.llm.pieces import encode_documents
 from wattledger.llm.quality import judge_quality
 from wattledger.llm.substring_dedup import remove_repeated_passages
 from wattledger.llm.warc_reader import read_warc
@@ -89,7 +89,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     model = read_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    decoded = decode_documents(encode_documents(_texts(spark, data_dir), model, packed=True), model)
+    decoded = encode_documents(_texts(spark, data_dir), model, packed=True, decode=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), _sha256("decoded_text").alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
