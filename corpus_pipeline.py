@@ -13,7 +13,7 @@ from wattledger.llm.jaccard import JaccardJoin
 from wattledger.llm.line_dedup import remove_repeated_lines
 from wattledger.llm.mixing import mix_sources
 from wattledger.llm.piece_model import read_piece_model
-from wattledger.llm.pieces import decode_documents, encode_documents
+from wattledger.llm.pieces import encode_documents
 from wattledger.llm.quality import judge_quality
 from wattledger.llm.queries import PIECE_MODEL
 
@@ -41,7 +41,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text, null as empty, by its ``token_ids``, and tell whether they decode to it again."""
     model = read_piece_model(tokenizer_file(PIECE_MODEL))
-    decoded = decode_documents(encode_documents(docs, model), model)
+    decoded = encode_documents(docs, model, decode=True)
     return decoded.withColumn("round_trips", F.col("decoded_text") == text_or_empty()).drop("text", "decoded_text")
 
 
