@@ -23,29 +23,31 @@ def mark_exact_duplicates(docs: DataFrame, content_hash: ContentHash = F.md5) ->
     The hash only finds the groups worth comparing, so a collision cannot merge different texts. Copies are reduced
     within each task before they meet, and the joins are ones that Spark splits when a group is hot.
     """
-    hashed = _hashed(docs, content_hash)
+    # With the id taken from the carried columns, both joins can share one shuffle of the texts.
+    hashed, doc_id = _hashed(docs, content_hash), F.col("carried.doc_id")
     shared = hashed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     equal_bytes = lookup(hashed, shared, ["digest"], "left_semi").groupBy("digest", "content")
-    groups = equal_bytes.agg(*named(keep_id=F.min("doc_id"), group_size=F.count("*")))
+    groups = equal_bytes.agg(*named(keep_id=F.min(doc_id), group_size=F.count("*")))
     # One entry per different text under a hash, which is one unless the hash collides.
     variants = groups.groupBy("digest").agg(F.collect_list(F.struct("content", "keep_id", "group_size")).alias("all"))
     own = F.get(F.filter("all", lambda variant: variant["content"] == F.col("content")), 0)
     marked = lookup(hashed, variants, ["digest"]).withColumn("own", own)
-    keep_id = F.coalesce("own.keep_id", "doc_id")
+    keep_id = F.coalesce("own.keep_id", doc_id)
     return restore(
         marked,
         docs,
         normalized_text="content",
         keep_id=keep_id,
         group_size=F.coalesce("own.group_size", F.lit(1)),
-        kept=keep_id.eqNullSafe(F.col("doc_id")),
+        kept=keep_id.eqNullSafe(doc_id),
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, content_hash: ContentHash = F.md5) -> DataFrame:
     """Keep exactly one row of each group of equal texts: that with the smallest id, and on a tie the least text."""
-    return restore(first_per_key(_hashed(docs, content_hash), ["digest", "content"], [id_rank(), F.col("text")]), docs)
+    order = [id_rank("carried.doc_id"), F.col("text")]
+    return restore(first_per_key(_hashed(docs, content_hash), ["digest", "content"], order), docs)
 
 
 def _hashed(docs: DataFrame, content_hash: ContentHash) -> DataFrame:
-    return carry(docs, doc_id="doc_id", content=squeeze_spaces()).withColumn("digest", content_hash(F.col("content")))
+    return carry(docs, content=squeeze_spaces()).withColumn("digest", content_hash(F.col("content")))
