@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import bounds_of, owners_of, plain_texts, run_starts, to_bytes
 from wattledger.llm.byte_gru import PADDING, ByteGru, train
 from wattledger.llm.corpus import carry, restore
-from wattledger.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -110,8 +109,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, spans: bool = Fals
 def _sample_excerpts(labelled: DataFrame, per_language: int, max_examples: int, size: int) -> list[tuple[str, bytes]]:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select("lang", F.col("text").cast("binary").alias("bytes"), F.xxhash64("text").alias("lot"))
-    lots = top_per_key(usable.select("lang", "lot").distinct(), ["lang"], [F.col("lot")], per_language, "turn")
-    chosen = lots.orderBy("turn", "lot", "lang").limit(max_examples)
+    # Each text competes for one of its language's seats, so the draw of a large language is spread over many tasks.
+    seats = usable.groupBy("lang", F.pmod("lot", F.lit(per_language)).alias("seat")).agg(F.min("lot").alias("lot"))
+    chosen = seats.orderBy("seat", "lot", "lang").limit(max_examples)
     start = F.pmod("lot", F.greatest(F.length("bytes") - size + 1, F.lit(1))).cast("int") + 1
     sample = usable.join(F.broadcast(chosen), ["lang", "lot"], "left_semi")
     excerpts = sample.select("lang", F.substring("bytes", start, size)).distinct()
