@@ -23,6 +23,8 @@ BLOCK_SETTING = "spark.wattledger.blockBytes"
 DEFAULT_BLOCK_BYTES = 8 << 20
 # What a row counts for besides its text, so that empty texts fill a block too.
 _ROW_BYTES = 64
+# A shuffled row that speaks for less text than this costs more than what it carries.
+_PARCEL_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,11 @@ class Blocks:
     count: int
     size: int
 
+    @property
+    def fanout(self) -> int:
+        """Into how many rows it pays to split what one block has to tell the others."""
+        return self.size // _PARCEL_BYTES
+
     def visit(
         self, work: Callable[..., dict], columns: str, news: DataFrame | None = None, carried: bool = False
     ) -> DataFrame:
@@ -64,7 +71,6 @@ def cut_blocks(docs: DataFrame, block_bytes: int | None = None) -> Blocks:
     """Write the documents to shared scratch space, in blocks of ``block_bytes`` of text plus one document at most.
 
     The size defaults to the session's ``BLOCK_SETTING``, and a Python worker needs about 30 times as much memory.
-    Larger blocks exchange fewer, longer rows, so raise the size with the square root of the corpus.
     """
     spark = docs.sparkSession
     block_bytes = block_bytes or int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))

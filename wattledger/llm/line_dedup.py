@@ -67,7 +67,7 @@ def suspected_lines(blocks: Blocks, min_chars: int, bits_per_line: float) -> Dat
     n_words = math.ceil(n_lines * bits_per_line / 32)
     slices = math.ceil(n_words * _BLOCK_BYTES_PER_SLICE_WORD / blocks.size)
     slice_words = math.ceil(n_words / slices)
-    filters = Tally(slices, np.uint32, np.uint64, _merge_filters)
+    filters = Tally(slices, blocks.fanout, np.uint32, np.uint64, _merge_filters)
 
     def build(block: pa.Table) -> dict:
         return filters.post(block, _Lines(block, min_chars).filter_words(filters, slice_words))

@@ -38,7 +38,7 @@ def shingle_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     Shingles that no other document holds add to no overlap, and are left out of the segments. A set of which fewer than
     ``threshold`` are shared can link with nothing, and has no segments at all.
     """
-    census = Tally(blocks.count, np.uint32, np.uint32, add_counts)
+    census = Tally(blocks.count, blocks.fanout, np.uint32, np.uint32, add_counts)
 
     def report(block: pa.Table) -> dict:
         return census.post(block, census.entries(_distinct_shingles(block, width)[0], 1))

@@ -25,7 +25,7 @@ from wattledger.llm.arrays import (
     to_bytes,
     windows_inside,
 )
-from wattledger.llm.blocks import cut_blocks
+from wattledger.llm.blocks import Blocks, cut_blocks
 from wattledger.llm.corpus import restore, store
 from wattledger.llm.tallies import PARCEL_COLUMNS, Entries, Tally, add_counts, returned_memo
 
@@ -45,10 +45,10 @@ def remove_repeated_passages(
     if min(window, first_length) < 1:
         raise ValueError("Windows must hold at least one word")
     blocks = cut_blocks(docs, block_bytes)
-    level = _Level(min(first_length, window), window, blocks.count)
+    level = _Level(min(first_length, window), window, blocks)
     replies = store(level.tally.replies(blocks.visit(level.post_all, PARCEL_COLUMNS)), "windows")
     while not level.decides and not replies.isEmpty():
-        shorter, level = level, _Level(min(2 * level.length, window), window, blocks.count)
+        shorter, level = level, _Level(min(2 * level.length, window), window, blocks)
         parcels = blocks.visit(partial(level.post_extensions, shorter), PARCEL_COLUMNS, replies)
         replies = store(level.tally.replies(parcels), "windows")
     cleaned = blocks.visit(partial(_clean_block, level), _RESULT_COLUMNS, replies, carried=True)
@@ -71,12 +71,12 @@ class _Words:
 class _Level:
     """The windows of one length. Short ones are counted; those of the wanted length find their first document."""
 
-    def __init__(self, length: int, window: int, homes: int):
+    def __init__(self, length: int, window: int, blocks: Blocks):
         self.length, self.decides = length, length == window
         if self.decides:
-            self.tally = Tally(homes, np.uint64, np.int64, np.minimum.reduceat)
+            self.tally = Tally(blocks.count, blocks.fanout, np.uint64, np.int64, np.minimum.reduceat)
         else:
-            self.tally = Tally(homes, np.uint32, np.uint8, add_counts)
+            self.tally = Tally(blocks.count, blocks.fanout, np.uint32, np.uint8, add_counts)
 
     def post_all(self, block: pa.Table) -> dict:
         """Put forward every window of a block."""

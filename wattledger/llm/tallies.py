@@ -4,8 +4,14 @@ There is a key for every word of the corpus, and a Spark row for each would be m
 block first combines its own entries, then sends them packed, in one row per ``home``. A home is a slice of the hash
 space with about as many entries as one block. It combines equal keys and replies only where the other blocks changed
 a value. A key found in every document still costs just one entry per block.
+
+Homes grow in number with the corpus, so a block's parcels would shrink to single entries. Past a limit, they go through
+relays instead: the homes form as many districts as a district has homes, and a block sends one parcel per district, to
+the home there that its own number picks. That relay combines what it gets, passes it on, and passes the replies back.
+Twelve million blocks then send 3,500 parcels each, and no home or relay receives many more than that.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattledger.llm.arrays import from_bytes, owners_of, run_starts, to_bytes
+from wattledger.llm.arrays import from_bytes, owners_of, run_starts, scramble, to_bytes
 
-PARCEL_COLUMNS = "block long, home long, tags binary, values binary"
+PARCEL_COLUMNS = "block long, home long, doors binary, tags binary, values binary"
+_PACKED = ("doors", "tags", "values")
 
 
 class Entries(NamedTuple):
@@ -26,6 +33,10 @@ class Entries(NamedTuple):
     tags: np.ndarray
     values: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Entries":
+        """The entries at the given positions, or under a mask."""
+        return Entries(*(column[chosen] for column in self))
+
 
 def add_counts(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum each run of counts, stopping at the largest number that their type holds."""
@@ -35,9 +46,13 @@ def add_counts(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tally:
-    """One aggregate. ``combine`` reduces runs of values as ``ufunc.reduceat`` does, and must ignore their order."""
+    """One aggregate, whose parcels are relayed if there are more ``homes`` than ``fanout``. The totals are the same.
+
+    ``combine`` reduces runs of values as ``ufunc.reduceat`` does, and must ignore their order and grouping.
+    """
 
     homes: int
+    fanout: int
     tag_type: type
     value_type: type
     combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -50,29 +65,30 @@ class Tally:
 
     def post(self, block: pa.Table, entries: Entries, memo: bytes = b"") -> dict:
         """The parcels that a block sends. A ``memo`` comes back to it unchanged, by way of a home of its own."""
-        order, starts = _group(_keys(entries))
-        values = self.combine(entries.values[order], starts)
-        homes, tags = entries.homes[order[starts]], entries.tags[order[starts]]
-        by_home = np.argsort(homes, kind="stable")
         sender = block["block"][0].as_py()
-        parcels = _pack(np.full(len(homes), sender), Entries(homes[by_home], tags[by_home], values[by_home]))
+        parcels = self._send(sender, entries, self._district)
         if memo:
-            parcels = pa.concat_tables([parcels, pa.table([[sender], [~sender], [b""], [memo]], parcels.schema)])
+            parcels = pa.concat_tables([parcels, pa.table([[sender], [~sender], [b""], [b""], [memo]], parcels.schema)])
         return dict(zip(parcels.column_names, parcels.columns))
 
     def replies(self, parcels: DataFrame) -> DataFrame:
         """Combine the parcels of all blocks, and address to each block the values that differ from what it sent."""
 
         def reply(received: pa.Table) -> pa.Table:
-            if received["home"][0].as_py() < 0:
-                return received
-            senders, entries = self._unpack(received)
-            order, starts = _group(entries.tags)
-            totals = _spread(self.combine(entries.values[order], starts), order, starts)
-            changed = totals != entries.values
-            return _pack(senders[changed], Entries(entries.homes[changed], entries.tags[changed], totals[changed]))
+            return self._answer(received, received.slice(0, 0), 1)
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            relay = received["home"][0].as_py()
+            return received.slice(0, 0) if relay < 0 else self._send(relay, self._unpack(received)[1], 1)
 
-        return parcels.groupBy("home").applyInArrow(reply, PARCEL_COLUMNS)
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            return self._answer(received, replies, self._district)
+
+        arrivals = parcels.groupBy("home")
+        if self._district == 1:
+            return arrivals.applyInArrow(reply, PARCEL_COLUMNS)
+        to_relays = arrivals.applyInArrow(pass_on, PARCEL_COLUMNS).groupBy("home").applyInArrow(reply, PARCEL_COLUMNS)
+        return arrivals.cogroup(to_relays.groupBy("block")).applyInArrow(pass_back, PARCEL_COLUMNS)
 
     def totals(self, entries: Entries, replies: pa.Table) -> np.ndarray:
         """The corpus-wide value of each of the entries that a block posted."""
@@ -83,11 +99,31 @@ class Tally:
         totals[np.searchsorted(keys[order[starts]], _keys(changes))] = changes.values
         return _spread(totals, order, starts)
 
+    @property
+    def _district(self) -> int:
+        """For how many homes a block packs one parcel."""
+        return 1 if self.homes <= self.fanout else math.isqrt(self.homes - 1) + 1
+
+    def _send(self, sender: int, entries: Entries, district: int) -> pa.Table:
+        order, starts = _group(_keys(entries))
+        combined = entries.take(order[starts])._replace(values=self.combine(entries.values[order], starts))
+        return _pack(np.full(len(starts), sender), combined.take(np.argsort(combined.homes, kind="stable")), district)
+
+    def _answer(self, received: pa.Table, replies: pa.Table, district: int) -> pa.Table:
+        if received["home"][0].as_py() < 0:
+            return received
+        senders, entries = self._unpack(received)
+        totals = self.totals(entries, replies)
+        changed = totals != entries.values
+        return _pack(senders[changed], entries._replace(values=totals).take(changed), district)
+
     def _unpack(self, parcels: pa.Table) -> tuple[np.ndarray, Entries]:
-        tags, bounds = to_bytes(parcels["tags"].combine_chunks())
-        values, _ = to_bytes(parcels["values"].combine_chunks())
+        (doors, _), (tags, bounds), (values, _) = (to_bytes(parcels[name].combine_chunks()) for name in _PACKED)
         parcel = owners_of(bounds // np.dtype(self.tag_type).itemsize)
-        entries = Entries(parcels["home"].to_numpy()[parcel], tags.view(self.tag_type), values.view(self.value_type))
+        homes = parcels["home"].to_numpy()[parcel]
+        if len(doors):
+            homes = homes - homes % self._district + doors.view(np.uint16)
+        entries = Entries(homes, tags.view(self.tag_type), values.view(self.value_type))
         return parcels["block"].to_numpy()[parcel], entries
 
 
@@ -111,8 +147,12 @@ def _spread(totals: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.nda
     return spread
 
 
-def _pack(blocks: np.ndarray, entries: Entries) -> pa.Table:
-    starts = run_starts(blocks, entries.homes)
+def _pack(blocks: np.ndarray, entries: Entries, district: int) -> pa.Table:
+    """One parcel per run of a block and district. ``doors`` tell the homes of a district apart, if it has several."""
+    districts, doors = np.divmod(entries.homes, district)
+    starts = run_starts(blocks, districts)
     bounds = np.append(starts, len(blocks))
-    tags, values = (from_bytes(column, bounds, pa.binary()) for column in (entries.tags, entries.values))
-    return pa.table({"block": blocks[starts], "home": entries.homes[starts], "tags": tags, "values": values})
+    relays = districts[starts] * district + (scramble(blocks[starts].view(np.uint64)) % district).view(np.int64)
+    contents = (doors.astype(np.uint16), bounds * (district > 1)), (entries.tags, bounds), (entries.values, bounds)
+    packed = {name: from_bytes(*content, pa.binary()) for name, content in zip(_PACKED, contents)}
+    return pa.table({"block": blocks[starts], "home": relays, **packed})
