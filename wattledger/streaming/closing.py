@@ -65,9 +65,14 @@ def close_months(
     if due := [close for close in closes if close not in saved]:
         published = read_folders(spark, _CLOSES, [*saved.values()]) if saved else None
         new = _run_closes(history, due, published, output_dir, grace_days)
-        for close in due:
-            saved[close] = new_folder(path, close)
+        saved |= {close: new_folder(path, close) for close in due}
+
+        def write(close):
             new.where(F.col("published_on") == F.lit(_run_date(close))).write.parquet(saved[close])
+
+        concurrently(spark, write, due)
+        # Marked in order, so that a stop never leaves a close standing without those before it.
+        for close in due:
             files.create(f"{saved[close]}/{marker(close)}")
     return read_folders(spark, _CLOSES, [*saved.values()])
 
