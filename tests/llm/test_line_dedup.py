@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import ascii_lower, bag, documents, prose, rank, with_odd_rows
 from wattledger.llm.blocks import cut_blocks
-from wattledger.llm.line_dedup import remove_repeated_lines, suspected_lines
+from wattledger.llm.line_dedup import confirm_repeats, remove_repeated_lines, suspected_lines
 
 
 def brute_force(rows):
@@ -53,3 +53,12 @@ def test_few_unique_lines_are_suspected_and_a_hot_line_once_per_block(spark):
     suspects = bag(suspected_lines(blocks, 10, 16), "key")
     assert suspects.pop(("in every document",)) == blocks.count
     assert len(suspects) < 0.03 * 300 * 20
+
+
+def test_a_line_in_every_block_is_reduced_before_its_rows_meet(spark):
+    rows = [(block, 0, "the same footer", 100 - block) for block in range(50)]
+    rows += [(0, 1, "a false alarm", 7), (1, 1, "under one id only", 3), (2, 1, "under one id only", 3)]
+    beaten = confirm_repeats(spark.createDataFrame(rows, "block long, slot long, key string, rank long"))
+    assert bag(beaten) == {(block, 0, 51): 1 for block in range(49)}
+    plan = beaten._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "Window" not in plan

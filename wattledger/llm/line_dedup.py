@@ -13,13 +13,15 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions import named
 from wattledger.llm.arrays import bounds_of, hash_strings, owners_of, plain_texts, scramble
 from wattledger.llm.blocks import Blocks, cut_blocks
-from wattledger.llm.corpus import LAST_RANK, restore, text_or_empty
+from wattledger.llm.corpus import LAST_RANK, restore, store, text_or_empty
 from wattledger.llm.tallies import PARCEL_COLUMNS, Entries, Tally
+from wattledger.operators.joins import lookup
 
 _BITS_SET_PER_LINE = 4
 # Merging a slice of the filters then takes no more memory than working on a block does.
@@ -40,10 +42,7 @@ def remove_repeated_lines(
     through as suspects. Like ``block_bytes``, it affects only the cost.
     """
     blocks = cut_blocks(docs, block_bytes)
-    # A block reports a key once, so even a line found in every document meets only one row per block here.
-    first_rank = F.min("rank").over(Window.partitionBy("key"))
-    suspects = suspected_lines(blocks, min_chars, bits_per_line).withColumn("first_rank", first_rank)
-    beaten = suspects.where(F.col("first_rank") < F.col("rank")).select("block", "slot", "first_rank")
+    beaten = confirm_repeats(store(suspected_lines(blocks, min_chars, bits_per_line), "suspects"))
 
     def rewrite(block: pa.Table, earlier: pa.Table) -> dict:
         lines = _Lines(block, min_chars)
@@ -84,6 +83,18 @@ def suspected_lines(blocks: Blocks, min_chars: int, bits_per_line: float) -> Dat
     return blocks.visit(probe, "block long, slot long, key string, rank long", merged_words)
 
 
+def confirm_repeats(suspects: DataFrame) -> DataFrame:
+    """The ``block`` and ``slot`` of each suspect whose very key another block holds earlier, with that ``first_rank``.
+
+    A line found in every document has a row in every block. Those rows are reduced within each task before they meet,
+    and Spark splits the join back when a key is hot, so no task needs to see them all.
+    """
+    ranges = suspects.groupBy("key").agg(*named(first_rank=F.min("rank"), last_rank=F.max("rank")))
+    contested = ranges.where(F.col("first_rank") < F.col("last_rank")).drop("last_rank")
+    beaten = lookup(suspects, contested, ["key"], "inner").where(F.col("first_rank") < F.col("rank"))
+    return beaten.select("block", "slot", "first_rank")
+
+
 class _Lines:
     """The lines of a block. Each has the slot of its key among the block's distinct keys."""
 
