@@ -12,6 +12,7 @@ from wattledger.llm.exact_dedup import mark_exact_duplicates
 from wattledger.llm.jaccard import JaccardJoin
 from wattledger.llm.language import identify_languages, train_language_model
 from wattledger.llm.line_dedup import remove_repeated_lines
+from wattledger.llm.minhash_dedup import MinHashDedup
 from wattledger.llm.mixing import mix_sources
 from wattledger.llm.piece_model import read_piece_model
 from wattledger.llm.pieces import encode_documents
@@ -28,6 +29,7 @@ OPERATORS = {
     "score": lambda docs: identify_languages(docs, train_language_model(docs)),
     "n_bytes": lambda docs: count_tokens(docs, [read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))]),
     "component_id": lambda docs: JaccardJoin(docs).components(),
+    "n_shingles": lambda docs: MinHashDedup(docs).components(),
     "n_removed": remove_repeated_passages,
     "n_dropped": remove_repeated_lines,
     "n_tokens": lambda docs: encode_documents(docs, read_piece_model(tokenizer_file(PIECE_MODEL))),

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
-from tests.llm import test_jaccard, test_line_dedup, test_quality, test_substring_dedup
+from tests.llm import test_collocations, test_jaccard, test_line_dedup, test_quality, test_substring_dedup
 from tests.llm.corpora import bag
 from wattledger.llm import queries
 from wattledger.llm.corpus import tokenizer_file
@@ -54,6 +54,18 @@ def test_components_of_near_copies(spark, sample, rows):
     assert bag(queries.jaccard_join(spark, sample)) == Counter(expected)
 
 
+def test_minhash_groups(spark, sample, rows):
+    firsts = {row: min(own)[0] for own in test_jaccard.brute_force(rows, 2, 80) for row in own}
+    expected = [(own, len(test_jaccard.shingles(text, 2)), first, own == first) for (own, text), first in firsts.items()]
+    assert bag(queries.minhash_dedup(spark, sample)) == Counter(expected)
+
+
+def test_strongest_phrases(spark, sample):
+    texts = [(row["lang"], row["text"]) for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()]
+    expected = Counter(test_collocations.ranked(test_collocations.brute_force(texts), 2000))
+    assert expected and bag(queries.phrase_collocations(spark, sample)) == expected
+
+
 def test_quality_rules_agree_with_the_labels(spark, sample, rows):
     judged = queries.quality_rules(spark, sample)
     assert bag(judged, *test_quality.BASE_COLUMNS) == Counter(test_quality.brute_force(*row) for row in rows)

@@ -53,6 +53,11 @@ def from_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Ar
     return pa.Array.from_buffers(kind, len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def from_rows(matrix: np.ndarray) -> pa.Array:
+    """The list array whose values are the rows of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def cut_segments(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each byte that ``cuts`` marks. Equal segments share an entry of the result's dictionary."""
     cuts = np.append(cuts, True)

@@ -10,56 +10,29 @@ leader per shingle of its prefix, which connects most near copies at linear cost
 in different components are counted.
 """
 
-from fractions import Fraction
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.llm.blocks import cut_blocks
 from wattledger.llm.corpus import restore, store
+from wattledger.llm.near_copies import NearCopies, regroup
 from wattledger.llm.shingles import FRAGMENT_SHIFT, shingle_sets
-from wattledger.operators.components import connected_components
 from wattledger.operators.joins import lookup
 from wattledger.operators.ranking import first_per_key
 
 
-class JaccardJoin:
-    """Links between documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
+class JaccardJoin(NearCopies):
+    """All links between documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
-    A set holds the distinct runs of ``width`` words, with A-Z in lower case. A text with fewer words is one shingle.
-    Null texts and those without words have the empty set and link with nothing. Rows are compared by text alone, so
-    repeated rows link like any copies, and rows that only share an id do not.
+    ``NearCopies`` defines the sets, and what becomes of null and empty texts, ties and repeated rows.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int | None = None):
-        if width < 1 or not 0 < threshold <= 1:
-            raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-        self._docs = docs
-        self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._blocks = cut_blocks(docs, block_bytes)
+        super().__init__(docs, width, threshold, block_bytes)
         self._sets = shingle_sets(self._blocks, width, self._threshold)
 
-    def components(self) -> DataFrame:
-        """Each row without its text, with ``n_shingles`` and ``component_id``, the smallest id that its links reach.
-
-        That id is null only if no row of the component has one.
-        """
-        return restore(self._members, self._docs.drop("text"), n_shingles="size", component_id="first.doc_id")
-
-    def representatives(self) -> DataFrame:
-        """Exactly one document of each component: that with the smallest id, and on a tie the first in the input."""
-        losers = self._members.where(F.col("serial") != F.col("first.serial")).select("block", "serial")
-
-        def mark(block: pa.Table, lost: pa.Table) -> dict:
-            return {"text": block["text"], "goes": pc.is_in(block["serial"], lost["serial"].combine_chunks())}
-
-        marked = self._blocks.visit(mark, "text string, goes boolean", losers, carried=True)
-        return restore(marked.where(~F.col("goes")), self._docs)
-
     def classes(self) -> DataFrame:
         """Each row without its text, with a ``class_id`` that is common to equal sets, and null for the empty set."""
         return restore(self._members, self._docs.drop("text"), class_id="node")
@@ -94,21 +67,13 @@ class JaccardJoin:
         leaders = postings.groupBy("shingle").agg(*named(leader=F.max(standing), holders=F.count("*")))
         return store(lookup(postings, leaders.where("holders > 1").drop("holders"), ["shingle"], "inner"), "postings")
 
-    @cached_property
-    def _members(self) -> DataFrame:
-        """Every row with its ``node`` and the ``first`` row of its component."""
-        around_leaders = connected_components(self._verify(self._pairs_with_leaders()).select("left", "right"))
-        around_leaders = store(around_leaders, "groups")
-        postings = store(_regroup(self._postings.drop("leader"), "node", around_leaders), "postings")
-        bridges = self._verify(self._pairs_across_groups(postings), "left_group", "right_group")
-        bridged = connected_components(bridges.select("left_group", "right_group"))
-
-        rows = self._sets.drop("segments").withColumn("own", F.struct("rank", "serial", "carried.doc_id"))
-        classes = rows.where("size > 0").groupBy("fingerprint").agg(*named(node=F.min("serial"), least=F.min("own")))
-        classes = _regroup(_regroup(classes, "node", around_leaders), "group", bridged)
-        firsts = classes.groupBy("group").agg(F.min("least").alias("first"))
-        members = lookup(rows, lookup(classes, firsts, ["group"]), ["fingerprint"])
-        return members.withColumn("first", F.coalesce("first", "own"))
+    def _links_with_leaders(self) -> DataFrame:
+        return self._verify(self._pairs_with_leaders()).select("left", "right")
+
+    def _links_across(self, groups: DataFrame) -> DataFrame:
+        postings = store(regroup(self._postings.drop("leader"), "node", groups), "postings")
+        ends = ("left_group", "right_group")
+        return self._verify(self._pairs_across_groups(postings), *ends).select(*ends)
 
     def _pairs_with_leaders(self) -> DataFrame:
         reachable = self._suffices(F.least("remaining", "leader.remaining"), F.col("size") + F.col("leader.size"))
@@ -146,13 +111,3 @@ class JaccardJoin:
         )
         links = overlaps.where(self._suffices(F.col("overlap"), F.col("sizes")))
         return links.select("left", "right", *labels, F.expr("overlap / (sizes - overlap) AS similarity"))
-
-    def _suffices(self, overlap: Column, sizes: Column) -> Column:
-        """Whether an overlap links two sets whose sizes add up to ``sizes``, in whole numbers."""
-        return overlap * self._threshold.denominator >= (sizes - overlap) * self._threshold.numerator
-
-
-def _regroup(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
-    """Set ``group`` to the component of ``key``, or to the key itself if it has no link."""
-    found = lookup(rows, components.toDF(key, "component"), [key])
-    return found.withColumn("group", F.coalesce("component", key)).drop("component")

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import ColumnLike, is_true, named
+from wattledger.llm.collocations import mine_collocations, strongest_collocations
 from wattledger.llm.corpus import read_table, squeeze_spaces, text_or_empty, tokenizer_file
 from wattledger.llm.exact_dedup import mark_exact_duplicates
 from wattledger.llm.jaccard import JaccardJoin
 from wattledger.llm.language import identify_languages, train_language_model
 from wattledger.llm.line_dedup import remove_repeated_lines
+from wattledger.llm.minhash_dedup import MinHashDedup
 from wattledger.llm.mixing import mix_sources
 from wattledger.llm.piece_model import read_piece_model
 from wattledger.llm.pieces import encode_documents
@@ -94,6 +96,19 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     return decoded.select("doc_id", "n_tokens", *digests)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with the counts of the phrase, its two parts and all words."""
+    strongest = strongest_collocations(mine_collocations(read_table(spark, data_dir)))
+    counts = named(a="count", l="left_count", r="right_count", n="corpus_words")
+    return strongest.select("lang", "rank", "phrase", *counts, "score")
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, which share at least 80% of their word pairs, and whether it stays."""
+    groups = MinHashDedup(_texts(spark, data_dir), width=2, threshold=0.8).components()
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir).select("doc_id", "text")
 

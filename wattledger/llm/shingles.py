@@ -41,10 +41,10 @@ def shingle_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     census = Tally(blocks.count, blocks.fanout, np.uint32, np.uint32, add_counts)
 
     def report(block: pa.Table) -> dict:
-        return census.post(block, census.entries(_distinct_shingles(block, width)[0], 1))
+        return census.post(block, census.entries(distinct_shingles(block, width)[0], 1))
 
     def describe(block: pa.Table, replies: pa.Table) -> dict:
-        shingles, bounds = _distinct_shingles(block, width)
+        shingles, bounds = distinct_shingles(block, width)
         holders = census.totals(census.entries(shingles, 1), replies)
         sizes, n_shared, owners = np.diff(bounds), np.diff(bounds_of(holders > 1)[bounds]), owners_of(bounds)
         can_link = n_shared * threshold.denominator >= sizes * threshold.numerator
@@ -54,7 +54,7 @@ def shingle_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
         return {
             **{name: block[name] for name in ("block", "serial", "rank")},
             "size": sizes,
-            "fingerprint": [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])],
+            "fingerprint": fingerprints(shingles, bounds),
             "segments": _segments(owners[useful], places, len(block)),
         }
 
@@ -62,7 +62,7 @@ def shingle_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     return store(blocks.visit(describe, _SET_COLUMNS, replies, carried=True), "sets")
 
 
-def _distinct_shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+def distinct_shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each document's distinct shingles, and their bounds."""
     words, bounds = hash_words(pc.ascii_lower(plain_texts(block["text"])))
     n_words = np.diff(bounds)
@@ -76,6 +76,11 @@ def _distinct_shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndar
     return distinct[held & 0xFFFFFFFF], np.searchsorted(held >> 32, np.arange(len(bounds)))
 
 
+def fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A 128-bit hash of each document's set."""
+    return [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])]
+
+
 def _segments(owners: np.ndarray, places: np.ndarray, n_documents: int) -> pa.Array:
     places = places[np.lexsort((places, owners))]
     starts = run_starts(owners, places >> FRAGMENT_SHIFT)
