@@ -6,9 +6,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnLike, is_true, named
+from wattledger.functions import is_true, named
 from wattledger.functions.dates import months_apart
-from wattledger.functions.decimals import add, billionths, differs, float_ratio, ratio, subtract
+from wattledger.functions.decimals import add, differs, float_ratio, ratio, subtract
+from wattledger.functions.unrounded import Unrounded
 from wattledger.operators.ranking import number_rows
 from wattledger.plans.terms import CUSTOMER_MONTH, PLANT_MONTH
 
@@ -106,44 +107,24 @@ def count_balance_outcomes(rolled: DataFrame, tolerance: Decimal = COARSE_TOLERA
 def reconcile_tariffs(customers: DataFrame, tolerance: Decimal = COARSE_TOLERANCE) -> DataFrame:
     """Rebuild each month's unit discount and gross values, and tell which stated values are off; null if undecided.
 
-    Nothing may be rounded before the comparison. The product of two nine-place numbers has eighteen places, so prices
-    are worked out as whole multiples of 10^-18. Billed credits are whole kWh in the source. A price of 10^20 or more
-    has no such form in 38 digits, and is worked out and compared as a double.
+    Nothing is rounded before the comparison, at any size. Billed credits are whole kWh in the source.
     """
-    credits = F.col("credits").cast("decimal(19,0)")
-    taxes = F.try_add(_fine("federal_tax"), _fine("state_tax"))
-    discounted = F.try_multiply(billionths("tariff"), F.try_subtract(F.lit(10**9), billionths("customer_discount")))
-    margin = F.try_subtract(F.try_subtract(_fine("tariff"), _fine("unit_discount")), taxes)
-    exact = {
-        "discount": F.try_multiply(billionths("tariff"), billionths("generator_discount")),
-        "official": F.try_multiply(credits, F.try_subtract(discounted, taxes)),
-        "gross": F.try_add(F.try_multiply(credits, margin), _fine("adjustment")),
-    }
-    as_doubles = {
-        "discount": "double(tariff) * generator_discount",
-        "official": "credits * (tariff * (1D - customer_discount) - federal_tax - state_tax)",
-        "gross": "credits * (double(tariff) - unit_discount - federal_tax - state_tax) + adjustment",
-    }
-
-    def expected(price):
-        spelled = F.concat(F.col(f"exact_{price}").cast("string"), F.lit("E-18"))
-        return F.coalesce(spelled.cast("double"), F.expr(as_doubles[price]))
-
-    def off(stated, price, limit):
-        gap = F.abs(F.try_subtract(_fine(stated), F.col(f"exact_{price}")))
-        return F.coalesce(gap > _fine(F.lit(limit)), F.abs(F.col(stated) - expected(price)) > float(limit))
-
+    untaxed = Unrounded.of("tariff") - Unrounded.of("federal_tax") - Unrounded.of("state_tax")
+    discount = Unrounded.product("tariff", "generator_discount")
+    official = (untaxed - Unrounded.product("tariff", "customer_discount")).times("credits")
+    gross = (untaxed - Unrounded.of("unit_discount")).times("credits") + Unrounded.of("adjustment")
+    fee = Unrounded.of("official_gross") - Unrounded.of("gross")
     billed = F.col("credits") > 0
-    return customers.withColumns({f"exact_{price}": value for price, value in exact.items()}).select(
-        *CUSTOMER_MONTH,
-        *[expected(price).alias(f"expected_{price}") for price in exact],
-        *named(
-            discount_off=off("unit_discount", "discount", FINE_TOLERANCE),
-            official_off=F.when(billed, off("official_gross", "official", tolerance)),
-            gross_off=F.when(billed, off("gross", "gross", tolerance)),
-            fee_off=F.when(billed, differs("platform_fee", subtract("official_gross", "gross"), tolerance)),
-        ),
+    verdicts = named(
+        expected_discount=discount.as_double(),
+        expected_official=official.as_double(),
+        expected_gross=gross.as_double(),
+        discount_off=discount.is_off("unit_discount", FINE_TOLERANCE),
+        official_off=F.when(billed, official.is_off("official_gross", tolerance)),
+        gross_off=F.when(billed, gross.is_off("gross", tolerance)),
+        fee_off=F.when(billed, fee.is_off("platform_fee", tolerance)),
     )
+    return customers.select(*CUSTOMER_MONTH, *verdicts)
 
 
 def tariff_breaks(reconciled: DataFrame) -> DataFrame:
@@ -209,8 +190,3 @@ def grid_fee_profile(plants: DataFrame) -> DataFrame:
             max_share=F.max(share),
         )
     )
-
-
-def _fine(amount: ColumnLike) -> Column:
-    """An amount as a whole multiple of 10^-18, or null if that takes more than 38 digits."""
-    return F.try_multiply(billionths(amount), F.lit(10**9))
