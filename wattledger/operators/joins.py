@@ -22,6 +22,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.join(dimension, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all its columns. Nulls equal each other."""
+    return _filter_by(rows, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` drops."""
+    return _filter_by(rows, keys, "left_anti")
+
+
 def reduce_per_node(rows: DataFrame, node: str, *measures: Column) -> DataFrame:
     """Aggregate per graph node, for measures such as the least text that Spark aggregates by sorting.
 
@@ -43,3 +53,8 @@ def match_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     counts = sides.groupBy(*keys).agg(*named(left_rows=F.count_if("is_left"), right_rows=F.count_if(~F.col("is_left"))))
     matches = F.when(all_present(keys), F.col("right_rows")).otherwise(0)
     return counts.select("left_rows", "right_rows", matches.alias("matches"))
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = {name: f"wanted-{name}" for name in keys.columns}
+    return rows.join(keys.toDF(*renamed.values()), [F.equal_null(*names) for names in renamed.items()], how)

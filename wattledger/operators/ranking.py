@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import lookup
 from wattledger.session import materialize
 
 
@@ -42,3 +43,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     # One row per shuffle partition at most.
     shifted = ranged.join(F.broadcast(shifts), "_range")
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def rank_rows(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
+    """Rank the rows of each key from 1 by a descending score, without sorting a key in one task. Neither may be null.
+
+    Ties share the best rank and leave gaps. A rank is the distance, in the numbering of all rows, from the first row
+    of the key to the first with the score.
+    """
+    spread = F.xxhash64(*rows.columns)
+    numbered = number_rows(rows, [*map(F.asc, keys), F.desc(score), spread], name)
+    ties = numbered.groupBy(*keys, score).agg(F.min(name).alias(name))
+    ranks = lookup(ties, ties.groupBy(*keys).agg(F.min(name).alias("_first")), keys)
+    return lookup(rows, ranks.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first"), [*keys, score])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.functions.dates import month_start
+from wattledger.operators.intervals import overlapping_pairs
 
 _OWNER = ["generator", "utility"]
 _PERIOD = ["schedule_id", "valid_from", "valid_to"]
@@ -35,23 +36,11 @@ def band_integrity(bands: DataFrame) -> DataFrame:
 
 
 def schedule_overlaps(bands: DataFrame) -> DataFrame:
-    """The pairs of schedules that are valid on a common day for one generator and utility, each pair once.
-
-    Of two overlapping periods, the later one starts inside the other. A period is therefore matched only with those
-    that start in a year it covers, and not with its owner's whole history.
-    """
-    periods = bands.select(*_OWNER, F.struct(*_PERIOD).alias("period")).distinct()
-    first_year, last_year = F.year("period.valid_from"), F.year("period.valid_to")
-    running = periods.where(first_year <= last_year).select(
-        *_OWNER, *named(earlier="period", year=F.explode(F.sequence(first_year, last_year)))
-    )
-    starting = periods.select(*_OWNER, *named(later="period", year=first_year))
-    pairs = running.join(starting, [*_OWNER, "year"]).where(
-        """earlier.schedule_id != later.schedule_id
-           AND (earlier.valid_from, earlier.schedule_id) < (later.valid_from, later.schedule_id)
-           AND later.valid_from <= earlier.valid_to AND earlier.valid_from <= later.valid_to"""
-    )
-    sides = {"a": F.least("earlier", "later"), "b": F.greatest("earlier", "later")}
+    """The pairs of schedules that are valid on a common day for one generator and utility, each pair once."""
+    pairs = overlapping_pairs(bands.select(*_OWNER, *_PERIOD).distinct(), _OWNER, "valid_from", "valid_to")
+    pairs = pairs.where("earlier.schedule_id != later.schedule_id")
+    both = [F.struct(*[f"{side}.{field}" for field in _PERIOD]) for side in ("earlier", "later")]
+    sides = {"a": F.least(*both), "b": F.greatest(*both)}
     labels = dict(zip(("schedule", "start", "end"), _PERIOD, strict=True))
     return pairs.select(
         *_OWNER,
