@@ -16,7 +16,8 @@ from wattledger.schemas import DATE, DECIMAL, LONG, TEXT, schema
 from wattledger.session import materialize
 from wattledger.sinks.upserts import UpsertTable
 from wattledger.sources.entities import BILLINGS
-from wattledger.streaming.runner import current_versions, drain, first_sightings
+from wattledger.streaming.runner import drain, first_sightings
+from wattledger.streaming.winners import winner_changes
 
 SLOW_DELAY = dt.timedelta(hours=1)
 BURST_GAP = dt.timedelta(hours=24)
@@ -33,24 +34,20 @@ _CASH_MEASURES = [name for name in _CASH.names if name not in _CASH_KEY]
 
 
 def track_daily_cash(raw_billings: DataFrame, output_dir: str, grace_days: int = GRACE_DAYS) -> DataFrame:
-    """Keep cash totals per day and receiver. A changed billing takes back what its previous version added."""
-    spark = raw_billings.sparkSession
-    entries = _cash_entries(current_versions(BILLINGS, raw_billings), grace_days)
-    booked = UpsertTable(spark, f"{output_dir}/current/cash_entries", entries.schema, ["billing_id"], "billing_id")
-    totals = UpsertTable(spark, f"{output_dir}/current/daily_cash", _CASH, _CASH_KEY)
-
-    def book(batch, batch_id):
-        changed = materialize(batch, "cash-entries")
-        replaced = booked.read(before=batch_id, only=changed)
-        reversals = replaced.withColumns({name: -F.col(name) for name in _CASH_MEASURES})
-        postings = changed.unionByName(reversals).where(F.col("paid_on").isNotNull()).withColumn("touched", F.lit(True))
+    """Keep cash totals per day and receiver. A changed billing takes back what its previous version added.
+
+    That version comes from the stream's state, so a batch reads nothing but its own rows and the totals.
+    """
+    entries = _cash_entries(winner_changes(BILLINGS, raw_billings), grace_days)
+    totals = UpsertTable(raw_billings.sparkSession, f"{output_dir}/current/daily_cash", _CASH, _CASH_KEY)
+
+    def book(postings, batch_id):
         updated = (
-            union_all([postings, totals.read(before=batch_id)])
+            union_all([postings.withColumn("touched", F.lit(True)), totals.read(before=batch_id)])
             .groupBy(*_CASH_KEY)
             .agg(*[F.sum(name).alias(name) for name in _CASH_MEASURES], F.bool_or("touched").alias("touched"))
         )
         totals.upsert(updated.where(F.col("touched")), batch_id)
-        booked.upsert(changed, batch_id)
 
     drain(entries, output_dir, "daily_cash", book)
     return totals.read().where(F.col("billings") > 0)
@@ -113,20 +110,17 @@ def track_reissue_bursts(transfers: DataFrame, output_dir: str, gap: dt.timedelt
     )
 
 
-def _cash_entries(versions: DataFrame, grace_days: int) -> DataFrame:
-    """What each billing adds to its day. A rejected one gets no day, so that it still replaces its earlier entry."""
-    billings = versions.where(F.col("billing_id").isNotNull()).select(*named(**business_columns(BILLINGS)))
-    details = named(receiver="billing_receiver_id", is_complete=BILLINGS.table.is_complete())
-    return age_payments(billings, grace_days, details).select(
-        "billing_id",
-        *named(
-            paid_on=F.when(F.col("is_complete"), F.col("paid_on")),
-            receiver="receiver",
-            billings=F.lit(1).cast("bigint"),
-            late_count=F.col("late").cast("bigint"),
-            paid_total=or_zero("paid_total"),
-            principal=or_zero("principal"),
-            penalties=add(or_zero("interest"), or_zero("fine")),
-            late_principal=or_zero(F.when(F.col("late"), F.col("principal"))),
-        ),
-    )
+def _cash_entries(changes: DataFrame, grace_days: int) -> DataFrame:
+    """What each paid, complete version adds to its day or, once it is replaced, takes back."""
+    billings = changes.where(BILLINGS.table.is_complete()).select(*named(**business_columns(BILLINGS)), "sign")
+    aged = age_payments(billings, grace_days, named(receiver="billing_receiver_id", sign="sign"))
+    measures = {
+        "billings": F.lit(1).cast("bigint"),
+        "late_count": F.col("late").cast("bigint"),
+        "paid_total": or_zero("paid_total"),
+        "principal": or_zero("principal"),
+        "penalties": add(or_zero("interest"), or_zero("fine")),
+        "late_principal": or_zero(F.when(F.col("late"), F.col("principal"))),
+    }
+    signed = {name: F.when(F.col("sign") > 0, value).otherwise(-value) for name, value in measures.items()}
+    return aged.dropna(subset="paid_on").select(*_CASH_KEY, *named(**signed))
