@@ -1,7 +1,9 @@
 """Folders, markers and metadata files on whatever file system the cluster is configured for."""
 
 import re
+import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def parquet_sql(path: str) -> str:
-    """A Parquet file or folder as a table name in SQL. Its files are listed anew by every query."""
-    return "parquet.`{}`".format(escape_glob(path).replace("`", "``"))
+def parquet_sql(path: str, subfolders: Sequence[str] = ()) -> str:
+    """A Parquet file or folder, or some of its subfolders, as a table name in SQL. Every query lists the files anew."""
+    pattern = escape_glob(path) + (f"/{{{','.join(subfolders)}}}" if subfolders else "")
+    return "parquet.`{}`".format(pattern.replace("`", "``"))
 
 
 def read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
@@ -37,6 +40,14 @@ class Files:
         """Whether a file or folder exists."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder of this name."""
+        return self._system.isDirectory(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """A path with the scheme and working folder that Spark would assume, so that it means the same in a task."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a pattern."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
@@ -54,6 +65,25 @@ class Files:
         finally:
             stream.close()
 
+    def claim(self, path: str, text: str) -> bool:
+        """Make a small file appear whole unless it exists, and tell whether it did. Of two callers at once, one wins.
+
+        The file is written under another name first. It is then renamed, which a cluster's file system must refuse
+        atomically if the name is taken, as HDFS does. A local rename would replace the file, so there it is linked.
+        """
+        target = self._system.makeQualified(self._path(path))
+        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+        self.create(draft.toString(), text)
+        try:
+            if target.toUri().getScheme() != "file":
+                return self._system.rename(draft, target)
+            Path(target.toUri().getPath()).hardlink_to(draft.toUri().getPath())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(draft, False)
+
     def read(self, path: str) -> str:
         """Read a small text file."""
         stream = self._system.open(self._path(path))

@@ -1,7 +1,9 @@
-"""Files that tasks open themselves, because Spark's readers would load them whole."""
+"""Files that tasks list and open themselves, because Spark's readers would hide some or load them whole."""
 
 import hashlib
 import sys
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,9 +12,14 @@ from pyspark import cloudpickle
 # Shipped with the tasks, so executors need no installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_READ_BYTES = 1 << 20
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the plain path for a location as Hadoop writes it, which does not escape characters."""
+    """The file system and the plain path for a location as Hadoop writes it, which does not escape characters.
+
+    A location without a scheme is on the task's own disk, so callers pass it through ``Files.qualified`` first.
+    """
     scheme, colon, rest = path.partition(":/")
     if not colon or scheme == "file":
         return fs.LocalFileSystem(), f"/{rest.lstrip('/')}" if colon else path
@@ -21,12 +28,32 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return system, f"{root.rstrip('/')}/{inner}"
 
 
-def hash_files(paths: pa.Array) -> pa.Array:
-    """The SHA-256 of each file, read piece by piece."""
-
-    def digest(path):
-        system, inner = locate(path)
-        with system.open_input_stream(inner, compression=None) as content:
-            return hashlib.file_digest(content, "sha256").hexdigest()
-
-    return pa.array(map(digest, paths.to_pylist()), pa.string())
+def list_folders(root: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matching entries of the folders whose ``name`` below the root is given, empty or with a final slash."""
+    system, inner = locate(root)
+    for folder in (name for batch in batches for name in batch["name"].to_pylist()):
+        entries = system.get_file_info(fs.FileSelector(f"{inner}/{folder}"))
+        entries = [entry for entry in entries if fnmatchcase(entry.base_name, pattern)]
+        columns = {
+            "name": pa.array([folder + entry.base_name for entry in entries], pa.string()),
+            "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
+            "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+            "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
+        }
+        yield pa.record_batch(columns)
+
+
+def read_contents(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each ``path`` the file's size, SHA-256 and, unless it is too large, content. One file is held at a time."""
+    for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+        system, inner = locate(row["path"][0].as_py())
+        size, digest, pieces = 0, hashlib.sha256(), []
+        with system.open_input_stream(inner, compression=None) as stream:
+            while piece := stream.read(_READ_BYTES):
+                size += len(piece)
+                digest.update(piece)
+                if size <= max_bytes:
+                    pieces.append(piece)
+        content = pa.array([b"".join(pieces) if size <= max_bytes else None], pa.binary())
+        columns = [*row.columns, pa.array([size]), pa.array([digest.hexdigest()]), content]
+        yield pa.record_batch(columns, [*row.schema.names, "size_bytes", "sha256", "content"])
