@@ -7,10 +7,11 @@ import pytest
 from tests.support import Scenario, add_file, bag, by, day, moment, pick, records
 from wattledger.errors import DataQualityError
 from wattledger.jobs import close
-from wattledger.jobs.loads import entity_table
 from wattledger.plans import tables
+from wattledger.plans.books import Books
 from wattledger.queries import closes
-from wattledger.sources.entities import BILLINGS
+from wattledger.sinks.editions import Edition
+from wattledger.sources.raw import read_input
 
 
 def stored_close(plant, **changes):
@@ -55,8 +56,8 @@ def test_a_published_close_never_changes(spark, world, tmp_path):
         world.billed_customer(name, name, credits)
     with pytest.raises(DataQualityError):
         closes.publish_payouts_once(spark, world.write(source), output, strict=True)
-    assert close.refined_table(spark, output, tables.CLOSES).read().count() == 3
-    assert set(by("plant", close.refined_table(spark, output, tables.WITHHELD).read())) == {"no band"}
+    assert close.refined_table(Edition(spark, output), tables.CLOSES).read().count() == 3
+    assert set(by("plant", close.refined_table(Edition(spark, output), tables.WITHHELD).read())) == {"no band"}
 
     second = by("plant", closes.publish_payouts_once(spark, str(source), output, run_date=day("2025-10-01")))
     assert second.pop("later")["processed_at"] == moment("2025-10-01 12:00")
@@ -64,6 +65,27 @@ def test_a_published_close_never_changes(spark, world, tmp_path):
     assert spark.table(close.PRESENTATION_VIEW).count() == 4
 
 
+def test_an_overtaken_run_adds_only_what_is_left_and_a_stopped_one_blocks_nothing(spark, world, tmp_path):
+    output, stored = str(tmp_path / "out"), read_input(spark, world.write(tmp_path / "in"), "stored_closes")
+
+    def prepare(run_date):
+        return close.Publication(Books.read(spark, world.write(tmp_path / "in"), day(run_date)), output, stored)
+
+    first, _never_published = prepare("2025-05-01"), prepare("2025-06-01")
+    world.billing("fresh", billing_paid_total=5000, _ingested_at=moment("2025-08-15"))
+    world.plant("later")
+    world.billed_customer("later", "later")
+    second = prepare("2025-09-01")
+    first.publish()
+    expected = {("frozen", 400): 1, ("former", 60): 1, ("fresh", 60): 1, ("later", 60): 1}
+    assert bag(second.publish(), "usina", "vlr_repasse_gerador_brl") == expected
+    edition = Edition(spark, output)
+    discarded = close.refined_table(edition, tables.DISCARDED_CLOSES).read()
+    assert bag(discarded, "usina", "vlr_repasse_gerador_brl") == {("former", 60): 1, ("fresh", 30): 1}
+    prepare("2025-09-01").publish()
+    assert Edition(spark, output).number == edition.number
+
+
 def test_a_stopped_run_resumes_without_redoing_finished_tables(spark, world, tmp_path, monkeypatch):
     source, output = world.write(tmp_path / "in"), str(tmp_path / "out")
 
@@ -73,9 +95,10 @@ def test_a_stopped_run_resumes_without_redoing_finished_tables(spark, world, tmp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(close, "book_cash", stop)
         closes.monthly_close_run(spark, source, output, run_id="september")
+    assert close.PublishedBooks.open(spark, output).settlement.isEmpty()
     totals = by("table_name", closes.monthly_close_run(spark, source, output, run_id="september"))
 
-    assert len(entity_table(spark, output, BILLINGS).versions()) == 1
+    assert len(list(tmp_path.glob("out/trusted/billings/*"))) == 1
     assert pick(totals["publish_payouts_once"], "row_count control_total") == (3, 520)
     assert pick(totals["load_bank_slips"], "row_count control_total") == (0, 0)
     assert bag(close.PublishedBooks.open(spark, output).payouts, "generator_payout") == {(60,): 3}

@@ -1,6 +1,7 @@
 """Amounts far beyond the usual: exact where they fit, and set aside where they do not."""
 
-from decimal import Decimal
+import random
+from decimal import Decimal, localcontext
 
 import pytest
 
@@ -9,7 +10,9 @@ from wattledger.errors import DataQualityError
 from wattledger.jobs.close import refined_table
 from wattledger.jobs.loads import trusted_table
 from wattledger.plans import tables
+from wattledger.profiling.energy import TARIFF_CHECKS, reconcile_tariffs
 from wattledger.queries import closes, energy, payouts, settlement
+from wattledger.sinks.editions import Edition
 
 LARGEST_LONG = 2**63 - 1
 
@@ -36,7 +39,7 @@ def test_a_settlement_is_exact_if_it_fits_and_quarantined_if_not(spark, folder,
     assert settled["rich"]["settled"] == 10**16
     assert settled["overpaid"]["settled"] == Decimal("73786976294838206.456")
     assert "beyond" not in settled
-    assert bag(trusted_table(spark, str(tmp_path), tables.SETTLEMENT).quarantine(), "installation") == {("beyond",): 1}
+    assert bag(trusted_table(Edition(spark, tmp_path), tables.SETTLEMENT).quarantine(), "installation") == {("beyond",): 1}
     with pytest.raises(DataQualityError):
         settlement.customer_settlement(spark, folder, strict=True)
 
@@ -45,9 +48,12 @@ def test_other_plants_close_while_those_out_of_range_are_withheld(spark, folder,
     expected = {("rich", 75 * 10**14): 1, ("overpaid", Decimal("55340232221128654.842")): 1}
     assert bag(payouts.payout_report(spark, folder), "plant", "generator_payout") == expected
     closes.monthly_close_run(spark, folder, tmp_path)
-    published, withheld = (refined_table(spark, str(tmp_path), spec) for spec in (tables.CLOSES, tables.WITHHELD))
+    published, withheld = (refined_table(Edition(spark, tmp_path), spec) for spec in (tables.CLOSES, tables.WITHHELD))
     assert bag(published.read(), "usina", "vlr_repasse_gerador_brl") == expected
     assert bag(withheld.read(), "plant", "out_of_range") == {("beyond", True): 1, ("high rate", True): 1}
+    reasons = bag(closes.quarantined_rows(spark, folder, tmp_path), "load_name", "reason")
+    assert reasons == {("customer_settlement", "out_of_range"): 1, ("plant_performance", "out_of_range"): 1}
+    assert by("table_name", closes.layer_inventory(spark, folder, tmp_path))["publish_payouts_once"]["set_aside"] == 0
 
 
 def test_the_fee_per_kwh_of_the_largest_injection(spark, folder):
@@ -61,3 +67,43 @@ def test_a_huge_price_is_still_reconciled(spark, tmp_path):
     world.customer("dear", "P1", ajuste_custo_disp_gerador_brl=0, **prices, **taxes)
     (row,) = records(energy.tariff_reconciliation(spark, world.write(tmp_path)))
     assert pick(row, "expected_gross gross_off") == (1e24, True)
+
+
+def tariff_case(rng):
+    """Inputs of any size and sign, stated values at or next to the tolerances, and what exact arithmetic makes of them."""
+
+    def amount():
+        digits = rng.choice([1, 9, 10, rng.randint(1, 38), 38])
+        return Decimal(rng.choice([1, 1, -1]) * rng.choice([rng.randrange(10**digits), 10**digits - 1])).scaleb(-9)
+
+    def near(value, tolerance):
+        stated = round(value, 9) + rng.choice([-1, 1]) * tolerance + Decimal(rng.randint(-1, 1)).scaleb(-9)
+        return stated if abs(stated) < 10**29 and rng.random() < 0.9 else amount()
+
+    fine, coarse = Decimal("0.000001"), Decimal("0.02")
+    row = {name: amount() for name in "tariff generator_discount customer_discount federal_tax adjustment".split()}
+    row |= {"state_tax": amount(), "credits": Decimal(rng.choice([0, 1, 7, 10**9, LARGEST_LONG]))}
+    untaxed = row["tariff"] - row["federal_tax"] - row["state_tax"]
+    discount = row["tariff"] * row["generator_discount"]
+    row["unit_discount"] = near(discount, fine)
+    official = row["credits"] * (untaxed - row["tariff"] * row["customer_discount"])
+    gross = row["credits"] * (untaxed - row["unit_discount"]) + row["adjustment"]
+    row |= {"official_gross": near(official, coarse), "gross": near(gross, coarse)}
+    fee = row["official_gross"] - row["gross"]
+    row["platform_fee"] = near(fee, coarse)
+    gaps = row["official_gross"] - official, row["gross"] - gross, row["platform_fee"] - fee
+    flags = abs(row["unit_discount"] - discount) > fine, *(abs(gap) > coarse if row["credits"] else None for gap in gaps)
+    return row, flags, pytest.approx(tuple(map(float, (discount, official, gross))), rel=1e-6, abs=0)
+
+
+def test_tariff_flags_equal_exact_arithmetic_over_the_whole_range_of_amounts(spark):
+    rng = random.Random(4)
+    with localcontext(prec=120):
+        rows, flags, prices = zip(*(tariff_case(rng) for _ in range(3000)))
+    numbered = [(number, None, *row.values()) for number, row in enumerate([*rows, rows[0] | {"tariff": None}])]
+    columns = "installation int, accrual_month date, " + ", ".join(f"{name} decimal(38,9)" for name in rows[0])
+    *found, unknown = records(reconcile_tariffs(spark.createDataFrame(numbered, columns).coalesce(1)))
+    assert tuple(tuple(row[check] for check in TARIFF_CHECKS) for row in found) == flags
+    assert tuple(pick(row, "expected_discount expected_official expected_gross") for row in found) == prices
+    assert {own[2] for row, own in zip(rows, flags) if row["gross"] > 10**20} == {None, True, False}
+    assert pick(unknown, "expected_official discount_off official_off gross_off") == (None,) * 4

@@ -1,17 +1,19 @@
 """Deduplication, quarantine, all-or-nothing publication and incremental merges."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Scenario, add_file, bag, by, input_rows, moment, pick, records, settings, stated
+from tests.support import Scenario, add_file, bag, by, input_rows, moment, pick, records, stated
 from wattledger.errors import DataQualityError
 from wattledger.jobs.loads import entity_table, load_entity, merge_increment, trusted_table
 from wattledger.plans import tables
 from wattledger.queries import loads, settlement
 from wattledger.schemas import DATE, LONG, schema
-from wattledger.sinks.tables import PERIOD_SETTING, Table, TableSpec
+from wattledger.sinks.editions import Edition
+from wattledger.sinks.tables import DAILY, MONTHLY, Table, TableSpec
 from wattledger.sinks.upserts import BATCHES_PER_COMPACTION, UpsertTable
 from wattledger.sources.entities import BILLINGS
 from wattledger.sources.raw import read_input
@@ -46,7 +48,7 @@ def test_newest_load_then_source_time_then_values_win_and_the_rest_is_quarantine
         "time": ("a", 100),
         "tie": ("paid", 10),
     }
-    quarantine = entity_table(spark, str(tmp_path / "out"), BILLINGS).quarantine()
+    quarantine = entity_table(Edition(spark, tmp_path / "out"), BILLINGS).quarantine()
     missing = bag(quarantine.select("billing_id", F.array_join("missing", ",")))
     assert missing == {("rejected", "place_id"): 1, (None, "billing_id"): 2}
 
@@ -60,40 +62,41 @@ def test_a_slip_without_an_edge_fails_a_strict_load_and_leaves_the_old_table(spa
     world.slip(3, "b3")
     with pytest.raises(DataQualityError):
         settlement.payment_instruments(spark, world.write(tmp_path / "in"), output, strict=True)
-    table = trusted_table(spark, output, tables.INSTRUMENTS)
+    table = trusted_table(Edition(spark, output), tables.INSTRUMENTS)
     assert bag(table.read(), "instrument_id", "billing_id") == {("1", "b2"): 1}
 
 
 def test_failed_and_unpublished_writes_stay_invisible(spark, tmp_path):
-    table = Table(spark, str(tmp_path), NUMBERS)
+    table = Table(Edition(spark, tmp_path), "layer", NUMBERS)
     assert table.read().count() == 0
     table.replace(numbers(spark, 2))
     table.stage(numbers(spark, 5))
     with pytest.raises(Exception, match="task lost"):
         table.replace(numbers(spark, 9).withColumn("id", F.expr("if(id = 8, raise_error('task lost'), id)")))
-    assert table.read().count() == 2
+    assert Table(Edition(spark, tmp_path), "layer", NUMBERS).read().count() == 2
     assert table.replace(numbers(spark, 0)).count() == 0
     assert table.read().columns == ["id", "day"]
 
 
 def test_an_existing_definition_is_left_alone(spark, tmp_path):
-    Table(spark, str(tmp_path), NUMBERS).replace(numbers(spark, 1))
+    Table(Edition(spark, tmp_path), "layer", NUMBERS).replace(numbers(spark, 1))
     with pytest.raises(DataQualityError, match="other columns"):
-        Table(spark, str(tmp_path), TableSpec("numbers", schema((LONG, "id")))).replace(spark.range(1))
+        Table(Edition(spark, tmp_path), "layer", TableSpec("numbers", schema((LONG, "id")))).replace(spark.range(1))
+    with pytest.raises(DataQualityError, match="other periods"):
+        Table(Edition(spark, tmp_path), "layer", replace(NUMBERS, period=MONTHLY)).replace(numbers(spark, 1))
 
 
-@pytest.mark.parametrize(("period", "folders"), [("month", 2), ("day", 5)])
+@pytest.mark.parametrize(("period", "folders"), [(MONTHLY, 2), (DAILY, 5)])
 def test_tables_are_partitioned_by_month_or_day(spark, tmp_path, period, folders):
-    table = Table(spark, str(tmp_path), NUMBERS)
-    with settings(spark, {PERIOD_SETTING: period}):
-        table.replace(numbers(spark, 5))
-    assert len(list(tmp_path.glob("numbers/*/row-state=accepted/row-period=2025-*"))) == folders
-    assert table.read(month="2025-02").count() == 3
+    table = Table(Edition(spark, tmp_path), "layer", replace(NUMBERS, period=period))
+    table.replace(numbers(spark, 5))
+    assert len(list(tmp_path.glob("layer/numbers/*/row-state=accepted/row-period=2025-*"))) == folders
+    assert table.read(months=["2025-02"]).count() == 3
 
 
 def test_a_load_must_bring_every_column(spark, tmp_path):
     with pytest.raises(DataQualityError, match="day"):
-        Table(spark, str(tmp_path), NUMBERS).replace(spark.range(1))
+        Table(Edition(spark, tmp_path), "layer", NUMBERS).replace(spark.range(1))
 
 
 def test_files_are_clustered_and_describe_their_columns(spark, sample, tmp_path):
@@ -145,15 +148,14 @@ def test_a_merge_rewrites_only_the_periods_that_gain_or_lose_a_row(spark, tmp_pa
     before = merged("first", untouched="01", moved="02", neighbour="03")
     after = merged("second", moved="03", new="04")
     (shared,) = set(before.inputFiles()) & {row[0] for row in after.select(F.input_file_name()).collect()}
-    assert "2025-01" in shared
+    assert "row-period=2025-01-09" in shared
     months = {("untouched", 1): 1, ("moved", 3): 1, ("neighbour", 3): 1, ("new", 4): 1}
     assert bag(after.select("billing_id", F.month("create_at"))) == months
-    table = entity_table(spark, str(tmp_path), BILLINGS)
+    table = entity_table(Edition(spark, tmp_path), BILLINGS)
     assert (table.quarantine().count(), len(table.in_use())) == (1, 2)
 
-    with settings(spark, {PERIOD_SETTING: "day"}):
-        assert bag(merged("daily", new="04").select("billing_id", F.month("create_at"))) == months
-    assert len(table.in_use()) == 1
+    assert bag(merged("again", new="04").select("billing_id", F.month("create_at"))) == months
+    assert entity_table(Edition(spark, tmp_path), BILLINGS).version == table.version
 
 
 def test_a_lookup_pushes_its_shards_down_to_the_files(spark, tmp_path):

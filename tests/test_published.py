@@ -13,6 +13,7 @@ from wattledger.jobs import close
 from wattledger.jobs.loads import trusted_table
 from wattledger.plans import tables
 from wattledger.queries import closes
+from wattledger.sinks.editions import Edition
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def folders(spark, tmp_path_factory):
 
 def test_controls_count_offenders_and_catch_a_ledger_altered_afterwards(spark, folders, tmp_path):
     source, output = folders[0], str(shutil.copytree(folders[1], tmp_path / "out"))
-    ledger = trusted_table(spark, output, tables.CASH_LEDGER)
+    ledger = trusted_table(Edition(spark, output), tables.CASH_LEDGER)
     ledger.replace(ledger.read().where("plant != 'fresh' OR settlement_class = 'dentro_d60'"))
     verdicts = by("control", closes.verify_published_close(spark.newSession(), source, output))
     assert len(verdicts) == 16
@@ -56,7 +57,7 @@ def test_controls_count_offenders_and_catch_a_ledger_altered_afterwards(spark, f
         "untraced": (4, 1),
         "closed_early": (4, 1),
     }
-    assert len(close.refined_table(spark, output, tables.CLOSES).versions()) == 1
+    assert len(list(tmp_path.glob("out/refined/closes/*"))) == 1
 
 
 def test_quarantined_rows_name_their_key_and_what_they_lack(spark, folders):

@@ -18,6 +18,7 @@ from wattledger.sinks.upserts import UpsertTable
 from wattledger.sources import sqlite_tasks
 from wattledger.sources.entities import ENTITIES
 from wattledger.sources.raw import read_input
+from wattledger.sources.snapshots import read_downloads
 
 LOOSE_SLIPS = """
     CREATE TABLE finance_boletos (source TEXT, our_number INTEGER, conciliado boolean, tarifa_bancaria DECIMAL(10,2),
@@ -140,6 +141,47 @@ def test_a_folder_of_files_is_accounted_for_file_by_file(spark, tmp_path):
     assert ingest() == accounts
 
 
+def test_hidden_empty_and_nested_files_are_all_read(spark, tmp_path):
+    names = ["1.db", "_2.db", ".3.db", "4.db._COPYING_", "[5] %41*.gz", "_old/1.db", "_old/day=1/é:.db"]
+    contents = {name: name.encode() for name in names} | {"_SUCCESS": b""}
+    for folder in ("_old/day=1", "vacant"):
+        (tmp_path / folder).mkdir(parents=True)
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert bag(read_downloads(spark, tmp_path), "file_name", "content") == Counter(contents.items())
+    assert read_downloads(spark, tmp_path / "vacant").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_downloads(spark, tmp_path / "misspelt")
+
+
+def test_values_that_their_entity_cannot_take_are_listed_and_kept(spark, tmp_path):
+    retyped = """
+        CREATE TABLE Energy_Farms (CREDITOS_INJETADOS_K_WH TEXT, tusd_brl VARCHAR(9), aluguel_imoveis_brl BLOB,
+                                   usina BLOB, extra TEXT, tusd_descontada_gerador BOOLEAN);
+        INSERT INTO Energy_Farms VALUES
+            ('\xa0+007 ', '.5E3', x'0aff', x'00', 'n/d', 'yes'), ('9223372036854775808', '-INF', x'', NULL, NULL, 0),
+            ('1.0', '1,5', NULL, NULL, NULL, NULL), ('1.0', ' ', NULL, NULL, NULL, NULL);
+        CREATE TABLE finance_boletos (amount REAL, our_number NUMERIC);
+        INSERT INTO finance_boletos VALUES
+            (12.75, 0.5), (9223372036854775808, 1e19), (-9223372036854775808, NULL), (-9e999, NULL);
+    """
+    contents = [database(retyped, 7), database(f"{retyped} DELETE FROM Energy_Farms;", 7), database(retyped, 6)]
+    add_file(tmp_path, "snapshot_files", [DOWNLOADS[0] | {"content": contents[0]}])
+    add_file(tmp_path, "retyped_snapshots", [row | {"content": own} for row, own in zip(DOWNLOADS, contents)])
+    assert bag(ingestion.unconverted_snapshot_values(spark, tmp_path, tmp_path / "out")) == {
+        ("energy_farms", "creditos_injetados_k_wh", "STRING", "9223372036854775808", "bigint", 1, 1): 1,
+        ("energy_farms", "creditos_injetados_k_wh", "STRING", "1.0", "bigint", 2, 1): 1,
+        ("energy_farms", "tusd_brl", "STRING", "1,5", "double", 1, 1): 1,
+        ("energy_farms", "tusd_brl", "STRING", " ", "double", 1, 1): 1,
+        ("energy_farms", "aluguel_imoveis_brl", "BYTES", "0aff", "double", 1, 1): 1,
+        ("energy_farms", "aluguel_imoveis_brl", "BYTES", "", "double", 1, 1): 1,
+        ("finance_boletos", "amount", "FLOAT", "9223372036854775808", "bigint", 2, 2): 1,
+        ("finance_boletos", "amount", "FLOAT", "-Infinity", "bigint", 2, 2): 1,
+        ("finance_boletos", "our_number", "NUMERIC", "10000000000000000000", "bigint", 2, 2): 1,
+    }
+    assert list(tmp_path.glob("out/findings/unfit_values/*/*.parquet"))
+
+
 def test_a_payout_does_not_depend_on_how_other_snapshots_declare_a_column(spark, tmp_path):
     declared_types = ("INTEGER", "REAL", "NUMERIC", "TEXT")
     for declared in declared_types:

@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import Scenario, add_file, bag, by, day, input_rows, moment, pick, stated
 from wattledger.queries import streams
 from wattledger.sinks.upserts import UpsertTable
-from wattledger.sources.entities import CHARGES
+from wattledger.sources.entities import BILLINGS, CHARGES
 from wattledger.sources.raw import stream_input
 from wattledger.streaming import closing
 from wattledger.streaming.records import maintain_entity
+from wattledger.streaming.runner import drain
+from wattledger.streaming.winners import winner_changes
 
 FEEDS = {
     "stream_current_charges": ["finance_charges"],
@@ -56,6 +58,29 @@ def test_a_rejected_winner_hides_an_older_complete_row(spark, tmp_path):
     assert bag(table.rejected, "charge_id", "place_id") == {("c1", None): 1}
 
 
+def test_a_new_winner_comes_with_the_one_it_replaces_and_a_loser_with_nothing(spark, tmp_path):
+    world, batches = Scenario(), []
+    for amount in (None, 900, 1000, 1000):
+        world.billing("tie", amount=amount)
+    world.billing("quiet", amount=200)
+    world.billing(None)
+    world.write(tmp_path / "in")
+    world.billing("quiet", amount=200)
+    world.billing("quiet", amount=900, _ingested_at=moment("2025-01-31 23:59:59.999999"))
+    world.billing("tie", amount=500, ingestion_time="0001-01-01")
+    raw = stream_input(spark, world.write(tmp_path / "in"), BILLINGS.raw_name, files_per_batch=1)
+
+    def keep(batch, _):
+        batches.append(bag(batch, "billing_id", "amount", "due_date", "sign"))
+
+    drain(winner_changes(BILLINGS, raw), str(tmp_path / "out"), "winners", keep)
+    due = day("2025-02-10")
+    assert batches == [
+        {("tie", 10, due, 1): 1, ("quiet", 2, due, 1): 1},
+        {("tie", 10, due, -1): 1, ("tie", 5, due, 1): 1},
+    ]
+
+
 def test_a_late_issue_joins_two_bursts(spark, tmp_path):
     world, output = Scenario(), tmp_path / "out"
     for created in ("01 09:00:00", "01 10:00:00", "03 10:00:00", "04 10:00:00", "05 10:00:00.000001"):
@@ -91,8 +116,8 @@ def test_closes_that_ran_ahead_of_their_loads_are_run_again(spark, tmp_path, mon
     for name in ("early", "corrected"):
         world.plant(name)
         world.billed_customer(name, name, due_date="2025-02-10" if name == "early" else "2025-06-10")
-    report = closing.checked_payouts
-    monkeypatch.setattr(closing, "checked_payouts", lambda books, to: ran.append(books.run_date) or report(books, to))
+    run = closing.SavedCloses.run
+    monkeypatch.setattr(closing.SavedCloses, "run", lambda *given: ran.extend(given[2]) or run(*given))
 
     def close():
         table = streams.stream_monthly_close(spark, world.write(source), tmp_path / "out", first_run=day("2025-08-01"))
@@ -105,4 +130,4 @@ def test_closes_that_ran_ahead_of_their_loads_are_run_again(spark, tmp_path, mon
     for name in ("early", "corrected"):
         world.billing(name, billing_paid_total=5000)
     assert close() == close() == {"early": (8, 80), "corrected": (9, 40), "late": (9, 80)}
-    assert [run_date.month for run_date in ran] == [8, 9, 9]
+    assert [number % 12 + 1 for number in ran] == [8, 9, 9]

@@ -5,7 +5,7 @@ import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
 
-from wattledger.errors import DataQualityError
+from wattledger.errors import ConflictError, DataQualityError
 from wattledger.queries import closes, cutoff, energy, finance, ingestion, loads, payouts, profiles, settlement, streams
 from wattledger.session import new_session
 
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, target, table = (arguments.pop(name) for name in ("job", "save", "save_table"))
     try:
         result = job(new_session(f"wattledger {job.__name__}"), **arguments)
-    except DataQualityError as error:
+    except (ConflictError, DataQualityError) as error:
         raise SystemExit(f"{job.__name__} stopped: {error}") from error
     if table:
         result.write.saveAsTable(table, "parquet", **({"path": target} if target else {}))

@@ -3,3 +3,7 @@
 
 class DataQualityError(RuntimeError):
     """The data breaks a rule that the target table or report depends on."""
+
+
+class ConflictError(RuntimeError):
+    """Another run has published a table since this one read it. Nothing of this run was published."""

@@ -4,20 +4,23 @@ import datetime as dt
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.errors import DataQualityError
+from wattledger.errors import ConflictError, DataQualityError
 from wattledger.jobs.loads import entity_rows, entity_table, trusted_table
+from wattledger.operators.joins import without_keys
 from wattledger.operators.normalize import Entity
 from wattledger.plans import closes, controls, payout, tables
 from wattledger.plans.books import Books
 from wattledger.plans.glossary import described
 from wattledger.plans.instruments import count_instruments
 from wattledger.plans.settlement import book_cash, unbooked_receipts
-from wattledger.plans.terms import DEFAULT_RUN_DATE, GRACE_DAYS, run_time
+from wattledger.plans.terms import DEFAULT_RUN_DATE, GRACE_DAYS, PLANT_MONTH, run_time
 from wattledger.session import concurrently, materialize
+from wattledger.sinks.editions import Edition, retry_on_conflict
 from wattledger.sinks.tables import Table, TableSpec
 from wattledger.sources.entities import ENTITIES
 
@@ -31,14 +34,18 @@ class PublishedBooks(Books):
     """Books over trusted tables that are already written, and so need no cleaning or deduplication."""
 
     @staticmethod
-    def open(
-        spark: SparkSession, output_dir: str, grace_days: int = GRACE_DAYS, run_date: dt.date = DEFAULT_RUN_DATE
-    ) -> "PublishedBooks":
+    def open(spark: SparkSession, output_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> "PublishedBooks":
         """Open the trusted tables as the last close left them, for reports that should not recompute them."""
-        books = PublishedBooks(lambda entity: entity_table(spark, output_dir, entity).read(), run_date, grace_days)
-        books.settlement_with_rejected = trusted_table(spark, output_dir, tables.SETTLEMENT).read_with_rejected()
-        books.cash_ledger = trusted_table(spark, output_dir, tables.CASH_LEDGER).read()
-        books.performance = trusted_table(spark, output_dir, tables.PERFORMANCE).read_with_rejected()
+        return PublishedBooks.of(Edition(spark, output_dir), run_date)
+
+    @staticmethod
+    def of(edition: Edition, run_date: dt.date = DEFAULT_RUN_DATE) -> "PublishedBooks":
+        """The books of one edition, under the grace window that it was closed with."""
+        grace_days = edition.terms.get("grace_days", GRACE_DAYS)
+        books = PublishedBooks(lambda entity: entity_table(edition, entity).read(), run_date, grace_days)
+        books.settlement_with_rejected = trusted_table(edition, tables.SETTLEMENT).read_with_rejected()
+        books.cash_ledger = trusted_table(edition, tables.CASH_LEDGER).read()
+        books.performance = trusted_table(edition, tables.PERFORMANCE).read_with_rejected()
         return books
 
     def as_of(self, day: dt.date) -> Books:
@@ -49,41 +56,86 @@ class PublishedBooks(Books):
         return self.versions(entity).selectExpr(*source_columns)
 
 
-def refined_table(spark: SparkSession, output_dir: str, spec: TableSpec) -> Table:
+def refined_table(edition: Edition, spec: TableSpec) -> Table:
     """A table of the refined layer."""
-    return Table(spark, f"{output_dir}/refined", described(spec))
-
-
-def checked_payouts(books: Books, output_dir: str, strict: bool = False) -> DataFrame:
-    """The payout report, after listing the closed plant months that it withholds. Strict mode aborts on any."""
-    banded = materialize(books.banded.selectExpr(*payout.REPORT_INPUTS), "banded")
-    table = refined_table(banded.sparkSession, output_dir, tables.WITHHELD)
-    withheld = table.replace(banded.where(F.col("closed") & ~payout.is_publishable()))
-    if strict and not withheld.isEmpty():
-        raise DataQualityError(f"Closed plant months lack a single fee band or are out of range, see {table.path}")
-    return payout.report_payouts(banded, books.plants, books.grace_days)
-
-
-def publish_closes(
-    books: Books, output_dir: str, earlier_closes: DataFrame | None = None, strict: bool = False
-) -> DataFrame:
-    """Add the newly closed plant months to the close table, as one change, and read the whole table back.
-
-    ``earlier_closes`` is copied into the table if that does not exist yet, and is itself never changed. After that,
-    only the months that gain a close are rewritten.
+    return Table(edition, "refined", described(spec))
+
+
+class DueCloses:
+    """The payout ``report`` of some books, whose fee bands are looked up once however often it is staged."""
+
+    def __init__(self, books: Books, strict: bool = False):
+        banded = materialize(books.banded.selectExpr(*payout.REPORT_INPUTS), "banded")
+        self.report = payout.report_payouts(banded, books.plants, books.grace_days)
+        self._withheld, self._run_date, self._strict = payout.withheld(banded), books.run_date, strict
+
+    def stage_withheld(self, edition: Edition) -> None:
+        """List the closed plant months that the report withholds. Strict mode aborts on any."""
+        table = refined_table(edition, tables.WITHHELD)
+        if table.version:
+            table.stage_change(table.read(), self._withheld, PLANT_MONTH)
+        else:
+            table.stage(self._withheld)
+        if self._strict and not table.read().isEmpty():
+            listed = f"{table.path}/{table.version}"
+            raise DataQualityError(f"Closed plant months lack a single fee band or are out of range, see {listed}")
+
+    def stage_additions(self, edition: Edition, earlier_closes: DataFrame | None = None) -> DataFrame:
+        """Add the plant months that the close table lacks, drop its rows that are not frozen, and return the former.
+
+        ``earlier_closes`` is copied into the table if that does not exist yet, and is itself never changed. After that,
+        only the months that change are rewritten.
+        """
+        table = refined_table(edition, tables.CLOSES)
+        stored = table.read() if table.version or earlier_closes is None else earlier_closes
+        candidates = closes.as_close_rows(self.report, run_time(self._run_date))
+        new = materialize(closes.unpublished(stored, candidates), "new-closes")
+        months = table.periods_of(new.unionByName(stored.where(~closes.is_frozen()))) if table.version else None
+        rewritten = stored if months is None else table.read_periods(months)
+        table.stage(rewritten.where(closes.is_frozen()).unionByName(new), strict=True, periods=months)
+        return new
+
+
+def checked_payouts(books: Books, edition: Edition, strict: bool = False) -> DataFrame:
+    """The payout report, after publishing the list of the months that it withholds. Strict mode then aborts on any."""
+    due = DueCloses(books, strict)
+    _publish_withheld(due, edition)
+    return due.report
+
+
+class Publication:
+    """One run's additions to the close table, ``prepared`` from the table as it is now and published later.
+
+    The months that the run withholds are listed at once.
     """
-    report = checked_payouts(books, output_dir, strict)
-    table = refined_table(report.sparkSession, output_dir, tables.CLOSES)
-    candidates = closes.as_close_rows(report, run_time(books.run_date))
-    if table.versions():
-        new = materialize(closes.unpublished(table.read(), candidates), "new-closes")
-        months = table.periods_of(new.unionByName(table.read().where(~closes.is_frozen())))
-        published = table.replace_periods(closes.merge_closes(table.read_periods(months), new), months, strict=True)
-    else:
-        stored = table.read() if earlier_closes is None else earlier_closes
-        published = table.replace(closes.merge_closes(stored, candidates), strict=True)
-    attach_presentation(report.sparkSession, output_dir)
-    return published
+
+    def __init__(self, books: Books, output_dir: str, earlier_closes: DataFrame | None = None, strict: bool = False):
+        self._due, self._earlier_closes = DueCloses(books, strict), earlier_closes
+        self._open = partial(Edition, self._due.report.sparkSession, output_dir)
+        retry_on_conflict(lambda: _publish_withheld(self._due, self._open()))
+        self._edition = self._open()
+        self.prepared = self._due.stage_additions(self._edition, earlier_closes)
+
+    def publish(self) -> DataFrame:
+        """Publish the additions as one change, and read the whole table back.
+
+        If another run has published meanwhile, they are refused and prepared again from what that run left. Those
+        that it has added first are then kept in the table of discarded closes.
+        """
+        try:
+            self._edition.publish()
+        except ConflictError:
+            retry_on_conflict(self._publish_anew)
+        attach_presentation(self._edition.spark, self._edition.root)
+        return refined_table(self._edition, tables.CLOSES).read()
+
+    def _publish_anew(self) -> None:
+        self._edition = self._open()
+        added = self._due.stage_additions(self._edition, self._earlier_closes)
+        discarded = without_keys(self.prepared, added.select(*closes.CLOSE_KEY))
+        table = refined_table(self._edition, tables.DISCARDED_CLOSES)
+        table.stage_change(discarded.limit(0), discarded, closes.CLOSE_KEY)
+        self._edition.publish()
 
 
 def attach_presentation(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -91,7 +143,7 @@ def attach_presentation(spark: SparkSession, output_dir: str) -> DataFrame:
 
     The view is in the catalog, so sessions that share a metastore see each new close. Others call this themselves.
     """
-    return present(spark, refined_table(spark, output_dir, tables.CLOSES).as_sql(), PRESENTATION_VIEW)
+    return present(spark, refined_table(Edition(spark, output_dir), tables.CLOSES).as_sql(), PRESENTATION_VIEW)
 
 
 def present(spark: SparkSession, close_table: str, view: str) -> DataFrame:
@@ -113,22 +165,26 @@ def close_findings(books: Books, close_table: DataFrame) -> dict[str, DataFrame]
 
 
 def keep_findings(spark: SparkSession, output_dir: str, findings: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each named result as a table below ``findings``, and read it back."""
+    """Publish the named results together as tables below ``findings``, and read them back."""
 
-    def keep(name):
-        table = Table(spark, f"{output_dir}/findings", TableSpec(name, findings[name].schema, evolves=True))
-        return name, table.replace(findings[name])
+    def keep() -> dict[str, DataFrame]:
+        edition = Edition(spark, output_dir)
+        kept = [Table(edition, "findings", TableSpec(name, own.schema, evolves=True)) for name, own in findings.items()]
+        concurrently(spark, lambda table: table.stage(findings[table.spec.name]), kept)
+        edition.publish()
+        return {table.spec.name: table.read() for table in kept}
 
-    return dict(concurrently(spark, keep, findings))
+    return retry_on_conflict(keep)
 
 
 @dataclass(frozen=True)
 class CloseRun:
     """One run of all thirteen loads into an output folder.
 
-    Every table is replaced all or nothing and closes are published once, so a stopped run is simply started again.
-    With the same ``run_id`` it skips the trusted tables that it had finished. In ``strict`` mode a rejected row or a
-    withheld plant month fails the run instead of being set aside.
+    All its tables are published by one manifest, so readers see the last whole run, and a stopped run is simply started
+    again. With the same ``run_id`` it takes up the trusted tables that it had written. If another run publishes one of
+    the tables meanwhile, this one ends in ``ConflictError``, since its input may be the older. In ``strict`` mode a
+    rejected row or a withheld plant month fails the run instead of being set aside.
     """
 
     spark: SparkSession
@@ -140,16 +196,17 @@ class CloseRun:
 
     def run(self, raw: Callable[[Entity], DataFrame], earlier_closes: DataFrame | None = None) -> dict[str, DataFrame]:
         """Load everything from the raw tables, in dependency order, and return the written tables by name."""
+        edition = Edition(self.spark, self.output_dir)
 
         def load(entity):
-            table = entity_table(self.spark, self.output_dir, entity)
+            table = entity_table(edition, entity)
             return entity.name, self._refresh(table, lambda: entity_rows(entity, entity.clean_compactly(raw(entity))))
 
         written = dict(concurrently(self.spark, load, ENTITIES))
         books = self._books(written)
 
         def derive(spec, rows):
-            table = trusted_table(self.spark, self.output_dir, spec)
+            table = trusted_table(edition, spec)
             written[spec.name] = self._refresh(table, rows)
             return table
 
@@ -165,8 +222,12 @@ class CloseRun:
         ]
         performance, *_ = concurrently(self.spark, lambda summary: derive(*summary), summaries)
         books.performance = performance.read_with_rejected()
-        written[tables.CLOSES.name] = publish_closes(books, self.output_dir, earlier_closes, self.strict)
-        return written
+        due = DueCloses(books, self.strict)
+        due.stage_withheld(edition)
+        due.stage_additions(edition, earlier_closes)
+        edition.publish(grace_days=self.grace_days, run_date=str(self.run_date))
+        attach_presentation(self.spark, self.output_dir)
+        return written | {tables.CLOSES.name: refined_table(edition, tables.CLOSES).read()}
 
     def run_controls(self, written: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Check the written tables, keep each control's findings as a table, and return them by name."""
@@ -178,4 +239,16 @@ class CloseRun:
         return PublishedBooks(lambda entity: written[entity.name], self.run_date, self.grace_days)
 
     def _refresh(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
-        return table.read() if table.was_published_by(self.run_id) else table.replace(rows(), self.strict, self.run_id)
+        if not (self.run_id and table.recall(self.run_id)):
+            table.stage(rows(), self.strict)
+            if self.run_id:
+                table.remember(self.run_id)
+        return table.read()
+
+
+def _publish_withheld(due: DueCloses, edition: Edition) -> None:
+    """The list is published also if strict mode aborts, because it tells why."""
+    try:
+        due.stage_withheld(edition)
+    finally:
+        edition.publish()

@@ -2,28 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import all_present
+from wattledger.operators.joins import with_keys, without_keys
 from wattledger.operators.normalize import Entity
-from wattledger.operators.sets import union_all
 from wattledger.plans import tables
 from wattledger.plans.glossary import described
 from wattledger.plans.instruments import split_nodes
 from wattledger.session import materialize
-from wattledger.sinks.tables import Table, TableSpec
+from wattledger.sinks.editions import Edition
+from wattledger.sinks.tables import Change, Table, TableSpec
 from wattledger.sources.entities import EDGES
 
 
-def trusted_table(spark: SparkSession, output_dir: str, spec: TableSpec) -> Table:
+def trusted_table(edition: Edition, spec: TableSpec) -> Table:
     """A table of the trusted layer."""
-    return Table(spark, f"{output_dir}/trusted", described(spec))
+    return Table(edition, "trusted", described(spec))
 
 
-def entity_table(spark: SparkSession, output_dir: str, entity: Entity) -> Table:
+def entity_table(edition: Edition, entity: Entity) -> Table:
     """The trusted table of a source entity. That of the edges also holds the type and id of both nodes."""
-    return trusted_table(spark, output_dir, tables.SPLIT_EDGES if entity is EDGES else entity.table)
+    return trusted_table(edition, tables.SPLIT_EDGES if entity is EDGES else entity.table)
 
 
 def entity_rows(entity: Entity, versions: DataFrame) -> DataFrame:
@@ -35,40 +36,43 @@ def entity_rows(entity: Entity, versions: DataFrame) -> DataFrame:
 def load_entity(entity: Entity, raw: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Replace an entity's trusted table with the cleaned, deduplicated raw rows, and read it back."""
     rows = entity_rows(entity, entity.clean_compactly(raw))
-    return entity_table(raw.sparkSession, output_dir, entity).replace(rows, strict)
+    return entity_table(Edition(raw.sparkSession, output_dir), entity).replace(rows, strict)
 
 
 def merge_increment(entity: Entity, increment: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Bring an entity's trusted table up to date from new raw rows alone, and read it back.
+    """Bring an entity's trusted table up to date from new raw rows alone, and read it back."""
+    edition = Edition(increment.sparkSession, output_dir)
+    stage_increment(edition, entity, increment, strict)
+    edition.publish()
+    return entity_table(edition, entity).read()
+
+
+def stage_increment(edition: Edition, entity: Entity, increment: DataFrame, strict: bool = False) -> Change:
+    """Merge new raw rows into an entity's table, and return the records that really changed.
 
     Only the keys of the increment are ranked again, and only the periods that gain or lose a row are rewritten.
     Quarantined winners compete too, so a late older version cannot bring a rejected key back. The result equals a
     full load, and merging the same rows again changes nothing.
     """
-    table = entity_table(increment.sparkSession, output_dir, entity)
-    key, has_key = list(entity.key), all_present(entity.key)
-    arrived = materialize(entity_rows(entity, entity.clean_compactly(increment)), "increment")
-    periods = table.periods_of(arrived, key) if entity.partition_by else None
-    stored = table.read_with_rejected() if periods is None else table.read_periods(periods)
-    contested = stored.join(arrived.select(*key), key, "left_semi").unionByName(arrived.where(has_key))
-    rows = union_all(
-        [
-            stored.join(arrived.select(*key), key, "left_anti"),
-            entity_rows(entity, contested.selectExpr(*entity.kinds)),
-            arrived.where(~has_key).select(*stored.columns).exceptAll(stored.where(~has_key)),
-        ]
-    )
-    return table.replace(rows, strict) if periods is None else table.replace_periods(rows, periods, strict)
+    table, has_key = entity_table(edition, entity), all_present(entity.key)
+    arrived = materialize(table.spec.conform(entity_rows(entity, entity.clean_compactly(increment))), "increment")
+    challenged = with_keys(table.read_with_rejected(), arrived.where(has_key).select(*entity.key))
+    challenged = materialize(challenged, "challenged")
+    winners = entity_rows(entity, challenged.union(arrived.where(has_key)).selectExpr(*entity.kinds))
+    keyless = arrived.where(~has_key).exceptAll(table.quarantine().where(~has_key).drop("missing"))
+    return table.stage_change(challenged, winners.unionByName(keyless), entity.key, strict)
 
 
-def describe_last_change(table: Table, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key before or after a table's last load: its ``action``, and the ``old`` and ``new`` columns.
+def describe_change(table: Table, change: Change, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per accepted key before or after a change: its ``action``, and the ``old`` and ``new`` columns.
 
-    Only the periods that the load rewrote are joined.
+    Only the changed rows are joined with each other.
     """
-    replaced, written, untouched = table.last_change()
     values, old, new = F.struct(*columns), F.col("old"), F.col("new")
-    before, after = replaced.select(*key, values.alias("old")), written.select(*key, values.alias("new"))
+    before, after = (
+        rows.where(table.spec.is_complete()).select(*key, values.alias(name))
+        for name, rows in (("old", change.removed), ("new", change.added))
+    )
+    untouched = without_keys(table.read(), after.select(*key)).select(*key, values.alias("old"), values.alias("new"))
     action = F.when(old.isNull(), "inserted").when(new.isNull(), "removed").when(old == new, "unchanged")
-    both = before.join(after, list(key), "full").union(untouched.select(*key, values.alias("old"), values.alias("new")))
-    return both.withColumn("action", action.otherwise("updated"))
+    return before.join(after, list(key), "full").union(untouched).withColumn("action", action.otherwise("updated"))

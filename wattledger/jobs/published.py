@@ -17,6 +17,7 @@ from wattledger.plans import controls, payout, tables
 from wattledger.plans.closes import with_report_names
 from wattledger.plans.terms import CUSTOMER_MONTH
 from wattledger.schemas import INGESTED_AT
+from wattledger.sinks.editions import Edition
 from wattledger.sinks.tables import TableSpec
 from wattledger.sources import entities
 
@@ -41,7 +42,7 @@ _SUMMED = {
 TRUSTED_LOADS = {
     **{f"load_{entity.name}": TrustedLoad(entity.table, column, entity.key) for entity, column in _SUMMED.items()},
     "load_edges": TrustedLoad(tables.SPLIT_EDGES, None, entities.EDGES.key),
-    "payment_instruments": TrustedLoad(tables.INSTRUMENTS, "amount", ("instrument_type", "instrument_id")),
+    "payment_instruments": TrustedLoad(tables.INSTRUMENTS, "amount", tables.INSTRUMENT_KEY),
     "customer_settlement": TrustedLoad(tables.SETTLEMENT, "settled", tuple(CUSTOMER_MONTH)),
     "cash_ledger": TrustedLoad(tables.CASH_LEDGER, "settled", tuple(CUSTOMER_MONTH), tables.UNBOOKED_RECEIPTS),
     "plant_performance": TrustedLoad(tables.PERFORMANCE, "settled_on_time", ("plant", "accrual_month")),
@@ -49,12 +50,13 @@ TRUSTED_LOADS = {
 
 
 class PublishedClose:
-    """The tables of the last close in an output folder. None of them is changed."""
+    """The tables of the last whole close in an output folder, all of one edition. None of them is changed."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark, self.output_dir = spark, str(output_dir)
-        self.closes = close.refined_table(spark, self.output_dir, tables.CLOSES)
-        if not self.closes.versions() or not trusted_table(spark, self.output_dir, tables.PERFORMANCE).versions():
+        self.edition = Edition(spark, output_dir)
+        self.closes = close.refined_table(self.edition, tables.CLOSES)
+        if not self.closes.version or not trusted_table(self.edition, tables.PERFORMANCE).version:
             raise DataQualityError(f"No monthly close has been run into {output_dir}")
 
     def verify(self, run_date: dt.date) -> DataFrame:
@@ -62,7 +64,7 @@ class PublishedClose:
 
         The offending rows, and the summaries to read beside them, are kept below ``findings``.
         """
-        books = close.PublishedBooks.open(self.spark, self.output_dir, run_date=run_date)
+        books = close.PublishedBooks.of(self.edition, run_date)
         customers, close_table = books.trusted(entities.CUSTOMER_MONTHS, *CUSTOMER_MONTH), self.closes.read()
         findings = close.close_findings(books, close_table) | {
             "customer_key": controls.repeated_keys(customers, CUSTOMER_MONTH),
@@ -91,14 +93,15 @@ class PublishedClose:
         return counted.withColumn("passed", F.col("offending") == 0)
 
     def quarantined(self) -> DataFrame:
-        """One row per row that a load set aside, with its key as text and the required columns that it lacks."""
+        """One row per row that a load set aside, with the reason, its key as text and the columns that it lacks."""
 
         def listed(load: TrustedLoad) -> DataFrame:
-            rows = trusted_table(self.spark, self.output_dir, load.rejects or load.table).quarantine()
+            rows = trusted_table(self.edition, load.rejects or load.table).quarantine()
             first, second, *_ = *map(F.col, load.key), F.lit(None)
+            reason = F.when(F.arrays_overlap("missing", F.lit([*load.key])), "no_key")
             return rows.select(
                 *named(
-                    reason=F.when(F.arrays_overlap("missing", F.lit([*load.key])), "no_key").otherwise("missing_value"),
+                    reason=reason.when(F.size("missing") > 0, "missing_value").otherwise("out_of_range"),
                     key_1=first.cast("string"),
                     key_2=second.cast("string"),
                     missing_columns=F.array_join(F.sort_array("missing"), ","),
@@ -113,16 +116,16 @@ class PublishedClose:
         """One row per table of the three layers: its columns, rows, rows set aside and newest load time."""
 
         def written(layer, table):
-            return _describe(layer, table.read(), table.written_schema(table.versions()[-1]), table.spec.required)
+            return _describe(layer, table.read(), table.written_schema(), table.spec.required)
 
         view = close.attach_presentation(self.spark, self.output_dir)
         described = {name: _describe("raw", rows, rows.schema, (INGESTED_AT,)) for name, rows in raw_tables.items()}
         for name, load in TRUSTED_LOADS.items():
-            described[name] = written("trusted", trusted_table(self.spark, self.output_dir, load.table))
+            described[name] = written("trusted", trusted_table(self.edition, load.table))
         described[CLOSE_LOAD] = written("refined", self.closes)
         described[close.PRESENTATION_VIEW] = _describe("refined", view, view.schema, (), "VIEW")
 
-        withheld = close.refined_table(self.spark, self.output_dir, tables.WITHHELD).read()
+        withheld = payout.band_problems(close.refined_table(self.edition, tables.WITHHELD).read())
         set_aside = self.quarantined().select("load_name").union(withheld.select(F.lit(CLOSE_LOAD))).toDF("table_name")
         counted = stack(described, "table_name").join(set_aside.groupBy("table_name").count(), "table_name", "left")
         return counted.select(

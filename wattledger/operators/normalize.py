@@ -12,7 +12,7 @@ from wattledger import schemas
 from wattledger.functions import all_present, dates, decimals, text
 from wattledger.operators.ranking import first_per_key
 from wattledger.schemas import INGESTED_AT
-from wattledger.sinks.tables import TableSpec
+from wattledger.sinks.tables import DAILY, TableSpec
 
 SOURCE_VERSION_TIME = "ingestion_time"
 KEYLESS_ID = "_keyless_id"
@@ -56,6 +56,7 @@ class Entity:
     also_required: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    period: str = DAILY
 
     @cached_property
     def kinds(self) -> dict[str, Kind]:
@@ -76,7 +77,7 @@ class Entity:
     def table(self) -> TableSpec:
         """The definition of the trusted table."""
         schema = schemas.schema(*[(kind.trusted_type, name) for name, kind in self.kinds.items()])
-        return TableSpec(self.name, schema, self.required, self.partition_by, self.cluster_by)
+        return TableSpec(self.name, schema, self.required, self.partition_by, self.cluster_by, period=self.period)
 
     @cached_property
     def precedence(self) -> list[str]:

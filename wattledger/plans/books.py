@@ -17,6 +17,12 @@ from wattledger.sources.raw import read_input
 
 PAID_AMOUNTS = ("paid_total", "paid_interest", "paid_fine")
 AGING_INPUTS = ("billing_id", "amount", "status", "create_at", "due_date", "original_due_date", "billing_payment_date")
+# The columns of each entity that the settlement reads.
+SETTLEMENT_INPUTS = {
+    entities.CUSTOMER_MONTHS: (*CUSTOMER_MONTH, *PLANT, "credits_received", "credits", "official_gross", "gross"),
+    entities.CHARGES: (*CUSTOMER_MONTH, "charge_id", "billing_id", "place_id", "amount", "status", "create_at"),
+    entities.BILLINGS: (*AGING_INPUTS, *PAID_AMOUNTS),
+}
 
 
 class Books:
@@ -79,7 +85,7 @@ class Books:
     @cached_property
     def receivables(self) -> DataFrame:
         """The billings, with the columns that describe their payment."""
-        return self.trusted(entities.BILLINGS, *AGING_INPUTS, *PAID_AMOUNTS, "place_id", INGESTED_AT)
+        return self.trusted(entities.BILLINGS, *SETTLEMENT_INPUTS[entities.BILLINGS], "place_id", INGESTED_AT)
 
     def unified_instruments(self, *columns: str) -> DataFrame:
         """Slips and transfers in the given shared columns, slips without a billing included."""
@@ -105,10 +111,8 @@ class Books:
     @cached_property
     def settlement_with_rejected(self) -> DataFrame:
         """The settlement together with the rows that are out of range, which hold back their plant months."""
-        measures = ("credits_received", "credits", "official_gross", "gross")
-        customers = self.trusted(entities.CUSTOMER_MONTHS, *CUSTOMER_MONTH, *PLANT, *measures, INGESTED_AT)
-        details = ("charge_id", "billing_id", "place_id", "amount", "status", "create_at")
-        charges = self.trusted(entities.CHARGES, *CUSTOMER_MONTH, *details, INGESTED_AT)
+        customers = self.trusted(entities.CUSTOMER_MONTHS, *SETTLEMENT_INPUTS[entities.CUSTOMER_MONTHS], INGESTED_AT)
+        charges = self.trusted(entities.CHARGES, *SETTLEMENT_INPUTS[entities.CHARGES], INGESTED_AT)
         return settlement.settle_customers(
             customers, charges, self.receivables, self.instrument_counts, self.grace_days
         )

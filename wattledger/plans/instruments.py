@@ -4,6 +4,8 @@ A billing that is reissued without end can own a large share of all instruments.
 instruments per billing with partial aggregation before anything is joined on the billing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from wattledger.functions.text import has_paid_status, is_node, node_id, node_ty
 from wattledger.operators.joins import lookup, reduce_per_node
 from wattledger.operators.sets import stack
 
+INSTRUMENT_COUNTS = ("instruments", "slips", "pixs", "paid_instruments")
+
 _LARGEST_LONG = 2**63 - 1
 
 
@@ -28,10 +32,10 @@ def split_nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def slip_claims(edges: DataFrame) -> DataFrame:
+def slip_claims(edges: DataFrame, *keep: str) -> DataFrame:
     """Each edge from a billing to a slip, as the slip's node (``source``) and the claiming ``billing_id``."""
     claims = edges.where((node_type("source") == "billing") & (node_type("target") == "boleto"))
-    return claims.select(*named(billing_id=node_id("source"), source="target"))
+    return claims.select(*named(billing_id=node_id("source"), source="target"), *keep)
 
 
 def unify_instruments(slips: DataFrame, transfers: DataFrame, edges: DataFrame) -> DataFrame:
@@ -44,9 +48,9 @@ def unify_instruments(slips: DataFrame, transfers: DataFrame, edges: DataFrame)
     return stack({"boleto": slips, "pix": transfers.withColumnRenamed("pix_id", "instrument_id")}, "instrument_type")
 
 
-def count_instruments(instruments: DataFrame) -> DataFrame:
+def count_instruments(instruments: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per billing: how many slips, transfers and paid instruments it has, and their newest load time."""
-    return instruments.groupBy("billing_id").agg(
+    return instruments.groupBy("billing_id", *per).agg(
         *named(
             instruments=F.count("*"),
             slips=F.count_if(F.col("instrument_type") == "boleto"),

@@ -1,5 +1,7 @@
 """Fee bands, and the split of a closed month's revenue between generator and platform."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,36 +24,33 @@ REPORT_COLUMNS = """
 """.split()
 
 
-def join_bands(facts: DataFrame, bands: DataFrame, month: str, how: str = "left") -> DataFrame:
+def join_bands(facts: DataFrame, bands: DataFrame, month: str, how: str = "left", per: Sequence[str] = ()) -> DataFrame:
     """Pair each fact with every fee band that applies to its generator, utility, month and ``performance``.
 
     Validity includes both ends and is tested on the month's date, the lower bound is included and the upper excluded,
     unknown performance counts as 0, and a schedule's status is ignored. This is an equi-join with a residual condition.
+    Here and below, ``per`` names further key columns that all inputs have, such as a close.
     """
-    bands = bands.select(
-        *named(band_generator="generator", band_utility="utility"),
-        *("schedule_id", "valid_from", "valid_to", "band_min", "band_max", "rate"),
-    )
+    owner = {f"band_{name}": name for name in ("generator", "utility", *per)}
+    bands = bands.select(*named(**owner), "schedule_id", "valid_from", "valid_to", "band_min", "band_max", "rate")
     performance = F.coalesce("performance", F.lit(0))
-    applies = (
-        (F.col("generator") == F.col("band_generator"))
-        & (F.col("utility") == F.col("band_utility"))
-        & F.col(month).between(F.col("valid_from"), F.col("valid_to"))
-        & (performance >= F.col("band_min"))
-        & (performance < F.col("band_max"))
-    )
-    return facts.join(bands, applies, how).drop("band_generator", "band_utility")
+    applies = [
+        *[F.col(of_band) == F.col(of_fact) for of_band, of_fact in owner.items()],
+        F.col(month).between(F.col("valid_from"), F.col("valid_to")),
+        (performance >= F.col("band_min")) & (performance < F.col("band_max")),
+    ]
+    return facts.join(bands, applies, how).drop(*owner)
 
 
-def assign_bands(performance: DataFrame, bands: DataFrame) -> DataFrame:
+def assign_bands(performance: DataFrame, bands: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per plant month, with the number of ``bands`` that apply and the first of them.
 
     A row also becomes ``out_of_range`` if that band's rate would give either party more than an amount can hold.
     """
-    counted = join_bands(performance, bands, "accrual_month").withColumn(
-        "bands", F.count("schedule_id").over(Window.partitionBy(*PLANT_MONTH))
+    counted = join_bands(performance, bands, "accrual_month", per=per).withColumn(
+        "bands", F.count("schedule_id").over(Window.partitionBy(*PLANT_MONTH, *per))
     )
-    banded = first_per_key(counted, PLANT_MONTH, [F.asc("schedule_id"), F.asc("band_min")])
+    banded = first_per_key(counted, [*PLANT_MONTH, *per], [F.asc("schedule_id"), F.asc("band_min")])
     shared_out = F.greatest(F.abs("settled_on_time"), F.abs("penalties"))
     largest_part = try_multiply(shared_out, F.greatest("rate", subtract(F.lit(1), "rate")))
     return banded.withColumn("out_of_range", F.col("out_of_range") | overflowed(largest_part, "rate"))
@@ -67,10 +66,15 @@ def is_publishable() -> Column:
     return F.col("closed") & (F.col("bands") == 1) & ~F.col("out_of_range")
 
 
-def fee_deductions(plants: DataFrame) -> DataFrame:
+def withheld(banded: DataFrame) -> DataFrame:
+    """The closed plant months that may not enter the payout report."""
+    return banded.where(F.col("closed") & ~is_publishable())
+
+
+def fee_deductions(plants: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Sum each plant's grid fees under the month in which they are deducted, not the month that incurred them."""
     dated = plants.where(F.col("fee_month").isNotNull())
-    return dated.groupBy(*PLANT, "fee_month").agg(total("grid_fee").alias("grid_fee"))
+    return dated.groupBy(*PLANT, "fee_month", *per).agg(total("grid_fee").alias("grid_fee"))
 
 
 def generator_part(amount: str, rate: str = "rate") -> Column:
@@ -90,13 +94,15 @@ def split_payout(rows: DataFrame) -> DataFrame:
     return split.withColumn("generator_payout", subtract("payout_before_fee", "grid_fee"))
 
 
-def report_payouts(banded: DataFrame, plants: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+def report_payouts(
+    banded: DataFrame, plants: DataFrame, grace_days: int = GRACE_DAYS, per: Sequence[str] = ()
+) -> DataFrame:
     """What each party gets for every closed plant month that has exactly one band.
 
     Revenue is only what was settled within the grace window; later recoveries are shown but not shared out.
     """
-    fees = fee_deductions(plants).withColumn("accrual_month", F.col("fee_month"))
-    closed = banded.where(is_publishable()).drop("fee_month", "grid_fee").join(fees, PLANT_MONTH, "left")
+    fees = fee_deductions(plants, per).withColumn("accrual_month", F.col("fee_month"))
+    closed = banded.where(is_publishable()).drop("fee_month", "grid_fee").join(fees, [*PLANT_MONTH, *per], "left")
     described = closed.withColumns(
         {
             "generator_id": trailing_number("generator"),
@@ -108,7 +114,7 @@ def report_payouts(banded: DataFrame, plants: DataFrame, grace_days: int = GRACE
             "grid_fee": or_zero("grid_fee"),
         }
     )
-    return split_payout(described).selectExpr(*REPORT_COLUMNS)
+    return split_payout(described).selectExpr(*REPORT_COLUMNS, *per)
 
 
 def generator_statements(report: DataFrame) -> DataFrame:

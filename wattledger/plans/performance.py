@@ -1,6 +1,7 @@
 """Plant months: customer totals, the date on which a month can close, and performance ratios."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ RATIOS = {
     "fill_ratio": ("credits", "eligible"),
     "performance": ("credits_on_time", "eligible"),
 }
+# What decides a plant month's band and its close.
+PERFORMANCE_FIGURES = (
+    *("installations", "issued_count", "on_time_count", "late_count"),
+    *("injected", "contracted", "generated", "eligible", "credits_received", "credits", "credits_on_time"),
+    *("gross", "gross_issued", "settled_on_time", "settled_late", "penalties", *RATIOS, "close_date", "closed"),
+)
 
 
 def eligible_energy() -> Column:
@@ -34,7 +41,12 @@ def eligible_energy() -> Column:
     return strict_least("injected", "contracted")
 
 
-def roll_up_plants(settlement: DataFrame) -> DataFrame:
+def is_closed(run_date: dt.date | Column) -> Column:
+    """Whether a plant month's close date has come."""
+    return is_true(F.col("close_date") <= F.lit(run_date))
+
+
+def roll_up_plants(settlement: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Total the settlement per plant month, energy and money in one aggregation.
 
     A month can close once its last grace window has run out. An issued billing without a due date keeps it open.
@@ -42,7 +54,7 @@ def roll_up_plants(settlement: DataFrame) -> DataFrame:
     """
     on_time_interest, on_time_fine = total("interest", where="on_time"), total("fine", where="on_time")
     open_ended = F.bool_or(F.col("issued") & F.col("deadline").isNull())
-    rollup = settlement.groupBy(*PLANT_MONTH).agg(
+    rollup = settlement.groupBy(*PLANT_MONTH, *per).agg(
         F.count("*").alias("installations"),
         *[F.count_if(flag).alias(f"{flag}_count") for flag in ("issued", "paid", "on_time", "late", "multi_paid")],
         *[try_total(name).alias(name) for name in (*_ENERGY_SUMS, *_BILLING_SUMS, *_SETTLEMENT_SUMS)],
@@ -59,14 +71,16 @@ def roll_up_plants(settlement: DataFrame) -> DataFrame:
     return rollup.withColumn("out_of_range", F.col("out_of_range") | ~all_present(_UNBOUNDED_SUMS))
 
 
-def measure_performance(plants: DataFrame, rollup: DataFrame, run_date: dt.date) -> DataFrame:
+def measure_performance(
+    plants: DataFrame, rollup: DataFrame, run_date: dt.date | Column, per: Sequence[str] = ()
+) -> DataFrame:
     """One row per plant record with its customer totals (0 without customers), six ratios and whether it is closed."""
-    filled = plants.join(rollup, PLANT_MONTH, "left").withColumns(
+    filled = plants.join(rollup, [*PLANT_MONTH, *per], "left").withColumns(
         {
             **{name: F.coalesce(name, F.lit(0)) for name in ROLLUP_COUNTS},
             **{name: or_zero(name) for name in (*ROLLUP_AMOUNTS, *PENALTY_PARTS)},
             "eligible": eligible_energy(),
-            "closed": is_true(F.col("close_date") <= F.lit(run_date)),
+            "closed": is_closed(run_date),
             "has_customers": F.col("installations").isNotNull(),
             "has_billings": is_true(F.col("issued_count") > 0),
             "ingested_at": F.greatest("_ingested_at", "ingested_at"),

@@ -19,6 +19,7 @@ from wattledger.functions.decimals import (
 )
 from wattledger.functions.text import has_paid_status
 from wattledger.operators.joins import lookup
+from wattledger.plans.instruments import INSTRUMENT_COUNTS
 from wattledger.plans.terms import CUSTOMER_MONTH, GRACE_DAYS, PLANT, PLANT_MONTH
 
 # Labels of the aging buckets and ledger classes, as the finance team reads them.
@@ -73,21 +74,22 @@ def settle_customers(
     billings: DataFrame,
     instrument_counts: DataFrame,
     grace_days: int = GRACE_DAYS,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """One row per customer month, billed or not, with the generator's share of what was paid.
 
     The generator is credited its gross value in the proportion of principal paid to amount billed. Money is prorated,
     while energy credits count in full as soon as the billing is paid. A row whose credit fits no amount is marked
-    ``out_of_range``, to be set aside.
+    ``out_of_range``, to be set aside. ``per`` names further key columns that all inputs have, such as a close.
     """
-    linked = _link_charges(charges, billings, instrument_counts, grace_days)
-    rows = _attach_winning_charge(customers, linked).withColumns(
+    linked = _link_charges(charges, billings, instrument_counts, grace_days, per)
+    rows = _attach_winning_charge(customers, linked, [*CUSTOMER_MONTH, *per]).withColumns(
         {
             "ingested_at": F.greatest("_ingested_at", "linked_at"),
             "bucket": F.coalesce("bucket", F.lit(PENDING)),
             "settled": try_multiply("gross", try_ratio("principal", "billing_amount")),
             **{flag: is_true(flag) for flag in ("issued", "paid", "on_time", "late")},
-            **{count: F.coalesce(count, F.lit(0)) for count in ("instruments", "slips", "pixs", "paid_instruments")},
+            **{count: F.coalesce(count, F.lit(0)) for count in INSTRUMENT_COUNTS},
         }
     )
     return rows.withColumns(
@@ -128,7 +130,9 @@ def unbooked_receipts(settlement: DataFrame) -> DataFrame:
     return settlement.where(F.col("cash_month").isNotNull() & ~all_present(PLANT))
 
 
-def _link_charges(charges: DataFrame, billings: DataFrame, instrument_counts: DataFrame, grace_days: int) -> DataFrame:
+def _link_charges(
+    charges: DataFrame, billings: DataFrame, instrument_counts: DataFrame, grace_days: int, per: Sequence[str]
+) -> DataFrame:
     """Give each charge its billing, its instrument counts and the newest load time among them (``linked_at``)."""
     billing_details = named(
         due_date="due_date",
@@ -137,31 +141,32 @@ def _link_charges(charges: DataFrame, billings: DataFrame, instrument_counts: Da
         billing_created_at="create_at",
         billing_ingested_at="_ingested_at",
     )
-    per_billing = age_payments(billings, grace_days, billing_details).join(instrument_counts, "billing_id", "full")
+    billing = ["billing_id", *per]
+    per_billing = age_payments(billings, grace_days, [*billing_details, *per]).join(instrument_counts, billing, "full")
     charges = charges.select(
-        *CUSTOMER_MONTH,
+        *(*CUSTOMER_MONTH, *per),
         *("charge_id", "billing_id", "place_id"),
         *named(charge_amount="amount", charge_status="status", charge_created_at="create_at", linked_at="_ingested_at"),
     )
     other_times = ("billing_ingested_at", "instruments_ingested_at")
-    linked = lookup(charges, per_billing, ["billing_id"])
+    linked = lookup(charges, per_billing, billing)
     return linked.withColumn("linked_at", F.greatest("linked_at", *other_times)).drop(*other_times)
 
 
-def _attach_winning_charge(customers: DataFrame, linked: DataFrame) -> DataFrame:
+def _attach_winning_charge(customers: DataFrame, linked: DataFrame, month: list[str]) -> DataFrame:
     """Join each customer month to one charge: newest load over customer and charge, then greatest charge id.
 
     Only two charges of a month can win: the newest, or, when the customer row is at least as new and all tie, the one
     with the greatest id. Reducing to these two first makes the join one to one, however many charges a month has.
     """
-    charge = F.struct(*[name for name in linked.columns if name not in CUSTOMER_MONTH])
+    charge = F.struct(*[name for name in linked.columns if name not in month])
     # Packed beforehand, a charge moves through the aggregation as plain bytes instead of field by field.
-    packed = linked.select(*CUSTOMER_MONTH, "linked_at", "charge_id", charge.alias("charge"))
-    finalists = packed.groupBy(*CUSTOMER_MONTH).agg(
+    packed = linked.select(*month, "linked_at", "charge_id", charge.alias("charge"))
+    finalists = packed.groupBy(*month).agg(
         *named(newest=F.max_by("charge", F.struct("linked_at", "charge_id")), greatest=F.max_by("charge", "charge_id"))
     )
     winner = F.when(F.col("newest.linked_at") > F.col("_ingested_at"), F.col("newest")).otherwise(F.col("greatest"))
-    joined = customers.join(finalists, CUSTOMER_MONTH, "left")
+    joined = customers.join(finalists, month, "left")
     return joined.withColumn("winner", winner).select(*customers.columns, "winner.*")
 
 

@@ -7,7 +7,7 @@ from wattledger.plans.performance import PENALTY_PARTS, RATIOS, ROLLUP_AMOUNTS,
 from wattledger.plans.settlement import LEDGER_KEY
 from wattledger.plans.terms import CUSTOMER_MONTH, PLANT, PLANT_MONTH
 from wattledger.schemas import DATE, DECIMAL, FLAG, LONG, TEXT, TIME, schema
-from wattledger.sinks.tables import TableSpec
+from wattledger.sinks.tables import MONTHLY, TableSpec
 from wattledger.sources.entities import EDGES, PAYMENT_AMOUNTS
 from wattledger.sources.raw import CLOSE_SCHEMA
 
@@ -22,6 +22,7 @@ SPLIT_EDGES = replace(
     cluster_by=("target_type", "source_id"),
 )
 
+INSTRUMENT_KEY = ("instrument_type", "instrument_id")
 INSTRUMENTS = TableSpec(
     name="payment_instruments",
     schema=schema(
@@ -32,7 +33,7 @@ INSTRUMENTS = TableSpec(
         (TEXT, "receiver_id receiver_type"),
         (TIME, "ingestion_time _ingested_at"),
     ),
-    required=("instrument_type", "instrument_id", "source", "billing_id", "place_id"),
+    required=(*INSTRUMENT_KEY, "source", "billing_id", "place_id"),
     partition_by="due_date",
     cluster_by=("billing_id", "instrument_type", "status"),
 )
@@ -68,6 +69,7 @@ SETTLEMENT = TableSpec(
     ),
     required=tuple(CUSTOMER_MONTH),
     partition_by="accrual_month",
+    period=MONTHLY,
     cluster_by=(*PLANT, "billing_status"),
     rejected_if="out_of_range",
 )
@@ -87,6 +89,7 @@ CASH_LEDGER = TableSpec(
     ),
     required=(*LEDGER_KEY, "settled"),
     partition_by="cash_month",
+    period=MONTHLY,
     cluster_by=tuple(PLANT_MONTH),
 )
 
@@ -104,6 +107,7 @@ PERFORMANCE = TableSpec(
     ),
     required=tuple(PLANT_MONTH),
     partition_by="accrual_month",
+    period=MONTHLY,
     cluster_by=tuple(PLANT),
     rejected_if="out_of_range",
 )
@@ -125,5 +129,9 @@ CLOSES = TableSpec(
         "processado_em",
     ),
     partition_by="dt_mes_referencia",
+    period=MONTHLY,
     cluster_by=("gerador", "usina", "cod_distribuidora"),
 )
+
+# The closes that a run had prepared, and dropped because an overlapping run published the same plant months first.
+DISCARDED_CLOSES = replace(CLOSES, name="discarded_closes")

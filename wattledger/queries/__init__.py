@@ -7,8 +7,14 @@ The ``sql`` folder states most of the results a second time, in DuckDB's dialect
 from pyspark.sql import SparkSession
 
 from wattledger.session import scratch_folder
+from wattledger.sinks.editions import Edition
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to."""
     return str(output_dir) if output_dir else scratch_folder(spark, "output")
+
+
+def output_edition(spark: SparkSession, output_dir: str | None) -> Edition:
+    """The current tables of the folder that a job writes to."""
+    return Edition(spark, output_folder(spark, output_dir))

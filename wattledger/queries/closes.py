@@ -7,30 +7,43 @@ job over the close table takes the input's stored closes, and a job over all tab
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.errors import DataQualityError
+from wattledger.functions import named
 from wattledger.jobs.close import (
     CloseRun,
+    Publication,
     PublishedBooks,
     attach_presentation,
     keep_findings,
     present,
-    publish_closes,
     refined_table,
 )
+from wattledger.jobs.increments import close_increment
 from wattledger.jobs.ingest import ingest_downloads
 from wattledger.jobs.published import CLOSE_LOAD, TRUSTED_LOADS, PublishedClose
+from wattledger.operators.joins import lookup
 from wattledger.plans import closes, controls, tables
 from wattledger.plans.books import Books
-from wattledger.plans.terms import DEFAULT_RUN_DATE, PLANT_MONTH, run_time
+from wattledger.plans.terms import DEFAULT_RUN_DATE, PLANT_MONTH, end_of_day, run_time
 from wattledger.queries import output_folder
-from wattledger.session import configure, materialize
+from wattledger.schemas import INGESTED_AT
+from wattledger.session import concurrently, configure, materialize
+from wattledger.sinks.editions import Edition
 from wattledger.sinks.files import parquet_sql
 from wattledger.sources.entities import ENTITIES
 from wattledger.sources.raw import discover_raw_tables, read_input
 from wattledger.sources.snapshots import read_downloads
 
 STORED_CLOSES_VIEW = "stored_closes_presentation"
+DEFAULT_PREVIOUS_RUN = dt.date(2025, 8, 1)
+DEFAULT_OVERLAPPED_RUN = dt.date(2025, 4, 1)
+
+_PUBLISHED_FIGURES = (
+    *(*PLANT_MONTH, "close_date", "close_status", "rate", "revenue", "grid_fee"),
+    *("generator_payout", "platform_share", "processed_at"),
+)
 
 
 def publish_payouts_once(
@@ -42,11 +55,38 @@ def publish_payouts_once(
 ) -> DataFrame:
     """Add the newly closed plant months to a copy of the stored closes, and return the whole table with origins."""
     stored = _stored_closes(spark, data_dir)
-    published = publish_closes(Books.read(spark, data_dir, run_date), output_folder(spark, output_dir), stored, strict)
-    return closes.with_report_names(closes.mark_origin(published, stored)).selectExpr(
-        *(*PLANT_MONTH, "close_date", "close_status", "rate", "revenue", "grid_fee"),
-        *("generator_payout", "platform_share", "processed_at", "origin"),
-    )
+    publication = Publication(Books.read(spark, data_dir, run_date), output_folder(spark, output_dir), stored, strict)
+    published = closes.mark_origin(publication.publish(), stored)
+    return closes.with_report_names(published).select(*_PUBLISHED_FIGURES, "origin")
+
+
+def publish_overlapping_closes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: dt.date = DEFAULT_OVERLAPPED_RUN,
+    run_date: dt.date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Prepare an earlier close and today's side by side, publish them in that order, and tell where they competed.
+
+    The second is refused, and then adds only what the first left open. Every row of the close table is returned with
+    its ``origin`` and, if both runs had prepared it, the payout that the second discarded.
+    """
+    folder, stored = output_folder(spark, output_dir), _stored_closes(spark, data_dir)
+    table = refined_table(Edition(spark, folder), tables.CLOSES)
+    if not table.version:
+        table.replace(stored, strict=True)
+    books = Books.read(spark, data_dir, run_date)
+    first, second = concurrently(spark, lambda own: Publication(own, folder), [books.as_of(first_run), books])
+    first.publish()
+    published = closes.with_report_names(closes.mark_origin(second.publish(), stored))
+
+    discarded = closes.with_report_names(refined_table(Edition(spark, folder), tables.DISCARDED_CLOSES).read())
+    is_second = F.col("processed_at") == F.lit(run_time(run_date))
+    lost = discarded.where(is_second).groupBy(*PLANT_MONTH).agg(F.max("generator_payout").alias("discarded_payout"))
+    origin = F.when(F.col("origin") == "stored", "stored").when(is_second, "second").otherwise("first")
+    outcome = named(origin=origin, contested=F.col("discarded_payout").isNotNull())
+    return lookup(published, lost, PLANT_MONTH).select(*_PUBLISHED_FIGURES, *outcome, "discarded_payout")
 
 
 def monthly_close_run(
@@ -65,6 +105,26 @@ def monthly_close_run(
     return controls.control_totals(totalled | {CLOSE_LOAD: (written[tables.CLOSES.name], "vlr_repasse_gerador_brl")})
 
 
+def incremental_close_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_through: dt.date = DEFAULT_PREVIOUS_RUN,
+    run_date: dt.date = DEFAULT_RUN_DATE,
+    strict: bool = False,
+) -> DataFrame:
+    """Advance all trusted tables and the close by the rows loaded after a day, and report each plant month's change.
+
+    If no close has been run into the output folder yet, a full one is first run as of that day.
+    """
+    folder, is_earlier = output_folder(spark, output_dir), F.col(INGESTED_AT) < F.lit(end_of_day(loaded_through))
+    raw = {entity: read_input(spark, data_dir, entity.raw_name) for entity in ENTITIES}
+    if not Edition(spark, folder).terms:
+        start = CloseRun(spark, folder, loaded_through, strict=strict)
+        start.run(lambda entity: raw[entity].where(is_earlier), _stored_closes(spark, data_dir))
+    return close_increment(spark, lambda entity: raw[entity].where(~is_earlier), folder, run_date, strict)
+
+
 def snapshots_to_payouts(
     spark: SparkSession,
     data_dir: str,
@@ -117,8 +177,8 @@ def late_recovery_payouts(
     Without a published close, the rates are those that publishing on the run date would leave in the close table.
     """
     if published_dir:
-        close_table = PublishedClose(spark, published_dir).closes.read()
-        return closes.share_late_recoveries(PublishedBooks.open(spark, published_dir).cash_ledger, close_table)
+        published = PublishedClose(spark, published_dir)
+        return closes.share_late_recoveries(PublishedBooks.of(published.edition).cash_ledger, published.closes.read())
     books = Books.read(spark, data_dir, run_date)
     books.settlement_with_rejected = materialize(books.settlement_with_rejected, "settlement")
     due = closes.as_close_rows(books.payouts, run_time(run_date))
@@ -157,8 +217,8 @@ def close_population(spark: SparkSession, data_dir: str, published_dir: str | No
 def _stored_closes(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     if not published_dir:
         return read_input(spark, data_dir, "stored_closes")
-    table = refined_table(spark, published_dir, tables.CLOSES)
-    if not table.versions():
+    table = refined_table(Edition(spark, published_dir), tables.CLOSES)
+    if not table.version:
         raise DataQualityError(f"No close has been published in {published_dir}")
     return table.read()
 

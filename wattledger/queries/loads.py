@@ -14,6 +14,7 @@ from wattledger.operators.normalize import Entity
 from wattledger.plans.terms import end_of_day
 from wattledger.queries import output_folder
 from wattledger.schemas import INGESTED_AT
+from wattledger.sinks.editions import Edition
 from wattledger.sources import entities
 from wattledger.sources.raw import read_input
 
@@ -80,13 +81,14 @@ def upsert_billings(
     entity, folder = entities.BILLINGS, output_folder(spark, output_dir)
     raw = read_input(spark, data_dir, entity.raw_name)
     earlier = F.col(INGESTED_AT) < F.lit(end_of_day(loaded_through))
-    table = loads.entity_table(spark, folder, entity)
-    if not table.versions():
+    if not loads.entity_table(Edition(spark, folder), entity).version:
         loads.load_entity(entity, raw.where(earlier), folder)
-    loads.merge_increment(entity, raw.where(~earlier), folder)
+    edition = Edition(spark, folder)
+    change = loads.stage_increment(edition, entity, raw.where(~earlier))
+    edition.publish()
     # A winner from the increment has a later load time, so these columns are enough to tell that a billing changed.
     shown = ("status", "amount", "billing_paid_total", INGESTED_AT)
-    return loads.describe_last_change(table, entity.key, shown).select(
+    return loads.describe_change(loads.entity_table(edition, entity), change, entity.key, shown).select(
         "billing_id", "action", F.col("old.status").alias("old_status"), *[f"new.{name}" for name in shown]
     )
 

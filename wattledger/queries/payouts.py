@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs.close import checked_payouts
 from wattledger.jobs.loads import trusted_table
-from wattledger.plans import audits, payout, tables
+from wattledger.plans import audits, band_changes, payout, tables
 from wattledger.plans.books import Books
-from wattledger.plans.performance import RATIOS, ROLLUP_AMOUNTS, ROLLUP_COUNTS
+from wattledger.plans.performance import PERFORMANCE_FIGURES, ROLLUP_AMOUNTS, ROLLUP_COUNTS
 from wattledger.plans.terms import DEFAULT_RUN_DATE, PLANT_MONTH
-from wattledger.queries import output_folder
+from wattledger.queries import output_edition
 from wattledger.session import materialize
 
 DEFAULT_FROZEN_DATE = dt.date(2025, 4, 1)
@@ -25,12 +25,8 @@ def plant_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Load the performance of every plant month, and return the figures that decide its band and its close."""
-    table = trusted_table(spark, output_folder(spark, output_dir), tables.PERFORMANCE)
-    return table.replace(Books.read(spark, data_dir, run_date).performance).selectExpr(
-        *(*PLANT_MONTH, "installations", "issued_count", "on_time_count", "late_count"),
-        *("injected", "contracted", "generated", "eligible", "credits_received", "credits", "credits_on_time"),
-        *("gross", "gross_issued", "settled_on_time", "settled_late", "penalties", *RATIOS, "close_date", "closed"),
-    )
+    table = trusted_table(output_edition(spark, output_dir), tables.PERFORMANCE)
+    return table.replace(Books.read(spark, data_dir, run_date).performance).select(*PLANT_MONTH, *PERFORMANCE_FIGURES)
 
 
 def band_coverage_check(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -51,7 +47,7 @@ def payout_report(
     strict: bool = False,
 ) -> DataFrame:
     """Work out what generator and platform get for every closed plant month, after listing the withheld ones."""
-    return checked_payouts(Books.read(spark, data_dir, run_date), output_folder(spark, output_dir), strict)
+    return checked_payouts(Books.read(spark, data_dir, run_date), output_edition(spark, output_dir), strict)
 
 
 def generator_statements(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -59,6 +55,11 @@ def generator_statements(spark: SparkSession, data_dir: str, run_date: dt.date =
     return payout.generator_statements(Books.read(spark, data_dir, run_date).payouts)
 
 
+def plant_band_changes(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Compare closed performance between plants and months, with each change of fee band and the room left in it."""
+    return band_changes.band_changes(Books.read(spark, data_dir, run_date).payouts)
+
+
 def close_drift(
     spark: SparkSession, data_dir: str, frozen_on: dt.date = DEFAULT_FROZEN_DATE, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from wattledger.jobs.loads import trusted_table
 from wattledger.plans import audits, controls, instruments, receivables, settlement, tables
 from wattledger.plans.books import Books
 from wattledger.plans.terms import DEFAULT_RUN_DATE
-from wattledger.queries import output_folder
+from wattledger.queries import output_edition
 from wattledger.sources.entities import BILLINGS
 
 DEFAULT_LEDGER_DATE = dt.date(2025, 8, 1)
@@ -20,7 +20,7 @@ def payment_instruments(
 ) -> DataFrame:
     """Load slips and transfers into one table, each tied to its billing. Slips without a billing are quarantined."""
     rows = Books.read(spark, data_dir).unified_instruments(*tables.INSTRUMENT_DETAILS)
-    return trusted_table(spark, output_folder(spark, output_dir), tables.INSTRUMENTS).replace(rows, strict)
+    return trusted_table(output_edition(spark, output_dir), tables.INSTRUMENTS).replace(rows, strict)
 
 
 def instrument_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def customer_settlement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the settlement of every customer month, and return its figures without the tracing columns."""
-    table = trusted_table(spark, output_folder(spark, output_dir), tables.SETTLEMENT)
+    table = trusted_table(output_edition(spark, output_dir), tables.SETTLEMENT)
     rows = table.replace(Books.read(spark, data_dir).settlement_with_rejected, strict)
     return rows.drop(*tables.SETTLEMENT_TRACE.names)
 
@@ -51,7 +51,7 @@ def customer_settlement(
 def cash_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load each plant's receipts by accrual month, cash month and class. Receipts without a plant are quarantined."""
     rows = settlement.book_cash(Books.read(spark, data_dir).settlement)
-    return trusted_table(spark, output_folder(spark, output_dir), tables.CASH_LEDGER).replace(rows, strict)
+    return trusted_table(output_edition(spark, output_dir), tables.CASH_LEDGER).replace(rows, strict)
 
 
 def aging_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,10 @@ _DATE = r"\d{4}-\d\d?-\d\d?"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 
 # The ``dated_`` statements give a table as of each of the ``run_dates``. Only these results need the earlier ones.
-_LOOKING_BACK = ("upsert_billings", "check_ledger_rollup", "close_drift", "stream_monthly_close")
+_LOOKING_BACK = (
+    *("upsert_billings", "check_ledger_rollup", "close_drift"),
+    *("stream_monthly_close", "incremental_close_run", "publish_overlapping_closes"),
+)
 
 # DuckDB divides decimals as doubles, so products and ratios are worked out on whole billionths.
 MACROS = {

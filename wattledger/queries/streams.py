@@ -81,4 +81,4 @@ def stream_monthly_close(
         output_folder(spark, output_dir),
         first_run,
         run_date,
-    )
+    ).published()

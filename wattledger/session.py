@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Payment dates are UTC dates, overflowing money must raise, and hot join keys must be split.
 REQUIRED_SETTINGS = {
@@ -38,6 +39,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Every reader of this library calls it."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # Spark would otherwise start one task per day folder just to list it.
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism)))
     return spark
 
 

@@ -1,36 +1,37 @@
-"""Tables that are replaced all or nothing.
+"""Tables that are replaced or changed all or nothing.
 
-Overwriting a Parquet folder destroys the old rows before the new ones are safe. Each refresh therefore goes to a new
-numbered folder, is checked there, and counts only once an empty marker file is put into it. Readers take the highest
-marked folder, so a failed or stopped load leaves the previous table readable. A version may hold only some periods
-and name the earlier versions that hold the others. Nothing is ever deleted; expiring the folders that are not
-``in_use`` is left to the storage's retention rules. A table has one writer at a time.
+Overwriting a Parquet folder destroys the old rows before the new ones are safe. Each version therefore goes to a new
+folder, is checked there, and counts only once its edition is published, so a failed or stopped load leaves the previous
+table readable. A version lists the folders that hold its rows. After a change, those of untouched periods are still
+the earlier ones. Nothing is ever deleted; expiring what is not ``in_use`` is left to the storage's retention rules.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.errors import DataQualityError
 from wattledger.functions import all_present
-from wattledger.operators.sets import names_that_hold, union_all
-from wattledger.session import configure
-from wattledger.sinks.files import Files, escape_glob, parquet_sql, read_folders
+from wattledger.operators.joins import without_keys
+from wattledger.operators.sets import names_that_hold, net_difference
+from wattledger.session import materialize
+from wattledger.sinks.editions import Edition
+from wattledger.sinks.files import escape_glob, parquet_sql, read_folders
 
-PUBLISHED_MARKER = "_PUBLISHED"
-SCHEMA_FILE = "_schema.json"
-INHERITED_FILE = "_inherited.json"
-PERIOD_SETTING = "spark.wattledger.partitionPeriod"
-PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+VERSION_FILE = "_version.json"
+DAILY, MONTHLY = "yyyy-MM-dd", "yyyy-MM"
+# The period of rejected and undated rows, and of all rows of a table without a date.
+NO_PERIOD = "none"
 
 # No source column may have a hyphen in its name, so none can clash with these.
-_STATE, _PERIOD = "row-state", "row-period"
-_NO_PERIOD = "none"
+_STATE, _PERIOD, _GAINED = "row-state", "row-period", "rows-gained"
 
 
 def new_folder(path: str, number: int) -> str:
@@ -48,7 +49,7 @@ class TableSpec:
     """The columns and physical layout of a table.
 
     Rows with a null in a ``required`` column, or with the flag ``rejected_if``, go to the quarantine. The others are
-    partitioned by the date ``partition_by``, in folders of a month or a day, and within each day sorted by
+    partitioned by the date ``partition_by``, in one folder per ``period``, and within each day sorted by
     ``cluster_by``. Only a table that ``evolves`` may change its columns.
     """
 
@@ -59,6 +60,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     evolves: bool = False
     rejected_if: str | None = None
+    period: str = DAILY
 
     def is_complete(self) -> Column:
         """Whether a row has all its required values, and is not flagged for rejection."""
@@ -72,112 +74,143 @@ class TableSpec:
             raise DataQualityError(f"{self.name} needs the columns {sorted(missing)}")
         return rows.to(self.schema)
 
-    def partitions(self, period_format: str) -> dict[str, Column]:
+    def period_of_row(self) -> Column:
+        """The name of the period that a row belongs in."""
+        day = F.col(self.partition_by) if self.partition_by else F.lit(None)
+        return F.coalesce(F.when(self.is_complete(), F.date_format(day, self.period)), F.lit(NO_PERIOD))
+
+    def partitions(self) -> dict[str, Column]:
         """The values that name a row's folder."""
         columns = {}
         if self.required:
             columns[_STATE] = F.when(self.is_complete(), "accepted").otherwise("rejected")
         if self.partition_by:
-            period = F.when(self.is_complete(), F.date_format(self.partition_by, period_format))
-            columns[_PERIOD] = F.coalesce(period, F.lit(_NO_PERIOD))
+            columns[_PERIOD] = self.period_of_row()
         return columns
 
 
+class Change(NamedTuple):
+    """The rows, accepted or not, that a table lost and gained. An updated row is in both."""
+
+    removed: DataFrame
+    added: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The changed rows, as they were and as they are."""
+        return self.removed.union(self.added)
+
+
+class _Part(NamedTuple):
+    folder: str
+    rejected: bool
+    period: str
+
+
 class Table:
-    """One table below an output folder, together with its quarantine."""
-
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = configure(spark)
-        self.spec = spec
-        self.path = f"{root}/{spec.name}"
-        self._files = Files(spark, self.path)
-
-    def versions(self) -> list[str]:
-        """The published folders, oldest first."""
-        return [f"{self.path}/{name}" for name in self._files.folders_holding(self.path, PUBLISHED_MARKER)]
-
-    def read(self, version: str | None = None, month: str | None = None) -> DataFrame:
-        """The accepted rows of the current (or given) version, optionally of one month only, such as ``2025-01``."""
-        rows = self._scan(version)
-        if self.spec.required:
-            rows = rows.where(F.col(_STATE) == "accepted")
-        if month:
-            rows = rows.where(F.col(_PERIOD).startswith(month))
-        return rows.selectExpr(*self._columns())
-
-    def written_schema(self, version: str) -> StructType:
-        """The columns that a version was written with."""
-        return StructType.fromJson(json.loads(self._files.read(f"{version}/{SCHEMA_FILE}")))
-
-    def read_with_rejected(self) -> DataFrame:
-        """The accepted and the quarantined rows together."""
-        return self._scan(None).selectExpr(*self._columns())
-
-    def periods_of(self, rows: DataFrame, key: Sequence[str] = ()) -> set[str]:
-        """The periods that rows belong in and, given a ``key``, those in which the table now holds the same keys.
-
-        Periods are months or days, so the calendar bounds their number. Those written before the setting changed from
-        one to the other are included, which has the next change lay the table out anew.
-        """
-        periods = rows.select(self._partitions()[_PERIOD].alias(_PERIOD))
-        if key:
-            holding = self._scan(None).select(*key, _PERIOD).join(rows.select(*key), list(key), "left_semi")
-            periods = periods.union(holding.select(_PERIOD))
-        outdated = {name for name in self._holders().keys() - {_NO_PERIOD} if len(name) != len(self._period_format())}
-        return outdated | {period for (period,) in periods.distinct().collect()}
+    """One table of an edition, together with its quarantine. Reads see what the edition has staged."""
+
+    def __init__(self, edition: Edition, layer: str, spec: TableSpec):
+        self.edition, self.spec = edition, spec
+        self._name = f"{layer}/{spec.name}"
+        self.path = f"{edition.root}/{self._name}"
+        self._description, self._scan = cache(self._describe), cache(self._open)
+
+    @property
+    def version(self) -> str | None:
+        """The name of the current version's folder, or None if the table has never been written."""
+        return self.edition.version(self._name)
+
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The accepted rows, optionally of some months only, such as ``2025-01``. Other folders are not even listed."""
+        return self._scan(*[part for part in self._parts(months) if not part.rejected])
+
+    def read_with_rejected(self, months: Collection[str] | None = None) -> DataFrame:
+        """The accepted rows, optionally of some months only, together with all quarantined ones."""
+        return self._scan(*self._parts(months))
+
+    def quarantine(self) -> DataFrame:
+        """The rejected rows, with the ``missing`` columns of each."""
+        missing = names_that_hold({name: F.col(name).isNull() for name in self.spec.required})
+        return self._scan(*[part for part in self._parts() if part.rejected]).withColumn("missing", missing)
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
-        """The accepted and the quarantined rows of some periods. The files of the others are not opened."""
-        return self._scan(None).where(F.col(_PERIOD).isin(*periods)).selectExpr(*self._columns())
-
-    def replace_periods(self, rows: DataFrame, periods: Collection[str], strict: bool = False) -> DataFrame:
-        """Make these rows the content of the given periods, leave all others where they are, and read the table."""
-        kept = {period: name for period, name in self._holders().items() if period not in periods}
-        version = self._stage_checked(rows, strict)
-        self._files.create(f"{version}/{INHERITED_FILE}", json.dumps(kept))
-        self.publish(version)
-        return self.read(version)
-
-    def last_change(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The accepted rows that the last of several versions replaced, those it wrote, and those it left alone."""
-        versions = self.versions()[-2:]
-        before, after = (self._scan(version).where(F.col(_STATE) == "accepted") for version in versions)
-        untouched = F.col(_PERIOD).isin(*self._inherited(versions[-1]))
-        parts = before.where(~untouched), after.where(~untouched), after.where(untouched)
-        return tuple(part.selectExpr(*self._columns()) for part in parts)
+        """The accepted and the quarantined rows of some periods."""
+        return self._scan(*[part for part in self._parts() if part.period in periods])
+
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that rows belong in. These are months or days, so the calendar bounds their number."""
+        return {period for (period,) in rows.select(self.spec.period_of_row()).distinct().collect()}
+
+    def written_schema(self) -> StructType:
+        """The columns that the current version was written with."""
+        return StructType.fromJson(self._description(self.version)["schema"])
 
     def as_sql(self) -> str:
-        """A subquery that any session can run for the rows that a partitioned table now holds."""
-        columns = ", ".join(self._columns())
+        """A subquery that any session can run for the rows that the table now holds."""
+        if folders := [part.folder for part in self._parts() if not part.rejected]:
+            return f"(SELECT * FROM {parquet_sql(self.path, folders)})"
         typed_nulls = ", ".join(f"CAST(NULL AS {own.dataType.simpleString()}) `{own.name}`" for own in self.spec.schema)
-        parts = [f"SELECT {typed_nulls} WHERE false"]
-        for name, periods in _periods_by_holder(self._holders()).items():
-            accepted = f"`{_STATE}` = 'accepted' AND CAST(`{_PERIOD}` AS string) IN ({', '.join(map(repr, periods))})"
-            parts.append(f"SELECT {columns} FROM {parquet_sql(f'{self.path}/{name}')} WHERE {accepted}")
-        return f"({' UNION ALL '.join(parts)})"
+        return f"(SELECT {typed_nulls} WHERE false)"
 
     def in_use(self) -> set[str]:
         """The version folders that the current table reads from."""
-        return {*self.versions()[-1:], *(f"{self.path}/{name}" for name in self._holders().values())}
+        versions = {self.version, *(part.folder.partition("/")[0] for part in self._parts())}
+        return {f"{self.path}/{version}" for version in versions if version}
 
-    def quarantine(self) -> DataFrame:
-        """The rows that the last load rejected, with the ``missing`` columns of each."""
-        missing = names_that_hold({name: F.col(name).isNull() for name in self.spec.required})
-        return self._scan(None).where(F.col(_STATE) == "rejected").select(*self._columns(), missing.alias("missing"))
-
-    def replace(self, rows: DataFrame, strict: bool = False, run_id: str | None = None) -> DataFrame:
-        """Make these rows the table, and read them back. In strict mode a rejected row fails the load."""
-        version = self._stage_checked(rows, strict)
-        self.publish(version, run_id)
-        return self.read(version)
-
-    def stage(self, rows: DataFrame) -> str:
-        """Write a new version that readers do not see yet, and return its folder."""
-        published = self.versions()
-        if published and not self.spec.evolves:
-            self._check_definition(published[-1])
-        version = new_folder(self.path, folder_number(published[-1]) + 1 if published else 0)
-        partitions = self._partitions()
+    def replace(self, rows: DataFrame, strict: bool = False) -> DataFrame:
+        """Make these rows the table, publish its edition, and read them back."""
+        self.stage(rows, strict)
+        self.edition.publish()
+        return self.read()
+
+    def stage(self, rows: DataFrame, strict: bool = False, periods: Collection[str] | None = None) -> None:
+        """Write a version in which these rows are the whole table, or else the content of the given ``periods``.
+
+        In strict mode, a version with a rejected row is an error and is not staged.
+        """
+        if self.version and not self.spec.evolves:
+            self._check_definition()
+        if self.version and periods is not None and not periods:
+            return
+        version = new_folder(self.path, self.edition.number + 1).rpartition("/")[2]
+        untouched = [] if periods is None else [part for part in self._parts() if part.period not in periods]
+        parts = untouched + self._write(rows, version)
+        if strict and (rejects := [f"{self.path}/{part.folder}" for part in parts if part.rejected]):
+            raise DataQualityError(f"{self.spec.name}: rows lack required values or are out of range, see {rejects[0]}")
+        description = {"schema": self.spec.schema.jsonValue(), "period": self.spec.period, "parts": parts}
+        self.edition.files.create(f"{self.path}/{version}/{VERSION_FILE}", json.dumps(description))
+        self.edition.stage(self._name, version)
+
+    def stage_change(self, old: DataFrame, new: DataFrame, key: Sequence[str], strict: bool = False) -> Change:
+        """Put ``new`` rows in the place of ``old`` ones, each of which is the only stored row with its ``key``.
+
+        Rows that are in both do not count as changed, and only the periods that gain or lose a row are rewritten.
+        """
+        difference = net_difference(self.spec.conform(old), self.spec.conform(new), _GAINED)
+        difference, gained = materialize(difference, f"{self.spec.name}-change"), F.col(_GAINED)
+        copies = difference.where(gained > 0).withColumn(_GAINED, F.explode(F.sequence(F.lit(1), gained)))
+        change = Change(difference.where(gained < 0).drop(_GAINED), copies.drop(_GAINED))
+        periods = self.periods_of(difference)
+        staying = without_keys(self.read_periods(periods), change.removed.select(*key))
+        self.stage(staying.union(change.added), strict, periods)
+        return change
+
+    def remember(self, run_id: str) -> None:
+        """Note that a run has written the current version, so that it can ``recall`` it after a stop."""
+        self.edition.files.create(f"{self.path}/{self.version}/{_run_marker(run_id)}")
+
+    def recall(self, run_id: str) -> bool:
+        """Stage the version that a run has written before, and tell whether there is one that is not outdated."""
+        written = self.edition.files.folders_holding(self.path, _run_marker(run_id))
+        current = self.version or ""
+        usable = [own for own in written if own == current or own.partition("-")[0] > current.partition("-")[0]]
+        if usable:
+            self.edition.stage(self._name, usable[-1])
+        return bool(usable)
+
+    def _write(self, rows: DataFrame, version: str) -> list[_Part]:
+        partitions = self.spec.partitions()
         rows, order = self.spec.conform(rows).withColumns(partitions), self.spec.cluster_by
         if self.spec.partition_by:
             # Unlike a repartition, a rebalance splits a large period over as many tasks as it needs.
@@ -185,65 +218,31 @@ class Table:
             order = (F.to_date(self.spec.partition_by), *order)
         if order:
             rows = rows.sortWithinPartitions(*partitions, *order)
-        rows.write.partitionBy(*partitions).parquet(version)
-        self._files.create(f"{version}/{SCHEMA_FILE}", self.spec.schema.json())
-        return version
-
-    def publish(self, version: str, run_id: str | None = None) -> None:
-        """Switch readers to a staged version."""
-        if run_id:
-            self._files.create(f"{version}/_RUN_{run_id}")
-        self._files.create(f"{version}/{PUBLISHED_MARKER}")
-
-    def was_published_by(self, run_id: str | None) -> bool:
-        """Whether the current version comes from this run, so that a resumed run can skip the load."""
-        return bool(run_id) and any(self._files.exists(f"{version}/_RUN_{run_id}") for version in self.versions()[-1:])
-
-    def _partitions(self) -> dict[str, Column]:
-        return self.spec.partitions(self._period_format())
-
-    def _period_format(self) -> str:
-        return PERIOD_FORMATS[self.spark.conf.get(PERIOD_SETTING, "month")]
-
-    def _stage_checked(self, rows: DataFrame, strict: bool) -> str:
-        version = self.stage(rows)
-        quarantine = f"{version}/{_STATE}=rejected"
-        if strict and self._files.exists(quarantine):
-            raise DataQualityError(f"{self.spec.name}: rows lack required values or are out of range, see {quarantine}")
-        return version
-
-    def _holders(self) -> dict[str, str]:
-        """For each period of the current table, the name of the version that holds it."""
-        for current in self.versions()[-1:]:
-            folders = self._files.names(f"{escape_glob(current)}/{_STATE}=*/{_PERIOD}=*")
-            return self._inherited(current) | {name.partition("=")[2]: current.rpartition("/")[2] for name in folders}
-        return {}
-
-    def _inherited(self, version: str) -> dict[str, str]:
-        """For each period that a version did not write, the name of the version that holds it."""
-        path = f"{version}/{INHERITED_FILE}"
-        return json.loads(self._files.read(path)) if self._files.exists(path) else {}
-
-    def _columns(self) -> list[str]:
-        return [f"`{name}`" for name in self.spec.schema.names]
-
-    def _scan(self, version: str | None) -> DataFrame:
-        schema = StructType(list(self.spec.schema))
-        if self.spec.required:
-            schema.add(_STATE, "string")
-        if self.spec.partition_by:
-            schema.add(_PERIOD, "string")
-        own = [version] if version else self.versions()[-1:]
-        parts = [read_folders(self.spark, schema, own)]
-        for name, periods in _periods_by_holder(self._inherited(*own) if own else {}).items():
-            parts.append(read_folders(self.spark, schema, [f"{self.path}/{name}"]).where(F.col(_PERIOD).isin(periods)))
-        return union_all(parts)
-
-    def _check_definition(self, version: str) -> None:
-        stored = self.written_schema(version)
+        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{version}")
+
+        folders, root = [version], escape_glob(self.path)
+        for column in partitions:
+            folders = [f"{own}/{sub}" for own in folders for sub in self.edition.files.names(f"{root}/{own}/{column}=*")]
+        return [_Part(own, f"{_STATE}=rejected" in own, own.partition(f"{_PERIOD}=")[2] or NO_PERIOD) for own in folders]
+
+    def _parts(self, months: Collection[str] | None = None) -> list[_Part]:
+        parts = map(_Part._make, self._description(self.version)["parts"] if self.version else [])
+        return [part for part in parts if months is None or part.rejected or part.period[: len(MONTHLY)] in months]
+
+    def _describe(self, version: str) -> dict:
+        return json.loads(self.edition.files.read(f"{self.path}/{version}/{VERSION_FILE}"))
+
+    def _open(self, *parts: _Part) -> DataFrame:
+        folders = [f"{escape_glob(self.path)}/{part.folder}" for part in parts]
+        return read_folders(self.edition.spark, self.spec.schema, folders)
+
+    def _check_definition(self) -> None:
+        stored = self.written_schema()
         if stored.simpleString() != self.spec.schema.simpleString():
             raise DataQualityError(f"{self.spec.name} already exists with other columns: {stored.simpleString()}")
+        if self._description(self.version)["period"] != self.spec.period:
+            raise DataQualityError(f"{self.spec.name} already exists with other periods")
 
 
-def _periods_by_holder(holders: dict[str, str]) -> dict[str, list[str]]:
-    return {name: [period for period in holders if holders[period] == name] for name in sorted(set(holders.values()))}
+def _run_marker(run_id: str) -> str:
+    return f"_RUN_{run_id.encode().hex()}"

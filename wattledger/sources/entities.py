@@ -13,6 +13,7 @@ from wattledger.operators.normalize import (
     WHOLE_MEASURE,
     Entity,
 )
+from wattledger.sinks.tables import MONTHLY
 
 _DISCOUNTED_AMOUNT = (CENTS, "amount amount_without_discounts temporary_discount_amount")
 _CANCELLATION = (
@@ -49,6 +50,7 @@ CUSTOMER_MONTHS = Entity(
     ),
     key=("numero_instalacao", "mes_referencia"),
     partition_by="mes_referencia",
+    period=MONTHLY,
     cluster_by=("gerador", "usina", "disco"),
 )
 
@@ -69,6 +71,7 @@ PLANT_MONTHS = Entity(
     key=("usina", "mes_referencia"),
     also_required=("gerador", "disco"),
     partition_by="mes_referencia",
+    period=MONTHLY,
     cluster_by=("gerador", "usina", "disco"),
 )
 
@@ -132,6 +135,7 @@ CHARGES = Entity(
     key=("charge_id",),
     also_required=("source", "billing_id", "place_id", "disco_consumer_unit_id", "reference_month"),
     partition_by="reference_month",
+    period=MONTHLY,
     cluster_by=("disco_consumer_unit_id", "status", "distribution_company"),
 )
 

@@ -31,9 +31,12 @@ CLOSE_SCHEMA = schema(
     (TIME, "processado_em"),
 )
 
+DOWNLOAD_TABLES = ("snapshot_files", "retyped_snapshots")
+DOWNLOAD_SCHEMA = schema((LONG, "download_id"), (TEXT, "file_name"), (TIME, "fetched_at"), (BYTES, "content"))
+
 INPUT_SCHEMAS: dict[str, StructType] = {entity.raw_name: entity.raw_schema for entity in ENTITIES} | {
     "stored_closes": CLOSE_SCHEMA,
-    "snapshot_files": schema((LONG, "download_id"), (TEXT, "file_name"), (TIME, "fetched_at"), (BYTES, "content")),
+    **dict.fromkeys(DOWNLOAD_TABLES, DOWNLOAD_SCHEMA),
     "slip_export_lines": schema((LONG, "export_id line_no exported_rows"), (TEXT, "line")),
 }
 

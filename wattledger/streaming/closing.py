@@ -1,34 +1,36 @@
 """Closing plant months on the first of each month, as the loads arrive."""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from functools import cache
+from collections.abc import Callable, Mapping
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wattledger.jobs.close import checked_payouts
-from wattledger.operators.joins import lookup
+from wattledger.operators.intervals import SINCE, UNTIL
+from wattledger.operators.joins import without_keys
 from wattledger.operators.normalize import Entity
 from wattledger.operators.ranking import first_per_key
 from wattledger.operators.sets import union_all
-from wattledger.plans.books import Books
-from wattledger.plans.terms import CUSTOMER_MONTH, GRACE_DAYS, PLANT_MONTH
+from wattledger.plans import tables
+from wattledger.plans.reach import History, keys_of
+from wattledger.plans.terms import GRACE_DAYS, PLANT_MONTH
+from wattledger.plans.timeline import CLOSE, FIRST_CLOSE, Timeline, close_number, first_close_to_see, run_date_of
 from wattledger.schemas import DATE, DECIMAL, INGESTED_AT, LONG, TEXT, schema
 from wattledger.session import concurrently, materialize
 from wattledger.sinks.files import Files, read_folders
 from wattledger.sinks.tables import new_folder
-from wattledger.sources.entities import CHARGES, CUSTOMER_MONTHS, ENTITIES
+from wattledger.sources.entities import ENTITIES
 from wattledger.streaming.runner import progress_folder
 
-_CLOSES = schema(
+_PUBLISHED = schema(
     (TEXT, "generator plant utility"),
     (DATE, "accrual_month published_on close_date"),
     (LONG, "installations"),
     (DECIMAL, "performance rate revenue settled_late grid_fee generator_payout platform_share"),
 )
-# Closes are numbered by their month. A row's ``first_close`` is the first that runs on or after the day of its load.
-_FIRST_CLOSE = "first_close"
+_WITHHELD = StructType(list(tables.WITHHELD.schema)).add("withheld_on", DATE)
 
 
 def close_months(
@@ -38,120 +40,98 @@ def close_months(
     first_run: dt.date,
     last_run: dt.date | None = None,
     grace_days: int = GRACE_DAYS,
-) -> DataFrame:
-    """Take in the new rows of all eight raw streams, run the closes that are due, and return the close table.
+) -> "SavedCloses":
+    """Take in the new rows of all eight raw streams, and run the closes that are due.
 
     A close sees exactly the rows loaded by the end of its run date, adds only plant months that no earlier close
-    published, and lists those it withholds below ``runs/<date>``. Closes run up to ``last_run``, or else up to the day
-    of the newest load.
+    published, and lists those that it withholds. Closes run up to ``last_run``, or else up to the day of the newest
+    load. They settle only the unpublished plant months that rows loaded since the last standing close touch. All
+    others keep the totals which that close saved, and mature with them.
 
     A close is saved with the number of rows that it saw, and stands as long as that number does. Later loads therefore
     never touch it. One that ran before its own loads had fully arrived is run again, so the table does not depend on
     how the files were spread over batches and calls.
     """
-    history = _take_in(spark, raw_stream, output_dir)
-    loads = union_all(rows.select(_FIRST_CLOSE, INGESTED_AT) for rows in history.values())
-    arrivals = loads.groupBy(_FIRST_CLOSE).agg(F.count("*"), F.max(INGESTED_AT).cast("date")).collect()
+    history = History(_take_in(spark, raw_stream, output_dir))
+    loads = union_all(rows.select(FIRST_CLOSE, INGESTED_AT) for rows in history.versions.values())
+    arrivals = loads.groupBy(FIRST_CLOSE).agg(F.count("*"), F.max(INGESTED_AT).cast("date")).collect()
     last_run = last_run or max((newest for _, _, newest in arrivals), default=dt.date.min)
-    closes = range(_month_number(first_run), _month_number(last_run) + 1)
-
-    path = f"{output_dir}/current/closes"
-    files = Files(spark, path)
+    closes = range(close_number(first_run), close_number(last_run) + 1)
+    seen = {close: sum(rows for first, rows, _ in arrivals if first <= close) for close in closes}
+    saved = SavedCloses(spark, f"{output_dir}/current/closes", seen)
+    if due := closes[len(saved.standing) :]:
+        saved.run(history, due, grace_days)
+    return saved
+
+
+class SavedCloses:
+    """The closes in a folder that have seen the given numbers of rows. ``standing`` has the attempt that saved each."""
+
+    def __init__(self, spark: SparkSession, path: str, rows_seen: Mapping[int, int]):
+        self._spark, self._path, self._files = spark, path, Files(spark, path)
+        self._markers = {own: f"_CLOSE_{own}_SINCE_{min(rows_seen)}_SAW_{rows}" for own, rows in rows_seen.items()}
+        attempts = takewhile(bool, (self._files.folders_holding(path, marker) for marker in self._markers.values()))
+        self.standing = {close: f"{path}/{names[-1]}" for close, names in zip(rows_seen, attempts)}
+
+    def published(self) -> DataFrame:
+        """The close table: each plant month as the first close to report it had it."""
+        return self._read("published", _PUBLISHED)
+
+    def withheld(self) -> DataFrame:
+        """The closed, unpublished plant months that each close withheld."""
+        return self._read("withheld", _WITHHELD)
+
+    def run(self, history: History, due: range, grace_days: int) -> None:
+        """Run and save the closes that follow the standing ones."""
+        attempt = new_folder(self._path, due[0])
+        rollup = self._rollup(history, due, grace_days)
+        rollup.write.parquet(f"{attempt}/rollup")
+        rollup = read_folders(self._spark, rollup.schema, [f"{attempt}/rollup"])
+        reported, withheld = Timeline(history.versions, due, grace_days).reports(rollup)
+
+        new = materialize(first_per_key(reported, PLANT_MONTH, [F.col(CLOSE)]), "closes")
+        frozen = new.select(*PLANT_MONTH, F.col(CLOSE).alias("frozen_in"))
+        withheld = withheld.join(frozen, PLANT_MONTH, "left").where(f"frozen_in IS NULL OR {CLOSE} < frozen_in")
+        parts = {
+            "published": new.withColumn("published_on", run_date_of(CLOSE)).select(*_PUBLISHED.names, CLOSE),
+            "withheld": withheld.withColumn("withheld_on", run_date_of(CLOSE)).select(*_WITHHELD.names, CLOSE),
+        }
+        concurrently(self._spark, lambda name: parts[name].write.parquet(f"{attempt}/{name}", partitionBy=CLOSE), parts)
+        # Marked in order, so that a stop never leaves a close standing without those before it.
+        for close in due:
+            self._files.create(f"{attempt}/{self._markers[close]}")
+            self.standing[close] = attempt
 
-    def marker(close):
-        return f"_CLOSE_{close}_SINCE_{closes[0]}_SAW_{sum(rows for first, rows, _ in arrivals if first <= close)}"
+    def _rollup(self, history: History, due: range, grace_days: int) -> DataFrame:
+        """The totals of all unpublished plant months throughout the due closes."""
+        if not self.standing:
+            return Timeline(history.versions, due, grace_days).rollup()
+        previous, published = due[0] - 1, self.published().select(*PLANT_MONTH)
+        touched = history.touched_plant_months(lambda rows: rows.where(F.col(FIRST_CLOSE).between(due[0], due[-1])))
+        touched = keys_of(PLANT_MONTH, without_keys(touched, published))
+        settled = Timeline(history.behind(touched).versions, due, grace_days).rollup()
 
-    saved = {close: f"{path}/{name}" for close in closes for name in files.folders_holding(path, marker(close))}
-    if due := [close for close in closes if close not in saved]:
-        published = read_folders(spark, _CLOSES, [*saved.values()]) if saved else None
-        new = _run_closes(history, due, published, output_dir, grace_days)
-        saved |= {close: new_folder(path, close) for close in due}
+        saved = read_folders(self._spark, settled.schema, [f"{self.standing[previous]}/rollup"])
+        kept = without_keys(saved.where(F.lit(previous).between(F.col(SINCE), F.col(UNTIL))), touched.union(published))
+        kept = kept.withColumns({SINCE: F.lit(due[0]), UNTIL: F.lit(due[-1])})
+        return settled.join(touched, PLANT_MONTH, "left_semi").unionByName(kept)
 
-        def write(close):
-            new.where(F.col("published_on") == F.lit(_run_date(close))).write.parquet(saved[close])
-
-        concurrently(spark, write, due)
-        # Marked in order, so that a stop never leaves a close standing without those before it.
-        for close in due:
-            files.create(f"{saved[close]}/{marker(close)}")
-    return read_folders(spark, _CLOSES, [*saved.values()])
-
-
-class _BooksOfClose(Books):
-    """The books as one close sees them, without the customers and charges of the plant months ``published`` before."""
-
-    def __init__(
-        self,
-        history: dict[Entity, DataFrame],
-        reigns: Callable[[Entity, tuple[str, ...]], DataFrame],
-        close: int,
-        published: DataFrame | None,
-        grace_days: int,
-    ):
-        is_loaded = F.col(_FIRST_CLOSE) <= close
-        super().__init__(lambda entity: history[entity].where(is_loaded), _run_date(close), grace_days)
-        self._reigns, self._published = reigns, published
-        self._is_current = is_loaded & (F.col("superseded").isNull() | (F.col("superseded") > close))
-
-    def trusted(self, entity: Entity, *columns: str) -> DataFrame:
-        """The records that were current on the run date."""
-        rows = super().trusted(entity, *columns)
-        if self._published is not None and entity is CUSTOMER_MONTHS:
-            return lookup(rows, self._published.select(*PLANT_MONTH), PLANT_MONTH, "left_anti")
-        if self._published is not None and entity is CHARGES:
-            return rows.join(self.trusted(CUSTOMER_MONTHS, "installation", *PLANT_MONTH), CUSTOMER_MONTH, "left_semi")
-        return rows
-
-    def _trusted_rows(self, entity: Entity, source_columns: list[str]) -> DataFrame:
-        return self._reigns(entity, tuple(source_columns)).where(self._is_current).select(*source_columns)
-
-
-def _run_closes(
-    history: dict[Entity, DataFrame], due: Sequence[int], published: DataFrame | None, output_dir: str, grace_days: int
-) -> DataFrame:
-    """The plant months that the due closes add, each as the first of them reported it."""
-
-    @cache
-    def reigns(entity, columns):
-        return materialize(_reigns(entity, history[entity], columns, due), f"{entity.name}-reigns")
-
-    def report(books):
-        rows = checked_payouts(books, f"{output_dir}/runs/{books.run_date}")
-        return materialize(rows.withColumn("published_on", F.lit(books.run_date)).select(*_CLOSES.names), "close")
-
-    all_books = [_BooksOfClose(history, reigns, close, published, grace_days) for close in due]
-    # The first report writes the deduplicated history. The others share it, and do not depend on each other.
-    first = report(all_books[0])
-    reports = [first, *concurrently(first.sparkSession, report, all_books[1:])]
-    return materialize(first_per_key(union_all(reports), PLANT_MONTH, [F.col("published_on")]), "closes")
-
-
-def _reigns(entity: Entity, history: DataFrame, columns: Sequence[str], due: Sequence[int]) -> DataFrame:
-    """The complete versions that win in a due close: from ``first_close`` on, until they are ``superseded``.
-
-    The newest load always wins, so one deduplication per key and close serves all closes together.
-    """
-    loaded = history.where(F.col(_FIRST_CLOSE) <= due[-1])
-    loaded = loaded.withColumn(_FIRST_CLOSE, F.greatest(_FIRST_CLOSE, F.lit(due[0])))
-    precedence = [F.desc(name) for name in entity.tie_breakers([*columns, *entity.required, INGESTED_AT])]
-    winners = first_per_key(loaded, [*entity.key, _FIRST_CLOSE], precedence)
-    superseded = F.lead(_FIRST_CLOSE).over(Window.partitionBy(*entity.key).orderBy(_FIRST_CLOSE))
-    complete = winners.withColumn("superseded", superseded).where(entity.table.is_complete())
-    return complete.select(*columns, _FIRST_CLOSE, "superseded")
+    def _read(self, name: str, columns: StructType) -> DataFrame:
+        folders = [f"{attempt}/{name}/{CLOSE}={close}" for close, attempt in self.standing.items()]
+        return read_folders(self._spark, columns, list(filter(self._files.exists, folders)))
 
 
 def _take_in(
     spark: SparkSession, raw_stream: Callable[[Entity], DataFrame], output_dir: str
 ) -> dict[Entity, DataFrame]:
     """Clean each new raw row once and append it, exactly once, to its entity's history, in folders per close."""
-    day_before = F.date_sub(F.col(INGESTED_AT).cast("date"), 1)
 
     def append(entity):
         folder = f"{output_dir}/history/{entity.name}"
-        rows = entity.clean(raw_stream(entity)).withColumn(_FIRST_CLOSE, F.year(day_before) * 12 + F.month(day_before))
+        rows = entity.clean(raw_stream(entity)).withColumn(FIRST_CLOSE, first_close_to_see())
         query = (
             rows.writeStream.format("parquet")
-            .partitionBy(_FIRST_CLOSE)
+            .partitionBy(FIRST_CLOSE)
             .option("checkpointLocation", progress_folder(output_dir, f"history_{entity.name}"))
             .trigger(availableNow=True)
             .start(folder)
@@ -160,11 +140,3 @@ def _take_in(
         return entity, spark.read.schema(rows.schema).parquet(folder)
 
     return dict(concurrently(spark, append, ENTITIES))
-
-
-def _month_number(day: dt.date) -> int:
-    return day.year * 12 + day.month - 1
-
-
-def _run_date(close: int) -> dt.date:
-    return dt.date(close // 12, close % 12 + 1, 1)
