@@ -75,16 +75,36 @@ def test_a_similarity_exactly_on_the_threshold_links(spark):
     assert bag(components, "doc_id", "component_id") == Counter([(1, 1), (2, 1), (3, 3), (4, 4)])
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    rng = random.Random(9)
-    original = prose(rng, 200)
-    rows = list(enumerate([original, *(f"{edited(rng, original, 1)} {number}" for number in range(1500))]))
-    compared, verify = [], JaccardJoin._verify
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass counts the overlaps of."""
+    counts, verify = [], JaccardJoin._verify
 
     def counting(join, pairs, *labels):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(join, pairs, *labels)
 
     monkeypatch.setattr(JaccardJoin, "_verify", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_costs_few_comparisons(spark, compared):
+    rng = random.Random(9)
+    original = prose(rng, 200)
+    rows = list(enumerate([original, *(f"{edited(rng, original, 1)} {number}" for number in range(1500))]))
     assert bag(JaccardJoin(documents(spark, rows)).components(), "component_id") == {(0,): len(rows)}
     assert sum(compared) < 10 * len(rows)
+
+
+def templated(count):
+    """Texts of 200 words from one template, with 20 slots that each take one of four words."""
+    rng = random.Random(23)
+    parts = [(prose(rng, 9), prose(rng, 4).split()) for _ in range(20)]
+    return [(number, " ".join(f"{fixed} {rng.choice(slot)}" for fixed, slot in parts)) for number in range(count)]
+
+
+def test_texts_from_one_template_are_ruled_out_before_their_shingles_move(spark, compared):
+    rows = templated(500)
+    expected = Counter((doc_id, min(own)[0]) for own in brute_force(rows, 4, 85) for doc_id, _ in own)
+    assert bag(JaccardJoin(documents(spark, rows), 4, 0.85).components(), "doc_id", "component_id") == expected
+    assert sum(compared) < len(rows)

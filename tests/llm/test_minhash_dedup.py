@@ -34,10 +34,9 @@ def confirmed(monkeypatch):
     return counts
 
 
-@pytest.mark.parametrize("width, block_bytes, slice_nodes", [(2, 8000, 4), (5, 1 << 23, 1024)])
-def test_groups_agree_with_comparing_every_pair(spark, monkeypatch, width, block_bytes, slice_nodes):
-    monkeypatch.setattr(minhash_dedup, "_SLICE_NODES", slice_nodes)
-    monkeypatch.setattr(minhash_dedup, "_SHARD_SHINGLES", 256 * slice_nodes)
+@pytest.mark.parametrize("width, block_bytes, few_nodes", [(2, 8000, 1), (5, 1 << 23, 8)])
+def test_groups_agree_with_comparing_every_pair(spark, monkeypatch, width, block_bytes, few_nodes):
+    monkeypatch.setattr(minhash_dedup, "_FEW_NODES", few_nodes)
     rows = corpus()
     dedup = MinHashDedup(documents(spark, rows), width, block_bytes=block_bytes)
     components = [(min((doc_id for doc_id, _ in own), key=rank), own) for own in brute_force(rows, width, 80)]
@@ -57,10 +56,10 @@ def test_full_sets_decide_what_the_sketches_cannot(spark, confirmed):
 def test_large_buckets_cost_few_full_comparisons(spark, confirmed):
     rng = random.Random(33)
     original, template = prose(rng, 200), prose(rng, 135)
-    # The copies link with their original but seldom with each other. The forms share buckets at a similarity of a half.
+    # The copies link with their original but seldom with each other. The others share buckets and link with nothing.
     copies = [f"{edited(rng, original, 4)} {prose(rng, 18)}" for _ in range(1200)]
-    forms = [f"{template} {prose(rng, 65)}" for _ in range(600)]
-    groups = MinHashDedup(documents(spark, list(enumerate([*copies, original, *forms]))), width=2).components()
+    others = [f"{text} {prose(rng, 60)}" for text in (original, template) for _ in range(300)]
+    groups = MinHashDedup(documents(spark, list(enumerate([*copies, original, *others]))), width=2).components()
     assert bag(groups, "component_id") == {(0,): 1201} | {(number,): 1 for number in range(1201, 1801)}
     assert sum(confirmed) <= 3 * len(copies)
 

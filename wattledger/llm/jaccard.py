@@ -2,8 +2,7 @@
 
 The global order of shingles is cut into fragments, after Rong et al., "Fast and scalable distributed set similarity
 joins for big data analytics" (ICDE 2017). The overlap of two sets is counted in each fragment separately and summed per
-pair. Which pairs are worth counting follows from the prefix and position bounds of Xiao et al., "Efficient similarity
-joins for near duplicate detection" (WWW 2008); they lose no link.
+pair. Which pairs are worth counting follows from the exact bounds in ``near_copies``, before any shingles move.
 
 Large groups are never expanded into all their pairs. Equal sets become one node. Every node is first compared with one
 leader per shingle of its prefix, which connects most near copies at linear cost. After that, only pairs that are still
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.llm.corpus import restore, store
-from wattledger.llm.near_copies import NearCopies, regroup
+from wattledger.llm.near_copies import NearCopies, regroup, with_both_ends
 from wattledger.llm.shingles import FRAGMENT_SHIFT, shingle_sets
 from wattledger.operators.joins import lookup
 from wattledger.operators.ranking import first_per_key
@@ -42,14 +41,16 @@ class JaccardJoin(NearCopies):
 
         Unlike the other results, this one grows with the square of a group of near copies.
         """
-        return self._verify(self._pairs_across_groups(self._postings.withColumn("group", F.col("node"))))
+        alone = self._postings.drop("leader").withColumn("group", F.col("node"))
+        return self._verify(self._pairs_across_groups(alone, self._nodes.select("node", "parities")))
 
     @cached_property
     def _nodes(self) -> DataFrame:
         """One row per distinct set that can link. A ``node`` is the smallest serial among the rows with that set."""
-        linkable = self._sets.where(F.size("segments") > 0).select("fingerprint", "serial", "size", "segments")
+        facts = ("size", "segments", "parities")
+        linkable = self._sets.where(F.size("segments") > 0).select("fingerprint", "serial", *facts)
         distinct = first_per_key(linkable, ["fingerprint"], [F.col("serial")])
-        return store(distinct.select(F.col("serial").alias("node"), "size", "segments"), "nodes")
+        return store(distinct.select(F.col("serial").alias("node"), *facts), "nodes")
 
     @cached_property
     def _postings(self) -> DataFrame:
@@ -57,12 +58,7 @@ class JaccardJoin(NearCopies):
 
         A shingle's ``leader`` is the holder with the least share of rarer shingles: among near copies, the original.
         """
-        shared = self._nodes.select("node", "size", F.flatten("segments").alias("places"))
-        least_overlap = F.expr(f"(size * {self._threshold.numerator} - 1) div {self._threshold.denominator} + 1")
-        prefix = F.slice("places", 1, (F.size("places") - least_overlap + 1).cast("int"))
-        prefixes = shared.select("node", "size", *named(n_shared=F.size("places"), prefix=prefix))
-        postings = prefixes.select("node", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
-        postings = postings.select("shingle", "node", "size", F.expr("n_shared - position AS remaining"))
+        postings = self._prefixes(self._nodes.select("node", "size", F.flatten("segments").alias("places")))
         standing = F.struct(F.col("remaining") / F.col("size"), -F.col("node"), "node", "size", "remaining")
         leaders = postings.groupBy("shingle").agg(*named(leader=F.max(standing), holders=F.count("*")))
         return store(lookup(postings, leaders.where("holders > 1").drop("holders"), ["shingle"], "inner"), "postings")
@@ -72,33 +68,16 @@ class JaccardJoin(NearCopies):
 
     def _links_across(self, groups: DataFrame) -> DataFrame:
         postings = store(regroup(self._postings.drop("leader"), "node", groups), "postings")
-        ends = ("left_group", "right_group")
-        return self._verify(self._pairs_across_groups(postings), *ends).select(*ends)
+        pairs = self._pairs_across_groups(postings, self._nodes.select("node", "parities"))
+        return self._verify(pairs, "left_group", "right_group").select("left_group", "right_group")
 
     def _pairs_with_leaders(self) -> DataFrame:
-        reachable = self._suffices(F.least("remaining", "leader.remaining"), F.col("size") + F.col("leader.size"))
+        sizes = F.col("size") + F.col("leader.size")
+        reachable = self._suffices(F.least("remaining", "leader.remaining"), sizes)
         pairs = self._postings.where((F.col("node") != F.col("leader.node")) & reachable)
-        return pairs.select(*named(left="node", right="leader.node")).distinct()
-
-    def _pairs_across_groups(self, postings: DataFrame) -> DataFrame:
-        """All pairs of nodes of different groups that could link if a shingle they share is their first in common.
-
-        The holders of a shingle are taken as cells of one size and group, so a whole group is passed over in one
-        comparison. The right node is the smaller set, or on a tie the one in the smaller group.
-        """
-        smaller = postings.where(self._suffices(F.col("remaining"), 2 * F.col("size"))).select(
-            "shingle", *named(right="node", right_size="size", right_group="group", rest="remaining")
-        )
-        cell = ["shingle", "right_size", "right_group"]
-        cells = smaller.groupBy(*cell).agg(F.max("rest").alias("most_rest"))
-        sizes = F.col("size") + F.col("right_size")
-        probes = lookup(postings, cells, ["shingle"], "inner").where(
-            (F.col("group") != F.col("right_group"))
-            & (F.array("right_size", "right_group") < F.array("size", "group"))
-            & self._suffices(F.least("remaining", "most_rest"), sizes)
-        )
-        pairs = lookup(probes, smaller, cell, "inner").where(self._suffices(F.col("rest"), sizes))
-        return pairs.select(*named(left="node", left_group="group"), "right", "right_group").distinct()
+        pairs = pairs.select(*named(left="node", right="leader.node", sizes=sizes)).distinct()
+        may_agree = self._parities_allow("left_parities", "right_parities", F.col("sizes"))
+        return with_both_ends(pairs, self._nodes, "parities").where(may_agree).select("left", "right")
 
     def _verify(self, pairs: DataFrame, *labels: str) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that reach the threshold."""

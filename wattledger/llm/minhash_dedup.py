@@ -3,12 +3,12 @@
 Sets that share a band are candidates. The XOR of their odd sketches estimates their similarity from 128 bytes each, and
 only the pairs that could reach the threshold are confirmed on their full sets.
 
-No bucket is capped, and none is expanded into all its pairs. Equal sets become one node. Each node is first confirmed
-against the closest leaders of its buckets, which connects a large group at linear cost. What is left of a bucket is
-then compared across groups only, in slices, and its largest group never starts a comparison.
+No bucket is cut short, and no large one is expanded into its pairs. Equal sets become one node. Each node is first
+confirmed against the closest leaders of its buckets, which connects a large group at linear cost. What is left of a
+bucket is compared across groups only. The members of a crowded bucket are paired by their rarest shingles, which loses
+no link and keeps the copies that just miss a group from being compared with all of it.
 """
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -18,21 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.llm.arrays import from_rows
+from wattledger.llm.arrays import from_rows, owners_of
 from wattledger.llm.corpus import store
-from wattledger.llm.near_copies import NearCopies, regroup
-from wattledger.llm.odd_sketches import MinHasher, differing_bits
-from wattledger.llm.shingles import distinct_shingles, fingerprints
+from wattledger.llm.near_copies import NearCopies, regroup, with_both_ends
+from wattledger.llm.odd_sketches import MinHasher, differing_bits, fold_parities
+from wattledger.llm.shingles import SET_COLUMNS, distinct_shingles, fingerprints
 from wattledger.operators.joins import lookup
 from wattledger.operators.ranking import first_per_key, top_per_key
 
 DEFAULT_HASHER = MinHasher()
 
-_SKETCH_COLUMNS = "block long, serial long, rank long, size long, fingerprint binary, bands array<long>, odd array<long>"
+_SKETCH_COLUMNS = f"{SET_COLUMNS}, bands array<long>, odd array<long>"
+_FULL_COLUMNS = "node long, shingles array<long>, parities array<long>"
 _LEADERS_TRIED_FIRST = 3
-_SLICE_NODES = 1024
-# A set counts for at least so many shingles, which also bounds the nodes of a shard and the pairs between two shards.
-_SHARD_SHINGLES, _LEAST_SHINGLES = 1 << 18, 256
+# A bucket of more nodes is crowded. This decides how its pairs are found, and not which links are.
+_FEW_NODES = 8
 
 
 class MinHashDedup(NearCopies):
@@ -90,88 +90,53 @@ class MinHashDedup(NearCopies):
         def fetch(block: pa.Table, wanted: pa.Table) -> dict:
             block = block.filter(pc.is_in(block["serial"], wanted["node"].combine_chunks()))
             shingles, bounds = distinct_shingles(block, width)
-            return {"node": block["serial"], "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
+            return {
+                "node": block["serial"],
+                "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
+                "parities": from_rows(fold_parities(shingles, owners_of(bounds), len(block))),
+            }
 
         wanted = self._candidates.select("block", "node")
-        return store(self._blocks.visit(fetch, "node long, shingles array<long>", wanted), "full-sets")
+        return store(self._blocks.visit(fetch, _FULL_COLUMNS, wanted), "full-sets")
 
     def _links_with_leaders(self) -> DataFrame:
         standings = self._postings.join(self._candidates.select("node", "central"), "node")
         leaders = standings.groupBy("bucket").agg(F.max(F.struct("central", "node"))["node"].alias("right"))
         pairs = lookup(self._postings, leaders, ["bucket"], "inner").select(F.col("node").alias("left"), "right")
-        nodes = self._candidates.withColumn("group", F.col("node"))
-        pairs = pairs.where("left != right").distinct().join(_side(nodes, "left"), "left")
-        likely = self._screen(pairs.join(_side(nodes, "right"), "right"))
+        pairs = pairs.where("left != right").distinct().select("*", *named(left_group="left", right_group="right"))
         closest = [F.desc("estimate"), F.asc("right")]
-        return self._confirm(top_per_key(likely, ["left"], closest, _LEADERS_TRIED_FIRST, "choice"))
+        return self._confirm(top_per_key(self._screen(pairs), ["left"], closest, _LEADERS_TRIED_FIRST, "choice"))
 
     def _links_across(self, groups: DataFrame) -> DataFrame:
-        postings = store(regroup(self._postings, "node", groups), "postings")
-        cells = postings.groupBy("bucket", "crowd", "group").count().where("count < crowd")
-        contested = cells.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-        members = lookup(postings, contested, ["bucket"], "inner").join(self._candidates, "node")
-        members = store(members.withColumn("slices", F.ceil(F.col("crowd") / _SLICE_NODES)), "contested")
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        probes = members.where("group != largest").withColumn("slice", every_slice)
-        targets = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-        place = ["bucket", "slice"]
-        pairs = _side(probes, "left", *place, "largest").join(_side(targets, "right", *place), place)
-        return self._confirm(self._screen(pairs.where("right_group = largest OR right_group < left_group")).distinct())
+        postings = regroup(self._postings, "node", groups)
+        buckets = postings.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_contested"))
+        members = store(lookup(postings, buckets.where("is_contested"), ["bucket"], "inner"), "contested")
+        few = members.where(F.col("crowd") <= _FEW_NODES).select("bucket", "node", "group")
+        pairs = few.toDF("bucket", "left", "left_group").join(few.toDF("bucket", "right", "right_group"), "bucket")
+        pairs = pairs.where("left_group < right_group").drop("bucket")
+        crowded = members.where(F.col("crowd") > _FEW_NODES)
+        if not crowded.isEmpty():
+            pairs = pairs.unionByName(self._pairs_by_rare_shingles(crowded.select("node", "group").distinct()))
+        return self._confirm(self._screen(pairs.distinct()))
+
+    def _pairs_by_rare_shingles(self, nodes: DataFrame) -> DataFrame:
+        sets = self._full_sets.join(store(nodes, "crowded"), "node")
+        held = sets.select("node", "group", *named(size=F.size("shingles").cast("long"), shingle=F.explode("shingles")))
+        shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+        ordered = shared.groupBy("node", "group", "size").agg(rarest_first.alias("places"))
+        return self._pairs_across_groups(store(self._prefixes(ordered), "prefixes"), sets.select("node", "parities"))
 
     def _screen(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sizes and odd sketches allow a link, with the ``estimate`` of their similarity."""
         distance, sizes = differing_bits("left_odd", "right_odd"), F.col("left_size") + F.col("right_size")
         can_link = self._suffices(F.least("left_size", "right_size"), sizes) & (distance <= self._greatest_distance)
-        estimate = self._hasher.similarity(distance).alias("estimate")
-        return pairs.where(can_link).select("left", "right", "left_group", "right_group", estimate)
+        likely = with_both_ends(pairs, self._candidates, "size", "odd").where(can_link)
+        return likely.select(*pairs.columns, self._hasher.similarity(distance).alias("estimate"))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of groups between which one of the given pairs of nodes links on its full sets.
-
-        The nodes around one group are dealt into shards, and the pairs between two shards form a tile. A set travels
-        once to each tile that needs it, however many pairs it has there.
-        """
-        pairs = store(pairs.select("left", "right", "left_group", "right_group"), "pairs")
-        ends = F.array(*[F.struct(*named(node=side, group=f"{side}_group")) for side in ("left", "right")])
-        nodes = pairs.select(F.inline(ends), "right_group").groupBy("node", "group").agg(F.min("right_group").alias("hub"))
-        nodes = nodes.join(self._candidates.select("node", "size"), "node")
-        load = F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES)))
-        nodes = lookup(nodes, nodes.groupBy("hub").agg(F.ceil(load / _SHARD_SHINGLES).alias("shards")), ["hub"], "inner")
-        shard = F.xxhash64("hub", F.pmod(F.xxhash64("node"), "shards"))
-        nodes = store(nodes.select("node", "group", shard.alias("shard")), "shards")
-
-        for side in ("left", "right"):
-            pairs = pairs.join(nodes.select("node", "shard").toDF(side, f"{side}_shard"), side)
-        roles = [F.struct(*named(node="left", partner="right")), F.struct(*named(node="right", partner=F.lit(None)))]
-        needs = pairs.select(F.xxhash64("left_shard", "right_shard").alias("tile"), F.inline(F.array(*roles)))
-        needs = needs.groupBy("tile", "node").agg(F.collect_list("partner").alias("partners"))
-        members = needs.join(self._full_sets.join(nodes, "node"), "node")
-        tiles = members.groupBy("tile").agg(F.collect_list(F.struct("node", "group", "shingles", "partners")))
-        overlaps = tiles.drop("tile").mapInArrow(_count_overlaps, "left long, right long, overlap long, sizes long")
-        return overlaps.where(self._suffices(F.col("overlap"), F.col("sizes"))).select("left", "right")
-
-
-def _side(nodes: DataFrame, side: str, *keys: str) -> DataFrame:
-    facts = [F.col(name).alias(f"{side}_{name}") for name in ("group", "size", "odd")]
-    return nodes.select(*keys, F.col("node").alias(side), *facts)
-
-
-def _count_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each member of the tiles and each of its partners: their groups, common shingles and summed sizes."""
-    for batch in batches:
-        nodes, groups, sets, partners = batch.column(0).flatten().flatten()
-        coded = sets.flatten().dictionary_encode()
-        codes, bounds = coded.indices.to_numpy(), sets.offsets.to_numpy()
-        sets, is_held = pa.ListArray.from_arrays(bounds, codes), np.zeros(len(coded.dictionary), bool)
-        lefts, rights = partners.value_parent_indices().to_numpy(), pc.index_in(partners.flatten(), nodes).to_numpy()
-        overlaps, pair_bounds = np.empty(len(lefts), np.int64), partners.offsets.to_numpy()
-        for left in np.unique(lefts):
-            own, pairs = codes[bounds[left] : bounds[left + 1]], slice(pair_bounds[left], pair_bounds[left + 1])
-            others = sets.take(rights[pairs])
-            is_held[own] = True
-            hits = is_held[others.values.to_numpy()]
-            overlaps[pairs] = np.add.reduceat(hits, others.offsets.to_numpy()[:-1], dtype=np.int64)
-            is_held[own] = False
-        sizes = np.diff(bounds).astype(np.int64)
-        ends = {"left": groups.take(lefts), "right": groups.take(rights)}
-        yield pa.record_batch(ends | {"overlap": overlaps, "sizes": sizes[lefts] + sizes[rights]})
+        """The two groups of each pair that links on its full sets."""
+        compared = with_both_ends(store(pairs, "pairs"), self._full_sets, "shingles")
+        overlap = F.size(F.array_intersect("left_shingles", "right_shingles")).cast("long")
+        sizes = F.size("left_shingles").cast("long") + F.size("right_shingles")
+        return compared.where(self._suffices(overlap, sizes)).select("left_group", "right_group")

@@ -1,4 +1,8 @@
-"""What the searches for near copies share: their terms, and the way from links between sets to groups of documents."""
+"""What the searches for near copies share: their terms, exact bounds on an overlap, and the way from links to groups.
+
+The prefix and position bounds are those of Xiao et al., "Efficient similarity joins for near duplicate detection"
+(WWW 2008). Like the bound from parities, they lose no link.
+"""
 
 from abc import ABC, abstractmethod
 from fractions import Fraction
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.llm.blocks import cut_blocks
 from wattledger.llm.corpus import restore, store
+from wattledger.llm.odd_sketches import differing_bits
 from wattledger.operators.components import connected_components
 from wattledger.operators.joins import lookup
 
@@ -74,12 +79,60 @@ class NearCopies(ABC):
         members = lookup(rows, lookup(classes, firsts, ["group"]), ["fingerprint"])
         return members.withColumn("first", F.coalesce("first", "own"))
 
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """Each ``shingle`` that can be the first of a link, with how many of its set are ``remaining`` from there on.
+
+        ``places`` has the shingles that a set of ``size`` shares with others, the rarest first.
+        """
+        least_overlap = F.expr(f"(size * {self._threshold.numerator} - 1) div {self._threshold.denominator} + 1")
+        prefix = F.slice("places", 1, F.greatest(F.size("places") - least_overlap + 1, F.lit(0)).cast("int"))
+        carried = sets.drop("places").columns
+        prefixes = sets.select(*carried, *named(n_shared=F.size("places"), prefix=prefix))
+        postings = prefixes.select(*carried, "n_shared", F.posexplode("prefix").alias("position", "shingle"))
+        return postings.select("shingle", *carried, F.expr("n_shared - position AS remaining"))
+
+    def _pairs_across_groups(self, postings: DataFrame, parities: DataFrame) -> DataFrame:
+        """All pairs of nodes of different groups that could link if a shingle they share is their first in common.
+
+        The holders of a shingle are taken as cells of one size and group, so a whole group is passed over in one
+        comparison. The right node is the smaller set, or on a tie the one in the smaller group. Texts from one template
+        share rare shingles too, and are ruled out within the join by their ``parities``.
+        """
+        contested = postings.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_contested"))
+        postings = lookup(postings, contested.where("is_contested").select("shingle"), ["shingle"], "inner")
+        postings = store(postings.join(parities, "node"), "contested")
+        smaller = postings.where(self._suffices(F.col("remaining"), 2 * F.col("size"))).select(
+            "shingle", *named(right="node", right_size="size", right_group="group", rest="remaining", other="parities")
+        )
+        cell, sizes = ["shingle", "right_size", "right_group"], F.col("size") + F.col("right_size")
+        cells = smaller.groupBy(*cell).agg(*named(rest=F.max("rest"), other=F.when(F.count("*") == 1, F.first("other"))))
+        may_agree = F.col("other").isNull() | self._parities_allow("parities", "other", sizes)
+        can_link = self._suffices(F.least("remaining", "rest"), sizes) & may_agree
+        is_across = (F.col("group") != F.col("right_group")) & F.expr("(right_size, right_group) < (size, group)")
+        probes = lookup(postings, cells, ["shingle"], "inner").where(can_link & is_across).drop("rest", "other")
+        pairs = lookup(probes, smaller, cell, "inner").where(can_link)
+        return pairs.select(*named(left="node", left_group="group"), "right", "right_group").distinct()
+
+    def _parities_allow(self, one: str, other: str, sizes: Column) -> Column:
+        """Parities tell in which fine fragments of the hash order a set has an odd number of shingles.
+
+        Two sets differ by a shingle in every fragment whose parity differs, which bounds their overlap.
+        """
+        return self._suffices(sizes - differing_bits(one, other), 2 * sizes)
+
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         """Whether an overlap links two sets whose sizes add up to ``sizes``, in whole numbers."""
-        return overlap * self._threshold.denominator >= (sizes - overlap) * self._threshold.numerator
+        return overlap * (self._threshold.denominator + self._threshold.numerator) >= sizes * self._threshold.numerator
 
 
 def regroup(rows: DataFrame, key: str, components: DataFrame) -> DataFrame:
     """Set ``group`` to the component of ``key``, or to the key itself if it has no link."""
     found = lookup(rows, components.toDF(key, "component"), [key])
     return found.withColumn("group", F.coalesce("component", key)).drop("component")
+
+
+def with_both_ends(pairs: DataFrame, nodes: DataFrame, *facts: str) -> DataFrame:
+    """Add columns of the ``left`` and ``right`` node, behind those prefixes."""
+    for side in ("left", "right"):
+        pairs = pairs.join(nodes.select("node", *facts).toDF(side, *[f"{side}_{fact}" for fact in facts]), side)
+    return pairs

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.llm.arrays import (
     bounds_of,
+    from_rows,
     hash_windows,
     hash_words,
     owners_of,
@@ -24,19 +25,20 @@ from wattledger.llm.arrays import (
 )
 from wattledger.llm.blocks import Blocks
 from wattledger.llm.corpus import store
+from wattledger.llm.odd_sketches import fold_parities
 from wattledger.llm.tallies import PARCEL_COLUMNS, Tally, add_counts
 
 _HASH_BITS = 58
 # Four fragments per class of frequency.
 FRAGMENT_SHIFT = _HASH_BITS - 2
-_SET_COLUMNS = "block long, serial long, rank long, size long, fingerprint binary, segments array<array<long>>"
+SET_COLUMNS = "block long, serial long, rank long, size long, fingerprint binary"
 
 
 def shingle_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
     """One stored row per document: the ``size`` of its set, a 128-bit ``fingerprint`` of it, and its ``segments``.
 
     Shingles that no other document holds add to no overlap, and are left out of the segments. A set of which fewer than
-    ``threshold`` are shared can link with nothing, and has no segments at all.
+    ``threshold`` are shared can link with nothing, and has neither segments nor ``parities``.
     """
     census = Tally(blocks.count, blocks.fanout, np.uint32, np.uint32, add_counts)
 
@@ -56,10 +58,12 @@ def shingle_sets(blocks: Blocks, width: int, threshold: Fraction) -> DataFrame:
             "size": sizes,
             "fingerprint": fingerprints(shingles, bounds),
             "segments": _segments(owners[useful], places, len(block)),
+            "parities": from_rows(fold_parities(shingles[can_link[owners]], owners[can_link[owners]], len(block))),
         }
 
     replies = census.replies(blocks.visit(report, PARCEL_COLUMNS))
-    return store(blocks.visit(describe, _SET_COLUMNS, replies, carried=True), "sets")
+    columns = f"{SET_COLUMNS}, segments array<array<long>>, parities array<long>"
+    return store(blocks.visit(describe, columns, replies, carried=True), "sets")
 
 
 def distinct_shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
