@@ -11,10 +11,10 @@ from wattledger.functions import ColumnLike, as_column, named
 from wattledger.llm.corpus import configure_corpus
 from wattledger.llm.count_streams import RANGE_ENTRIES, count_phrases, merge_in_lockstep
 from wattledger.llm.language import UNDETERMINED
-from wattledger.operators.ranking import top_per_key
+from wattledger.operators.joins import lookup
+from wattledger.operators.ranking import number_rows
 
 FULL_SCORE = 1_000_000
-_HEATS = 256
 
 
 def mine_collocations(
@@ -54,12 +54,13 @@ def mine_collocations(
 def strongest_collocations(collocations: DataFrame, per_language: int = 2000) -> DataFrame:
     """The first phrases of each language, with their ``rank`` from 1: by score, then count, then the phrase's bytes.
 
-    A language's phrases first compete in heats, so that only the winners of those meet in one task.
+    All phrases are numbered in one distributed sort, so no language has to be ranked within one task.
     """
-    order = [F.desc("score"), F.desc("count"), F.asc("phrase")]
-    entrants = collocations.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS)))
-    finalists = top_per_key(entrants, ["lang", "heat"], order, per_language, "rank").drop("heat")
-    return top_per_key(finalists, ["lang"], order, per_language, "rank").withColumn("rank", F.col("rank").cast("long"))
+    order = [F.asc("lang"), F.desc("score"), F.desc("count"), F.asc("phrase")]
+    numbered = number_rows(collocations, order, "rank")
+    before = numbered.groupBy("lang").agg((F.min("rank") - 1).alias("before"))
+    ranked = lookup(numbered, before, ["lang"]).withColumn("rank", F.col("rank") - F.col("before"))
+    return ranked.where(F.col("rank") <= per_language).drop("before")
 
 
 def _cut_after(left_words: Column) -> Column:
