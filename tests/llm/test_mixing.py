@@ -17,6 +17,25 @@ def planned(spark, sizes, target_entropy, max_epochs, budget=1.0):
     return {row.source: row for row in plan_mixture(sources, target_entropy, max_epochs, budget).collect()}
 
 
+def weights_by_scanning(sizes, target_entropy=0.95, max_epochs=2):
+    """The flattest weights within both limits, found by trying exponents one by one."""
+    total = sum(sizes.values())
+    for step in range(10_001):
+        masses = {source: size ** (step / 10_000) for source, size in sizes.items()}
+        weights = {source: mass / sum(masses.values()) for source, mass in masses.items()}
+        entropy = -sum(weight * math.log(weight, len(sizes)) for weight in weights.values())
+        if entropy <= target_entropy and all(weights[own] * total <= max_epochs * sizes[own] for own in sizes):
+            break
+    return weights
+
+
+def drawn_shares(mixed):
+    """Each source's part of the drawn tokens, which must be the share that its rows state."""
+    drawn = mixed.groupBy("source", "share").sum("n_drawn").collect()
+    assert all(share == pytest.approx(tokens / sum(row[2] for row in drawn)) for _, share, tokens in drawn)
+    return {source: share for source, share, _ in drawn}
+
+
 def corpus():
     rng = random.Random(12)
     sources = ["hot"] * 400 + ["middling"] * 60 + [None] * 15
@@ -59,8 +78,8 @@ def test_draws_fill_each_quota_epoch_by_epoch_whatever_the_partitioning(spark):
         own, spent = [row for row in draws if row.source == source], 0
         for row in own:
             assert (row.position * plan.quota, row.epoch) == (pytest.approx(spent), spent // sizes[source])
-            spent += row.n_tokens
-        assert plan.quota - 30 < spent <= plan.quota
+            spent += row.n_drawn
+        assert spent == plan.quota and all(row.n_drawn == row.n_tokens for row in own[:-1])
         assert len({(row.doc_id, row.epoch) for row in own}) == len(own)
     orders = {tuple(row.doc_id for row in draws if row.source is None and row.epoch == epoch) for epoch in range(3)}
     assert len(orders) > 1 and len(set(map(frozenset, orders))) == 1
@@ -73,3 +92,10 @@ def test_repeated_rows_null_ids_and_given_sizes(spark):
     rows = [(1, "same")] * 10 + [(None, "nope")] * 10 + [(2, None)]
     half = mix_sources(documents(spark, rows), tokens="n_chars", budget=0.5, block_tokens=8)
     assert bag(half, "n_tokens", "weight", "epoch") == {(4, 1.0, 0): 10}
+
+
+def test_very_long_texts_do_not_upset_the_shares(spark):
+    sizes = {"mixed": [100] * 200 + [60_000], "even": [100] * 200, "one text": [150_000]}
+    rows = [(number, "w " * size, "en", source) for source, own in sizes.items() for number, size in enumerate(own)]
+    shares = drawn_shares(mix_sources(documents(spark, rows)))
+    assert shares == pytest.approx(weights_by_scanning({source: sum(own) for source, own in sizes.items()}), abs=1e-3)

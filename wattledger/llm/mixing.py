@@ -10,13 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions import ColumnLike, as_column
+from wattledger.functions import ColumnLike, as_column, named
 from wattledger.llm.corpus import carry, restore, store, words
+from wattledger.operators.joins import lookup
+from wattledger.operators.ranking import first_per_key
 
 # One job tries every midpoint that the next six halvings can reach, so five jobs fix the exponent to 30 bits.
 _HALVINGS_PER_JOB = 6
 _BISECTION_JOBS = 5
 _SHELF_BITS = 10
+# Hashes of a row's id and text, and of its other columns. Draws are planned on these, and the texts attached last.
+_IDENTITY = ["lot", "rest"]
 
 
 def mix_sources(
@@ -30,32 +34,34 @@ def mix_sources(
 ) -> DataFrame:
     """Draw ``budget`` times the corpus's tokens from documents with a ``source``, at the weights of ``plan_mixture``.
 
-    ``tokens`` is each document's size, by default its words. There is one row per draw, with ``n_tokens``, the source's
-    ``weight``, the ``epoch`` from 0, and a ``position`` from 0 to 1 by which the sources interleave evenly. No
-    document is drawn again before all of its source were, and none is cut: a source stops at the first document that
-    would exceed its quota.
+    ``tokens`` is each document's size, by default its words. There is one row per draw, with ``n_tokens``, the ``epoch``
+    from 0, and a ``position`` from 0 to 1 by which the sources interleave evenly. No document is drawn again before
+    all of its source were. Texts stay whole, but of a source's last draw only the first ``n_drawn`` tokens count. Every
+    quota is thereby met exactly, however long a text is, and a source's realised ``share`` equals its ``weight``.
 
     Null is a source of its own. Documents with null or no tokens are never drawn. Repeated rows are separate documents.
-    The draw depends on ids, texts and ``seed``, and not on the order or partitioning of the input.
+    The draw depends on the rows and ``seed``, and not on the order or partitioning of the input.
     """
     size = F.size(words()) if tokens is None else as_column(tokens)
     lot = F.xxhash64(F.lit(seed), "doc_id", "text")
     # An array is never null, so plain joins match the null source too.
     rows = carry(docs, source=F.array("source"), n_tokens=size.cast("long"), lot=lot)
-    sizes = store(rows.select("source", "n_tokens", "lot"), "sizes").where(F.col("n_tokens") > 0)
+    rows = rows.withColumn("rest", F.xxhash64(F.to_json("carried")))
+    sizes = store(rows.select("source", "n_tokens", *_IDENTITY), "sizes").where(F.col("n_tokens") > 0)
     totals = store(sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")), "sources")
     plan = plan_mixture(totals, target_entropy, max_epochs, budget)
+    plan = plan.withColumn("share", F.col("quota") / (plan.agg(F.sum("quota")).first()[0] or 1))
+    turns = store(_plan_turns(sizes, plan, block_tokens, seed), "turns")
 
-    def in_blocks(sized: DataFrame) -> DataFrame:
-        return sized.join(plan, "source").withColumn("block", F.pmod("lot", F.ceil(F.col("tokens") / block_tokens)))
-
-    blocks = in_blocks(sizes).groupBy("source", "tokens", "quota", "block").agg(F.sum("n_tokens").alias("size"))
-    placed = in_blocks(rows).withColumn("size", F.greatest("n_tokens", F.lit(0)))
-    placed = placed.withColumn("within_block", _sum_before(["source", "block"], ["lot", "size"]))
-    draws = placed.join(_permute_blocks(blocks, seed), ["source", "block"])
-    start = F.col("block_start") + F.col("within_block")
-    draws = draws.where(F.when(F.col("size") > 0, start + F.col("size")) <= F.col("quota"))
-    return restore(draws, docs, n_tokens="size", weight="weight", epoch="epoch", position=start / F.col("quota"))
+    texts, repeated = rows.drop("source", "n_tokens"), turns.where(F.col("copies") > 1)
+    draws = texts.join(turns.where(F.col("copies") == 1), _IDENTITY)
+    if not repeated.isEmpty():
+        last = F.least(F.col("start") + F.col("size"), "quota") - 1
+        copies = repeated.withColumn("start", F.explode(F.sequence("start", last, "n_tokens")))
+        one_of_each = first_per_key(texts.join(repeated, _IDENTITY, "left_semi"), _IDENTITY, [F.col("lot")])
+        draws = draws.unionByName(lookup(copies, one_of_each, _IDENTITY, "inner"))
+    drawn = {"n_drawn": F.least("n_tokens", F.col("quota") - F.col("start")), "position": F.col("start") / F.col("quota")}
+    return restore(draws, docs, **{name: name for name in ("n_tokens", "weight", "share", "epoch")}, **drawn)
 
 
 def plan_mixture(sources: DataFrame, target_entropy: float, max_epochs: float, budget: float) -> DataFrame:
@@ -91,6 +97,16 @@ def _bisect_exponent(sources: DataFrame, share: Column, target_entropy: float, m
     return high
 
 
+def _plan_turns(sizes: DataFrame, plan: DataFrame, block_tokens: int, seed: int) -> DataFrame:
+    """For each distinct row and ``epoch`` within the quota, the ``start`` in tokens from which its ``copies`` follow."""
+    lots = sizes.groupBy(*sizes.columns).agg(*named(copies=F.count("*"), size=F.sum("n_tokens")))
+    lots = lots.join(plan, "source").withColumn("block", F.pmod("lot", F.ceil(F.col("tokens") / block_tokens)))
+    blocks = lots.groupBy("source", "tokens", "quota", "block").agg(F.sum("size").alias("size"))
+    placed = lots.withColumn("within_block", _sum_before(["source", "block"], _IDENTITY))
+    turns = placed.join(_permute_blocks(blocks, seed), ["source", "block"])
+    return turns.withColumn("start", F.col("block_start") + F.col("within_block")).where("start < quota")
+
+
 def _permute_blocks(blocks: DataFrame, seed: int) -> DataFrame:
     """Order each source's blocks anew per ``epoch``, and give those within the quota their ``block_start`` in tokens.
 
