@@ -2,14 +2,16 @@
 
 import gzip
 import hashlib
+import io
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, bag, prose
 from wattledger.errors import DataQualityError
-from wattledger.llm.warc_format import format_record
+from wattledger.llm.warc_format import format_record, record_ends
 from wattledger.llm.warc_reader import find_archives, read_warc
 from wattledger.llm.warc_writer import write_warc, written_archives
 
@@ -23,6 +25,37 @@ def pages(spark, rows):
     return spark.createDataFrame(with_extras, columns).coalesce(2)
 
 
+def read_in_sequence(content):
+    """The id and payload of each record, by following the declared lengths from the start."""
+    while content:
+        header, _, content = content.partition(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+        size = int(fields["Content-Length"])
+        block, content = content[:size], content[size + 4 :]
+        yield fields["WARC-Record-ID"], block.partition(b"\r\n\r\n")[2] or None
+
+
+@pytest.mark.parametrize("line", [b"v: WARC/1.0\r\n", b" v: WARC/1.0\r\n"], ids=["fields", "folded lines"])
+def test_a_megabyte_of_magic_in_header_like_lines_is_read_once(line):
+    class Counting(io.BytesIO):
+        lines_left = 100_000
+
+        def readline(self):
+            self.lines_left -= 1
+            assert self.lines_left
+            return super().readline()
+
+    content = format_record({"WARC-Type": "resource"}, b"WARC/1.0\r\nv: \r\n" + line * 80_000, compress=False)
+    candidates = [magic.start() for magic in re.finditer(b"WARC/", content)]
+    assert list(record_ends(Counting(content), candidates, len(content))) == [(0, len(content))]
+
+
+def test_a_candidate_within_a_header_counts_only_with_a_length_field_of_its_own():
+    content = b"WARC/1.0\r\na: WARC/1.0\r\nContent-Length: 1\r\nb: WARC/1.0\r\nc: d\r\n\r\nx\r\n\r\n"
+    candidates = [magic.start() for magic in re.finditer(b"WARC/", content)]
+    assert list(record_ends(io.BytesIO(content), candidates, len(content))) == [(0, len(content)), (13, len(content))]
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_pages_come_back_and_quoted_records_do_not(spark, tmp_path, compress):
     rng = random.Random(19)
@@ -53,6 +86,8 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path):
     assert revisits == {(original.record_id, digest, None): 2}
     content = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
     assert (content.count(b"WARC/1.1\r\n"), content.count(large.encode())) == (6, 2)
+    assert Counter(read_in_sequence(content)) == bag(records, "record_id", "payload")
+    assert len(bag(records, "record_id")) == 6
 
 
 def test_an_archive_stored_inside_another_is_one_record(spark, tmp_path):

@@ -2,8 +2,8 @@
 
 import io
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 from wattledger.sources.task_files import locate
 
@@ -16,6 +16,14 @@ _BUFFER_BYTES = 1 << 18
 _INFLATE_BYTES = 1 << 13
 
 
+class _Header(NamedTuple):
+    """The fields of a header unless it is malformed, the offset of its length field, and where reading it ended."""
+
+    fields: dict[str, str] | None
+    length_field: int
+    end: int
+
+
 def open_archive(path: str) -> BinaryIO:
     """Open an archive for reading at any offset."""
     system, inner = locate(path)
@@ -30,30 +38,31 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, 1, _GZIP_WINDOW) if compress else record
 
 
-def record_end(archive: BinaryIO, offset: int, length: int) -> int | None:
-    """Where the record that seems to begin at ``offset`` ends, or None if no well-formed record begins there."""
-    if _is_compressed(archive, offset):
-        head = b""
-        try:
-            for piece in _inflate(archive):
-                head += piece[: len(PLAIN_MAGIC) - len(head)]
-                if not PLAIN_MAGIC.startswith(head):
-                    return None
-        except zlib.error:
-            return None
-        return archive.tell() if head == PLAIN_MAGIC else None
-    fields = _read_header(archive)
-    if fields is None or archive.tell() + int(fields["content-length"]) > length:
-        return None
-    archive.seek(int(fields["content-length"]), io.SEEK_CUR)
-    return archive.tell() if archive.read(len(_BLANK_LINE)) == _BLANK_LINE else None
+def record_ends(archive: BinaryIO, offsets: Iterable[int], length: int) -> Iterator[tuple[int, int]]:
+    """Each of the rising offsets at which a well-formed record begins, with the offset at which it ends.
+
+    Candidates that begin within the lines of one header share its end and its last length field, so those lines are
+    read once however often they quote the magic.
+    """
+    header = _Header(None, 0, 0)
+    for offset in offsets:
+        if _is_compressed(archive, offset):
+            if _inflates_to_record(archive):
+                yield offset, archive.tell()
+        elif _opens_header(archive):
+            first_field = archive.tell()
+            header = header if first_field < header.end else _read_header(archive)
+            if header.fields and first_field <= header.length_field:
+                archive.seek(min(header.end + int(header.fields["content-length"]), length))
+                if archive.read(len(_BLANK_LINE)) == _BLANK_LINE:
+                    yield offset, archive.tell()
 
 
 def read_record(archive: BinaryIO, offset: int) -> tuple[dict[str, str], bytes]:
     """The fields, by lower-case name, and the block of the record at ``offset``. The archive is left behind it."""
     compressed = _is_compressed(archive, offset)
     stream = io.BytesIO(b"".join(_inflate(archive))) if compressed else archive
-    fields = _read_header(stream)
+    fields = _read_header(stream).fields if _opens_header(stream) else None
     block = stream.read(int(fields["content-length"])) if fields else b""
     if not fields or stream.read(len(_BLANK_LINE) + compressed) != _BLANK_LINE:
         raise ValueError(f"Expected exactly one record at offset {offset}; archives must be compressed per record")
@@ -92,18 +101,38 @@ def _inflate(archive: BinaryIO) -> Iterator[bytes]:
     archive.seek(-len(inflater.unused_data), io.SEEK_CUR)
 
 
-def _read_header(stream: BinaryIO) -> dict[str, str] | None:
-    if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
-        return None
-    fields, name = {}, None
-    while (line := stream.readline().decode(errors="replace")) != "\r\n":
-        if name and line.startswith((" ", "\t")):
-            fields[name] += f" {line.strip()}"
-            continue
-        name, colon, value = line.partition(":")
-        if not colon:
-            return None
-        name = name.lower()
-        fields[name] = value.strip(" \t\r\n")
+def _inflates_to_record(archive: BinaryIO) -> bool:
+    head = b""
+    try:
+        for piece in _inflate(archive):
+            head += piece[: len(PLAIN_MAGIC) - len(head)]
+            if not PLAIN_MAGIC.startswith(head):
+                return False
+    except zlib.error:
+        return False
+    return head == PLAIN_MAGIC
+
+
+def _opens_header(stream: BinaryIO) -> bool:
+    """Whether a version line comes next, followed by a line that continues no other. The stream is left between them."""
+    start, size = stream.tell(), len(_VERSION_LINES[0])
+    opening = stream.read(size + 1)
+    stream.seek(start + len(opening[:size]))
+    return opening[:size] in _VERSION_LINES and opening[size:] not in b" \t"
+
+
+def _read_header(stream: BinaryIO) -> _Header:
+    folded, parts, length_field, end = {}, [], 0, stream.tell()
+    while (line := stream.readline()) != b"\r\n":
+        name, colon, value = line.decode(errors="replace").partition(":")
+        if line.startswith((b" ", b"\t")):
+            parts.append((name + colon + value).strip())
+        elif colon:
+            parts = folded[name.lower()] = [value.strip(" \t\r\n")]
+            length_field = end if name.lower() == "content-length" else length_field
+        else:
+            return _Header(None, 0, end + len(line))
+        end += len(line)
+    fields = {name: " ".join(parts) for name, parts in folded.items()}
     size = whole_number(fields.get("content-length"))
-    return fields if size is not None and size >= 0 else None
+    return _Header(fields if size is not None and size >= 0 else None, length_field, end + len(line))

@@ -24,7 +24,7 @@ from wattledger.llm.warc_format import (
     PLAIN_MAGIC,
     open_archive,
     read_record,
-    record_end,
+    record_ends,
     split_http,
     whole_number,
 )
@@ -86,8 +86,7 @@ def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             archive.seek(own["start"])
             content = archive.read(own["end"] - own["start"] + len(PLAIN_MAGIC))
             found = (own["start"] + magic.start() for magic in _MAGIC.finditer(content))
-            ends = ((offset, record_end(archive, offset, own["length"])) for offset in found if offset < own["end"])
-            links = [(offset, end) for offset, end in ends if end]
+            links = list(record_ends(archive, (offset for offset in found if offset < own["end"]), own["length"]))
         if links:
             offsets, successors = np.array(links).T
             following = np.minimum(np.searchsorted(offsets, successors), len(links) - 1)

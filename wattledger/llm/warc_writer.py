@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from wattledger.functions import named
 from wattledger.llm.corpus import id_rank, store, text_or_empty
 from wattledger.llm.warc_format import format_record
-from wattledger.sinks.files import escape_glob
+from wattledger.operators.joins import with_keys, without_keys
+from wattledger.plans.terms import DEFAULT_RUN_DATE, run_time
+from wattledger.sinks.files import Files, escape_glob
 from wattledger.sources.task_files import locate
 
+DEFAULT_CAPTURE_TIME = run_time(DEFAULT_RUN_DATE)
+
 # The name that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MANIFEST = "manifest.parquet"
@@ -26,7 +30,7 @@ _MANIFEST_COLUMNS = "name string, length long, n_records long"
 def write_warc(
     pages: DataFrame,
     folder: str,
-    captured_at: dt.datetime | None = None,
+    captured_at: dt.datetime = DEFAULT_CAPTURE_TIME,
     min_revisit_bytes: int = 100,
     compress: bool = True,
     file_bytes: int = 1 << 30,
@@ -36,24 +40,23 @@ def write_warc(
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the smallest id is a response, and the
     others revisit it. Rows that tie for the smallest id are all responses, and a null id ranks last. Null html is an
     empty payload, a null id or url leaves its field out, and control characters and spaces in a url are escaped. Other
-    columns are ignored. No rows give no archives.
+    columns are ignored. Every record has an id of its own, also those of repeated rows. No rows give no archives.
 
     Every attempt of a task writes files with names of its own, and Spark commits the list of those that count. Files
     that a lost executor left behind are therefore never read. The folder must not hold such a list yet.
     """
-    folder = str(folder).rstrip("/")
-    date = f"{(captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
+    folder = Files(pages.sparkSession, str(folder)).qualified(str(folder))
+    date = f"{captured_at.astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select("page_id", "url", *named(rank=id_rank("page_id"), payload=text_or_empty("html").cast("binary")))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     payloads = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    payloads = payloads.agg(*named(original=F.min("rank"), latest=F.max("rank")))
+    payloads = payloads.agg(*named(original=F.min(F.struct("rank", "url")), latest=F.max("rank")))
     # Stored so that Spark knows their size: it broadcasts them if they are few, and otherwise splits a hot payload.
-    repeated = store(payloads.where("original < latest").select("digest", "original"), "originals")
-    is_revisit = F.col("original") < F.col("rank")
-    captures = rows.join(repeated, "digest", "left").select(
-        "page_id",
-        "url",
-        "digest",
+    repeated = store(payloads.where("original.rank < latest").select("digest", "original"), "originals")
+    is_revisit = F.col("original.rank") < F.col("rank")
+    captures = _number_copies(rows).join(repeated, "digest", "left")
+    captures = captures.select(
+        *("page_id", "url", "digest", "copy"),
         F.length("payload").alias("size"),
         F.when(is_revisit, F.col("original")).alias("refers_to"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("body"),
@@ -77,23 +80,35 @@ def write_warc(
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path``, ``length`` and ``n_records`` of each archive that ``write_warc`` committed to a folder."""
-    manifest = spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{escape_glob(str(folder))}/{_MANIFEST}")
+    folder = Files(spark, str(folder)).qualified(str(folder))
+    manifest = spark.read.schema(_MANIFEST_COLUMNS).parquet(f"{escape_glob(folder)}/{_MANIFEST}")
     return manifest.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "length", "n_records")
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Give equal rows a ``copy`` number from 1. Only the payloads of those that repeat are shuffled, once per task."""
+    twins = store(rows.groupBy("page_id", "url", "digest").count().where("count > 1").drop("count"), "twins")
+    if twins.isEmpty():
+        return rows.withColumn("copy", F.lit(1))
+    counted = with_keys(rows, twins).groupBy(*rows.columns).count()
+    copies = counted.select(*rows.columns, F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+    return without_keys(rows, twins).withColumn("copy", F.lit(1)).union(copies)
+
+
 def _page_record(
     date: str,
     compress: bool,
     page_id: int | None,
     url: str | None,
     digest: str,
+    copy: int,
     size: int,
-    refers_to: int | None,
+    refers_to: dict | None,
     body: bytes,
 ) -> bytes:
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _record_id(url if page_id is None else page_id, digest),
+        "WARC-Record-ID": _record_id(page_id, url, digest, copy),
         "WARC-Date": date,
         "WARC-Target-URI": url and re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url),
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -102,12 +117,12 @@ def _page_record(
     }
     if refers_to is not None:
         fields["WARC-Profile"] = _REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id(refers_to, digest)
-        fields["Refers-To-Page-ID"] = refers_to
+        fields["WARC-Refers-To"] = _record_id(refers_to["rank"], refers_to["url"], digest, 1)
+        fields["Refers-To-Page-ID"] = refers_to["rank"]
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
     return format_record(fields, head.encode() + body, compress)
 
 
-def _record_id(page: int | str | None, digest: str) -> str:
+def _record_id(*capture: int | str | None) -> str:
     """An id that follows from the page and its payload, so that a revisit can name a record of another task."""
-    return f"<{uuid.UUID(bytes=hashlib.sha1(f'{page!r} {digest}'.encode()).digest()[:16], version=5).urn}>"
+    return f"<{uuid.UUID(bytes=hashlib.sha1(repr(capture).encode()).digest()[:16], version=5).urn}>"
