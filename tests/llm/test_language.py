@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import bag, documents, prose
 from wattledger.llm.byte_gru import PADDING, ByteGru
-from wattledger.llm.language import identify_languages, train_language_model
+from wattledger.llm.language import LanguageModel, identify_languages, train_language_model
 
 # Two of the languages use the same letters equally often, and differ only in their order.
 SYLLABLES = {"up": ["abc", "bcd", "cda", "dab"], "down": ["cba", "dcb", "adc", "bad"], "greek": list("αβγδεζ")}
@@ -40,6 +40,35 @@ def test_backpropagation_agrees_with_finite_differences():
         assert (ahead - behind) / 2 == pytest.approx(np.vdot(gradient, step), rel=1e-4)
 
 
+def test_the_batched_sweep_equals_reading_one_byte_at_a_time():
+    network, text = ByteGru.random(4, 3, np.random.default_rng(1)), list("Grüße!".encode())
+
+    def states(direction, symbols):
+        state = np.zeros(4)
+        for symbol in symbols:
+            seen, recalled = network.embedding[:, 257 * direction + symbol], state @ network.recurrent[:, direction]
+            reset, update = 1 / (1 + np.exp(-2 * (seen[:2] + recalled[:2])))
+            state = update * state + (1 - update) * np.tanh(seen[2] + reset * recalled[2])
+            yield state
+
+    both = zip(states(0, text), list(states(1, text[::-1]))[::-1])
+    odds = np.exp([network.output[0] @ ahead + network.output[1] @ back + network.bias[:, 0] for ahead, back in both])
+    assert network.probabilities(np.array(text)[:, None])[..., 0] == pytest.approx(odds / odds.sum(1)[:, None], abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    blank = ByteGru(*map(np.zeros_like, ByteGru.random(4, 2, np.random.default_rng(0))))
+    identified = identify_languages(documents(spark, [(1, "text")]), LanguageModel(("de", "en"), blank))
+    assert bag(identified, "lang_pred", "score") == {("de", 0.5): 1}
+
+
+def test_the_sample_has_every_rare_language_however_many_large_ones_there_are(spark):
+    rng = random.Random(24)
+    languages = [f"large {number}" for number in range(40)] * 50 + [f"rare {number}" for number in range(20)]
+    rows = [(None, prose(rng, 5), language) for language in languages]
+    assert set(train_language_model(documents(spark, rows), 50, 500, steps=1).languages) == set(languages)
+
+
 def test_unseen_texts_are_identified_whatever_their_label(spark, model):
     rng = random.Random(14)
     rows = [(7, speak(rng, language, rng.randint(3, 60)), "up", language) for language in SYLLABLES for _ in range(30)]

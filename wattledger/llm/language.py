@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import bounds_of, owners_of, plain_texts, run_starts, to_bytes
@@ -111,7 +111,9 @@ def _sample_excerpts(labelled: DataFrame, per_language: int, max_examples: int,
     usable = usable.select("lang", F.col("text").cast("binary").alias("bytes"), F.xxhash64("text").alias("lot"))
     # Each text competes for one of its language's seats, so the draw of a large language is spread over many tasks.
     seats = usable.groupBy("lang", F.pmod("lot", F.lit(per_language)).alias("seat")).agg(F.min("lot").alias("lot"))
-    chosen = seats.orderBy("seat", "lot", "lang").limit(max_examples)
+    # Languages take turns, so the limit costs a rare one nothing while a large one still has more examples.
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    chosen = seats.withColumn("turn", turn).orderBy("turn", "lot", "lang").limit(max_examples)
     start = F.pmod("lot", F.greatest(F.length("bytes") - size + 1, F.lit(1))).cast("int") + 1
     sample = usable.join(F.broadcast(chosen), ["lang", "lot"], "left_semi")
     excerpts = sample.select("lang", F.substring("bytes", start, size)).distinct()
