@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpora import bag, documents, prose, with_odd_rows, words_of
-from wattledger.llm.quality import judge_quality
+from wattledger.llm.quality import SIGNALS, adaptive_cutoffs, judge_quality
 
 BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -53,5 +55,23 @@ def test_cutoffs_follow_language_and_source(spark):
     }
     rows = [(doc_id, *row) for doc_id, row in [*enumerate(usual), *probes.items()]]
     rejected = dict(judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id", "outliers").collect())
-    assert set(rejected) == {-1, -2, -3, -4}
+    assert set(rejected) == {-1, -2, -3, -4, -5}
     assert "symbols" in rejected[-1] and rejected[-4] == ["capitals"]
+
+
+def test_junk_is_rejected_however_few_its_peers_and_rows_that_all_tie_are_kept(spark):
+    rng = random.Random(25)
+    rows = [(number, prose(rng, 80), f"of {size}") for size in (1, 5, 29, 30) for number in range(size)]
+    rows = [(number, text if number else text.replace(" ", "#### "), lang) for number, text, lang in rows]
+    rows += [(7, prose(rng, 80).upper(), "all alike")] * 200
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept")
+    assert bag(rejected, "doc_id") == {(0,): 4}
+
+
+def test_cutoffs_come_from_the_quartiles_alone_and_do_not_depend_on_the_partitioning(spark):
+    columns = "'en' lang", "'web' source", "false base_failed", "999 + id % 2000 n_symbols", "999999 word_chars"
+    tables = [spark.range(0, 200_000, 1, partitions).selectExpr(*columns) for partitions in (1, 13)]
+    one, other = (adaptive_cutoffs(own, {"symbols": SIGNALS["symbols"]}, 1, 30).first().cutoffs for own in tables)
+    lower, upper = 0.0015**0.5, 0.0025**0.5
+    assert one == other
+    assert tuple(one["symbols"]) == pytest.approx(((2 * lower - upper) ** 2, (2 * upper - lower) ** 2), rel=0.03)

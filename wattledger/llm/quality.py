@@ -3,13 +3,15 @@
 What is normal differs between languages and sources: German words are long, and program code is full of symbols. So
 each signal is summarized by a mergeable quantile sketch per language and source, and a document is rejected when it
 lies far outside the quartiles of its own kind. Unlike cutting off a fixed share, this leaves a clean source whole.
-Only built-in Spark functions are used.
+
+The sketch counts values in buckets of equal ratio, after Masson, Rim and Lee, "DDSketch" (VLDB 2019). Sketches merge by
+adding counts, so the cutoffs are the same in every run and for every partitioning. Only Spark's functions are used.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
@@ -17,32 +19,36 @@ from wattledger.llm.corpus import SPACE, carry, restore, store, text_or_empty, w
 from wattledger.operators.sets import one_row_each
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_letters")
-_SKETCH_SIZE = 1000
-_MERGE_GROUPS = 1024
+# Ratios of 32-bit counts fall into a few thousand such buckets at most, which bounds every sketch.
+_BUCKET_RATIO = 1.01
+# Anscombe's offset, with which the square root of a count varies alike by chance whatever its size.
+_OFFSET = 3 / 8
 
 
 class Signal(NamedTuple):
-    """The ratio of two counts. ``least_spread`` stands in for the quartiles' distance where they lie closer."""
+    """The ratio of two SQL expressions over the ``COUNTS``. Too high a value is always bad."""
 
     count: str
     per: str
-    least_spread: float
     low_is_bad: bool = False
-    high_is_bad: bool = True
 
     @property
-    def value(self) -> Column:
-        """The ratio, or null where there is nothing to divide by."""
-        return F.try_divide(self.count, self.per)
+    def bucket(self) -> Column:
+        """The ratio's place in a sketch. Both counts are offset, so a count of 0 says more in a longer text."""
+        return F.floor(F.log(_BUCKET_RATIO, (F.expr(self.count) + _OFFSET) / (F.expr(self.per) + _OFFSET)))
+
+    def deviations_above(self, cutoff: Column) -> Column:
+        """By how many standard deviations of chance the count exceeds what a ratio on the cutoff would give."""
+        return 2 * (F.sqrt(F.expr(self.count)) - F.sqrt(cutoff * F.expr(self.per)))
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.4, low_is_bad=True),
-    "letters": Signal("n_letters", "word_chars", 0.03, low_is_bad=True, high_is_bad=False),
-    "capitals": Signal("n_capitals", "word_chars", 0.04),
-    "symbols": Signal("n_symbols", "word_chars", 0.005),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.07),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.07),
+    "word_length": Signal("word_chars", "n_words", low_is_bad=True),
+    "non_letters": Signal("word_chars - n_letters", "word_chars"),
+    "capitals": Signal("n_capitals", "word_chars"),
+    "symbols": Signal("n_symbols", "word_chars"),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines"),
+    "repeated_words": Signal("n_repeat_words", "n_words"),
 }
 
 
@@ -50,7 +56,7 @@ def judge_quality(
     docs: DataFrame,
     signals: Mapping[str, Signal] = SIGNALS,
     spreads: float = 6.0,
-    min_peers: int = 30,
+    borrowed_peers: int = 30,
     min_words: int = 50,
     max_repeat_percent: int = 50,
     keep_text: bool = True,
@@ -60,31 +66,31 @@ def judge_quality(
     The result adds the ``COUNTS`` of ``measure`` and
 
     * ``base_failed``: fewer than ``min_words`` words, as in a null text, or over ``max_repeat_percent`` repeated ones;
-    * ``outliers``: the signals that lie more than ``spreads`` interquartile ranges beyond a quartile of the peers;
+    * ``outliers``: the signals beyond their ``adaptive_cutoffs`` by more than ``spreads`` standard deviations of chance;
     * ``kept``: neither of the two.
 
     Peers are all rows of the same language and source that pass the base rules, repeated ones included. Null is a
-    language or source of its own. With fewer than ``min_peers`` of them the whole language sets the cutoffs, and if
-    that is too small as well, only the base rules apply. A value on a cutoff passes. Without ``keep_text`` the result
-    lacks ``text``, which saves writing it to scratch space.
+    language or source of its own. A value on a cutoff passes, so rows that all tie are all kept. Without ``keep_text``
+    the result lacks ``text``, which saves writing it to scratch space.
     """
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = measure(carry(docs, lang="lang", source="source")).withColumn(
-        "base_failed", (F.col("n_words") < min_words) | repetitive
-    )
+    # An array is never null, so plain joins match the null language and source too.
+    measured = measure(carry(docs, lang=F.array("lang"), source=F.array("source")))
+    measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
     if not keep_text:
         measured, docs = measured.drop("text"), docs.drop("text")
     measured = store(measured, "measures")
     # Stored so that Spark knows their size: it broadcasts them if they are few, and otherwise splits a hot source.
-    cutoffs = store(adaptive_cutoffs(measured, signals, spreads, min_peers), "cutoffs")
-    judged = measured.join(cutoffs, [measured[key].eqNullSafe(cutoffs[key]) for key in ("lang", "source")], "left")
+    cutoffs = store(adaptive_cutoffs(measured, signals, spreads, borrowed_peers), "cutoffs")
 
     def outlier(name: str) -> Column:
-        value, cutoff = signals[name].value, F.col("cutoffs")[name]
-        return F.when((value < cutoff["low"]) | (value > cutoff["high"]), name)
+        signal, cutoff = signals[name], F.col("cutoffs")[name]
+        too_low = F.lit(signal.low_is_bad) & (signal.deviations_above(cutoff["low"]) < -spreads)
+        return F.when(too_low | (signal.deviations_above(cutoff["high"]) > spreads), name)
 
     outliers = F.array_compact(F.array(*map(outlier, signals)))
     kept = ~F.col("base_failed") & (F.size(outliers) == 0)
+    judged = measured.join(cutoffs, ["lang", "source"], "left")
     return restore(judged, docs, **{name: name for name in (*COUNTS, "base_failed")}, outliers=outliers, kept=kept)
 
 
@@ -126,33 +132,44 @@ def measure(docs: DataFrame) -> DataFrame:
     return restore(rows, docs, **{name: counts[name].cast("long") for name in COUNTS})
 
 
-def adaptive_cutoffs(measured: DataFrame, signals: Mapping[str, Signal], spreads: float, min_peers: int) -> DataFrame:
+def adaptive_cutoffs(
+    measured: DataFrame, signals: Mapping[str, Signal], spreads: float, borrowed_peers: int
+) -> DataFrame:
     """Per ``lang`` and ``source``, the map ``cutoffs`` from each signal to its ``low`` and ``high`` cutoff.
 
-    Tasks summarize their rows in KLL sketches, which merge in groups of tasks, then per source, then per language, so
-    a hot source does not send all its sketches to one task. A sketch of over ``_SKETCH_SIZE`` values is randomized, and
-    its quartiles can be off by some tenths of a percent of the ranks.
+    These lie ``spreads`` interquartile ranges beyond the quartiles, measured between square roots. Every source
+    gains ``borrowed_peers`` that are typical of its language, and every language as many from the whole corpus. A small
+    group is thus judged by the wider one, a large one by itself, and no size is a threshold.
     """
-    group = ["lang", "source", "signal"]
-    values = one_row_each({name: signal.value for name, signal in signals.items()}, "signal", "value")
-    peers = measured.where(~F.col("base_failed")).select("lang", "source", values).dropna(subset="value")
-    peers = peers.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    parts = peers.groupBy(*group, "merge_group").agg(F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"))
-    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
-    sources = store(parts.groupBy(*group).agg(merged.alias("sketch")), "sketches")
-    languages = sources.groupBy(*named(language="lang", of_signal="signal")).agg(merged.alias("wider"))
-    both = sources.join(languages, F.expr("lang <=> language AND signal = of_signal"))
-
-    choices = F.col("sketch"), F.col("wider")
-    trusted = F.coalesce(*[F.when(F.kll_sketch_get_n_double(sketch) >= min_peers, sketch) for sketch in choices])
-    quartiles = both.select(*group, F.kll_sketch_get_quantile_double(trusted, F.lit([0.25, 0.75])).alias("quartiles"))
-    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
-
-    def cutoff(signal: Signal) -> Column:
-        margin = spreads * F.greatest(upper - lower, F.lit(signal.least_spread))
-        low, high = F.when(F.lit(signal.low_is_bad), lower - margin), F.when(F.lit(signal.high_is_bad), upper + margin)
-        return F.struct(*named(low=low, high=high))
-
-    own_cutoff = F.coalesce(*[F.when(F.col("signal") == name, cutoff(signal)) for name, signal in signals.items()])
-    entries = F.collect_list(F.struct("signal", own_cutoff))
-    return quartiles.groupBy("lang", "source").agg(F.map_from_entries(entries).alias("cutoffs"))
+    group = ["signal", "lang", "source"]
+    buckets = one_row_each({name: signal.bucket for name, signal in signals.items()}, "signal", "bucket")
+    peers = measured.where(~F.col("base_failed")).select("lang", "source", buckets)
+    sources = store(peers.groupBy(*group, "bucket").count(), "sketches")
+    blended = _merge(sources, group[:1])
+    for wider, own in ((group[:1], group[:2]), (group[:2], group)):
+        borrowed = sources.select(*own).distinct().join(_typical(blended, wider, borrowed_peers), wider)
+        blended = _merge(sources.unionByName(borrowed, allowMissingColumns=True), own)
+
+    lower, upper = (F.min(F.when(F.col("reached") >= share, F.col("bucket"))) for share in (0.25, 0.75))
+    lower, upper = _BUCKET_RATIO ** (lower / 2), _BUCKET_RATIO ** ((upper + 1) / 2)
+    margin = spreads * (upper - lower)
+    cutoff = F.struct(*named(low=F.greatest(lower - margin, F.lit(0)) ** 2, high=(upper + margin) ** 2))
+    cutoffs = _with_shares(blended, group).groupBy(*group).agg(F.struct("signal", cutoff).alias("entry"))
+    return cutoffs.groupBy("lang", "source").agg(F.map_from_entries(F.collect_list("entry")).alias("cutoffs"))
+
+
+def _merge(sketches: DataFrame, group: Sequence[str]) -> DataFrame:
+    return sketches.groupBy(*group, "bucket").agg(F.sum("count").alias("count"))
+
+
+def _with_shares(sketches: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the share of a sketch's values that lie ``below`` each bucket, and that ``reached`` with it."""
+    sketch = Window.partitionBy(*group)
+    so_far, total = F.sum("count").over(sketch.orderBy("bucket")), F.sum("count").over(sketch)
+    return sketches.withColumns({"below": (so_far - F.col("count")) / total, "reached": so_far / total})
+
+
+def _typical(sketches: DataFrame, group: Sequence[str], size: int) -> DataFrame:
+    """Shrink each sketch to so many evenly spaced quantiles."""
+    seats = (F.round(size * F.col("reached")) - F.round(size * F.col("below"))).cast("long")
+    return _with_shares(sketches, group).select(*group, "bucket", seats.alias("count")).where("count > 0")
