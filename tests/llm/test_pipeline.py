@@ -15,19 +15,22 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     rows = [(number, f"{prose(rng, 80)}\n{footer}", "en", "rare" if number > 59 else "hot") for number in range(66)]
     rows += [(100, original, "en", "rare"), (101, f"{original} more", "en", "hot"), (102, "too short", "en", "hot")]
     rows += [(103, prose(rng, 80).replace(" ", "### "), "en", "hot"), rows[5]]
-    extras = {name: F.lit("mine") for name in ("kept", "n_lines", "epoch", "carried")}
+    lines = [prose(rng, 10) for _ in range(20)]
+    rows += [(104, "\n".join(lines), "en", "hot"), (105, "\n".join(lines) + " edited", "en", "rare")]
+    extras = {name: F.lit("mine") for name in ("kept", "n_lines", "epoch", "decoded_text", "carried")}
     results = [documents(spark, rows).withColumns(extras)]
     for name, stage in corpus_pipeline.STAGES:
         results.append(store(stage(spark, results[-1], str(tmp_path)), name))
     docs, good, unrepeated, distinct, mixed, encoded = results
 
-    assert all(own.dtypes == docs.dtypes and set(bag(own, *extras)) == {("mine",) * 4} for own in results[:-1])
+    assert all(own.dtypes == docs.dtypes and set(bag(own, *extras)) == {("mine",) * 5} for own in results[:-1])
     assert bag(docs, "doc_id") - bag(good, "doc_id") == {(102,): 1, (103,): 1}
     assert bag(unrepeated, "doc_id") == bag(good, "doc_id")
     assert [row.doc_id for row in unrepeated.collect() if footer in row.text or row.n_chars != len(row.text)] == [0]
     assert bag(unrepeated, "doc_id") - bag(distinct, "doc_id") == {(101,): 1, (5,): 1}
     sources = bag(mixed, "source")
-    assert sources[("rare",)] == 14 and sources[("hot",)] < 60
+    assert sources[("rare",)] == 14 and sources[("hot",)] < 60 and (105,) not in bag(mixed, "doc_id")
+    assert set(bag(encoded, "decoded_text")) == {("mine",)}
     assert bag(encoded.where("round_trips AND n_tokens = size(token_ids)"), "doc_id") == bag(mixed, "doc_id")
 
 

@@ -9,11 +9,13 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+import tiktoken
 
-from tests.llm import test_collocations, test_jaccard, test_line_dedup, test_quality, test_substring_dedup
-from tests.llm.corpora import bag
+from tests.llm import test_collocations, test_jaccard, test_line_dedup, test_mixing, test_quality, test_substring_dedup
+from tests.llm.corpora import bag, documents, words_of
 from wattledger.llm import queries
 from wattledger.llm.corpus import tokenizer_file
+from wattledger.llm.token_counts import SPLIT_PATTERN, read_vocabulary
 
 
 def sha256(content):
@@ -37,6 +39,27 @@ def test_against_sql(spark, sample, query, statement):
         assert bag(query(spark, sample)) == Counter(database.sql(statement).fetchall())
 
 
+def test_the_mixture_has_the_shares_that_scanning_all_exponents_gives(spark, sample):
+    sizes = Counter()
+    for row in pq.read_table(f"{sample}/documents.parquet").to_pylist():
+        sizes[row["source"]] += len(words_of(row["text"]))
+    expected = pytest.approx(test_mixing.weights_by_scanning(sizes), abs=1e-3)
+    assert test_mixing.drawn_shares(queries.source_mixture(spark, sample)) == expected
+
+
+def test_token_totals_take_in_each_folder_once(spark, sample, tmp_path):
+    expected = Counter()
+    for own in (read_vocabulary(tokenizer_file(name)) for name in queries.VOCABULARIES):
+        encode = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={}).encode
+        for row in pq.read_table(f"{sample}/documents.parquet").to_pylist():
+            expected[row["source"], row["lang"], own.version] += len(encode(row["text"] or ""))
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.token_counts(spark, str(tmp_path), tmp_path / "totals").isEmpty()
+    for _ in range(2):
+        totals = queries.token_counts(spark, sample, tmp_path / "totals")
+        assert {row[:3]: row.n_tokens for row in totals.collect()} == expected
+
+
 def test_dropped_lines(spark, sample, rows):
     expected = [(doc_id, *counts, sha256(text)) for doc_id, text, *counts in test_line_dedup.brute_force(rows)]
     assert bag(queries.line_dedup(spark, sample)) == Counter(expected)

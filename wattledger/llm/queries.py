@@ -16,11 +16,13 @@ from wattledger.llm.piece_model import read_piece_model
 from wattledger.llm.pieces import encode_documents
 from wattledger.llm.quality import judge_quality
 from wattledger.llm.substring_dedup import remove_repeated_passages
+from wattledger.llm.token_counts import TokenTotals, count_tokens, inserts, read_vocabulary, revisions
 from wattledger.llm.warc_reader import read_warc
 from wattledger.llm.warc_writer import write_warc
 from wattledger.queries import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 
 # Two of the results stated again in DuckDB's dialect, for the tests to compare against.
 EXACT_DUPLICATES_SQL = r"""
@@ -56,6 +58,25 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", _sha256("normalized_text").alias("text_sha256"))
 
 
+def token_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replaces: DataFrame | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Add a folder's documents to the token totals kept in ``output_dir``, and return the totals.
+
+    The folder names the batch, so one that is delivered again is neither counted nor added. ``replaces`` holds counts
+    that were booked for these documents before, and are taken back in the same commit.
+    """
+    vocabularies = [read_vocabulary(tokenizer_file(name, tokenizer_dir)) for name in VOCABULARIES]
+    counts = count_tokens(read_table(spark, data_dir), vocabularies)
+    totals = TokenTotals(spark, output_folder(spark, output_dir))
+    totals.commit(data_dir, inserts(counts) if replaces is None else revisions(replaces, counts))
+    return totals.read()
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, which share at least 85% of their four-word shingles."""
     return JaccardJoin(_texts(spark, data_dir), width=4, threshold=0.85).components()

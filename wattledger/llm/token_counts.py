@@ -73,12 +73,15 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
 
 
 def inserts(counts: DataFrame) -> DataFrame:
-    """The changes that add rows of ``count_tokens``. A null count adds nothing, and a repeated row adds again."""
+    """The changes that add rows of ``count_tokens``.
+
+    A null count adds nothing and a repeated row adds again. Other columns are ignored, also one named ``n_docs``.
+    """
     return _signed(counts, 1)
 
 
 def deletes(counts: DataFrame) -> DataFrame:
-    """The changes that take rows away, given as they were inserted."""
+    """The changes that take rows away, given as they were to ``inserts``."""
     return _signed(counts, -1)
 
 
