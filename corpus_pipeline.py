@@ -1,14 +1,23 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last return
-the columns that they were given, extra ones included. An empty table passes through all of them, and no stage needs
-ids to be present or distinct.
+the columns that they were given, extra ones included. An empty table passes through all of them, no stage needs
+ids to be present or distinct, and every stage reads each text whole, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.llm.corpus import read_table, store, text_or_empty, tokenizer_file, with_own_columns
+from wattledger.llm.corpus import (
+    carry,
+    read_table,
+    restore,
+    store,
+    text_or_empty,
+    tokenizer_file,
+    with_own_columns,
+    words,
+)
 from wattledger.llm.jaccard import JaccardJoin
 from wattledger.llm.line_dedup import remove_repeated_lines
 from wattledger.llm.mixing import mix_sources
@@ -17,10 +26,12 @@ from wattledger.llm.pieces import encode_documents
 from wattledger.llm.quality import judge_quality
 from wattledger.llm.queries import PIECE_MODEL
 
+MIN_WORDS = 50
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share their verdict."""
-    return with_own_columns(docs, lambda rows: judge_quality(rows).where("kept"))
+    return with_own_columns(docs, lambda rows: judge_quality(rows, min_words=MIN_WORDS).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +45,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones: one row per draw. Texts without words are never drawn."""
-    return with_own_columns(docs, mix_sources)
+    """Thin out large sources and repeat small ones: one row per draw. A source's last draw may pass its quota.
+
+    Texts below ``MIN_WORDS`` are never drawn, which keeps out the scraps that removing lines leaves of near copies.
+    """
+    n_words = F.size(words())
+    return with_own_columns(docs, lambda rows: mix_sources(rows, tokens=F.when(n_words >= MIN_WORDS, n_words)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text, null as empty, by its ``token_ids``, and tell whether they decode to it again."""
-    model = read_piece_model(tokenizer_file(PIECE_MODEL))
-    decoded = encode_documents(docs, model, decode=True)
-    return decoded.withColumn("round_trips", F.col("decoded_text") == text_or_empty()).drop("text", "decoded_text")
+    """Replace each text, null as empty, by ``token_ids``, ``n_tokens`` and whether it ``round_trips`` through them.
+
+    Input columns with one of these three names are replaced, and all others stay.
+    """
+    encoded = encode_documents(carry(docs), read_piece_model(tokenizer_file(PIECE_MODEL)), decode=True)
+    round_trips = F.col("decoded_text") == text_or_empty()
+    return restore(encoded, docs.drop("text"), token_ids="token_ids", n_tokens="n_tokens", round_trips=round_trips)
 
 
 STAGES = [
