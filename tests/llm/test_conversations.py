@@ -104,7 +104,7 @@ def test_reports_and_turns_are_the_same_however_conversations_are_cut(spark, cos
 
 
 def test_a_conversation_worked_out_by_hand_with_clashing_columns(spark):
-    said = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hi!"), ("user", "Hello."), ("user", " "), ("user", "So")]
+    said = [("system", "Be brief."), *[("user", text) for text in ("Hi!", "Hi!", "Hello.", " ", "So")]]
     rows = spark.createDataFrame([(1, 2 * turn, *own) for turn, own in enumerate(said)], COLUMNS)
     repair = ConversationRepair(rows.withColumns(dict.fromkeys([*CLASHING_NAMES, "chat", "segment", "cost"], F.lit(0))))
     assert bag(repair.report()) == {(1, 5, 1, 1, 1, 4, 7, "KKDRDD"): 1}

@@ -53,7 +53,8 @@ def test_the_batched_sweep_equals_reading_one_byte_at_a_time():
 
     both = zip(states(0, text), list(states(1, text[::-1]))[::-1])
     odds = np.exp([network.output[0] @ ahead + network.output[1] @ back + network.bias[:, 0] for ahead, back in both])
-    assert network.probabilities(np.array(text)[:, None])[..., 0] == pytest.approx(odds / odds.sum(1)[:, None], abs=1e-5)
+    expected = odds / odds.sum(axis=1, keepdims=True)
+    assert network.probabilities(np.array(text)[:, None])[..., 0] == pytest.approx(expected, abs=1e-5)
 
 
 def test_a_tie_goes_to_the_language_that_sorts_first(spark):

@@ -78,8 +78,8 @@ def test_components_of_near_copies(spark, sample, rows):
 
 
 def test_minhash_groups(spark, sample, rows):
-    firsts = {row: min(own)[0] for own in test_jaccard.brute_force(rows, 2, 80) for row in own}
-    expected = [(own, len(test_jaccard.shingles(text, 2)), first, own == first) for (own, text), first in firsts.items()]
+    heads = {row: min(own)[0] for own in test_jaccard.brute_force(rows, 2, 80) for row in own}
+    expected = [(own, len(test_jaccard.shingles(text, 2)), head, own == head) for (own, text), head in heads.items()]
     assert bag(queries.minhash_dedup(spark, sample)) == Counter(expected)
 
 

@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take DataFrames with a ``doc_id`` and a ``text`` column and agree on the following, unless they say otherwise:
+Most take DataFrames with a ``doc_id`` and a ``text`` column, and agree on the following, unless they say otherwise:
 
 * A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 * A null text counts as empty. Texts are processed whole, however long.

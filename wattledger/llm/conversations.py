@@ -121,8 +121,9 @@ class ConversationRepair:
 
         tables = segments.select("chat", F.struct("segment", _per_row(tabulate, _MOVES)("symbols").alias("moves")))
         chats = tables.toDF("chat", "part").groupBy("chat").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        chosen = chats.select("chat", "parts.segment", _per_row(choose, _SEAMS, cached=False)("parts.moves").alias("to"))
-        return chosen.select("chat", F.inline(F.arrays_zip("segment", "to"))).select("chat", "segment", "to.*")
+        seams = _per_row(choose, _SEAMS, cached=False)("parts.moves")
+        chosen = chats.select("chat", "parts.segment", seams.alias("seam"))
+        return chosen.select("chat", F.inline(F.arrays_zip("segment", "seam"))).select("chat", "segment", "seam.*")
 
     def _repair(self, segments: DataFrame) -> DataFrame:
         steps = self._steps
@@ -173,7 +174,7 @@ def hash_transcripts(turns: DataFrame) -> DataFrame:
 
 
 def _cut(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Give turns a ``segment`` that rises with their order, and tell whether their role and text were ``seen`` before."""
+    """Give turns a ``segment`` that rises with their order, and tell if their role and text were ``seen`` before."""
     spread = turns.repartitionByRange("chat", "turn", "role", F.substring("text", 1, _SAMPLED_CHARACTERS))
     ordered = spread.sortWithinPartitions("chat", "turn", "role", "text")
     numbered = ordered.withColumns({"serial": F.monotonically_increasing_id(), "digest": F.sha2("text", 256)})

@@ -66,7 +66,7 @@ class Fences:
 
 
 def count_phrases(texts: DataFrame, max_words: int, min_count: int, range_entries: int = RANGE_ENTRIES) -> DataFrame:
-    """The ``count`` of every sequence of up to ``max_words`` ``words`` that a ``lang`` has at least ``min_count`` times.
+    """The ``count`` of every run of up to ``max_words`` ``words`` that a ``lang`` has at least ``min_count`` times.
 
     Each ``text`` has A-Z lowered and is cut at ``PIECE_ENDS``, which no phrase crosses. The phrase without words counts
     all words. Every word starts one window as long as the longest phrase, and all phrases are counted as beginnings
@@ -154,7 +154,7 @@ class _Words:
 
 
 def _add_up(runs: pa.Table, fields: int, min_count: int) -> pa.Table:
-    """Merge the runs of a range and count all beginnings. A fence may have ``cut`` the first and last of each length."""
+    """Merge a range's runs and count all beginnings. A fence may have ``cut`` the first and last of each length."""
     data, counts = (to_bytes(runs[name].combine_chunks())[0] for name in ("keys", "counts"))
     keys = from_bytes(data, _field_bounds(data)[::fields], pa.binary())
     order = pc.sort_indices(keys).to_numpy()
@@ -180,7 +180,7 @@ def _field_bounds(data: np.ndarray) -> np.ndarray:
 
 
 def _advance_cursors(lengths: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """Each length has a cursor on the last of its phrases so far, which is the beginning of any longer one read next."""
+    """Each length has a cursor on the last of its phrases so far, with which any longer one read next begins."""
     places, shorter = np.arange(len(counts)), np.arange(lengths.max())
     cursors = np.maximum.accumulate(np.where(lengths[:, None] == shorter, places[:, None], 0), axis=0)
     extension, has_words = np.zeros_like(counts), np.flatnonzero(lengths)

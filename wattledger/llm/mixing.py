@@ -34,7 +34,7 @@ def mix_sources(
 ) -> DataFrame:
     """Draw ``budget`` times the corpus's tokens from documents with a ``source``, at the weights of ``plan_mixture``.
 
-    ``tokens`` is each document's size, by default its words. There is one row per draw, with ``n_tokens``, the ``epoch``
+    ``tokens`` is each document's size, by default its words. Each draw is one row, with ``n_tokens``, the ``epoch``
     from 0, and a ``position`` from 0 to 1 by which the sources interleave evenly. No document is drawn again before
     all of its source were. Texts stay whole, but of a source's last draw only the first ``n_drawn`` tokens count. Every
     quota is thereby met exactly, however long a text is, and a source's realised ``share`` equals its ``weight``.
@@ -60,7 +60,7 @@ def mix_sources(
         copies = repeated.withColumn("start", F.explode(F.sequence("start", last, "n_tokens")))
         one_of_each = first_per_key(texts.join(repeated, _IDENTITY, "left_semi"), _IDENTITY, [F.col("lot")])
         draws = draws.unionByName(lookup(copies, one_of_each, _IDENTITY, "inner"))
-    drawn = {"n_drawn": F.least("n_tokens", F.col("quota") - F.col("start")), "position": F.col("start") / F.col("quota")}
+    drawn = {"n_drawn": F.expr("least(n_tokens, quota - start)"), "position": F.expr("start / quota")}
     return restore(draws, docs, **{name: name for name in ("n_tokens", "weight", "share", "epoch")}, **drawn)
 
 
@@ -98,7 +98,7 @@ def _bisect_exponent(sources: DataFrame, share: Column, target_entropy: float, m
 
 
 def _plan_turns(sizes: DataFrame, plan: DataFrame, block_tokens: int, seed: int) -> DataFrame:
-    """For each distinct row and ``epoch`` within the quota, the ``start`` in tokens from which its ``copies`` follow."""
+    """For each distinct row and ``epoch`` within the quota, the ``start`` of its ``copies`` in tokens."""
     lots = sizes.groupBy(*sizes.columns).agg(*named(copies=F.count("*"), size=F.sum("n_tokens")))
     lots = lots.join(plan, "source").withColumn("block", F.pmod("lot", F.ceil(F.col("tokens") / block_tokens)))
     blocks = lots.groupBy("source", "tokens", "quota", "block").agg(F.sum("size").alias("size"))

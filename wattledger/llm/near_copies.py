@@ -105,7 +105,8 @@ class NearCopies(ABC):
             "shingle", *named(right="node", right_size="size", right_group="group", rest="remaining", other="parities")
         )
         cell, sizes = ["shingle", "right_size", "right_group"], F.col("size") + F.col("right_size")
-        cells = smaller.groupBy(*cell).agg(*named(rest=F.max("rest"), other=F.when(F.count("*") == 1, F.first("other"))))
+        of_sole_holder = F.when(F.count("*") == 1, F.first("other"))
+        cells = smaller.groupBy(*cell).agg(*named(rest=F.max("rest"), other=of_sole_holder))
         may_agree = F.col("other").isNull() | self._parities_allow("parities", "other", sizes)
         can_link = self._suffices(F.least("remaining", "rest"), sizes) & may_agree
         is_across = (F.col("group") != F.col("right_group")) & F.expr("(right_size, right_group) < (size, group)")

@@ -47,7 +47,7 @@ class MinHasher:
         return self.bands * self.rows
 
     def sketch(self, items: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each set of hashed items, the keys of its bands and the odd sketch of its samples. Empty sets get zeros."""
+        """For each set of hashed items, its band keys and the odd sketch of its samples. Empty sets get zeros."""
         keys = np.zeros((len(bounds) - 1, self.bands), np.uint64)
         parities = np.zeros((len(keys), SKETCH_BITS // 64), np.int64)
         filled = np.flatnonzero(np.diff(bounds))

@@ -66,7 +66,7 @@ def judge_quality(
     The result adds the ``COUNTS`` of ``measure`` and
 
     * ``base_failed``: fewer than ``min_words`` words, as in a null text, or over ``max_repeat_percent`` repeated ones;
-    * ``outliers``: the signals beyond their ``adaptive_cutoffs`` by more than ``spreads`` standard deviations of chance;
+    * ``outliers``: the signals beyond their ``adaptive_cutoffs`` by over ``spreads`` standard deviations of chance;
     * ``kept``: neither of the two.
 
     Peers are all rows of the same language and source that pass the base rules, repeated ones included. Null is a

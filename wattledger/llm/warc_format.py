@@ -114,7 +114,7 @@ def _inflates_to_record(archive: BinaryIO) -> bool:
 
 
 def _opens_header(stream: BinaryIO) -> bool:
-    """Whether a version line comes next, followed by a line that continues no other. The stream is left between them."""
+    """Whether a version line comes next, and then a line that continues no other. The stream is left between them."""
     start, size = stream.tell(), len(_VERSION_LINES[0])
     opening = stream.read(size + 1)
     stream.seek(start + len(opening[:size]))
