@@ -89,7 +89,7 @@ def contents(spark, output):
     return {table.spec.name: bag(table.read_with_rejected()) for table in written}
 
 
-def test_an_increment_ends_as_a_full_close_would_and_settles_only_what_it_touches(spark, folders, tmp_path, monkeypatch):
+def test_an_increment_equals_a_full_close_and_settles_only_what_it_touches(spark, folders, tmp_path, monkeypatch):
     output, full, settled = str(tmp_path / "out"), str(tmp_path / "full"), []
     close.CloseRun(spark, output, day("2025-08-01")).run(raw(spark, folders["earlier"]))
     close.CloseRun(spark, full).run(raw(spark, folders["all"]))

@@ -39,7 +39,8 @@ def test_a_settlement_is_exact_if_it_fits_and_quarantined_if_not(spark, folder,
     assert settled["rich"]["settled"] == 10**16
     assert settled["overpaid"]["settled"] == Decimal("73786976294838206.456")
     assert "beyond" not in settled
-    assert bag(trusted_table(Edition(spark, tmp_path), tables.SETTLEMENT).quarantine(), "installation") == {("beyond",): 1}
+    quarantine = trusted_table(Edition(spark, tmp_path), tables.SETTLEMENT).quarantine()
+    assert bag(quarantine, "installation") == {("beyond",): 1}
     with pytest.raises(DataQualityError):
         settlement.customer_settlement(spark, folder, strict=True)
 
@@ -70,7 +71,7 @@ def test_a_huge_price_is_still_reconciled(spark, tmp_path):
 
 
 def tariff_case(rng):
-    """Inputs of any size and sign, stated values at or next to the tolerances, and what exact arithmetic makes of them."""
+    """Inputs of any size and sign, stated values at or next to the tolerances, and the exact flags and prices."""
 
     def amount():
         digits = rng.choice([1, 9, 10, rng.randint(1, 38), 38])
@@ -92,7 +93,8 @@ def tariff_case(rng):
     fee = row["official_gross"] - row["gross"]
     row["platform_fee"] = near(fee, coarse)
     gaps = row["official_gross"] - official, row["gross"] - gross, row["platform_fee"] - fee
-    flags = abs(row["unit_discount"] - discount) > fine, *(abs(gap) > coarse if row["credits"] else None for gap in gaps)
+    if_billed = [abs(gap) > coarse if row["credits"] else None for gap in gaps]
+    flags = abs(row["unit_discount"] - discount) > fine, *if_billed
     return row, flags, pytest.approx(tuple(map(float, (discount, official, gross))), rel=1e-6, abs=0)
 
 

@@ -261,7 +261,8 @@ def test_payment_punctuality(rows):
 
 
 def test_edge_census(rows):
-    assert rows(source_type="billing") == {("charge", 3, 3, 3), ("boleto", 4, 2, 3), ("pix", 3, 2, 3), ("note", 1, 1, 1)}
+    by_target = {("charge", 3, 3, 3), ("boleto", 4, 2, 3), ("pix", 3, 2, 3), ("note", 1, 1, 1)}
+    assert rows(source_type="billing") == by_target
 
 
 def test_billing_degree_distribution(rows):

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattledger.errors import ConflictError, DataQualityError
 from wattledger.jobs.loads import entity_rows, entity_table, trusted_table

@@ -1,6 +1,6 @@
 """A close that starts from the last one, and works out again only what newly loaded rows can have changed.
 
-Each table hands on its ``Change``: the rows that really differ, as they were and as they are. Both name keys of the next
+Each table hands on its ``Change``: the rows that differ, as they were and as they are. Both name keys of the next
 table, so a charge that moves to another month settles the month that it left as well. A table is rewritten only in the
 periods that change, and tables kept by accrual month are read only in the months that are touched.
 """

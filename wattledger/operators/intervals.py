@@ -1,4 +1,4 @@
-"""Joins between rows that hold for an interval. Intervals include both ends, and are never expanded into their points."""
+"""Joins between rows that hold for an interval. Intervals include both ends, and are never expanded into points."""
 
 from collections.abc import Sequence
 
@@ -14,7 +14,7 @@ SINCE, UNTIL = SPAN = ("since", "until")
 
 
 def overlapping_pairs(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Each pair of different rows with equal keys of which each starts by the other's end, as ``earlier`` and ``later``.
+    """The pairs of an ``earlier`` and a different, ``later`` row of one key in which each starts by the other's end.
 
     A sweep over each key's sorted interval ends numbers the days on which a row starts. A row's partners are those
     that start from its own number up to the number reached at its end, and every such number has some. The work is

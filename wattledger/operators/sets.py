@@ -54,6 +54,6 @@ def symmetric_difference(left: DataFrame, right: DataFrame, sides: Sequence[str]
 
 
 def net_difference(before: DataFrame, after: DataFrame, gain: str) -> DataFrame:
-    """Each distinct row that two tables do not hold equally often, with the ``gain`` in copies from one to the other."""
+    """Each distinct row that two tables do not hold equally often, with its ``gain`` in copies."""
     signed = before.withColumn(gain, F.lit(-1)).unionByName(after.withColumn(gain, F.lit(1)))
     return signed.groupBy(*before.columns).agg(F.sum(gain).alias(gain)).where(F.col(gain) != 0)

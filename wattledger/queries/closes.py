@@ -112,14 +112,17 @@ def incremental_close_run(
     loaded_through: dt.date = DEFAULT_PREVIOUS_RUN,
     run_date: dt.date = DEFAULT_RUN_DATE,
     strict: bool = False,
+    all_new: bool = False,
 ) -> DataFrame:
     """Advance all trusted tables and the close by the rows loaded after a day, and report each plant month's change.
 
-    If no close has been run into the output folder yet, a full one is first run as of that day.
+    If no close has been run into the output folder yet, a full one is first run as of that day. With ``all_new``,
+    ``data_dir`` holds nothing but the increment, and all its rows are applied whenever they were loaded.
     """
-    folder, is_earlier = output_folder(spark, output_dir), F.col(INGESTED_AT) < F.lit(end_of_day(loaded_through))
+    folder = output_folder(spark, output_dir)
+    is_earlier = F.lit(False) if all_new else F.col(INGESTED_AT) < F.lit(end_of_day(loaded_through))
     raw = {entity: read_input(spark, data_dir, entity.raw_name) for entity in ENTITIES}
-    if not Edition(spark, folder).terms:
+    if not all_new and not Edition(spark, folder).terms:
         start = CloseRun(spark, folder, loaded_through, strict=strict)
         start.run(lambda entity: raw[entity].where(is_earlier), _stored_closes(spark, data_dir))
     return close_increment(spark, lambda entity: raw[entity].where(~is_earlier), folder, run_date, strict)

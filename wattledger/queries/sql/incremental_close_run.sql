@@ -10,7 +10,8 @@ SELECT generator, plant, utility, accrual_month,
        CASE WHEN earlier.plant IS NULL THEN 'inserted' WHEN later.plant IS NULL THEN 'removed'
             WHEN earlier IS DISTINCT FROM later THEN 'updated' ELSE 'unchanged' END AS action,
        later.installations, later.credits_on_time, later.gross, later.settled_on_time, later.settled_late,
-       later.penalties, later.performance, later.close_date, later.closed, coalesce(booked.settled, 0) AS ledger_settled,
+       later.penalties, later.performance, later.close_date, later.closed,
+       coalesce(booked.settled, 0) AS ledger_settled,
        CASE WHEN frozen.plant IS NOT NULL THEN 'earlier' WHEN due.plant IS NOT NULL THEN 'now' ELSE 'none' END
            AS publication,
        if(publication = 'now', due.generator_payout, NULL) AS generator_payout

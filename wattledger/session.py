@@ -39,8 +39,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results depend on. Every reader of this library calls it."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    # Spark would otherwise start one task per day folder just to list it.
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism)))
+    if spark.sparkContext.master.startswith("local"):
+        # Spark lists each day folder in a task of its own, which pays only against remote storage.
+        spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(spark.sparkContext.defaultParallelism)))
     return spark
 
 

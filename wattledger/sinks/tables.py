@@ -106,6 +106,11 @@ class _Part(NamedTuple):
     rejected: bool
     period: str
 
+    @staticmethod
+    def at(folder: str) -> "_Part":
+        """What a folder holds, going by its name."""
+        return _Part(folder, f"{_STATE}=rejected" in folder, folder.partition(f"{_PERIOD}=")[2] or NO_PERIOD)
+
 
 class Table:
     """One table of an edition, together with its quarantine. Reads see what the edition has staged."""
@@ -220,10 +225,10 @@ class Table:
             rows = rows.sortWithinPartitions(*partitions, *order)
         rows.write.partitionBy(*partitions).parquet(f"{self.path}/{version}")
 
-        folders, root = [version], escape_glob(self.path)
+        folders, root, names = [version], escape_glob(self.path), self.edition.files.names
         for column in partitions:
-            folders = [f"{own}/{sub}" for own in folders for sub in self.edition.files.names(f"{root}/{own}/{column}=*")]
-        return [_Part(own, f"{_STATE}=rejected" in own, own.partition(f"{_PERIOD}=")[2] or NO_PERIOD) for own in folders]
+            folders = [f"{folder}/{name}" for folder in folders for name in names(f"{root}/{folder}/{column}=*")]
+        return list(map(_Part.at, folders))
 
     def _parts(self, months: Collection[str] | None = None) -> list[_Part]:
         parts = map(_Part._make, self._description(self.version)["parts"] if self.version else [])

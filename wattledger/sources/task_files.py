@@ -44,7 +44,7 @@ def list_folders(root: str, pattern: str, batches: Iterator[pa.RecordBatch]) ->
 
 
 def read_contents(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each ``path`` the file's size, SHA-256 and, unless it is too large, content. One file is held at a time."""
+    """Add to each ``path`` the file's size, SHA-256 and, unless too large, content. One file is held at a time."""
     for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
         system, inner = locate(row["path"][0].as_py())
         size, digest, pieces = 0, hashlib.sha256(), []

@@ -13,7 +13,6 @@ from wattledger.plans.settlement import age_payments
 from wattledger.plans.terms import GRACE_DAYS
 from wattledger.plans.vocabulary import business_columns
 from wattledger.schemas import DATE, DECIMAL, LONG, TEXT, schema
-from wattledger.session import materialize
 from wattledger.sinks.upserts import UpsertTable
 from wattledger.sources.entities import BILLINGS
 from wattledger.streaming.runner import drain, first_sightings

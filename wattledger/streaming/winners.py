@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Dates and times travel as numbers, which rank in Python as they do in Spark.
 _TO_NUMBER = {schemas.TIME: F.unix_micros, schemas.DATE: F.unix_date}
 _FROM_NUMBER = {schemas.TIME: F.timestamp_micros, schemas.DATE: F.date_from_unix_date}
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def winner_changes(entity: Entity, raw_stream: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def winner_changes(entity: Entity, raw_stream: DataFrame) -> DataFrame:
     portable = F.struct(*[_TO_NUMBER.get(kind, F.col)(name).alias(name) for name, kind in types.items()])
     versions = entity.clean(raw_stream).dropna(subset=list(entity.key)).select(F.struct(*entity.key), portable)
     versions = versions.toDF("key", "version")
-    encoded = versions.select(*[F.to_json(name, {"ignoreNullFields": "false"}).alias(name) for name in versions.columns])
+    encoded = versions.select(*[F.to_json(name, _WITH_NULLS).alias(name) for name in versions.columns])
     contenders = encoded.mapInArrow(_keep_best, encoded.schema).groupBy("key")
     changes = contenders.applyInPandasWithState(
         _advance, "sign int, version string", "version string", "update", GroupStateTimeout.NoTimeout
