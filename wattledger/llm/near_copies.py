@@ -110,7 +110,7 @@ class NearCopies(ABC):
         may_agree = F.col("other").isNull() | self._parities_allow("parities", "other", sizes)
         can_link = self._suffices(F.least("remaining", "rest"), sizes) & may_agree
         is_across = (F.col("group") != F.col("right_group")) & F.expr("(right_size, right_group) < (size, group)")
-        probes = lookup(postings, cells, ["shingle"], "inner").where(can_link & is_across).drop("rest", "other")
+        probes = lookup(postings, cells, ["shingle"], "inner").where(is_across & can_link).drop("rest", "other")
         pairs = lookup(probes, smaller, cell, "inner").where(can_link)
         return pairs.select(*named(left="node", left_group="group"), "right", "right_group").distinct()
 
