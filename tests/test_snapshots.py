@@ -116,6 +116,15 @@ def test_the_index_spares_listing_and_catches_up_after_a_stop(spark, folder, tmp
     assert bag(ingestion.land_snapshots(spark, folder, tmp_path), "status") == expected
 
 
+def test_an_open_area_sees_what_another_has_stored_since(spark, folder, tmp_path, monkeypatch):
+    downloads, area = read_input(spark, folder, "snapshot_files"), LandingArea(spark, str(tmp_path))
+    monkeypatch.setattr(LandingArea, "read", None)
+    area.store(downloads.where("download_id = 0"))
+    LandingArea(spark, str(tmp_path)).store(downloads)
+    area.store(downloads)
+    assert len(list(tmp_path.glob("landing/sha256=*/*.parquet"))) == 5
+
+
 def test_a_folder_of_files_is_accounted_for_file_by_file(spark, tmp_path):
     limit, source = max(map(len, FILES.values())), tmp_path / "a+b c"
     files = FILES | {"large": bytes(limit + 1), "no tables": database("CREATE VIEW v AS SELECT 1", tables=0)}
