@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, bag
+from tests.support import settings
+from wattledger.llm import conversations
 from wattledger.llm.conversations import DEFAULT_COSTS, FAULTS, ConversationRepair, hash_transcripts
+from wattledger.llm.corpus import store
 from wattledger.llm.edit_search import CLOSED, END, OPENING, UNUSABLE, Costs, cheapest, steps_by_symbol
 
 COLUMNS = "conv_id long, turn long, role string, text string"
@@ -115,6 +118,18 @@ def test_a_conversation_worked_out_by_hand_with_clashing_columns(spark):
     ]
 
 
+def test_the_copies_of_one_row_are_counted_before_the_sort_and_dealt_over_tasks(spark, monkeypatch):
+    said = [(0, "user", "Hi."), *[(1, "assistant", "Again.")] * 2000, (2, "user", "Bye."), (3, "assistant", "Bye.")]
+    stored = {}
+    monkeypatch.setattr(conversations, "store", lambda rows, purpose: stored.setdefault(purpose, store(rows, purpose)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        repair = ConversationRepair(spark.createDataFrame([(1, *row) for row in said], COLUMNS), segment_turns=16)
+    assert stored["turns"].count() == 4
+    sizes = stored["segments"].groupBy(F.input_file_name()).agg(F.max(F.size("rows")), F.sum(F.size("rows"))).collect()
+    assert all(longest <= 16 and in_task < 500 for _, longest, in_task in sizes)
+    assert bag(repair.report(), "duplicate", "cost", "audit") == {(1999, 3998, f"KK{'D' * 1999}KK"): 1}
+
+
 def test_more_gaps_than_64_bits_hold_are_null(spark):
     rows = spark.createDataFrame([(1, -(2**63), "user", "Well?"), (1, 2**63 - 1, "assistant", "Yes.")], COLUMNS)
     assert bag(ConversationRepair(rows).report(), "gaps", "audit") == {(None, "KK"): 1}

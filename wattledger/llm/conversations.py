@@ -12,7 +12,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -69,7 +69,8 @@ class ConversationRepair:
         said = named(role=text_or_empty("role"), text=text_or_empty())
         turns = rows.select(F.struct("conv_id").alias("chat"), F.col("turn").cast("long"), *said)
         long = store(turns.groupBy("chat").count().where(F.col("count") > segment_turns).drop("count"), "long-chats")
-        whole = turns.join(long, "chat", "left_anti").withColumns({"segment": F.lit(0), "seen": F.lit(False)})
+        whole = turns.join(long, "chat", "left_anti")
+        whole = whole.withColumns({"segment": _segment(F.lit(0), F.lit(0)), "seen": F.lit(False)})
         segments = _gather(whole).withColumns({"entry": F.lit(OPENING), "goal": F.lit(CLOSED), "position": F.lit(0)})
         if not long.isEmpty():
             parts = store(_gather(_cut(turns.join(long, "chat", "left_semi"), segment_turns)), "segments")
@@ -174,15 +175,36 @@ def hash_transcripts(turns: DataFrame) -> DataFrame:
 
 
 def _cut(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Give turns a ``segment`` that rises with their order, and tell if their role and text were ``seen`` before."""
-    spread = turns.repartitionByRange("chat", "turn", "role", F.substring("text", 1, _SAMPLED_CHARACTERS))
+    """Give turns a ``segment`` that rises with their order, and tell if their role and text were ``seen`` before.
+
+    Equal rows are sorted as one, with the number of their ``copies``, so that no task has to take them all.
+    """
+    distinct = turns.groupBy("chat", "turn", "role", "text").agg(F.count("*").alias("copies"))
+    spread = distinct.repartitionByRange("chat", "turn", "role", F.substring("text", 1, _SAMPLED_CHARACTERS))
     ordered = spread.sortWithinPartitions("chat", "turn", "role", "text")
     numbered = ordered.withColumns({"serial": F.monotonically_increasing_id(), "digest": F.sha2("text", 256)})
     numbered, utterance = store(numbered, "turns"), ["chat", "role", "digest"]
     spans = numbered.groupBy(*utterance).agg(*named(first=F.min("serial"), last=F.max("serial")))
     marked = lookup(numbered, spans.where("first < last"), utterance)
-    seen = F.coalesce("first", "serial") < F.col("serial")
-    return marked.withColumns({"segment": F.expr(f"serial div {segment_turns}"), "seen": seen})
+    return _deal_copies(marked.withColumn("seen", F.coalesce("first", "serial") < F.col("serial")), segment_turns)
+
+
+def _deal_copies(distinct: DataFrame, segment_turns: int) -> DataFrame:
+    """Cut each stretch of distinct rows into as many segments as its copies fill, and only there spell them out."""
+    stretches = distinct.withColumn("stretch", F.expr(f"serial div {segment_turns}"))
+    placed = stretches.withColumn("stop", F.sum("copies").over(Window.partitionBy("chat", "stretch").orderBy("serial")))
+    placed = placed.withColumn("start", F.col("stop") - F.col("copies"))
+    numbers = F.expr(f"sequence(start div {segment_turns}, (stop - 1) div {segment_turns})")
+    pieces = placed.withColumn("piece", F.explode(numbers))
+    pieces = pieces.withColumn("segment", _segment(F.col("stretch"), F.col("piece"))).repartition("chat", "segment")
+    opening = F.col("piece") * segment_turns
+    places = F.sequence(F.greatest("start", opening), F.least("stop", opening + segment_turns) - 1)
+    copies = pieces.withColumn("place", F.explode(places))
+    return copies.withColumn("seen", F.col("seen") | (F.col("place") > F.col("start")))
+
+
+def _segment(stretch: Column, piece: Column) -> Column:
+    return F.struct(*named(stretch=stretch.cast("long"), piece=piece.cast("long")))
 
 
 def _gather(turns: DataFrame) -> DataFrame:
