@@ -21,6 +21,8 @@ from wattledger.session import scratch_folder
 
 BLOCK_SETTING = "spark.wattledger.blockBytes"
 DEFAULT_BLOCK_BYTES = 8 << 20
+# One task visits a whole bucket, and there is one for this much of the input's files.
+BUCKET_BYTES = 64 << 20
 # What a row counts for besides its text, so that empty texts fill a block too.
 _ROW_BYTES = 64
 # A shuffled row that speaks for less text than this costs more than what it carries.
@@ -88,11 +90,22 @@ def cut_blocks(docs: DataFrame, block_bytes: int | None = None) -> Blocks:
 
     rows = carry(docs, rank=id_rank(), serial=F.monotonically_increasing_id())
     rows = rows.mapInArrow(label, StructType(list(rows.schema)).add("block", "long"))
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    writer = rows.write.bucketBy(min(int(spark.conf.get(name)) for name in limits), "block")
+    writer = rows.write.bucketBy(count_buckets(docs), "block")
     # Only the catalog can declare buckets. The resolved plan remembers them, so the entry is not needed afterwards.
     table = f"text_blocks_{uuid.uuid4().hex}"
     writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "blocks"), compression="zstd")
     stored = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return Blocks(stored, stored.select("block").distinct().count(), block_bytes)
+
+
+def count_buckets(docs: DataFrame) -> int:
+    """How many tasks share the blocks: more as the input grows, and never fewer than the shuffle partitions.
+
+    The size is that which Spark knows of the sources, so no row is read. A source of unknown size counts for nothing.
+    """
+    settings = docs.sparkSession._jsparkSession.sessionState().conf()
+    sources = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size())]
+    known = sum(size for size in sizes if size < settings.defaultSizeInBytes())
+    return min(max(settings.numShufflePartitions(), known // BUCKET_BYTES), settings.bucketingMaxBuckets())
