@@ -74,6 +74,34 @@ def test_a_run_that_stops_while_writing_its_manifest_blocks_no_other(spark, tmp_
         assert (edition.number, edition.version("closes")) == (number, str(number))
 
 
+def test_an_earlier_publication_can_be_read_but_not_built_on(spark, tmp_path):
+    for version in "12":
+        publish(spark, tmp_path, closes=version)
+    assert [Edition(spark, tmp_path, number).version("closes") for number in range(3)] == [None, "1", "2"]
+    with pytest.raises(FileNotFoundError):
+        Edition(spark, tmp_path, 3)
+    earlier = Edition(spark, tmp_path, 1)
+    earlier.stage("closes", "3")
+    with pytest.raises(ConflictError):
+        earlier.publish()
+
+
+def test_a_refusal_without_a_rival_is_an_error_and_not_tried_for_ever(spark, tmp_path, monkeypatch):
+    refusals = iter([False])
+    monkeypatch.setattr(Files, "claim", lambda *_: next(refusals))
+    with pytest.raises(OSError, match="refuses"):
+        publish(spark, tmp_path, closes="1")
+
+
+def test_a_claim_through_a_mount_table_never_replaces_a_file(spark, tmp_path):
+    path = "viewfs://claims/out/manifests/1.json"
+    with settings(spark, {"fs.viewfs.mounttable.claims.link./out": tmp_path.as_uri()}):
+        files = Files(spark, path)
+        assert [files.claim(path, text) for text in ("first", "second")] == [True, False]
+        assert files.read(path) == "first"
+    assert [own.name for own in (tmp_path / "manifests").iterdir()] == ["1.json"]
+
+
 def test_a_folder_without_a_scheme_is_on_the_default_file_system(spark, tmp_path):
     mounted = {"fs.defaultFS": "viewfs://cluster/", "fs.viewfs.mounttable.cluster.link./scratch": tmp_path.as_uri()}
     with settings(spark, mounted):

@@ -25,13 +25,16 @@ Result = TypeVar("Result")
 class Edition:
     """The tables of an output folder as they were when it was opened, together with what has been staged since.
 
-    ``number`` counts the publications so far, and ``terms`` holds the settings that they recorded.
+    ``number`` counts the publications so far, and ``terms`` holds the settings that they recorded. Giving a number
+    opens the tables as that publication left them.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, number: int | None = None):
         self.spark, self.root = configure(spark), str(root).rstrip("/")
         self.files = Files(spark, self.root)
-        self.number = self._latest_number(0)
+        if number and not self.files.exists(self._manifest_path(number)):
+            raise FileNotFoundError(f"{self.root} has no publication {number}")
+        self.number = self._latest_number(0) if number is None else number
         self._published, self.terms = self._manifest(self.number)
         self._staged: dict[str, str] = {}
         self._relied_on: set[str] = set()
@@ -61,6 +64,8 @@ class Edition:
             manifest = json.dumps({"versions": versions, "terms": recorded}, indent=1, sort_keys=True)
             if self.files.claim(self._manifest_path(latest + 1), manifest):
                 self.number, self._published, self.terms, self._staged = latest + 1, versions, recorded, {}
+            elif not self.files.exists(self._manifest_path(latest + 1)):
+                raise OSError(f"The file system refuses to create {self._manifest_path(latest + 1)}")
 
     def _latest_number(self, known: int) -> int:
         """Found by doubling and halving, so that a long history is never listed."""

@@ -69,15 +69,17 @@ class Files:
         """Make a small file appear whole unless it exists, and tell whether it did. Of two callers at once, one wins.
 
         The file is written under another name first. It is then renamed, which a cluster's file system must refuse
-        atomically if the name is taken, as HDFS does. A local rename would replace the file, so there it is linked.
+        atomically if the name is taken, as HDFS does. A local rename would replace the file, so there it is linked,
+        also if a mount table gives the disk another scheme.
         """
         target = self._system.makeQualified(self._path(path))
         draft = target.suffix(f".{uuid.uuid4().hex}.draft")
         self.create(draft.toString(), text)
         try:
-            if target.toUri().getScheme() != "file":
-                return self._system.rename(draft, target)
-            Path(target.toUri().getPath()).hardlink_to(draft.toUri().getPath())
+            stored = self._system.resolvePath(draft).toUri()
+            if stored.getScheme() != "file":
+                return not self._system.exists(target) and self._system.rename(draft, target)
+            Path(stored.getPath()).with_name(target.getName()).hardlink_to(stored.getPath())
             return True
         except FileExistsError:
             return False
