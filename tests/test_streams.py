@@ -81,6 +81,32 @@ def test_a_new_winner_comes_with_the_one_it_replaces_and_a_loser_with_nothing(sp
     ]
 
 
+def test_only_slips_that_name_another_node_are_looked_up(spark, tmp_path, monkeypatch):
+    world, source, found, read = Scenario(), tmp_path / "in", set(), UpsertTable.read
+    for slip_id, billing_id in ((1, "a"), (2, None), (3, "c"), (4, "d"), (7, "g"), (8, None), (None, None)):
+        world.slip(slip_id, billing_id)
+    world.slip(5, "e", source="boleto#3")
+    world.slip(6, "f", source="boleto#06")
+    world.write(source)
+    world.LOADED = moment("2025-03-01")
+    for billing_id, node in (("z", 1), ("a", 1), ("b", 2), ("y", 3), ("x", "06")):
+        world.edge(billing_id, f"boleto#{node}")
+    for slip_id, node in ((4, "boleto#06"), (6, "boleto#6"), (7, "")):
+        world.slip(slip_id, None, source=node)
+
+    def recording(table, before=None, only=None):
+        rows = read(table, before, only)
+        if only is not None:
+            found.update(row.source for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(UpsertTable, "read", recording)
+    links = streams.stream_slip_linking(spark, world.write(source), tmp_path / "out", files_per_batch=1)
+    expected = [(1, "z", 2), (2, "b", 1), (3, "y", 2), (4, "x", 1), (5, "y", 2), (6, "f", 1), (8, None, 0)]
+    assert bag(links, "bank_slip_id", "billing_id", "parents") == dict.fromkeys(expected, 1)
+    assert found == {"boleto#3", "boleto#06"}
+
+
 def test_a_late_issue_joins_two_bursts(spark, tmp_path):
     world, output = Scenario(), tmp_path / "out"
     for created in ("01 09:00:00", "01 10:00:00", "03 10:00:00", "04 10:00:00", "05 10:00:00.000001"):

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import lookup, reduce_per_node
 from wattledger.operators.normalize import KEYLESS_ID, Entity
-from wattledger.operators.sets import stack
+from wattledger.operators.sets import union_all
 from wattledger.plans.instruments import slip_claims
 from wattledger.schemas import LONG, TEXT, TIME, schema
 from wattledger.session import materialize
@@ -18,7 +18,8 @@ from wattledger.sources.entities import BANK_SLIPS
 from wattledger.streaming.runner import current_versions, drain, first_sightings, record_key
 
 _VERDICTS = schema((LONG, "download_id size_bytes"), (TEXT, "sha256 reason"), (TIME, "fetched_at"))
-_SLIP_NODES = schema((TEXT, "source"), (LONG, "bank_slip_id"))
+_STRAYS = schema((TEXT, "source"), (LONG, "bank_slip_id"))
+_SLIP, _CLAIM = [*BANK_SLIPS.required, "status", "due_date", "amount"], ["billing_id", "parents"]
 
 
 @dataclass(frozen=True)
@@ -66,35 +67,40 @@ def link_slips(raw_slips: DataFrame, edges: DataFrame, output_dir: str) -> DataF
     """Keep every slip linked to the greatest billing that claims it, whichever of slip and cleaned edge comes first.
 
     A stream-stream outer join needs a watermark and cannot take a link back when a greater claim or a newer slip
-    version arrives. Instead both sides are reduced to their current state, and each batch links anew only the slips
-    that changed or whose claims did.
+    version arrives. Instead a slip shares one row of keyed state with the claims on the node named after it, so its
+    link comes out of the stream ready made. Only strays, whose winning version names another node, are looked up in
+    tables. A batch that touches none reads no earlier claim or link, however large it is.
     """
-    spark = raw_slips.sparkSession
-    key = record_key(BANK_SLIPS)
-    slips = current_versions(BANK_SLIPS, raw_slips, ("bank_slip_id", "status", "due_date", "amount"))
-    parents = (
-        first_sightings(slip_claims(edges))
-        .groupBy("source")
-        .agg(*named(billing_id=F.max("billing_id"), parents=F.count("*")))
-    )
-    updates = stack({"slip": slips, "claim": parents}, "feed")
-    folder = f"{output_dir}/current"
-    claims = UpsertTable(spark, f"{folder}/slip_claims", parents.schema, ["source"], "source")
-    links = UpsertTable(spark, f"{folder}/linked_slips", updates.drop("feed").schema, key, "bank_slip_id")
-    # Every node that a slip ever had. An outdated one only has its slip linked anew, to the same billing.
-    nodes = UpsertTable(spark, f"{folder}/slip_nodes", _SLIP_NODES, _SLIP_NODES.names, "source")
+    spark, folder = raw_slips.sparkSession, f"{output_dir}/current"
+    nodes = _slip_nodes(raw_slips, edges)
+    as_claim, as_link = [F.col("node").alias("source"), *_CLAIM], [*_SLIP, *_CLAIM]
+    claims = UpsertTable(spark, f"{folder}/node_claims", nodes.select(as_claim).schema, ["source"], "source")
+    links = UpsertTable(spark, f"{folder}/slip_links", nodes.select(as_link).schema, BANK_SLIPS.key, "bank_slip_id")
+    # Every other node that a slip ever named. An outdated one only has its slip linked anew, to the same billing.
+    strays = UpsertTable(spark, f"{folder}/stray_slips", _STRAYS, _STRAYS.names, "source")
 
     def relink(batch, batch_id):
-        batch = materialize(batch, "slip-updates")
-        new_slips = batch.where(F.col("feed") == "slip").select(*slips.columns)
-        new_claims = batch.where(F.col("feed") == "claim")
+        batch = materialize(batch, "slip-nodes")
+        new_claims, slips = batch.where("parents > 0").select(as_claim), batch.dropna(subset="bank_slip_id")
+        new_strays = slips.where("NOT source <=> node").select(_SLIP)
         claims.upsert(new_claims, batch_id)
-        nodes.upsert(new_slips.dropna(subset=_SLIP_NODES.names), batch_id)
-        claimed_anew = nodes.read(before=batch_id, only=new_claims).join(new_slips, "bank_slip_id", "left_anti")
-        old_slips = links.read(before=batch_id, only=claimed_anew)
-        touched = materialize(new_slips.unionByName(old_slips.select(*slips.columns)), "touched-slips")
-        links.upsert(lookup(touched, claims.read(before=batch_id + 1, only=touched), ["source"]), batch_id)
-
-    drain(updates, output_dir, "linked_slips", relink)
+        strays.upsert(new_strays.dropna(subset="source"), batch_id)
+        claimed_anew = strays.read(before=batch_id, only=new_claims).join(slips, "bank_slip_id", "left_anti")
+        old_strays = links.read(before=batch_id, only=claimed_anew).select(_SLIP)
+        touched = materialize(new_strays.union(old_strays), "touched-strays")
+        looked_up = lookup(touched, claims.read(before=batch_id + 1, only=touched), ["source"])
+        links.upsert(slips.where("source = node").select(as_link).unionByName(looked_up), batch_id)
+
+    drain(nodes, output_dir, "slip_links", relink)
     linked = links.read().where(BANK_SLIPS.table.is_complete()).fillna({"parents": 0})
-    return linked.select("bank_slip_id", "billing_id", "parents", "status", "due_date", "amount")
+    return linked.select("bank_slip_id", *_CLAIM, "status", "due_date", "amount")
+
+
+def _slip_nodes(raw_slips: DataFrame, edges: DataFrame) -> DataFrame:
+    """A stream of each ``node`` with its claims so far, and the winning version of the slip that it is named after."""
+    version = F.struct(*BANK_SLIPS.tie_breakers(_SLIP), "bank_slip_id")
+    own_node = F.concat(F.lit("boleto#"), F.col("bank_slip_id").cast("string"))
+    slips = BANK_SLIPS.clean(raw_slips).dropna(subset="bank_slip_id").select(*named(node=own_node, slip=version))
+    claims = first_sightings(slip_claims(edges)).withColumnRenamed("source", "node")
+    so_far = named(slip=F.max("slip"), billing_id=F.max("billing_id"), parents=F.count("billing_id"))
+    return reduce_per_node(union_all([slips, claims]), "node", *so_far).select("node", "slip.*", *_CLAIM)
