@@ -60,8 +60,26 @@ def test_a_commit_that_was_cut_short_can_be_repeated(spark, tmp_path, counts, mo
         patch.setattr(Files, "create", lambda *_: 1 / 0)
         totals.commit(1, inserts(counts(WEB)))
     assert not bag(totals.read())
+    assert totals.commit("takes its number", inserts(counts(BOOK)))
     assert totals.commit(1, inserts(counts(WEB)))
-    assert bag(totals.read(), "n_tokens") == {(10,): 1}
+    assert bag(totals.read(), "n_tokens") == {(10,): 1, (7,): 1}
+    assert bag(totals.read(commits=1), "n_tokens") == {(7,): 1}
+
+
+@pytest.mark.parametrize("rival_batch, is_new, n_tokens", [("other", True, 20), ("own", False, 10)])
+def test_overlapping_commits_lose_no_batch_and_double_none(
+    spark, tmp_path, counts, monkeypatch, rival_batch, is_new, n_tokens
+):
+    def claim_after_a_rival(files, path, text):
+        monkeypatch.undo()
+        assert TokenTotals(spark, tmp_path).commit(rival_batch, inserts(counts(WEB)))
+        return files.claim(path, text)
+
+    monkeypatch.setattr(Files, "claim", claim_after_a_rival)
+    totals = TokenTotals(spark, tmp_path)
+    assert totals.commit("own", inserts(counts(WEB))) == is_new
+    assert not totals.commit("own", inserts(counts(WEB)))
+    assert bag(totals.read(), "n_tokens") == {(n_tokens,): 1}
 
 
 def test_deleting_what_was_never_inserted_changes_nothing(spark, tmp_path, counts):

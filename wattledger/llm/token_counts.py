@@ -6,7 +6,6 @@ revision does both. A commit reads only its own changes and the totals so far, n
 
 import base64
 import hashlib
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -23,7 +22,9 @@ from wattledger.errors import DataQualityError
 from wattledger.llm.arrays import bounds_of, cut_segments, plain_texts, to_bytes
 from wattledger.llm.corpus import carry, restore, text_or_empty
 from wattledger.schemas import LONG, TEXT, schema
-from wattledger.sinks.files import Files, escape_glob, read_folders
+from wattledger.sinks.editions import Edition, retry_on_conflict
+from wattledger.sinks.files import escape_glob, read_folders
+from wattledger.sinks.tables import folder_number, new_folder
 
 KEYS = ("source", "lang", "tokenizer_version")
 MEASURES = ("n_docs", "n_tokens", "n_bytes")
@@ -31,7 +32,7 @@ MEASURES = ("n_docs", "n_tokens", "n_bytes")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SCHEMA = schema((TEXT, " ".join(KEYS)), (LONG, " ".join(MEASURES)))
-_MARKER = "_COMMITTED"
+_TABLE = "token_totals"
 _CACHE_ENTRIES = 1 << 18
 
 
@@ -91,43 +92,59 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class TokenTotals:
-    """The totals kept in a folder, for one writer at a time.
+    """The totals kept below a folder, which several writers may commit to at once.
 
-    A commit writes the batch's ``delta`` and the new ``totals`` into a folder of its own, and then a marker. Readers
-    ignore folders without the marker, so a commit that was cut short changes nothing and can simply be run again.
+    Each attempt at a batch writes its ``delta`` and the new ``totals`` into a folder of its own, and counts once it is
+    published. One that was cut short changes nothing and can simply be run again. One that another writer overtook is
+    added to that writer's totals, without counting its documents again. No step lists the batches so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, str(folder).rstrip("/")
-        self._files = Files(spark, self._folder)
+        self._spark, self._root = spark, f"{str(folder).rstrip('/')}/{_TABLE}"
 
-    def read(self) -> DataFrame:
-        """The current ``MEASURES`` per ``KEYS``. Null is a key like any other, and groups without documents vanish."""
-        return self._table("totals", self._commits()[-1:])
+    def read(self, commits: int | None = None) -> DataFrame:
+        """The ``MEASURES`` per ``KEYS``, now or after the first so many commits.
+
+        Null is a key like any other, and groups without documents vanish.
+        """
+        return self._table("totals", Edition(self._spark, self._root, commits).version(_TABLE))
 
     def commit(self, batch_id: str | int, *changes: DataFrame) -> bool:
         """Apply a batch, and return whether it was new. A batch id that is already committed is not applied again.
 
         Raises ``DataQualityError``, and applies nothing, if the batch takes away more than a group holds.
         """
-        commits, batch = self._commits(), hashlib.sha256(str(batch_id).encode()).hexdigest()
-        if any(name.split("-")[1] == batch for name in commits):
-            return False
-        name = f"{len(commits):010d}-{batch}-{uuid.uuid4().hex[:8]}"
-        _add_up(self._table("delta", []), *changes).write.parquet(f"{self._folder}/{name}/delta")
-        totals = _add_up(self._table("totals", commits[-1:]), self._table("delta", [name]))
-        totals.write.parquet(f"{self._folder}/{name}/totals")
-        overdrawn = self._table("totals", [name]).where((F.least(*MEASURES) < 0) | (F.col("n_docs") == 0)).first()
-        if overdrawn:
-            raise DataQualityError(f"Batch {batch_id} removes counts that were never added, leaving {overdrawn}")
-        self._files.create(f"{self._folder}/{name}/{_MARKER}")
-        return True
-
-    def _commits(self) -> list[str]:
-        return self._files.folders_holding(self._folder, _MARKER)
-
-    def _table(self, table: str, commits: Sequence[str]) -> DataFrame:
-        return read_folders(self._spark, _SCHEMA, [f"{escape_glob(self._folder)}/{name}/{table}" for name in commits])
+        batch = f"batches/{hashlib.sha256(str(batch_id).encode()).hexdigest()}"
+        delta = _add_up(self._table("delta", None), *changes)
+
+        def try_to_commit() -> bool:
+            nonlocal delta
+            edition = Edition(self._spark, self._root)
+            if self._holds(edition, batch):
+                return False
+            attempt = new_folder(batch, edition.number + 1)
+            delta = self._write(delta, "delta", attempt)
+            totals = self._write(_add_up(self._table("totals", edition.version(_TABLE)), delta), "totals", attempt)
+            if overdrawn := totals.where((F.least(*MEASURES) < 0) | (F.col("n_docs") == 0)).first():
+                raise DataQualityError(f"Batch {batch_id} removes counts that were never added, leaving {overdrawn}")
+            edition.stage(_TABLE, attempt)
+            edition.publish()
+            return True
+
+        return retry_on_conflict(try_to_commit)
+
+    def _holds(self, edition: Edition, batch: str) -> bool:
+        """An attempt is named after the only publication that it can become, so that one tells whether it did."""
+        attempts = [f"{batch}/{name}" for name in edition.files.names(f"{escape_glob(self._root)}/{batch}/*")]
+        decided = [own for own in attempts if folder_number(own) <= edition.number]
+        return any(Edition(self._spark, self._root, folder_number(own)).version(_TABLE) == own for own in decided)
+
+    def _write(self, rows: DataFrame, table: str, attempt: str) -> DataFrame:
+        rows.write.parquet(f"{self._root}/{attempt}/{table}")
+        return self._table(table, attempt)
+
+    def _table(self, table: str, attempt: str | None) -> DataFrame:
+        return read_folders(self._spark, _SCHEMA, [f"{escape_glob(self._root)}/{attempt}/{table}"] if attempt else [])
 
 
 class _Counter:
