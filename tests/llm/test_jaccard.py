@@ -7,7 +7,9 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import ascii_lower, bag, documents, prose, rank, with_odd_rows, words_of
+from wattledger.llm import jaccard
 from wattledger.llm.jaccard import JaccardJoin
+from wattledger.operators.joins import match_counts
 
 
 def shingles(text, width):
@@ -108,3 +110,25 @@ def test_texts_from_one_template_are_ruled_out_before_their_shingles_move(spark,
     expected = Counter((doc_id, min(own)[0]) for own in brute_force(rows, 4, 85) for doc_id, _ in own)
     assert bag(JaccardJoin(documents(spark, rows), 4, 0.85).components(), "doc_id", "component_id") == expected
     assert sum(compared) < len(rows)
+
+
+def test_crowded_shingles_give_way_to_covering_keys_and_no_link_is_lost(spark, monkeypatch):
+    rng, met, pair_up = random.Random(24), [], JaccardJoin._pair_up
+    texts = [text for _, text in templated(600)]
+    # Edited, lengthened and shortened copies on both sides of the threshold.
+    texts += [edited(rng, text, rng.randint(2, 5)) for text in texts[:40]]
+    texts += [f"{text} {prose(rng, 24 + number)}" for number, text in enumerate(texts[40:55])]
+    texts += [" ".join(text.split()[20 + number :]) for number, text in enumerate(texts[55:70])]
+
+    def counting(join, postings, index):
+        meetings = match_counts(postings.select("shingle"), index.where(join._can_be_smaller()).select("shingle"))
+        met.append(meetings.selectExpr("sum(left_rows * matches)").first()[0])
+        return pair_up(join, postings, index)
+
+    monkeypatch.setattr(jaccard, "_FEW_GROUPS", 8)
+    monkeypatch.setattr(JaccardJoin, "_pair_up", counting)
+    links = JaccardJoin(documents(spark, list(enumerate(texts))), 4, 0.85).links().collect()
+    pairs = [pair for pair in combinations({shingles(text, 4) for text in texts}, 2) if linked(*pair, 85)]
+    expected = sorted(len(one & other) / len(one | other) for one, other in pairs)
+    assert len(expected) > 30 and sorted(row.similarity for row in links) == pytest.approx(expected)
+    assert sum(met) < len(texts) ** 2 / 4

@@ -6,21 +6,26 @@ pair. Which pairs are worth counting follows from the exact bounds in ``near_cop
 
 Large groups are never expanded into all their pairs. Equal sets become one node. Every node is first compared with one
 leader per shingle of its prefix, which connects most near copies at linear cost. After that, only pairs that are still
-in different components are counted.
+in different components are counted. Where very many components hold even the rarest shingles of a set, as texts from one
+template do, the set is joined on hashes of whole fragments instead, one of which any linked set has too.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import named
 from wattledger.llm.corpus import restore, store
+from wattledger.llm.covering import MAX_PARTS, covering_keys, parts_for
 from wattledger.llm.near_copies import NearCopies, regroup, with_both_ends
 from wattledger.llm.shingles import FRAGMENT_SHIFT, shingle_sets
 from wattledger.operators.joins import lookup
 from wattledger.operators.ranking import first_per_key
 
+# A shingle that leads to more groups is crowded. This decides how pairs are found, and not which links are.
+_FEW_GROUPS = 256
+
 
 class JaccardJoin(NearCopies):
     """All links between documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
@@ -71,6 +76,49 @@ class JaccardJoin(NearCopies):
         pairs = self._pairs_across_groups(postings, self._nodes.select("node", "parities"))
         return self._verify(pairs, "left_group", "right_group").select("left_group", "right_group")
 
+    def _pairs_across_groups(self, postings: DataFrame, parities: DataFrame) -> DataFrame:
+        """A node looks up covering keys in place of its crowded shingles, if they lead to fewer ``rivals``.
+
+        Two nodes whose first shingle in common is crowded both have such keys, so either way finds their link.
+        """
+        postings = self._contested(postings, parities)
+        rivals = F.count_distinct(F.when(self._can_be_smaller(), F.col("group")))
+        crowds = postings.groupBy("shingle").agg(*named(rivals=rivals, largest=F.max("size")))
+        crowds = store(crowds.where(F.col("rivals") > _FEW_GROUPS), "crowds")
+        if crowds.isEmpty():
+            return self._pair_up(postings, postings)
+
+        bounds = named(remaining=F.max("remaining"), largest=F.max("largest"), rivals=F.sum("rivals"))
+        crowded = postings.join(crowds, "shingle").groupBy("node", "size", "group").agg(*bounds)
+        crowded = store(crowded.where(self._parts(F.col("size")) <= MAX_PARTS).join(parities, "node"), "crowded")
+        keys = self._shared_covering_keys(crowded)
+        own_keys = keys.where(F.col("parts") == self._parts(F.col("size")))
+        costs = crowded.join(own_keys.groupBy("node").agg(F.sum("rivals").alias("by_keys")), "node", "left")
+        relieved = store(costs.where("coalesce(by_keys, 0) < rivals").selectExpr("node", "true AS keyed"), "relieved")
+        marked = postings.join(crowds, "shingle", "left").join(relieved, "node", "left")
+        by_shingle = marked.where("rivals IS NULL OR keyed IS NULL").select(postings.columns)
+        by_key = own_keys.join(relieved, "node", "left_semi").select(postings.columns)
+        return self._pair_up(by_shingle.union(by_key), postings.union(keys.select(postings.columns)))
+
+    def _shared_covering_keys(self, nodes: DataFrame) -> DataFrame:
+        """Postings with a covering key of the node's parities as their ``shingle``, where another group has it too.
+
+        The larger set of a pair decides the number of ``parts``, so a node has keys for every size up to the
+        ``largest`` that it can meet and link with.
+        """
+        reach = F.least("largest", F.expr(f"size * {self._threshold.denominator} div {self._threshold.numerator}"))
+        parted = nodes.withColumn("parts", F.explode(F.sequence(self._parts(F.col("size")), self._parts(reach))))
+        key = F.explode(covering_keys("parities", "parts")).alias("shingle")
+        keys = store(parted.select("node", "size", "group", "remaining", "parts", key), "covering-keys")
+        shared = keys.groupBy("shingle").agg(F.count_distinct("group").alias("rivals")).where("rivals > 1")
+        keys = lookup(keys, shared, ["shingle"], "inner")
+        return store(keys.join(nodes.select("node", "parities"), "node"), "shared-keys")
+
+    def _parts(self, size: Column) -> Column:
+        """The parts that cover the most shingles in which a set can differ from a linked one that is no larger."""
+        least, whole = self._threshold.as_integer_ratio()
+        return parts_for(F.call_function("div", 2 * size * (whole - least), F.lit(whole + least)))
+
     def _pairs_with_leaders(self) -> DataFrame:
         sizes = F.col("size") + F.col("leader.size")
         reachable = self._suffices(F.least("remaining", "leader.remaining"), sizes)

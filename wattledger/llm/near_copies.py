@@ -92,16 +92,24 @@ class NearCopies(ABC):
         return postings.select("shingle", *carried, F.expr("n_shared - position AS remaining"))
 
     def _pairs_across_groups(self, postings: DataFrame, parities: DataFrame) -> DataFrame:
-        """All pairs of nodes of different groups that could link if a shingle they share is their first in common.
+        """All pairs of nodes of different groups that could link if a shingle they share is their first in common."""
+        postings = self._contested(postings, parities)
+        return self._pair_up(postings, postings)
+
+    def _contested(self, postings: DataFrame, parities: DataFrame) -> DataFrame:
+        """The postings of the shingles that several groups hold, with their nodes' ``parities``."""
+        contested = postings.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_contested"))
+        postings = lookup(postings, contested.where("is_contested").select("shingle"), ["shingle"], "inner")
+        return store(postings.join(parities, "node"), "contested")
+
+    def _pair_up(self, postings: DataFrame, index: DataFrame) -> DataFrame:
+        """Pair the nodes of some postings, on the left, with those that they meet in an index of postings.
 
         The holders of a shingle are taken as cells of one size and group, so a whole group is passed over in one
         comparison. The right node is the smaller set, or on a tie the one in the smaller group. Texts from one template
         share rare shingles too, and are ruled out within the join by their ``parities``.
         """
-        contested = postings.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_contested"))
-        postings = lookup(postings, contested.where("is_contested").select("shingle"), ["shingle"], "inner")
-        postings = store(postings.join(parities, "node"), "contested")
-        smaller = postings.where(self._suffices(F.col("remaining"), 2 * F.col("size"))).select(
+        smaller = index.where(self._can_be_smaller()).select(
             "shingle", *named(right="node", right_size="size", right_group="group", rest="remaining", other="parities")
         )
         cell, sizes = ["shingle", "right_size", "right_group"], F.col("size") + F.col("right_size")
@@ -114,6 +122,10 @@ class NearCopies(ABC):
         pairs = lookup(probes, smaller, cell, "inner").where(can_link)
         return pairs.select(*named(left="node", left_group="group"), "right", "right_group").distinct()
 
+    def _can_be_smaller(self) -> Column:
+        """Whether a posting can be the first shingle in common with a linked set that is at least as large."""
+        return self._suffices(F.col("remaining"), 2 * F.col("size"))
+
     def _parities_allow(self, one: str, other: str, sizes: Column) -> Column:
         """Parities tell in which fine fragments of the hash order a set has an odd number of shingles.
 
