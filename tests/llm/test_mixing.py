@@ -99,3 +99,12 @@ def test_very_long_texts_do_not_upset_the_shares(spark):
     rows = [(number, "w " * size, "en", source) for source, own in sizes.items() for number, size in enumerate(own)]
     shares = drawn_shares(mix_sources(documents(spark, rows)))
     assert shares == pytest.approx(weights_by_scanning({source: sum(own) for source, own in sizes.items()}), abs=1e-3)
+
+
+def test_the_turns_of_the_documents_are_not_broadcast(spark, capsys):
+    # Made up for the test.
+    rows = [(number, f"text number {number}", f"source {number % 3}") for number in range(60)]
+    draws = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert draws.collect()
+    draws.explain()
+    assert "Broadcast" not in capsys.readouterr().out

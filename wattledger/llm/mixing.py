@@ -53,6 +53,8 @@ def mix_sources(
     plan = plan.withColumn("share", F.col("quota") / (plan.agg(F.sum("quota")).first()[0] or 1))
     turns = store(_plan_turns(sizes, plan, block_tokens, seed), "turns")
 
+    # There is a turn for every draw, so turns grow with the corpus and must not pass through the driver.
+    turns = turns.hint("merge")
     texts, repeated = rows.drop("source", "n_tokens"), turns.where(F.col("copies") > 1)
     draws = texts.join(turns.where(F.col("copies") == 1), _IDENTITY)
     if not repeated.isEmpty():
