@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import all_present, named
+from wattledger.operators.sieves import Sieve
 
 _KEY_HASH = "_key_hash"
 
@@ -23,7 +24,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all its columns. Nulls equal each other."""
+    """The rows that equal a row of ``keys`` in all its columns. Nulls equal each other.
+
+    The rows are sifted first, so that few others are shuffled when the keys are too many to broadcast.
+    """
+    if rows.select(*keys.columns).dtypes == keys.dtypes:
+        rows = Sieve.of(keys).caught(rows)
     return _filter_by(rows, keys, "left_semi")
 
 

@@ -21,6 +21,7 @@ from wattledger.errors import DataQualityError
 from wattledger.functions import all_present
 from wattledger.operators.joins import without_keys
 from wattledger.operators.sets import names_that_hold, net_difference
+from wattledger.operators.sieves import Sieve
 from wattledger.session import materialize
 from wattledger.sinks.editions import Edition
 from wattledger.sinks.files import escape_glob, parquet_sql, read_folders
@@ -29,6 +30,8 @@ VERSION_FILE = "_version.json"
 DAILY, MONTHLY = "yyyy-MM-dd", "yyyy-MM"
 # The period of rejected and undated rows, and of all rows of a table without a date.
 NO_PERIOD = "none"
+# A change adds files to the periods that it touches. After so many, a period's rows are gathered again.
+PATCHES_PER_COMPACTION = 8
 
 # No source column may have a hyphen in its name, so none can clash with these.
 _STATE, _PERIOD, _GAINED = "row-state", "row-period", "rows-gained"
@@ -174,6 +177,11 @@ class Table:
 
         In strict mode, a version with a rejected row is an error and is not staged.
         """
+        rows = self._placed(rows)
+        # A task can keep a file for each month, but with one for each day its files would be tiny.
+        self._stage(self._gathered(rows) if self.spec.period == DAILY else rows, strict, periods, {})
+
+    def _stage(self, rows: DataFrame, strict: bool, periods: Collection[str] | None, patches: dict[str, int]) -> None:
         if self.version and not self.spec.evolves:
             self._check_definition()
         if self.version and periods is not None and not periods:
@@ -184,21 +192,28 @@ class Table:
         if strict and (rejects := [f"{self.path}/{part.folder}" for part in parts if part.rejected]):
             raise DataQualityError(f"{self.spec.name}: rows lack required values or are out of range, see {rejects[0]}")
         description = {"schema": self.spec.schema.jsonValue(), "period": self.spec.period, "parts": parts}
+        kept = {part.period for part in untouched}
+        description["patches"] = {own: count for own, count in self._patches().items() if own in kept} | patches
         self.edition.files.create(f"{self.path}/{version}/{VERSION_FILE}", json.dumps(description))
         self.edition.stage(self._name, version)
 
     def stage_change(self, old: DataFrame, new: DataFrame, key: Sequence[str], strict: bool = False) -> Change:
         """Put ``new`` rows in the place of ``old`` ones, each of which is the only stored row with its ``key``.
 
-        Rows that are in both do not count as changed, and only the periods that gain or lose a row are rewritten.
+        Rows that are in both do not count as changed, and only the periods that gain or lose a row are rewritten. Their
+        other rows are copied from file to file, and shuffled only once in ``PATCHES_PER_COMPACTION`` changes.
         """
         difference = net_difference(self.spec.conform(old), self.spec.conform(new), _GAINED)
         difference, gained = materialize(difference, f"{self.spec.name}-change"), F.col(_GAINED)
         copies = difference.where(gained > 0).withColumn(_GAINED, F.explode(F.sequence(F.lit(1), gained)))
         change = Change(difference.where(gained < 0).drop(_GAINED), copies.drop(_GAINED))
         periods = self.periods_of(difference)
-        staying = without_keys(self.read_periods(periods), change.removed.select(*key))
-        self.stage(staying.union(change.added), strict, periods)
+        earlier, gone = self._patches(), change.removed.select(*key)
+        patches = {own: count for own in periods if (count := earlier.get(own, 0) + 1) < PATCHES_PER_COMPACTION}
+        patched, sieve = self.read_periods(patches), Sieve.of(gone)
+        moving = without_keys(sieve.caught(patched).union(self.read_periods(periods - patches.keys())), gone)
+        rows = self._placed(sieve.passed(patched)).union(self._gathered(self._placed(moving.union(change.added))))
+        self._stage(rows, strict, periods, patches)
         return change
 
     def remember(self, run_id: str) -> None:
@@ -214,16 +229,25 @@ class Table:
             self.edition.stage(self._name, usable[-1])
         return bool(usable)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns, followed by those that name their folder."""
+        return self.spec.conform(rows).withColumns(self.spec.partitions())
+
+    def _gathered(self, placed: DataFrame) -> DataFrame:
+        """Unlike a repartition, a rebalance splits a large period over as many tasks as it needs."""
+        return placed.hint("rebalance", *map(F.col, self.spec.partitions())) if self.spec.partition_by else placed
+
+    def _patches(self) -> dict[str, int]:
+        """How many changes each period has taken since it was last written whole."""
+        return self._description(self.version).get("patches", {}) if self.version else {}
+
     def _write(self, rows: DataFrame, version: str) -> list[_Part]:
-        partitions = self.spec.partitions()
-        rows, order = self.spec.conform(rows).withColumns(partitions), self.spec.cluster_by
+        partitions, order = self.spec.partitions(), self.spec.cluster_by
         if self.spec.partition_by:
-            # Unlike a repartition, a rebalance splits a large period over as many tasks as it needs.
-            rows = rows.hint("rebalance", *map(F.col, partitions))
             order = (F.to_date(self.spec.partition_by), *order)
         if order:
             rows = rows.sortWithinPartitions(*partitions, *order)
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{version}")
+        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{version}", compression="zstd")
 
         folders, root, names = [version], escape_glob(self.path), self.edition.files.names
         for column in partitions:
