@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.errors import ConflictError, DataQualityError
-from wattledger.jobs.loads import entity_rows, entity_table, trusted_table
+from wattledger.jobs.loads import entity_table, full_load_rows, trusted_table
 from wattledger.operators.joins import without_keys
 from wattledger.operators.normalize import Entity
 from wattledger.plans import closes, controls, payout, tables
@@ -199,7 +199,7 @@ class CloseRun:
 
         def load(entity):
             table = entity_table(edition, entity)
-            return entity.name, self._refresh(table, lambda: entity_rows(entity, entity.clean_compactly(raw(entity))))
+            return entity.name, self._refresh(table, lambda: full_load_rows(entity, raw(entity)))
 
         written = dict(concurrently(self.spark, load, ENTITIES))
         books = self._books(written)

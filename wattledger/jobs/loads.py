@@ -27,16 +27,20 @@ def entity_table(edition: Edition, entity: Entity) -> Table:
     return trusted_table(edition, tables.SPLIT_EDGES if entity is EDGES else entity.table)
 
 
-def entity_rows(entity: Entity, versions: DataFrame) -> DataFrame:
+def entity_rows(entity: Entity, versions: DataFrame, sifted: bool = False) -> DataFrame:
     """The rows to hand to an entity's table, which accepts or quarantines each."""
-    rows = entity.load_candidates(versions)
+    rows = entity.load_candidates(versions, sifted)
     return split_nodes(rows) if entity is EDGES else rows
 
 
+def full_load_rows(entity: Entity, raw: DataFrame) -> DataFrame:
+    """The ``entity_rows`` of a whole raw table."""
+    return entity_rows(entity, entity.clean_compactly(raw), sifted=True)
+
+
 def load_entity(entity: Entity, raw: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Replace an entity's trusted table with the cleaned, deduplicated raw rows, and read it back."""
-    rows = entity_rows(entity, entity.clean_compactly(raw))
-    return entity_table(Edition(raw.sparkSession, output_dir), entity).replace(rows, strict)
+    return entity_table(Edition(raw.sparkSession, output_dir), entity).replace(full_load_rows(entity, raw), strict)
 
 
 def merge_increment(entity: Entity, increment: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

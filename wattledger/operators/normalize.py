@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from wattledger import schemas
 from wattledger.functions import all_present, dates, decimals, text
 from wattledger.operators.ranking import first_per_key
+from wattledger.operators.sieves import Sieve
 from wattledger.schemas import INGESTED_AT
 from wattledger.sinks.tables import DAILY, TableSpec
 
@@ -123,8 +124,16 @@ class Entity:
         fingerprint = F.sha2(F.to_json(F.struct("*")), 256)
         return versions.withColumn(KEYLESS_ID, F.when(~all_present(self.key), fingerprint))
 
-    def load_candidates(self, versions: DataFrame) -> DataFrame:
-        """All that a load must either accept or quarantine: each key's winner and every row without a key."""
+    def load_candidates(self, versions: DataFrame, sifted: bool = False) -> DataFrame:
+        """All that a load must either accept or quarantine: each key's winner and every row without a key.
+
+        If ``sifted``, a pass over the keys first finds those with several versions, and the other rows are neither
+        sorted nor shuffled. That pays for a whole table, where most records have one version.
+        """
+        if sifted:
+            repeats = Sieve.of_repeats(versions.select(*self.key))
+            unrivalled = self._finish(repeats.passed(versions), list(self.kinds))
+            return unrivalled.union(self.load_candidates(repeats.caught(versions)))
         numbered = versions.withColumn(KEYLESS_ID, F.when(~all_present(self.key), F.monotonically_increasing_id()))
         return self._finish(first_per_key(numbered, [*self.key, KEYLESS_ID], self._descending), list(self.kinds))
 
