@@ -6,7 +6,8 @@ With both in one batch, totals are kept by adding the one and taking back the ot
 
 import json
 import sys
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
 import pandas as pd
@@ -22,28 +23,34 @@ from wattledger.operators.normalize import Entity
 # Shipped with the tasks, so executors need no installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Calling Python costs as much as ranking hundreds of versions, so the keys of a shard share one call and row of state.
+STATE_SHARDS = 16_384
+
 # Dates and times travel as numbers, which rank in Python as they do in Spark.
 _TO_NUMBER = {schemas.TIME: F.unix_micros, schemas.DATE: F.unix_date}
 _FROM_NUMBER = {schemas.TIME: F.timestamp_micros, schemas.DATE: F.date_from_unix_date}
 _WITH_NULLS = {"ignoreNullFields": "false"}
 
 
-def winner_changes(entity: Entity, raw_stream: DataFrame) -> DataFrame:
+def winner_changes(entity: Entity, raw_stream: DataFrame, shards: int = STATE_SHARDS) -> DataFrame:
     """A stream of an entity's versions, with ``sign`` 1 when one becomes its key's winner and -1 when it is replaced.
 
     Winners are those of a full load, complete or not, so arrival order does not matter. A version that loses, is
     resent or has no key emits nothing. The state holds one version per key, as JSON in the order of precedence, and a
-    batch touches only the state of its own keys. Each task first keeps its best version of a key, so a hot one sends
-    little.
+    batch touches only the ``shards`` of its own keys. Each task first keeps its best version of a key, so a hot one
+    sends little.
+
+    A task holds a shard whole, at about a kilobyte per key, so beyond a few hundred million keys there should be more
+    shards. Their number must not change once progress has been saved.
     """
     types = {name: entity.kinds[name].trusted_type for name in (*entity.precedence, *entity.key)}
     portable = F.struct(*[_TO_NUMBER.get(kind, F.col)(name).alias(name) for name, kind in types.items()])
     versions = entity.clean(raw_stream).dropna(subset=list(entity.key)).select(F.struct(*entity.key), portable)
     versions = versions.toDF("key", "version")
     encoded = versions.select(*[F.to_json(name, _WITH_NULLS).alias(name) for name in versions.columns])
-    contenders = encoded.mapInArrow(_keep_best, encoded.schema).groupBy("key")
-    changes = contenders.applyInPandasWithState(
-        _advance, "sign int, version string", "version string", "update", GroupStateTimeout.NoTimeout
+    contenders = encoded.mapInArrow(_keep_best, encoded.schema).withColumn("shard", F.pmod(F.xxhash64("key"), shards))
+    changes = contenders.groupBy("shard").applyInPandasWithState(
+        _advance, "sign int, version string", "winners binary", "update", GroupStateTimeout.NoTimeout
     )
     decoded = changes.select("sign", F.inline(F.array(F.from_json("version", versions.schema["version"].dataType))))
     return decoded.select(*[_FROM_NUMBER.get(types[name], F.col)(name).alias(name) for name in entity.kinds], "sign")
@@ -54,18 +61,26 @@ def _standing(version: str) -> list[tuple]:
     return [(value is not None, value) for value in json.loads(version, parse_float=Decimal).values()]
 
 
+def _compete(best: dict[str, str], keys: Iterable[str], versions: Iterable[str]) -> dict[str, str]:
+    """Let versions take the place of worse ones among the ``best`` of each key."""
+    for key, version in zip(keys, versions):
+        if best.setdefault(key, version) != version:
+            best[key] = max(best[key], version, key=_standing)
+    return best
+
+
 def _keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        best: dict[str, str] = {}
-        for key, version in zip(batch["key"].to_pylist(), batch["version"].to_pylist()):
-            if best.setdefault(key, version) != version:
-                best[key] = max(best[key], version, key=_standing)
+        best = _compete({}, batch["key"].to_pylist(), batch["version"].to_pylist())
         yield pa.record_batch([list(best), list(best.values())], batch.schema)
 
 
-def _advance(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    reigning = list(state.getOption or ())
-    winner = max([*reigning, *(max(rows["version"], key=_standing) for rows in arrivals)], key=_standing)
-    if [winner] != reigning:
-        state.update((winner,))
-        yield pd.DataFrame([(1, winner), *((-1, version) for version in reigning)], columns=["sign", "version"])
+def _advance(_shard: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    reigning = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+    winners = dict(reigning)
+    for rows in arrivals:
+        _compete(winners, rows["key"].tolist(), rows["version"].tolist())
+    if won := {key: version for key, version in winners.items() if version != reigning.get(key)}:
+        state.update((zlib.compress(json.dumps(winners).encode(), zlib.Z_BEST_SPEED),))
+        replaced = [reigning[key] for key in won if key in reigning]
+        yield pd.DataFrame({"sign": [1] * len(won) + [-1] * len(replaced), "version": [*won.values(), *replaced]})
