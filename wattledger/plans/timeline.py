@@ -16,6 +16,7 @@ from wattledger.operators.intervals import SINCE, SPAN, UNTIL, cut_at, join_duri
 from wattledger.operators.normalize import Entity
 from wattledger.operators.ranking import first_per_key
 from wattledger.operators.sets import stack
+from wattledger.operators.sieves import Sieve
 from wattledger.plans import payout
 from wattledger.plans.books import SETTLEMENT_INPUTS
 from wattledger.plans.instruments import INSTRUMENT_COUNTS, count_instruments, slip_claims
@@ -31,6 +32,11 @@ from wattledger.sources import entities
 CLOSE = "close"
 # The column that tells the first close to see a version.
 FIRST_CLOSE = "first_close"
+# What traces a settlement row back to its records, and enters no total.
+_TRACE = (
+    *("installation", "charge_id", "place_id", "charge_status", "billing_status", "bucket"),
+    *("charge_created_at", "billing_created_at", "due_date", "original_due_date"),
+)
 
 
 def close_number(day: dt.date) -> int:
@@ -58,14 +64,18 @@ class Timeline:
     def trusted(self, entity: Entity, *columns: str) -> DataFrame:
         """The complete versions that win in some close, in business names and with their ``SPAN``.
 
-        The newest load always wins, so one deduplication per key and close serves all closes together.
+        The newest load always wins, so one deduplication per key and close serves all closes together. A key's
+        only version wins until the last close, and is neither sorted nor shuffled.
         """
         source_names = business_columns(entity)
         wanted = {name: source_names[name] for name in columns or source_names}
         precedence = [F.desc(name) for name in entity.tie_breakers([*wanted.values(), *entity.required, INGESTED_AT])]
-        winners = first_per_key(self._loaded(entity), [*entity.key, SINCE], precedence)
-        reigning = winners.withColumn(UNTIL, self._until_next(entity.key)).where(entity.table.is_complete())
-        return reigning.select(*named(**wanted), *SPAN)
+        loaded = self._loaded(entity)
+        repeats = Sieve.of_repeats(loaded.select(*entity.key))
+        winners = first_per_key(repeats.caught(loaded), [*entity.key, SINCE], precedence)
+        unrivalled = repeats.passed(loaded).withColumn(UNTIL, F.lit(self._last))
+        reigning = winners.withColumn(UNTIL, self._until_next(entity.key)).unionByName(unrivalled)
+        return reigning.where(entity.table.is_complete()).select(*named(**wanted), *SPAN)
 
     def settlement(self) -> DataFrame:
         """The settlement of every customer month, with one row per ``SPAN`` in which none of its records changes."""
@@ -87,7 +97,7 @@ class Timeline:
 
     def rollup(self) -> DataFrame:
         """The totals of every plant month, with one row per ``SPAN`` in which none of its customer months changes."""
-        settlement = materialize(self.settlement(), "settlement")
+        settlement = materialize(self.settlement().drop(*_TRACE), "settlement")
         return roll_up_plants(cut_at(settlement, turning_points(PLANT_MONTH, settlement)), SPAN)
 
     def reports(self, rollup: DataFrame) -> tuple[DataFrame, DataFrame]:
