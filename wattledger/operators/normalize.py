@@ -58,6 +58,7 @@ class Entity:
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
     period: str = DAILY
+    bulky: bool = False
 
     @cached_property
     def kinds(self) -> dict[str, Kind]:
@@ -78,7 +79,8 @@ class Entity:
     def table(self) -> TableSpec:
         """The definition of the trusted table."""
         schema = schemas.schema(*[(kind.trusted_type, name) for name, kind in self.kinds.items()])
-        return TableSpec(self.name, schema, self.required, self.partition_by, self.cluster_by, period=self.period)
+        layout = {"period": self.period, "bulky": self.bulky}
+        return TableSpec(self.name, schema, self.required, self.partition_by, self.cluster_by, **layout)
 
     @cached_property
     def precedence(self) -> list[str]:

@@ -71,6 +71,7 @@ SETTLEMENT = TableSpec(
     partition_by="accrual_month",
     period=MONTHLY,
     cluster_by=(*PLANT, "billing_status"),
+    bulky=True,
     rejected_if="out_of_range",
 )
 

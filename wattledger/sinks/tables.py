@@ -64,6 +64,8 @@ class TableSpec:
     evolves: bool = False
     rejected_if: str | None = None
     period: str = DAILY
+    # Whether one task's share of a period is enough for a file, so that writing needs no shuffle.
+    bulky: bool = False
 
     def is_complete(self) -> Column:
         """Whether a row has all its required values, and is not flagged for rejection."""
@@ -178,8 +180,7 @@ class Table:
         In strict mode, a version with a rejected row is an error and is not staged.
         """
         rows = self._placed(rows)
-        # A task can keep a file for each month, but with one for each day its files would be tiny.
-        self._stage(self._gathered(rows) if self.spec.period == DAILY else rows, strict, periods, {})
+        self._stage(rows if self.spec.bulky else self._gathered(rows), strict, periods, {})
 
     def _stage(self, rows: DataFrame, strict: bool, periods: Collection[str] | None, patches: dict[str, int]) -> None:
         if self.version and not self.spec.evolves:

@@ -49,6 +49,7 @@ CUSTOMER_MONTHS = Entity(
         (NOTE, "excecoes"),
     ),
     key=("numero_instalacao", "mes_referencia"),
+    bulky=True,
     partition_by="mes_referencia",
     period=MONTHLY,
     cluster_by=("gerador", "usina", "disco"),
@@ -133,6 +134,7 @@ CHARGES = Entity(
         (TIME, "ingestion_time"),
     ),
     key=("charge_id",),
+    bulky=True,
     also_required=("source", "billing_id", "place_id", "disco_consumer_unit_id", "reference_month"),
     partition_by="reference_month",
     period=MONTHLY,
