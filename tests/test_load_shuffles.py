@@ -1,9 +1,13 @@
 """A full load shuffles the records with several versions, and of the others only a hash."""
 
+import pytest
+
 from tests.support import Scenario, bag, moment
 from tests.test_sieves import shuffled_rows
+from wattledger.functions.decimals import AMOUNT
 from wattledger.jobs.loads import load_entity
-from wattledger.sources.entities import CHARGES
+from wattledger.sinks.tables import Table
+from wattledger.sources.entities import BILLINGS, CHARGES, EDGES
 from wattledger.sources.raw import read_input
 
 
@@ -15,3 +19,12 @@ def test_a_record_with_one_version_goes_straight_to_its_month(spark, tmp_path):
     raw = read_input(spark, world.write(tmp_path / "in"), CHARGES.raw_name)
     assert shuffled_rows(spark, lambda: loaded.append(load_entity(CHARGES, raw, str(tmp_path / "out")))) < 1100
     assert bag(loaded[0], "charge_id", "amount") == {(f"c{own}", 100 if own else 5): 1 for own in range(1000)}
+
+
+@pytest.mark.parametrize("entity, column, kind", [(BILLINGS, "amount", AMOUNT), (EDGES, "source_id", "string")])
+def test_rows_take_their_full_form_only_after_the_shuffle(spark, sample, tmp_path, monkeypatch, entity, column, kind):
+    shuffled, gather = [], Table._gathered
+    monkeypatch.setattr(Table, "_gathered", lambda table, rows: shuffled.extend(rows.dtypes) or gather(table, rows))
+    loaded = load_entity(entity, read_input(spark, sample, entity.raw_name), str(tmp_path))
+    assert shuffled and (column, kind) not in shuffled
+    assert (column, kind) in loaded.dtypes and not loaded.dropna(subset=column).isEmpty()

@@ -27,15 +27,15 @@ def entity_table(edition: Edition, entity: Entity) -> Table:
     return trusted_table(edition, tables.SPLIT_EDGES if entity is EDGES else entity.table)
 
 
-def entity_rows(entity: Entity, versions: DataFrame, sifted: bool = False) -> DataFrame:
+def entity_rows(entity: Entity, versions: DataFrame) -> DataFrame:
     """The rows to hand to an entity's table, which accepts or quarantines each."""
-    rows = entity.load_candidates(versions, sifted)
+    rows = entity.load_candidates(versions)
     return split_nodes(rows) if entity is EDGES else rows
 
 
 def full_load_rows(entity: Entity, raw: DataFrame) -> DataFrame:
-    """The ``entity_rows`` of a whole raw table."""
-    return entity_rows(entity, entity.clean_compactly(raw), sifted=True)
+    """The ``entity_rows`` of a whole raw table, in a smaller form that the table finishes after its shuffle."""
+    return entity.sift_candidates(entity.clean_compactly(raw))
 
 
 def load_entity(entity: Entity, raw: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

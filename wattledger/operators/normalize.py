@@ -59,6 +59,7 @@ class Entity:
     cluster_by: tuple[str, ...] = ()
     period: str = DAILY
     bulky: bool = False
+    varied: tuple[str, ...] = ()
 
     @cached_property
     def kinds(self) -> dict[str, Kind]:
@@ -79,7 +80,7 @@ class Entity:
     def table(self) -> TableSpec:
         """The definition of the trusted table."""
         schema = schemas.schema(*[(kind.trusted_type, name) for name, kind in self.kinds.items()])
-        layout = {"period": self.period, "bulky": self.bulky}
+        layout = {"period": self.period, "bulky": self.bulky, "varied": self.varied, "finish": self.widen}
         return TableSpec(self.name, schema, self.required, self.partition_by, self.cluster_by, **layout)
 
     @cached_property
@@ -126,18 +127,25 @@ class Entity:
         fingerprint = F.sha2(F.to_json(F.struct("*")), 256)
         return versions.withColumn(KEYLESS_ID, F.when(~all_present(self.key), fingerprint))
 
-    def load_candidates(self, versions: DataFrame, sifted: bool = False) -> DataFrame:
-        """All that a load must either accept or quarantine: each key's winner and every row without a key.
+    def load_candidates(self, versions: DataFrame) -> DataFrame:
+        """All that a load must either accept or quarantine: each key's winner and every row without a key."""
+        return self.widen(self._candidates(versions))
 
-        If ``sifted``, a pass over the keys first finds those with several versions, and the other rows are neither
-        sorted nor shuffled. That pays for a whole table, where most records have one version.
+    def sift_candidates(self, versions: DataFrame) -> DataFrame:
+        """The ``load_candidates`` of a whole table, where most records have one version. They are yet to be widened.
+
+        A pass over the keys first finds those with several versions. The other rows are neither sorted nor shuffled.
         """
-        if sifted:
-            repeats = Sieve.of_repeats(versions.select(*self.key))
-            unrivalled = self._finish(repeats.passed(versions), list(self.kinds))
-            return unrivalled.union(self.load_candidates(repeats.caught(versions)))
+        repeats = Sieve.of_repeats(versions.select(*self.key))
+        return repeats.passed(versions).unionByName(self._candidates(repeats.caught(versions)))
+
+    def widen(self, rows: DataFrame) -> DataFrame:
+        """Turn into decimals the columns that ``clean_compactly`` left as integers."""
+        return self._finish(rows, rows.columns)
+
+    def _candidates(self, versions: DataFrame) -> DataFrame:
         numbered = versions.withColumn(KEYLESS_ID, F.when(~all_present(self.key), F.monotonically_increasing_id()))
-        return self._finish(first_per_key(numbered, [*self.key, KEYLESS_ID], self._descending), list(self.kinds))
+        return first_per_key(numbered, [*self.key, KEYLESS_ID], self._descending).select(*self.kinds)
 
     @cached_property
     def _cleaned(self) -> dict[str, Column]:
@@ -153,5 +161,5 @@ class Entity:
 
     def _finish(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Select columns in their trusted types, widening those that ``clean_compactly`` left as integers."""
-        integers = {field.name for field in rows.schema if field.dataType == schemas.LONG}
+        integers = {field.name for field in rows.schema if field.dataType == schemas.LONG} & self.kinds.keys()
         return rows.select(*[self._cleaned[name] if name in integers else name for name in columns])

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from wattledger.plans.closes import CLOSE_KEY
+from wattledger.plans.instruments import split_nodes
 from wattledger.plans.performance import PENALTY_PARTS, RATIOS, ROLLUP_AMOUNTS, ROLLUP_COUNTS
 from wattledger.plans.settlement import LEDGER_KEY
 from wattledger.plans.terms import CUSTOMER_MONTH, PLANT, PLANT_MONTH
@@ -20,6 +21,8 @@ SPLIT_EDGES = replace(
         (TIME, "create_at ingestion_time _ingested_at"),
     ),
     cluster_by=("target_type", "source_id"),
+    varied=("source", "source_id", "target", "target_id"),
+    finish=split_nodes,
 )
 
 INSTRUMENT_KEY = ("instrument_type", "instrument_id")
@@ -36,6 +39,7 @@ INSTRUMENTS = TableSpec(
     required=(*INSTRUMENT_KEY, "source", "billing_id", "place_id"),
     partition_by="due_date",
     cluster_by=("billing_id", "instrument_type", "status"),
+    varied=("instrument_id", "source", "billing_id", "place_id"),
 )
 
 # The columns that slips and transfers have in common, beyond their identity and billing.
@@ -72,6 +76,7 @@ SETTLEMENT = TableSpec(
     period=MONTHLY,
     cluster_by=(*PLANT, "billing_status"),
     bulky=True,
+    varied=("installation", "charge_id", "billing_id", "place_id"),
     rejected_if="out_of_range",
 )
 

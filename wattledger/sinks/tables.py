@@ -8,14 +8,14 @@ the earlier ones. Nothing is ever deleted; expiring what is not ``in_use`` is le
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wattledger.errors import DataQualityError
 from wattledger.functions import all_present
@@ -66,18 +66,22 @@ class TableSpec:
     period: str = DAILY
     # Whether one task's share of a period is enough for a file, so that writing needs no shuffle.
     bulky: bool = False
+    # Columns whose values hardly repeat within a period. A dictionary of them would be built only to be given up.
+    varied: tuple[str, ...] = ()
+    # Completes rows that are staged in a smaller form, after their shuffle. It must leave complete rows as they are.
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def is_complete(self) -> Column:
         """Whether a row has all its required values, and is not flagged for rejection."""
         present = all_present(self.required)
         return present & ~F.col(self.rejected_if) if self.rejected_if else present
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, *further: StructField) -> DataFrame:
         """Give rows the declared columns, in their order and with their types and comments. None may be missing."""
         missing = set(self.schema.names) - set(rows.columns)
         if missing:
             raise DataQualityError(f"{self.name} needs the columns {sorted(missing)}")
-        return rows.to(self.schema)
+        return rows.to(StructType([*self.schema, *further]))
 
     def period_of_row(self) -> Column:
         """The name of the period that a row belongs in."""
@@ -179,8 +183,16 @@ class Table:
 
         In strict mode, a version with a rejected row is an error and is not staged.
         """
-        rows = self._placed(rows)
-        self._stage(rows if self.spec.bulky else self._gathered(rows), strict, periods, {})
+        partitions, finish = self.spec.partitions(), self.spec.finish
+        rows = rows.withColumns(partitions) if finish else self._placed(rows)
+        if not self.spec.bulky:
+            rows = self._gathered(rows)
+        if finish:
+            # A projection that changed only the comments would be optimized away, and the files would lack them.
+            rows, notes = finish(rows), {own.name: own.metadata for own in self.spec.schema}
+            rows = rows.select(*[F.col(name).alias(name, metadata=notes.get(name, {})) for name in rows.columns])
+            rows = self.spec.conform(rows, *[rows.schema[name] for name in partitions])
+        self._stage(rows, strict, periods, {})
 
     def _stage(self, rows: DataFrame, strict: bool, periods: Collection[str] | None, patches: dict[str, int]) -> None:
         if self.version and not self.spec.evolves:
@@ -244,11 +256,13 @@ class Table:
 
     def _write(self, rows: DataFrame, version: str) -> list[_Part]:
         partitions, order = self.spec.partitions(), self.spec.cluster_by
-        if self.spec.partition_by:
+        if self.spec.partition_by and self.spec.period != DAILY:
             order = (F.to_date(self.spec.partition_by), *order)
         if order:
             rows = rows.sortWithinPartitions(*partitions, *order)
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{version}", compression="zstd")
+        plain = {f"parquet.enable.dictionary#{name}": False for name in self.spec.varied}
+        writer = rows.write.options(**plain).option("parquet.compression.codec.zstd.level", 1)
+        writer.partitionBy(*partitions).parquet(f"{self.path}/{version}", compression="zstd")
 
         folders, root, names = [version], escape_glob(self.path), self.edition.files.names
         for column in partitions:

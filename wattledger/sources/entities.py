@@ -53,6 +53,7 @@ CUSTOMER_MONTHS = Entity(
     partition_by="mes_referencia",
     period=MONTHLY,
     cluster_by=("gerador", "usina", "disco"),
+    varied=("numero_instalacao",),
 )
 
 PLANT_MONTHS = Entity(
@@ -114,6 +115,7 @@ BILLINGS = Entity(
     also_required=("source", "place_id"),
     partition_by="create_at",
     cluster_by=("status", "place_id", "billing_receiver_type"),
+    varied=("source", "billing_id", "place_id"),
 )
 
 CHARGES = Entity(
@@ -139,6 +141,10 @@ CHARGES = Entity(
     partition_by="reference_month",
     period=MONTHLY,
     cluster_by=("disco_consumer_unit_id", "status", "distribution_company"),
+    varied=(
+        *("source", "charge_id", "billing_plan_id", "place_id", "disco_consumer_unit_id"),
+        *("subscriber_id", "billing_id", "subscription_id"),
+    ),
 )
 
 BANK_SLIPS = Entity(
@@ -162,6 +168,7 @@ BANK_SLIPS = Entity(
     also_required=("source", "place_id"),
     partition_by="due_date",
     cluster_by=("status", "place_id", "receiver_type"),
+    varied=("source", "bank_slip_id", "our_number", "place_id"),
 )
 
 INSTANT_PAYMENTS = Entity(
@@ -183,6 +190,7 @@ INSTANT_PAYMENTS = Entity(
     also_required=("source", "billing_id", "place_id"),
     partition_by="due_date",
     cluster_by=("billing_id", "status", "place_id"),
+    varied=("source", "pix_id", "place_id", "billing_id", "pix_code", "tx_id"),
 )
 
 EDGES = Entity(
