@@ -3,9 +3,10 @@
 import pytest
 
 from tests.support import Scenario, bag, moment
+from tests.test_scaling import plan_of
 from tests.test_sieves import shuffled_rows
 from wattledger.functions.decimals import AMOUNT
-from wattledger.jobs.loads import load_entity
+from wattledger.jobs.loads import full_load_rows, load_entity
 from wattledger.sinks.tables import Table
 from wattledger.sources.entities import BILLINGS, CHARGES, EDGES
 from wattledger.sources.raw import read_input
@@ -28,3 +29,18 @@ def test_rows_take_their_full_form_only_after_the_shuffle(spark, sample, tmp_pat
     loaded = load_entity(entity, read_input(spark, sample, entity.raw_name), str(tmp_path))
     assert shuffled and (column, kind) not in shuffled
     assert (column, kind) in loaded.dtypes and not loaded.dropna(subset=column).isEmpty()
+
+
+def test_rows_are_parted_before_their_dates_are_parsed(spark, sample, capsys):
+    plan = plan_of(full_load_rows(EDGES, read_input(spark, sample, EDGES.raw_name)), capsys)
+    cleaning, _, sifting = plan.partition("LeftSemi")
+    assert "regexp_extract" in cleaning
+    assert "FileScan" in sifting and "regexp_extract" not in sifting
+
+
+def test_keys_that_are_equal_only_once_cleaned_still_compete(spark, tmp_path):
+    world = Scenario()
+    world.charge("c0", "home", "b1")
+    world.charge(" c0\xa0", "home", "b1", amount=500, _ingested_at=moment("2025-03-01"))
+    raw = read_input(spark, world.write(tmp_path / "in"), CHARGES.raw_name)
+    assert bag(load_entity(CHARGES, raw, str(tmp_path / "out")), "charge_id", "amount") == {("c0", 5): 1}

@@ -35,7 +35,7 @@ def entity_rows(entity: Entity, versions: DataFrame) -> DataFrame:
 
 def full_load_rows(entity: Entity, raw: DataFrame) -> DataFrame:
     """The ``entity_rows`` of a whole raw table, in a smaller form that the table finishes after its shuffle."""
-    return entity.sift_candidates(entity.clean_compactly(raw))
+    return entity.sift_candidates(raw)
 
 
 def load_entity(entity: Entity, raw: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from wattledger.sinks.tables import DAILY, TableSpec
 
 SOURCE_VERSION_TIME = "ingestion_time"
 KEYLESS_ID = "_keyless_id"
+_KEY_HASH = "key-hash"
 
 
 @dataclass(frozen=True)
@@ -131,13 +132,16 @@ class Entity:
         """All that a load must either accept or quarantine: each key's winner and every row without a key."""
         return self.widen(self._candidates(versions))
 
-    def sift_candidates(self, versions: DataFrame) -> DataFrame:
-        """The ``load_candidates`` of a whole table, where most records have one version. They are yet to be widened.
+    def sift_candidates(self, raw: DataFrame) -> DataFrame:
+        """The ``load_candidates`` of a whole raw table, where most records have one version. They are not yet widened.
 
         A pass over the keys first finds those with several versions. The other rows are neither sorted nor shuffled.
+        Rows are parted before they are cleaned, or else both parts would clean all of them.
         """
-        repeats = Sieve.of_repeats(versions.select(*self.key))
-        return repeats.passed(versions).unionByName(self._candidates(repeats.caught(versions)))
+        keyed = raw.withColumn(_KEY_HASH, F.xxhash64(*[self._cleaned[name] for name in self.key]))
+        repeats = Sieve.of_repeats(keyed.select(_KEY_HASH))
+        unrivalled, rivals = map(self.clean_compactly, (repeats.passed(keyed), repeats.caught(keyed)))
+        return unrivalled.unionByName(self._candidates(rivals))
 
     def widen(self, rows: DataFrame) -> DataFrame:
         """Turn into decimals the columns that ``clean_compactly`` left as integers."""
