@@ -10,10 +10,11 @@ from tests.support import Scenario, add_file, bag, by, day, moment, pick
 from tests.test_close import stored_close
 from wattledger.errors import DataQualityError
 from wattledger.jobs import close
-from wattledger.jobs.loads import trusted_table
-from wattledger.plans import tables
+from wattledger.jobs.loads import entity_table, trusted_table
+from wattledger.plans import controls, tables
 from wattledger.queries import closes
 from wattledger.sinks.editions import Edition
+from wattledger.sources.entities import CUSTOMER_MONTHS
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,14 @@ def test_a_folder_without_a_close_passes_no_control(spark, folders, tmp_path):
     for control in (closes.verify_published_close, closes.check_stored_closes):
         with pytest.raises(DataQualityError):
             control(spark, folders[0], published_dir=str(tmp_path))
+
+
+def test_only_customer_keys_that_may_repeat_are_grouped(spark, folders, tmp_path, monkeypatch):
+    source, output = folders[0], str(shutil.copytree(folders[1], tmp_path / "out"))
+    customers = entity_table(Edition(spark, output), CUSTOMER_MONTHS)
+    customers.replace(customers.read().union(customers.read().where("numero_instalacao = 'fresh'")))
+    grouped, group = [], controls.repeated_keys
+    monkeypatch.setattr(controls, "repeated_keys", lambda rows, key: grouped.append(rows) or group(rows, key))
+    verdicts = closes.verify_published_close(spark, source, output).where("control = 'customer_key'")
+    assert bag(verdicts, "checked", "offending") == {(8, 2): 1}
+    assert bag(grouped[0], "installation") == {("fresh",): 2}

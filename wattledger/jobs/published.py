@@ -13,6 +13,7 @@ from wattledger.functions.decimals import AMOUNT
 from wattledger.jobs import close
 from wattledger.jobs.loads import trusted_table
 from wattledger.operators.sets import one_row_each, stack, union_all
+from wattledger.operators.sieves import Sieve
 from wattledger.plans import controls, payout, tables
 from wattledger.plans.closes import with_report_names
 from wattledger.plans.terms import CUSTOMER_MONTH
@@ -66,8 +67,9 @@ class PublishedClose:
         """
         books = close.PublishedBooks.of(self.edition, run_date)
         customers, close_table = books.trusted(entities.CUSTOMER_MONTHS, *CUSTOMER_MONTH), self.closes.read()
+        suspects = Sieve.of_repeats(customers).caught(customers)
         findings = close.close_findings(books, close_table) | {
-            "customer_key": controls.repeated_keys(customers, CUSTOMER_MONTH),
+            "customer_key": controls.repeated_keys(suspects, CUSTOMER_MONTH),
             "band_coverage": payout.band_problems(books.banded),
             "close_trace": controls.close_trace_breaks(close_table, books.performance),
             "aging_summary": controls.summarize_aging(books.settlement),
